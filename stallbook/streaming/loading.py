@@ -1,0 +1,66 @@
+"""Loading raw CSV records into the typed tables as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stallbook.functions.frames import literal_frame, union_all
+from stallbook.plans.concurrency import run_concurrently
+from stallbook.plans.loading import measure_table, write_records
+from stallbook.schema import TABLES
+from stallbook.sources import files
+from stallbook.sources.deliveries import RECORD_TABLE
+from stallbook.sources.records import RECORD_DDL
+from stallbook.sources.tables import receipt_path, table_path
+from stallbook.streaming.runner import StreamRun
+
+_SUMMARY_DDL = "table_name string, loaded_rows bigint, null_cells bigint, malformed_records bigint"
+
+
+def _tally_path(output: str, batch_id: int) -> str:
+    """Where a batch notes the malformed records so far of each table that has had any record."""
+    return f"{output}/_tallies/{batch_id:010d}.json"
+
+
+def append_batch(records: DataFrame, batch_id: int, output: str) -> None:
+    """Append one micro-batch to the tables. Each batch has its own folders, so replays are safe."""
+    spark = records.sparkSession
+    table = F.col("source_table")
+    if batch_id == 0:
+        names = list(TABLES)
+    else:
+        present = records.where(table.isin(*TABLES)).select(table).distinct()
+        names = [row.source_table for row in present.collect()]
+
+    def append(name: str) -> dict[str, int]:
+        path = f"{table_path(output, name)}/batch={batch_id}"
+        counts = write_records(records.where(table == name), TABLES[name], path)
+        files.write_json(spark, receipt_path(output, name), {"batch": batch_id})
+        return counts
+
+    malformed = files.read_json(spark, _tally_path(output, batch_id - 1)) or {}
+    for name, counts in zip(names, run_concurrently(spark, append, names)):
+        if counts["records"]:
+            malformed[name] = malformed.get(name, 0) + counts["malformed_records"]
+    files.write_json(spark, _tally_path(output, batch_id), malformed)
+
+
+def stream_csv_load(
+    spark: SparkSession, source: str, output: str | None = None, **pace
+) -> DataFrame:
+    """Append arriving ``csv_records`` to the nine tables in ``output``, exactly once.
+
+    Returns the rows, null cells and malformed records of each table that has had a record.
+    ``pace`` takes the options of :class:`StreamRun`.
+    """
+    run = StreamRun(spark, source, output, **pace)
+    records = run.read(RECORD_TABLE, RECORD_DDL)
+    run.execute(
+        records.writeStream.foreachBatch(lambda rows, batch: append_batch(rows, batch, run.output))
+    )
+    tallies = files.list_files(spark, f"{files.escape_glob(run.output)}/_tallies/*.json")
+    malformed = files.read_json(spark, tallies[-1].path) if tallies else {}
+    summaries = (
+        measure_table(spark, run.output, TABLES[name]).withColumn("malformed_records", F.lit(count))
+        for name, count in malformed.items()
+    )
+    return union_all([literal_frame(spark, [], _SUMMARY_DDL), *summaries])

@@ -1,0 +1,79 @@
+"""Order states and sales, kept current from streams of changes and payments."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stallbook.functions.arithmetic import money
+from stallbook.functions.measures import PAYMENT
+from stallbook.functions.orders import PURCHASED, has, is_valid, order_month
+from stallbook.operators.rollups import payments_per_order
+from stallbook.plans.incremental import OrderStore
+from stallbook.schema import ORDER_HEADERS, ORDER_PAYMENTS, ORDER_UPDATES
+from stallbook.sources.tables import Tables
+from stallbook.sources.versioned import VersionedTable
+from stallbook.streaming.runner import StreamRun
+
+
+def stream_order_state(
+    spark: SparkSession, source: str, output: str | None = None, **pace
+) -> DataFrame:
+    """Keep every order's latest state from arriving ``order_updates``, and return the states.
+
+    The stored table is the only state, and merging an update twice changes nothing, so no update
+    is ever too late. ``pace`` takes the options of :class:`StreamRun`.
+    """
+    run = StreamRun(spark, source, output, **pace)
+    orders = OrderStore(spark, f"{run.output}/orders")
+    updates = run.read(ORDER_UPDATES.name, ORDER_UPDATES.ddl)
+    run.execute(updates.writeStream.foreachBatch(lambda batch, _: orders.merge(batch)))
+    return orders.read().select(*ORDER_HEADERS.columns, "update_id", "updated_at")
+
+
+class MonthlySalesStore(VersionedTable):
+    """Payments and their sum in cents per purchase month and customer state."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        ddl = "order_month date, customer_state string, payment_count bigint, gmv_cents bigint"
+        super().__init__(spark, path, ddl)
+
+    def add(self, payments: DataFrame, batch_id: int, tables: Tables) -> None:
+        """Add a micro-batch. Its number is committed with the totals, so a replay is ignored."""
+        if batch_id <= self.manifest().notes.get("batch_id", -1):
+            return
+        additions = (
+            payments_per_order(payments)
+            .join(tables.order_headers.where(is_valid() & has(PURCHASED)), "order_id")
+            .join(tables.customers, "customer_id")
+            .select(
+                order_month(),
+                "customer_state",
+                F.col("payment_rows").alias("payment_count"),
+                PAYMENT.sum.alias("gmv_cents"),
+            )
+        )
+        totals = (
+            self.read()
+            .unionByName(additions)
+            .groupBy("order_month", "customer_state")
+            .agg(*(F.sum(column).alias(column) for column in ("payment_count", "gmv_cents")))
+        )
+        self.commit(totals, batch_id=batch_id)
+
+
+def stream_monthly_gmv(
+    spark: SparkSession, source: str, output: str | None = None, **pace
+) -> DataFrame:
+    """Keep monthly sales per customer state current from arriving ``order_payments``.
+
+    A payment counts once, if its order is valid and dated and its customer known. Each batch is
+    rolled up per order before it meets the static tables, which a stream-static join could not
+    do. ``pace`` takes the options of :class:`StreamRun`.
+    """
+    run = StreamRun(spark, source, output, **pace)
+    sales = MonthlySalesStore(spark, f"{run.output}/monthly_sales")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sales.add(batch, batch_id, Tables.from_folder(spark, source))
+
+    run.execute(run.read(ORDER_PAYMENTS.name, ORDER_PAYMENTS.ddl).writeStream.foreachBatch(add))
+    return sales.read().withColumn("gmv", money(F.col("gmv_cents"))).drop("gmv_cents")

@@ -1,0 +1,92 @@
+"""Satisfaction figures and alerts from a stream of reviews.
+
+A review may be repeated, or meet its order, after any length of time. These jobs therefore have no
+watermark, and their state keeps a few narrow columns per review for good. On a cluster, put it in
+RocksDB, as ``build_session`` does.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stallbook.functions.orders import (
+    DELIVERED,
+    ESTIMATED,
+    VERY_LATE_DAYS,
+    days_between,
+    has,
+    is_delivered,
+    is_late,
+)
+from stallbook.schema import ORDER_HEADERS, ORDER_REVIEWS
+from stallbook.sources.tables import table_path
+from stallbook.sources.versioned import VersionedTable
+from stallbook.streaming.runner import StreamRun
+
+# The state partitions over which one order's reviews are spread. Fixed for a checkpoint's life.
+ALERT_SALTS = 8
+
+
+def stream_daily_reviews(
+    spark: SparkSession, source: str, output: str | None = None, **pace
+) -> DataFrame:
+    """Keep daily review counts and mean scores current from arriving ``order_reviews``.
+
+    Rows that agree in review, order, score and creation time are one review. ``pace`` takes the
+    options of :class:`StreamRun`.
+    """
+    run = StreamRun(spark, source, output, **pace)
+    days = (
+        run.read(ORDER_REVIEWS.name, ORDER_REVIEWS.ddl)
+        .where(has("review_creation_date"))
+        .select("review_id", "order_id", "review_score", "review_creation_date")
+        .dropDuplicates()
+        .groupBy(F.col("review_creation_date").cast("date").alias("review_day"))
+        .agg(
+            F.count("*").alias("review_count"),
+            F.count_if(F.col("review_score") == 1).alias("one_star_count"),
+            F.avg("review_score").alias("avg_review_score"),
+        )
+    )
+    stored = VersionedTable(spark, f"{run.output}/daily_reviews", days.schema.toDDL())
+    run.execute(
+        days.writeStream.outputMode("complete").foreachBatch(lambda rows, _: stored.commit(rows))
+    )
+    return stored.read()
+
+
+def stream_late_one_star_alerts(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    late_days: float = VERY_LATE_DAYS,
+    **pace,
+) -> DataFrame:
+    """Append an alert for each one-star review of a very late order, and return all alerts.
+
+    Orders and reviews are two streams, and either may come first. Both are filtered before the
+    join, so its state holds only very late orders and one-star reviews. ``pace`` takes the options
+    of :class:`StreamRun`.
+    """
+    run = StreamRun(spark, source, output, **pace)
+    late_orders = (
+        run.read(ORDER_HEADERS.name, ORDER_HEADERS.ddl)
+        .where(is_delivered() & is_late(late_days))
+        .select(
+            "order_id",
+            "customer_id",
+            days_between(ESTIMATED, DELIVERED).alias("delay_days"),
+            F.explode(F.lit(list(range(ALERT_SALTS)))).alias("salt"),
+        )
+    )
+    one_star_reviews = (
+        run.read(ORDER_REVIEWS.name, ORDER_REVIEWS.ddl)
+        .where(F.col("review_score") == 1)
+        .select("order_id", "review_id")
+        .dropDuplicates()
+        .withColumn("salt", F.pmod(F.hash("review_id"), ALERT_SALTS))
+    )
+    alerts = one_star_reviews.join(late_orders, ["order_id", "salt"]).drop("salt")
+    path = table_path(run.output, "alerts")
+    run.execute(alerts.writeStream.format("parquet").option("path", path))
+    return spark.read.schema(alerts.schema).parquet(path)
