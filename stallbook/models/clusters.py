@@ -1,44 +1,82 @@
-"""Customer segments found by k-means instead of by fixed rules."""
+"""Customer segments found by k-means instead of by fixed rules.
+
+Every k-means iteration is a scan of all buyers, so it pays to start close to the answer. The
+buyers are first summarised on a coarse grid, and the restarts are tried on its few weighted cells.
+MLlib's KMeans is not used: it accepts no starting centres, and its own seeding ignores weights.
+"""
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators.rfm import AS_OF, dated_buyers
-from stallbook.plans.concurrency import run_concurrently
 from stallbook.sources.tables import Source, open_tables
 from stallbook.sources.workspace import materialize
 
-# The side of a grid cell, in standard deviations.
-CELL_SIZE = 0.05
+# A cell's side at the middle of the grid, in standard deviations. Cells widen outwards, so that
+# even a trillion people span under 150 per axis. Up to FEW_BUYERS, only equal points share one.
+CELL_SIZE = 0.2
+FEW_BUYERS = 200
+
+# Iteration ends when no centre moves by more than this many standard deviations.
+TOLERANCE = 0.01
+MAX_ITERATIONS = 100
+
+_AXES = ("z_recency", "z_frequency", "z_monetary")
 
 
-def _standardized_point(buyers: DataFrame) -> list[Column]:
-    """Recency, log frequency and log spending with mean 0 and variance 1; 0 where constant."""
-    axes = [
+def _standardized(buyers: DataFrame) -> tuple[DataFrame, int]:
+    """The buyers with their axes at mean 0 and variance 1 (0 if constant), and their number."""
+    values = [
         F.col("recency_days").cast("double"),
         F.log("frequency"),
         F.log1p(F.greatest("monetary", F.lit(0.0))),
     ]
-    moments = buyers.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    return [
-        (axis - mean) / deviation if deviation else F.lit(0.0)
-        for axis, (mean, deviation) in zip(axes, moments)
-    ]
+    moments = (F.struct(F.avg(value), F.stddev_pop(value)) for value in values)
+    people, *moments = buyers.agg(F.count("*"), *moments).first()
+    axes = {
+        axis: (value - mean) / deviation if deviation else F.lit(0.0)
+        for axis, value, (mean, deviation) in zip(_AXES, values, moments)
+    }
+    return buyers.withColumns(axes), people
+
+
+def _group_means(points: DataFrame, groups: list[Column]) -> tuple[np.ndarray, np.ndarray]:
+    """The mean point and the size of each of a bounded number of groups, in the groups' order."""
+    means = points.groupBy(groups).agg(*map(F.avg, _AXES), F.count("*"))
+    table = np.array(sorted(means.collect()))
+    return table[:, len(groups) : -1], table[:, -1]
 
 
-def _grid_cells(buyers: DataFrame, point: list[Column]) -> DataFrame:
-    """The mean point and the number of people of each occupied cell of a fine grid."""
-    cell = [F.floor(axis / CELL_SIZE).alias(f"cell_{index}") for index, axis in enumerate(point)]
-    return (
-        buyers.groupBy(cell)
-        .agg(F.array(*map(F.avg, point)).alias("point"), F.count("*").alias("people"))
-        .sortWithinPartitions("point")
-        .select(array_to_vector(F.col("point")).alias("features"), "people")
+def _fit_cells(cells: np.ndarray, weights: np.ndarray, count: int, seed: int):
+    """The cost and centres of one weighted k-means++ run, with fewer centres if cells run out."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((cells[:, None] - centres) ** 2).sum(axis=2)
+
+    draw = np.random.default_rng(seed)
+    centres, odds = cells[:0], weights
+    while len(centres) < count and odds.any():
+        centres = np.vstack([centres, draw.choice(cells, p=odds / odds.sum())])
+        odds = weights * distances(centres).min(axis=1)
+    for _ in range(MAX_ITERATIONS):
+        nearest = distances(centres).argmin(axis=1)
+        members = (nearest == np.unique(nearest)[:, None]) * weights
+        earlier, centres = centres, members @ cells / members.sum(axis=1, keepdims=True)
+        if np.array_equal(earlier, centres):
+            break
+    return weights @ distances(centres).min(axis=1), centres
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The number of the centre that is nearest to a row's point."""
+    distances = ", ".join(
+        " + ".join(f"pow({axis} - {float(value)}D, 2)" for axis, value in zip(_AXES, centre))
+        for centre in centres
     )
+    return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))) - 1)")
 
 
 def customer_clusters(
@@ -47,24 +85,26 @@ def customer_clusters(
     *,
     as_of: date = AS_OF,
     clusters: int = 6,
-    restarts: int = 4,
+    restarts: int = 20,
 ) -> DataFrame:
     """Group all buyers into ``clusters`` by recency, frequency and spending.
 
-    Everyone counts in the fit, through the weight of their grid cell. The cells stay few however
-    many people there are, so the iterations and ``restarts`` do not reread the buyers. Each person
-    then joins the nearest centre of the best fit.
+    Frequency and spending are taken as logarithms, and all three are standardised.
     """
     buyers = materialize(dated_buyers(open_tables(spark, source), as_of), "buyers")
-    point = _standardized_point(buyers)
-    cells = materialize(_grid_cells(buyers, point), "buyer-cells")
-    if cells.isEmpty():
+    points, people = _standardized(buyers)
+    if not people:
         return buyers.withColumn("cluster", F.lit(0))
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, weightCol="people", maxIter=100, tol=0.005, seed=seed).fit(cells)
+    grid = [
+        F.col(axis) if people <= FEW_BUYERS else F.floor(F.asinh(axis) / CELL_SIZE) for axis in _AXES
+    ]
+    cells, weights = _group_means(points, grid)
+    fits = (_fit_cells(cells, weights, clusters, seed) for seed in range(restarts))
+    _, centres = min(fits, key=lambda fit: fit[0])
 
-    fits = run_concurrently(spark, fit, range(restarts))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    placed = buyers.withColumn("features", array_to_vector(F.array(*point)))
-    return best.setPredictionCol("cluster").transform(placed).drop("features")
+    for _ in range(MAX_ITERATIONS):
+        earlier, (centres, _) = centres, _group_means(points, [_nearest(centres)])
+        if centres.shape == earlier.shape and np.abs(centres - earlier).max() <= TOLERANCE:
+            break
+    return points.withColumn("cluster", _nearest(centres)).drop(*_AXES)

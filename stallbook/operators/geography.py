@@ -28,14 +28,20 @@ def _paid_orders_by_zip(tables: Tables, *aggregates: Column) -> DataFrame:
 
     Both sides are reduced before they meet, so a crowded zip adds no rows to the join.
     """
-    return (
+    orders = (
         orders_with_reviews(tables, is_valid())
         .join(payments_per_order(tables.order_payments), "order_id")
         .join(tables.customers, "customer_id")
-        .groupBy("customer_state", F.col("customer_zip_code_prefix").alias("zip"))
-        .agg(F.count("*").alias("orders"), *aggregates)
-        .join(points_per_zip(tables.geolocation), "zip", "left")
     )
+    total_orders = tables.count_orders().alias("total_orders")
+    by_zip = orders.groupBy("customer_state", F.col("customer_zip_code_prefix").alias("zip"))
+    if tables.unique_keys:
+        totals = by_zip.agg(total_orders, *aggregates)
+    else:
+        # A repeated order can lie in several zips, so it is counted in a row for the whole state.
+        counts = orders.groupBy("customer_state").agg(total_orders)
+        totals = by_zip.agg(*aggregates).unionByName(counts, allowMissingColumns=True)
+    return totals.join(points_per_zip(tables.geolocation), "zip", "left")
 
 
 def geo_orders(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,7 +64,7 @@ def geo_orders(spark: SparkSession, source: Source) -> DataFrame:
         )
         .groupBy("customer_state")
         .agg(
-            F.sum("orders").alias("total_orders"),
+            F.sum("total_orders").alias("total_orders"),
             *PAYMENT.merge(points),
             *SCORE.merge(points),
             *DELAY.merge(points),
@@ -71,14 +77,18 @@ def geo_orders(spark: SparkSession, source: Source) -> DataFrame:
 
 def geo_orders_corrected(spark: SparkSession, source: Source) -> DataFrame:
     """The map view with each order weighing once, placed at the mean point of its zip prefix."""
-    orders = F.col("orders")
+    orders = F.col("order_rows")
     return (
         _paid_orders_by_zip(
-            open_tables(spark, source), *ORDER_VALUE.tally(), *ORDER_SCORE.tally(), *DELAY.tally()
+            open_tables(spark, source),
+            F.count("*").alias("order_rows"),
+            *ORDER_VALUE.tally(),
+            *ORDER_SCORE.tally(),
+            *DELAY.tally(),
         )
         .groupBy("customer_state")
         .agg(
-            F.sum(orders).alias("total_orders"),
+            F.sum("total_orders").alias("total_orders"),
             *ORDER_VALUE.merge(),
             *ORDER_SCORE.merge(),
             *DELAY.merge(),

@@ -6,7 +6,7 @@ WITH received AS (SELECT order_id, sum(payment_value) AS paid FROM order_payment
                 avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng
          FROM geolocation GROUP BY ALL
      )
-SELECT customer_state, count(*) AS total_orders, sum(paid)::DOUBLE AS total_gmv,
+SELECT customer_state, count(DISTINCT order_id) AS total_orders, sum(paid)::DOUBLE AS total_gmv,
        round(avg(paid)::DECIMAL(38, 9), 2)::DOUBLE AS avg_order_value,
        round(avg(score)::DECIMAL(38, 9), 3)::DOUBLE AS avg_review_score,
        round(avg(epoch(order_delivered_customer_date - order_estimated_delivery_date) / 86400)

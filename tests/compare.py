@@ -2,9 +2,11 @@
 
 import math
 import re
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 
 DUCKDB_TYPES = {
     "VARCHAR": "string",
@@ -26,9 +28,15 @@ def connect(folder):
     return database
 
 
+def query(folder, statement):
+    with connect(folder) as database:
+        return database.sql(statement).fetchall()
+
+
 def _sort_key(row):
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value for value in row if isinstance(value, float)]
+    others = [repr(value) for value in row if not isinstance(value, float | Decimal)]
+    nulls = [value is None for value in row]
+    return others, nulls, [value for value in row if isinstance(value, float | Decimal)]
 
 
 def _is_same(left, right):
@@ -68,3 +76,13 @@ def only(frame):
     """The single row of a result."""
     [row] = frame.collect()
     return row
+
+
+def stored_rows(folder, table):
+    rows = pq.read_table(f"{folder}/{table}.parquet", partitioning=None).to_pylist()
+    return [tuple(row.values()) for row in rows]
+
+
+def file_states(folder):
+    """The time of the last change to every file under a folder."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
