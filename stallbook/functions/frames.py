@@ -9,20 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def join_hot_key(facts: DataFrame, lookup: DataFrame, *key: str, how: str = "inner") -> DataFrame:
-    """Join ``facts``, in which one key may hold most rows, to a rollup on that key.
-
-    Adaptive execution splits a skewed partition only if both sides of the join come straight
-    from a shuffle and nothing later relies on their partitioning. A rollup is already partitioned
-    by its key, so a plain join would leave the whole hot key to one task. Joining on the key's
-    hash as well gives the join a partitioning of its own, which Spark is then free to split.
-    """
-    aliases = {column: f"_{column}" for column in key}
-    matches = [F.xxhash64(*key) == F.xxhash64(*aliases.values())]
-    matches += [F.col(column) == F.col(alias) for column, alias in aliases.items()]
-    return facts.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 

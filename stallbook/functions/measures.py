@@ -18,7 +18,6 @@ from stallbook.functions.orders import (
     ESTIMATED,
     PURCHASED,
     SECONDS_PER_DAY,
-    SHIPPED,
     seconds_between,
 )
 
@@ -84,7 +83,6 @@ SCORE = Measure("score", lambda: F.col("review_score"))
 
 DELAY = Measure("delay", lambda: seconds_between(ESTIMATED, DELIVERED), SECONDS_PER_DAY)
 DELIVERY = Measure("delivery", lambda: seconds_between(PURCHASED, DELIVERED), SECONDS_PER_DAY)
-FULFILLMENT = Measure("fulfillment", lambda: seconds_between(PURCHASED, SHIPPED), SECONDS_PER_DAY)
 
 LATITUDE = Measure("lat", lambda: F.col("geolocation_lat").cast("double"), exact=False)
 LONGITUDE = Measure("lng", lambda: F.col("geolocation_lng").cast("double"), exact=False)

@@ -11,8 +11,7 @@ from stallbook.functions.arithmetic import share, wide
 from stallbook.functions.labels import first_match
 from stallbook.functions.measures import FREIGHT, PRICE, SCORE
 from stallbook.functions.orders import is_valid
-from stallbook.functions.frames import join_hot_key
-from stallbook.operators.rollups import orders_with_reviews
+from stallbook.operators.rollups import join_orders, sales_totals, with_reviews
 from stallbook.sources.tables import Source, Tables, open_tables
 
 ENGLISH_NAME = "category_english"
@@ -27,35 +26,16 @@ def _sold_items(tables: Tables) -> DataFrame:
         "product_id", english.alias(ENGLISH_NAME), F.col("product_category_name").alias(SOURCE_NAME)
     )
     items = tables.order_items.join(categories, "product_id")
-    return join_hot_key(items, orders_with_reviews(tables, is_valid()), "order_id")
+    orders = with_reviews(tables, tables.order_headers.where(is_valid()))
+    return join_orders(tables, items, orders)
 
 
 def _category_totals(
     tables: Tables, names: list[str], *, fanout: bool, count_sellers: bool = False
 ) -> DataFrame:
-    """Tallies and distinct counts per category, identified by the ``names`` columns.
-
-    One shuffle reduces the items both per order and per seller, so each distinct count becomes a
-    count of groups. Seller groups have no order weights, which keeps them out of the sums.
-    """
-    per_order = ["order_id", "review_weight", *SCORE.columns]
-    grains = [per_order, ["seller_id"]] if count_sellers else [per_order]
-    weight = wide("review_weight") if fanout else F.when(F.isnotnull("order_id"), 1)
-    distinct_counts = [F.count("order_id").alias("total_orders")]
-    if count_sellers:
-        distinct_counts.append(F.count("seller_id").alias("unique_sellers"))
-    return (
-        _sold_items(tables)
-        .groupingSets([names + grain for grain in grains], *sum(grains, names))
-        .agg(F.count("*").alias("item_rows"), *PRICE.tally(), *FREIGHT.tally())
-        .groupBy(names)
-        .agg(
-            *distinct_counts,
-            *PRICE.merge(weight),
-            *FREIGHT.merge(weight),
-            *SCORE.merge(wide("item_rows")),
-        )
-    )
+    distinct = "seller_id" if count_sellers else None
+    totals = sales_totals(_sold_items(tables), names, fanout=fanout, distinct=distinct)
+    return totals.withColumnRenamed("distinct_values", "unique_sellers")
 
 
 def category_revenue_ranking(

@@ -15,7 +15,7 @@ from stallbook.functions.measures import (
     Measure,
 )
 from stallbook.functions.orders import has, is_valid
-from stallbook.operators.rollups import orders_with_reviews, payments_per_order, points_per_zip
+from stallbook.operators.rollups import payments_per_order, points_per_zip, with_reviews
 from stallbook.sources.tables import Source, Tables, open_tables
 from stallbook.sources.workspace import materialize
 
@@ -29,7 +29,7 @@ def _paid_orders_by_zip(tables: Tables, *aggregates: Column) -> DataFrame:
     Both sides are reduced before they meet, so a crowded zip adds no rows to the join.
     """
     orders = (
-        orders_with_reviews(tables, is_valid())
+        with_reviews(tables, tables.order_headers.where(is_valid()))
         .join(payments_per_order(tables.order_payments), "order_id")
         .join(tables.customers, "customer_id")
     )

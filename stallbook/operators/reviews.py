@@ -22,7 +22,7 @@ from stallbook.functions.orders import (
     is_measurable,
     is_on_time,
 )
-from stallbook.operators.rollups import reviews_per_order
+from stallbook.operators.rollups import reviews_per_order, with_reviews
 from stallbook.sources.tables import Source, Tables, open_tables
 
 # The greatest delay, in days, of each lateness bucket but the last.
@@ -50,9 +50,7 @@ def _reviewed_orders(tables: Tables, condition: Column) -> DataFrame:
 
 
 def _customer_orders(tables: Tables) -> DataFrame:
-    return tables.order_headers.join(
-        reviews_per_order(tables.order_reviews), "order_id", "left"
-    ).join(tables.customers, "customer_id")
+    return with_reviews(tables, tables.order_headers).join(tables.customers, "customer_id")
 
 
 def _scores_by_bucket(

@@ -16,8 +16,9 @@ from stallbook.functions.labels import first_match
 from stallbook.functions.measures import PAYMENT
 from stallbook.functions.orders import PURCHASED, has, is_valid, seconds_between
 from stallbook.operators.rollups import payments_per_order
-from stallbook.operators.tiles import ascending, descending, with_tiles
+from stallbook.operators.tiles import ascending, descending, text_key, with_tiles
 from stallbook.sources.tables import Source, Tables, open_tables
+from stallbook.sources.workspace import materialize
 
 # The day from which recency is counted by default: the close of the 2016-2018 data.
 AS_OF = date(2018, 10, 17)
@@ -57,17 +58,17 @@ def _last_purchase() -> Column:
 
 def _worst_first() -> dict[str, Column]:
     return {
-        "r_score": ascending(_last_purchase(), nulls_first=True),
-        "f_score": ascending(F.col("frequency"), nulls_first=True),
-        "m_score": ascending(F.col("spent"), nulls_first=True),
+        "r_score": ascending(_last_purchase()),
+        "f_score": ascending(F.col("frequency")),
+        "m_score": ascending(F.col("spent")),
     }
 
 
 def _best_first() -> dict[str, Column]:
     return {
-        "r_score": descending(_last_purchase(), nulls_first=True),
-        "f_score": descending(F.col("frequency"), nulls_first=True),
-        "m_score": descending(F.col("spent"), nulls_first=True),
+        "r_score": descending(_last_purchase()),
+        "f_score": descending(F.col("frequency")),
+        "m_score": descending(F.col("spent")),
     }
 
 
@@ -85,7 +86,7 @@ def _segmented_buyers(tables: Tables, as_of: date, orderings: Mapping[str, Colum
     )
     buyers = _buyers(tables, as_of, is_valid())
     scored = with_tiles(
-        buyers, _QUINTILES, orderings, tie_break=[PERSON], max_rows=tables.customers.count()
+        buyers, _QUINTILES, orderings, tie_break=text_key(PERSON), max_rows=tables.customers.count()
     )
     return scored.withColumn("rfm_segment", segment)
 
@@ -113,7 +114,7 @@ def rfm_scores(
     """
     orderings = _worst_first()
     if not high_is_best:
-        orderings["r_score"] = descending(_last_purchase(), nulls_first=True)
+        orderings["r_score"] = descending(_last_purchase())
         orderings["m_score"] = ascending(F.col("spent"), nulls_first=False)
     buyers = _segmented_buyers(open_tables(spark, source), as_of, orderings)
     return _score_sheet(buyers).orderBy(F.desc("rfm_avg"), PERSON)
@@ -160,7 +161,7 @@ def report_rfm_segments_by_day(
     """The daily edition's segment report, in which buyers of the same day tie on recency."""
     days = F.col("recency_days")
     if high_is_best:
-        orderings = _worst_first() | {"r_score": descending(days, nulls_first=True)}
+        orderings = _worst_first() | {"r_score": descending(days)}
     else:
         orderings = _best_first() | {"r_score": ascending(days, nulls_first=False)}
     return _segment_report(_segmented_buyers(open_tables(spark, source), as_of, orderings))
@@ -173,7 +174,7 @@ def approx_rfm_scores(
 
     A limit's rank is off by at most ``1 / accuracy`` of the buyers.
     """
-    buyers = dated_buyers(open_tables(spark, source), as_of)
+    buyers = materialize(dated_buyers(open_tables(spark, source), as_of), "buyers")
     merits = {
         "r_score": -F.col("recency_days"),
         "f_score": F.col("frequency"),

@@ -5,10 +5,24 @@ order with a million payments costs a join no more than any other. Spark drops t
 a query does not use.
 """
 
+from collections.abc import Sequence
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.measures import BURDEN, FREIGHT, LATITUDE, LONGITUDE, PAYMENT, PRICE, SCORE
+from stallbook.functions.arithmetic import wide
+from stallbook.functions.measures import (
+    BURDEN,
+    FREIGHT,
+    LATITUDE,
+    LONGITUDE,
+    PAYMENT,
+    PRICE,
+    SCORE,
+    Measure,
+)
+from stallbook.functions.skew import join_hot_key
 from stallbook.sources.tables import Tables
 
 
@@ -43,13 +57,61 @@ def points_per_zip(geolocation: DataFrame) -> DataFrame:
     )
 
 
-def orders_with_reviews(tables: Tables, condition: Column) -> DataFrame:
-    """The orders that meet ``condition``, each with its review tallies.
+def with_reviews(tables: Tables, orders: DataFrame) -> DataFrame:
+    """The orders, each with its review tallies.
 
     ``review_weight`` is the number of rows that a left join to the reviews would give the order.
     """
+    reviewed = orders.join(reviews_per_order(tables.order_reviews), "order_id", "left")
+    return reviewed.withColumn("review_weight", F.coalesce("review_rows", F.lit(1)))
+
+
+def join_orders(tables: Tables, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Give items the columns of their orders, where the items cannot be rolled up first.
+
+    The plain join keeps the partitioning by order, which spares the steps before and after it a
+    shuffle each. That is given up only if there is a giant order to split.
+    """
+    if tables.has_giant_order:
+        return join_hot_key(items, orders, "order_id")
+    return items.join(orders, "order_id")
+
+
+def sales_totals(
+    items: DataFrame,
+    keys: Sequence[str],
+    *,
+    fanout: bool,
+    distinct: str | None = None,
+    order_measures: Sequence[Measure] = (),
+) -> DataFrame:
+    """Tallies per ``keys`` of items that have been joined to orders :func:`with_reviews`.
+
+    With ``fanout`` an item counts once per review of its order. ``order_measures`` are further
+    columns of the order to tally, and ``distinct`` is a column whose values to count as
+    ``distinct_values``.
+
+    One shuffle reduces the items both per order and per distinct value, so each distinct count
+    becomes a count of groups. The latter groups have no weight, which keeps them out of the sums.
+    """
+    per_order = [*keys, "order_id", "review_weight", *SCORE.columns]
+    per_order += [measure.name for measure in order_measures]
+    if distinct:
+        groups = items.groupingSets([per_order, [*keys, distinct]], *per_order, distinct)
+    else:
+        groups = items.groupBy(per_order)
+    reviews = wide("review_weight") if fanout else F.when(F.isnotnull("order_id"), 1)
+    units = wide("item_rows")
     return (
-        tables.order_headers.where(condition)
-        .join(reviews_per_order(tables.order_reviews), "order_id", "left")
-        .withColumn("review_weight", F.coalesce("review_rows", F.lit(1)))
+        groups.agg(F.count("*").alias("item_rows"), *PRICE.tally(), *FREIGHT.tally())
+        .groupBy(*keys)
+        .agg(
+            F.count("order_id").alias("total_orders"),
+            F.count(distinct or F.lit(None)).alias("distinct_values"),
+            F.sum(F.when(SCORE.count.isNotNull(), units * F.col("review_weight"))).alias("reviews"),
+            *PRICE.merge(reviews),
+            *FREIGHT.merge(reviews),
+            *SCORE.merge(units),
+            *chain(*(measure.tally(units * reviews) for measure in order_measures)),
+        )
     )

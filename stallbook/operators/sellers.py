@@ -7,14 +7,23 @@ order, so two reviews double its revenue; ``fanout=False`` counts every item onc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stallbook.functions.arithmetic import grand_total, money, percent, ratio, share, wide
+from stallbook.functions.arithmetic import grand_total, money, percent, ratio, share
 from stallbook.functions.labels import first_match
-from stallbook.functions.measures import FULFILLMENT, PRICE, SCORE
-from stallbook.functions.orders import SHIPPED, has, is_delivered, is_late, is_valid
-from stallbook.functions.frames import join_hot_key
-from stallbook.operators.rollups import orders_with_reviews
-from stallbook.operators.tiles import descending, with_tiles
+from stallbook.functions.measures import PRICE, SCORE, Measure
+from stallbook.functions.orders import (
+    PURCHASED,
+    SECONDS_PER_DAY,
+    SHIPPED,
+    has,
+    is_delivered,
+    is_late,
+    is_valid,
+    seconds_between,
+)
+from stallbook.operators.rollups import join_orders, sales_totals, with_reviews
+from stallbook.operators.tiles import descending, text_key, with_tiles
 from stallbook.sources.tables import Source, Tables, open_tables
+from stallbook.sources.workspace import materialize
 
 # Delivered orders that a seller needs for the rankings, and for the dashboard.
 RANKED_MIN_ORDERS = 10
@@ -29,49 +38,48 @@ _FIGURES = [
     "avg_review_score",
     "avg_fulfillment_days",
 ]
+_FULFILLMENT = Measure("fulfillment", lambda: F.col("fulfillment"), SECONDS_PER_DAY)
 
 
 def seller_totals(
-    tables: Tables, min_orders: int, *, by_person: bool, fanout: bool = True
+    tables: Tables,
+    min_orders: int,
+    *,
+    known_customers: bool,
+    buyer: str | None = None,
+    fanout: bool = True,
 ) -> DataFrame:
     """Tallies and rounded figures of every seller with at least ``min_orders`` delivered orders.
 
-    With ``by_person``, only known customers' orders count and ``unique_customers`` counts people;
-    otherwise it counts customer ids. ``review_count`` counts a review once per item, so
+    With ``known_customers``, only their orders count. ``unique_customers`` counts the values of
+    the ``buyer`` column, if one is named. ``review_count`` counts a review once per item, so
     ``review_rate_pct`` can pass 100.
     """
-    orders = orders_with_reviews(tables, is_delivered())
-    if by_person:
+    orders = tables.order_headers.where(is_delivered())
+    orders = orders.withColumn(_FULFILLMENT.name, seconds_between(PURCHASED, SHIPPED))
+    if known_customers:
         orders = orders.join(tables.customers, "customer_id")
-    sales = (
-        tables.order_items.groupBy("seller_id", "order_id")
-        .agg(F.count("*").alias("item_rows"), *PRICE.tally())
-        .join(tables.sellers, "seller_id")
-    )
-    buyer = "customer_unique_id" if by_person else "customer_id"
-    items = wide("item_rows")
-    reviews = wide("review_weight") if fanout else F.lit(1)
-    return (
-        join_hot_key(sales, orders, "order_id")
-        .groupBy(_SELLER)
-        .agg(
-            tables.count_orders().alias("total_orders"),
-            F.count_distinct(buyer).alias("unique_customers"),
-            F.sum(items * F.zeroifnull("review_rows")).alias("review_count"),
-            *PRICE.merge(reviews),
-            *SCORE.merge(items),
-            *FULFILLMENT.tally(items * reviews),
-        )
-        .where(F.col("total_orders") >= min_orders)
-        .withColumns(
-            {
-                "gross_revenue": PRICE.total(),
-                "avg_item_price": PRICE.mean(2),
-                "avg_review_score": SCORE.mean(3),
-                "avg_fulfillment_days": FULFILLMENT.mean(1),
-                "review_rate_pct": percent(F.col("review_count"), F.col("total_orders"), 1),
-            }
-        )
+    items = join_orders(tables, tables.order_items, with_reviews(tables, orders))
+
+    def totals_by(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return sales_totals(rows, keys, fanout=fanout, distinct=buyer, order_measures=[_FULFILLMENT])
+
+    # Looking sellers up last saves a shuffle of the items, but would miss a repeated seller's weight.
+    if tables.unique_keys:
+        totals = totals_by(items, ["seller_id"]).join(tables.sellers, "seller_id")
+    else:
+        totals = totals_by(items.join(tables.sellers, "seller_id"), _SELLER)
+    reviews = F.zeroifnull("reviews")
+    return totals.where(F.col("total_orders") >= min_orders).withColumns(
+        {
+            "unique_customers": F.col("distinct_values"),
+            "gross_revenue": PRICE.total(),
+            "avg_item_price": PRICE.mean(2),
+            "avg_review_score": SCORE.mean(3),
+            "avg_fulfillment_days": _FULFILLMENT.mean(1),
+            "review_count": reviews,
+            "review_rate_pct": percent(reviews, F.col("total_orders"), 1),
+        }
     )
 
 
@@ -80,11 +88,11 @@ def _with_quartiles(
 ) -> DataFrame:
     """Quartile 1 is the best, and it is also where a missing revenue or score goes."""
     orderings = {
-        "revenue_quartile": descending(PRICE.sum, nulls_first=True),
-        "quality_quartile": descending(score, nulls_first=True),
+        "revenue_quartile": descending(PRICE.sum),
+        "quality_quartile": descending(score),
     }
     return with_tiles(
-        totals, 4, orderings, tie_break=_SELLER, max_rows=tables.sellers.count(), live=live
+        totals, 4, orderings, tie_break=text_key(*_SELLER), max_rows=tables.sellers.count(), live=live
     )
 
 
@@ -105,7 +113,9 @@ def seller_ranking(
     The segment comes from the quartiles of revenue and rounded score among all ranked sellers.
     """
     tables = open_tables(spark, source)
-    totals = seller_totals(tables, min_orders, by_person=False, fanout=fanout)
+    totals = seller_totals(
+        tables, min_orders, known_customers=False, buyer="customer_id", fanout=fanout
+    )
     leaders = _highest_revenue(_with_quartiles(totals, tables, F.col("avg_review_score")), top)
     revenue, quality = F.col("revenue_quartile"), F.col("quality_quartile")
     segment = first_match(
@@ -142,7 +152,9 @@ def seller_metrics(
     stored along the way, as a view requires.
     """
     tables = open_tables(spark, source)
-    totals = seller_totals(tables, min_orders, by_person=True, fanout=fanout)
+    totals = seller_totals(
+        tables, min_orders, known_customers=True, buyer="customer_unique_id", fanout=fanout
+    )
     return _with_quartiles(totals, tables, SCORE.mean(), live).select(
         *_SELLER, *_FIGURES, "revenue_quartile", "quality_quartile"
     )
@@ -162,7 +174,8 @@ def report_seller_performance(
     fanout: bool = True,
 ) -> DataFrame:
     """Sales and service figures of the ``top`` sellers by revenue."""
-    totals = seller_totals(open_tables(spark, source), min_orders, by_person=False, fanout=fanout)
+    tables = open_tables(spark, source)
+    totals = seller_totals(tables, min_orders, known_customers=False, fanout=fanout)
     leaders = _highest_revenue(totals, top)
     return leaders.select("seller_id", "seller_state", *_FIGURES).drop("unique_customers")
 
@@ -172,7 +185,7 @@ def top_sellers(
 ) -> DataFrame:
     """The dashboard's table of the ``top`` established sellers by revenue."""
     return (
-        seller_totals(open_tables(spark, source), min_orders, by_person=True)
+        seller_totals(open_tables(spark, source), min_orders, known_customers=True)
         .orderBy(PRICE.sum.desc_nulls_last(), *_SELLER)
         .limit(top)
         .select(
@@ -188,7 +201,9 @@ def seller_quadrants(
 
     Revenue must exceed its mean; the score only has to reach it.
     """
-    sellers = seller_totals(open_tables(spark, source), min_orders, by_person=True)
+    totals = seller_totals(open_tables(spark, source), min_orders, known_customers=True)
+    figures = totals.select("seller_id", PRICE.sum, "gross_revenue", "avg_review_score")
+    sellers = materialize(figures, "sellers")
     revenue, score = PRICE.sum, F.col("avg_review_score").cast("decimal(8,3)")
     everyone = sellers.agg(
         F.struct(
@@ -225,7 +240,7 @@ def seller_state_distribution(
 ) -> DataFrame:
     """The number and revenue of established sellers per seller state."""
     return (
-        seller_totals(open_tables(spark, source), min_orders, by_person=True)
+        seller_totals(open_tables(spark, source), min_orders, known_customers=True)
         .groupBy("seller_state")
         .agg(F.count("*").alias("seller_count"), money(F.sum(PRICE.sum)).alias("gross_revenue"))
     )
@@ -248,8 +263,8 @@ def seller_revenue_concentration(
     ranked = with_tiles(
         revenues,
         tiles,
-        {"decile": descending(revenue, nulls_first=False)},
-        tie_break=["seller_id"],
+        {"decile": descending(revenue)},
+        tie_break=text_key("seller_id"),
     )
     running_revenue = F.sum(revenue).over(Window.orderBy("decile"))
     return (
@@ -272,11 +287,6 @@ def seller_shipping_sla(spark: SparkSession, source: Source) -> DataFrame:
     A seller's deadline in a delivered order is the earliest shipping limit of their items in it.
     """
     tables = open_tables(spark, source)
-    deadlines = (
-        tables.order_items.where(has("shipping_limit_date"))
-        .groupBy("seller_id", "order_id")
-        .agg(F.min("shipping_limit_date").alias("deadline"))
-    )
     panned = (
         tables.order_reviews.where(F.col("review_score") == 1)
         .select("order_id", F.lit(True).alias("has_one_star"))
@@ -289,7 +299,9 @@ def seller_shipping_sla(spark: SparkSession, source: Source) -> DataFrame:
     )
     missed = F.col(SHIPPED) > F.col("deadline")
     return (
-        join_hot_key(deadlines, orders, "order_id")
+        join_orders(tables, tables.order_items.where(has("shipping_limit_date")), orders)
+        .groupBy("seller_id", *orders.columns)
+        .agg(F.min("shipping_limit_date").alias("deadline"))
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("total_orders"),

@@ -4,11 +4,12 @@ Spark's own ``ntile`` sorts all rows in one task. A row's tile, though, depends
 compares with the first row of each later tile, and those few rows can be found by selection
 (Floyd and Rivest, 1975). Each scan counts the rows below a bracket around the wanted rank and
 samples the rows inside it, which yields a much narrower bracket. Once the bracket is small enough
-to be taken whole, the row is known exactly. Only counts and bounded samples are shuffled.
+to be taken whole, the row is known exactly. Only counts and bounded samples are shuffled, and the
+whole search is one lazy plan.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,22 +20,25 @@ from stallbook.sources.workspace import materialize
 SINGLE_TASK_ROWS = 50_000
 
 # Rows sampled per bracket and scan. Must be well above the square of _BRACKET_SIGMAS.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 100_000
 
 # A bracket reaches this many standard deviations to each side of the expected position, so that
 # it misses its row less than once in 10^13 tries. A miss fails the query; it cannot go unnoticed.
 _BRACKET_SIGMAS = 8
 
 
-def ascending(value: Column, *, nulls_first: bool) -> Column:
-    """A sort key for :func:`with_tiles` that puts low numbers first."""
-    comes_later = value.isNotNull() if nulls_first else value.isNull()
-    return F.struct(comes_later.alias("comes_later"), value.alias("value"))
+def ascending(number: Column, *, nulls_first: bool = True) -> Column:
+    """A sort key for :func:`with_tiles`: a double without nulls, which is quick to compare."""
+    return F.coalesce(number.cast("double"), F.lit(-math.inf if nulls_first else math.inf))
 
 
-def descending(value: Column, *, nulls_first: bool) -> Column:
-    """A sort key for :func:`with_tiles` that puts high numbers first."""
-    return ascending(-value, nulls_first=nulls_first)
+def descending(number: Column, *, nulls_first: bool = True) -> Column:
+    return ascending(-number, nulls_first=nulls_first)
+
+
+def text_key(*columns: str) -> Column:
+    """A tie-break that sorts like the text columns, one after the other, with nulls first."""
+    return F.concat_ws("\0", *(F.coalesce(column, F.lit("")) for column in columns))
 
 
 def with_tiles(
@@ -42,40 +46,50 @@ def with_tiles(
     tiles: int,
     orderings: Mapping[str, Column],
     *,
-    tie_break: Sequence[str],
+    tie_break: Column,
     max_rows: int | None = None,
     live: bool = False,
 ) -> DataFrame:
     """Add one column per ordering that numbers ``tiles`` groups of equal size, from 1.
 
-    Sizes differ by at most one, larger groups first. The ``tie_break`` columns must identify a
-    row. ``max_rows`` is a cheap upper bound on the row count, if there is one; it sets the number
-    of scans and has no influence on the result. Rows that are read more than once are stored
-    first, unless the result must stay ``live`` on its source tables, as a view does.
+    Sizes differ by at most one, larger groups first. ``tie_break`` must be unique and not null.
+    ``max_rows`` is a cheap upper bound on the row count, if there is one; it sets the number of
+    scans and has no influence on the result. Rows that are read more than once are stored first,
+    unless the result must stay ``live`` on its source tables, as a view does.
     """
-    keys = {name: F.struct(order.alias("order"), *tie_break) for name, order in orderings.items()}
-    if tiles == 1:
-        return rows.withColumns(dict.fromkeys(keys, F.lit(1)))
     if not live and (max_rows is None or max_rows > SINGLE_TASK_ROWS):
         rows = materialize(rows, "ranking")
     if max_rows is None:
         max_rows = rows.count()
     if max_rows <= SINGLE_TASK_ROWS:
-        return rows.withColumns(
-            {name: F.ntile(tiles).over(Window.orderBy(key)) for name, key in keys.items()}
-        )
+        windows = {name: Window.orderBy(key, tie_break) for name, key in orderings.items()}
+        return rows.withColumns({name: F.ntile(tiles).over(windows[name]) for name in orderings})
+
+    keyed = rows.withColumns({**orderings, "_tie": tie_break})
+    keys = keyed.select(F.posexplode(F.array(*orderings)).alias("ordering", "value"), "_tie")
+    starts = (
+        _tile_starts(keys, tiles, max_rows)
+        .groupBy()
+        .pivot("ordering", list(range(len(orderings))))
+        .agg(F.collect_list("start"))
+        .toDF(*orderings)
+    )
+
+    def tile(name: str) -> Column:
+        is_before = (_precedes(name, f"get(_starts.{name}, {cut})") for cut in range(tiles - 1))
+        return F.expr(" + ".join(["1", *(f"if(NOT {test}, 1, 0)" for test in is_before)]))
+
+    return (
+        keyed.withColumn("_starts", starts.select(F.struct("*")).scalar())
+        .withColumns({name: tile(name) for name in orderings})
+        .drop("_starts", "_tie")
+    )
+
 
-    keyed = rows.withColumns(keys)
-    cuts = [_Cut(key, before, tiles) for key in keys for before in range(1, tiles)]
-    scanned = keyed
-    for one_in in _sampling_steps(max_rows):
-        is_sampled = F.pmod(F.xxhash64(F.lit(one_in), *tie_break), one_in) == 0
-        scanned = keyed.withColumn("_brackets", _narrow(scanned, cuts, is_sampled, one_in == 1))
-    numbers = {
-        key: F.expr(" + ".join(["1", *(cut.reached() for cut in cuts if cut.key == key)]))
-        for key in keys
-    }
-    return scanned.withColumns(numbers).drop("_brackets")
+def _precedes(value: str, key: str, *, or_equals: bool = False) -> str:
+    """SQL for whether the row with ``value`` comes before a sampled key; null without a key."""
+    ties = "<=" if or_equals else "<"
+    return f"({value} < {key}.value OR ({value} = {key}.value AND _tie {ties} {key}._tie))"
 
 
 def _sampling_steps(max_rows: int) -> Iterator[int]:
@@ -88,81 +102,49 @@ def _sampling_steps(max_rows: int) -> Iterator[int]:
     yield 1
 
 
-def _narrow(rows: DataFrame, cuts: Sequence["_Cut"], is_sampled: Column, is_last: bool) -> Column:
-    """One scan: the next brackets of all cuts, as a scalar subquery that keeps the plan lazy."""
-    is_first = "_brackets" not in rows.columns
-    return (
-        rows.withColumn("_sampled", is_sampled)
-        .selectExpr(*(column for cut in cuts for column in cut.classify(is_first)))
-        .selectExpr("count(*) AS total", *(column for cut in cuts for column in cut.summarize()))
-        .selectExpr(*(cut.close() if is_last else cut.tighten() for cut in cuts))
-        .select(F.struct("*"))
-        .scalar()
+def _tile_starts(keys: DataFrame, tiles: int, max_rows: int) -> DataFrame:
+    """Per ordering, the key of the first row of every occupied tile after the first."""
+    first_step, *later_steps = _sampling_steps(max_rows)
+    rank = f"tiles_before * (inside DIV {tiles}) + least(tiles_before, inside % {tiles})"
+    brackets = (
+        keys.groupBy("ordering")
+        .agg(*_contents(F.lit(True), first_step))
+        .withColumn("tiles_before", F.explode(F.sequence(F.lit(1), F.lit(tiles))))
+        .withColumn("rank", F.expr(rank))
+        .where("rank < inside")
     )
-
-
-class _Cut:
-    """SQL for finding the row that follows the first ``before`` tiles in the order of ``key``.
-
-    Its bracket is a pair of keys, ``low`` and ``high``, where null means unbounded.
-    """
-
-    def __init__(self, key: str, before: int, tiles: int):
-        self.key = key
-        self.name = f"{key}_{before}"
-        self.low, self.high = (f"_brackets.{self.name}.{end}" for end in ("low", "high"))
-        self.below, self.above, self.sample = (
-            f"{self.name}_{part}" for part in ("below", "above", "sample")
+    for one_in in later_steps:
+        # There is one bracket per ordering and tile, however many rows there are.
+        brackets = (
+            keys.join(F.broadcast(_tighten(brackets)), "ordering")
+            .where(f"high IS NULL OR {_precedes('value', 'high', or_equals=True)}")
+            .withColumn("is_inside", F.expr(f"low IS NULL OR NOT {_precedes('value', 'low')}"))
+            .groupBy("ordering", "rank")
+            .agg(*_contents(F.col("is_inside"), one_in))
         )
-        self.inside = f"(total - {self.below} - {self.above})"
-        self.rank = f"({before} * (total DIV {tiles}) + least({before}, total % {tiles}))"
-        self.rank_inside = f"({self.rank} - {self.below})"
-
-    def classify(self, is_first: bool) -> list[str]:
-        """Where a row lies. The bracket's own ends always join the sample."""
-        below, above, is_end = (
-            ("false", "false", "false")
-            if is_first
-            else (
-                f"{self.key} < {self.low}",
-                f"{self.key} > {self.high}",
-                f"{self.key} = {self.low} OR {self.key} = {self.high}",
-            )
-        )
-        return [
-            f"{below} AS {self.below}",
-            f"{above} AS {self.above}",
-            f"""CASE WHEN {below} OR {above} THEN NULL
-                     WHEN _sampled OR {is_end} THEN {self.key} END AS {self.sample}""",
-        ]
-
-    def summarize(self) -> list[str]:
-        return [
-            f"count_if({self.below}) AS {self.below}",
-            f"count_if({self.above}) AS {self.above}",
-            f"sort_array(collect_list({self.sample})) AS {self.sample}",
-        ]
-
-    def tighten(self) -> str:
-        """The sampled keys that lie safely to either side of the wanted row."""
-        size = f"size({self.sample})"
-        expected = f"try_divide({self.rank_inside}, {self.inside}) * {size}"
-        margin = f"({_BRACKET_SIGMAS} * sqrt({size}) / 2 + 2)"
-        first, last = f"int({expected} - {margin})", f"int({expected} + {margin})"
-        return f"""named_struct(
-            'low', coalesce(get({self.sample}, {first}),
-                            if({self.below} > 0, get({self.sample}, 0), NULL)),
-            'high', coalesce(get({self.sample}, {last}),
-                             if({self.above} > 0, get({self.sample}, {size} - 1), NULL))
-        ) AS {self.name}"""
-
-    def close(self) -> str:
-        """The wanted row itself, out of a sample that holds the whole bracket."""
-        return f"""named_struct('low', CASE WHEN {self.rank} < total THEN coalesce(
-            get({self.sample}, try_cast({self.rank_inside} AS INT)),
-            raise_error('The search for the tiles of {self.key} missed a row.')
-        ) END) AS {self.name}"""
-
-    def reached(self) -> str:
-        """1 for the wanted row and all after it, else 0."""
-        return f"if({self.key} >= {self.low}, 1, 0)"
+    wanted = F.expr("get(sample, try_cast(rank - below AS INT))")
+    missed = F.raise_error("The search for tile limits missed a row.")
+    return brackets.select("ordering", F.coalesce(wanted, missed).alias("start"))
+
+
+def _contents(is_inside: Column, one_in: int) -> list[Column]:
+    """Aggregates over the keys up to a bracket's high end: two counts and a sorted sample."""
+    is_drawn = F.pmod(F.xxhash64("_tie", F.lit(one_in)), one_in) == 0
+    sample = F.collect_list(F.when(is_inside & is_drawn, F.struct("value", "_tie")))
+    return [
+        F.count_if(~is_inside).alias("below"),
+        F.count_if(is_inside).alias("inside"),
+        F.sort_array(sample).alias("sample"),
+    ]
+
+
+def _tighten(brackets: DataFrame) -> DataFrame:
+    """The sampled keys that lie safely to either side of each wanted rank; null if none does."""
+    expected = "try_divide(rank - below, inside) * size(sample)"
+    margin = f"({_BRACKET_SIGMAS} * sqrt(size(sample)) / 2 + 2)"
+    return brackets.selectExpr(
+        "ordering",
+        "rank",
+        f"get(sample, int(floor({expected} - {margin}))) AS low",
+        f"get(sample, int(ceil({expected} + {margin}))) AS high",
+    )

@@ -20,8 +20,9 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.frames import join_hot_key, union_all
+from stallbook.functions.frames import union_all
 from stallbook.functions.labels import first_match
+from stallbook.functions.skew import join_hot_key
 from stallbook.operators.quality import value_rules
 from stallbook.plans.concurrency import run_concurrently
 from stallbook.schema import TABLES, TableSpec

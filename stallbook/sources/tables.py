@@ -1,12 +1,13 @@
 """The typed tables: finding them in a folder or a catalog, and replacing them."""
 
 from collections.abc import Callable, Sequence
-from functools import cache
+from functools import cache, cached_property
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.functions.skew import has_hot_key
 from stallbook.schema import ORDER_HEADERS, TABLES, TableSpec
 from stallbook.sources import files
 
@@ -76,6 +77,11 @@ class Tables:
         """The distinct orders among rows that were joined on unique keys and per-order rollups."""
         return F.count("*") if self.unique_keys else F.count_distinct("order_id")
 
+    @cached_property
+    def has_giant_order(self) -> bool:
+        """Whether one order has too many items to leave to one task."""
+        return has_hot_key(self["order_items"], "order_id")
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)
 

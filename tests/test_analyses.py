@@ -38,7 +38,7 @@ def test_an_item_counts_once_per_review_unless_corrected(spark, market):
 
     assert only(categories.report_category_revenue(spark, folder)) == ("toys", 1, 160, 80, 4.5)
     assert only(categories.top_categories(spark, folder, fanout=False)).gross_revenue == 80
-    seller = only(sellers.seller_totals(Tables.from_folder(spark, folder), 1, by_person=False))
+    seller = only(sellers.seller_totals(Tables.from_folder(spark, folder), 1, known_customers=False))
     assert (seller.gross_revenue, seller.review_count, seller.review_rate_pct) == (160, 2, 200)
 
 

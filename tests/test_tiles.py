@@ -35,10 +35,10 @@ def test_search_matches_sorting_with_ties_and_nulls(spark, tiny_limits, rows, co
     frame = spark.createDataFrame(list(values.items()), "id string, value int")
     orderings = {
         "up": ascending(F.col("value"), nulls_first=False),
-        "down": descending(F.col("value"), nulls_first=True),
+        "down": descending(F.col("value")),
     }
 
-    result = with_tiles(frame, count, orderings, tie_break=["id"], max_rows=max_rows)
+    result = with_tiles(frame, count, orderings, tie_break=F.col("id"), max_rows=max_rows)
 
     rising = sorted(values, key=lambda key: (values[key] is None, values[key] or 0, key))
     falling = sorted(values, key=lambda key: (values[key] is not None, -(values[key] or 0), key))
@@ -50,9 +50,9 @@ def test_search_matches_sorting_with_ties_and_nulls(spark, tiny_limits, rows, co
 def test_search_matches_ntile_at_default_limits_and_uses_no_window(spark, max_rows):
     value = F.when(F.col("id") % 3 == 0, 0).otherwise(F.hash("id") % 1000)
     rows = spark.range(200_003).withColumn("value", value)
-    order = {"tile": ascending(F.col("value"), nulls_first=True)}
+    order = {"tile": ascending(F.col("value"))}
 
-    result = with_tiles(rows, 5, order, tie_break=["id"], max_rows=max_rows, live=True)
+    result = with_tiles(rows, 5, order, tie_break=F.col("id"), max_rows=max_rows, live=True)
 
     assert "Window" not in result._jdf.queryExecution().optimizedPlan().toString()
     checked = result.withColumn("wanted", F.ntile(5).over(Window.orderBy("value", "id")))
@@ -61,9 +61,9 @@ def test_search_matches_ntile_at_default_limits_and_uses_no_window(spark, max_ro
 
 def test_a_bracket_that_misses_fails_instead_of_mislabelling(spark, tiny_limits, monkeypatch):
     monkeypatch.setattr(tiles, "_BRACKET_SIGMAS", 0)
-    order = {"tile": ascending(F.col("id"), nulls_first=True)}
+    order = {"tile": ascending(F.col("id"))}
     with pytest.raises(Exception, match="missed a row"):
-        with_tiles(spark.range(100_000), 10, order, tie_break=["id"]).collect()
+        with_tiles(spark.range(100_000), 10, order, tie_break=F.col("id")).collect()
 
 
 @pytest.mark.parametrize(
