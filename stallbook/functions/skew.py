@@ -1,4 +1,11 @@
-"""Joins in which one key may hold a large part of all rows."""
+"""Joins in which one key may hold a large part of all rows.
+
+Adaptive execution is not enough for these. It cannot split a join against a rollup, and it goes by
+compressed size, so it overlooks a hot key whose rows are much alike. Hot keys are therefore found
+from a sample, and salted.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,28 +13,41 @@ from pyspark.sql import functions as F
 # A key is hot from about this many rows, which one task would still join within seconds.
 HOT_KEY_ROWS = 250_000
 
+# Any key beyond the hottest this many holds under a thousandth of the rows, and is joined as usual.
+MAX_HOT_KEYS = 1_000
+
+# A table this small is not worth sampling: by default Spark would broadcast it.
+SMALL_TABLE_BYTES = 10 * 2**20
+
 _SAMPLED_ROWS_OF_HOT_KEY = 25
 
 
-def has_hot_key(rows: DataFrame, key: str) -> bool:
-    """Whether some value of ``key`` is hot, judged from a thin sample of that column.
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The hot values of ``key``, estimated from a thin sample of that column.
 
     The answer only chooses between plans that give the same result.
     """
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_TABLE_BYTES:
+        return []
     fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / HOT_KEY_ROWS)
-    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    return not counts.where(F.col("count") >= fraction * HOT_KEY_ROWS).isEmpty()
+    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+    hottest = counts.where(F.col("count") >= fraction * HOT_KEY_ROWS).orderBy(F.desc("count"))
+    return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
 
 
-def join_hot_key(facts: DataFrame, lookup: DataFrame, *key: str, how: str = "inner") -> DataFrame:
-    """Join ``facts``, in which one key may hold most rows, to a rollup on that key.
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner"
+) -> DataFrame:
+    """A join that spreads the facts of the ``hot`` keys over all shuffle partitions.
 
-    Adaptive execution splits a skewed partition only if both sides of the join come straight
-    from a shuffle and nothing later relies on their partitioning. A rollup is already partitioned
-    by its key, so a plain join would leave the whole hot key to one task. Joining on the key's
-    hash as well gives the join a partitioning of its own, which Spark is then free to split.
+    The salt is the task that a fact comes from, which spreads even identical rows and is the same
+    if that task runs again. Only the hot keys' lookup rows are repeated. Without hot keys this is
+    a plain join, whose partitioning the steps before and after it can share.
     """
-    aliases = {column: f"_{column}" for column in key}
-    matches = [F.xxhash64(*key) == F.xxhash64(*aliases.values())]
-    matches += [F.col(column) == F.col(alias) for column, alias in aliases.items()]
-    return facts.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    if not hot:
+        return facts.join(lookup, key, how)
+    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = F.when(F.col(key).isin(*hot), salts).otherwise(1)
+    spread = facts.withColumn("_salt", F.spark_partition_id() % ways)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return spread.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -26,7 +26,7 @@ def _order_features(tables: Tables, cutoff: date) -> DataFrame:
     tables = with_positions(tables)
     origin = F.struct(*(F.avg(f"seller_position.{axis}").alias(axis) for axis in ("lat", "lng")))
     shipments = (
-        tables.order_items.join(tables.sellers, "seller_id", "left")
+        tables.with_sellers(tables.order_items, "left")
         .groupBy("order_id")
         .agg(
             origin.alias("origin"),
@@ -39,7 +39,7 @@ def _order_features(tables: Tables, cutoff: date) -> DataFrame:
     orders = (
         tables.order_headers.where(is_new | (~is_new & is_delivered() & (F.col(DELIVERED) < start)))
         .join(shipments, "order_id", "left")
-        .join(tables.customers, "customer_id", "left")
+        .transform(tables.with_customers, "left")
         .withColumns(
             {
                 "log_promised_days": F.log1p(days_between(PURCHASED, ESTIMATED)),
@@ -84,4 +84,5 @@ def delivery_days_model(spark: SparkSession, source: Source, *, cutoff: date = C
     else:
         new_orders = _regression().fit(history).transform(new_orders)
         log_days = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
-    return new_orders.select("order_id", "actual_days", F.expm1(log_days).alias("predicted_days"))
+    predicted_days = F.round(F.expm1(log_days), 4).alias("predicted_days")
+    return new_orders.select("order_id", "actual_days", predicted_days)

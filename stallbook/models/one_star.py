@@ -19,7 +19,7 @@ from stallbook.functions.orders import (
 )
 from stallbook.operators.rollups import items_per_order, reviews_per_order
 from stallbook.sources.tables import Source, Tables, open_tables
-from stallbook.sources.workspace import materialize
+from stallbook.sources.workspace import temporary_table
 
 _RESULT_DDL = "term string, coefficient double, training_rows bigint"
 
@@ -62,12 +62,12 @@ def one_star_drivers(spark: SparkSession, source: Source) -> DataFrame:
     terms' own units. A term that never varies cannot be estimated and gets null, as do all terms
     if nothing varies.
     """
-    orders = materialize(_training_orders(open_tables(spark, source)), "reviewed-orders")
     terms = list(_terms())
     varies = [(F.min(name) < F.max(name)).alias(name) for name in (*terms, "label")]
-    found = orders.agg(F.zeroifnull(F.sum("review_rows")).alias("rows"), *varies).first()
-    varying = [term for term in terms if found[term]]
-    coefficients = _coefficients(orders, varying) if varying and found.label else {}
+    with temporary_table(_training_orders(open_tables(spark, source)), "training") as orders:
+        found = orders.agg(F.zeroifnull(F.sum("review_rows")).alias("rows"), *varies).first()
+        varying = [term for term in terms if found[term]]
+        coefficients = _coefficients(orders, varying) if varying and found.label else {}
     rows = [(term, coefficients.get(term), found.rows) for term in ("intercept", *terms)]
     return literal_frame(spark, rows, _RESULT_DDL).select(
         "term", F.exp("coefficient").alias("odds_ratio"), "training_rows"

@@ -11,7 +11,7 @@ from stallbook.functions.arithmetic import share, wide
 from stallbook.functions.labels import first_match
 from stallbook.functions.measures import FREIGHT, PRICE, SCORE
 from stallbook.functions.orders import is_valid
-from stallbook.operators.rollups import join_orders, sales_totals, with_reviews
+from stallbook.operators.rollups import sales_totals, with_reviews
 from stallbook.sources.tables import Source, Tables, open_tables
 
 ENGLISH_NAME = "category_english"
@@ -25,16 +25,16 @@ def _sold_items(tables: Tables) -> DataFrame:
     ).select(
         "product_id", english.alias(ENGLISH_NAME), F.col("product_category_name").alias(SOURCE_NAME)
     )
-    items = tables.order_items.join(categories, "product_id")
+    items = tables.look_up(tables.order_items, categories, "order_items", "product_id")
     orders = with_reviews(tables, tables.order_headers.where(is_valid()))
-    return join_orders(tables, items, orders)
+    return tables.with_orders(items, orders)
 
 
 def _category_totals(
     tables: Tables, names: list[str], *, fanout: bool, count_sellers: bool = False
 ) -> DataFrame:
     distinct = "seller_id" if count_sellers else None
-    totals = sales_totals(_sold_items(tables), names, fanout=fanout, distinct=distinct)
+    totals = sales_totals(tables, _sold_items(tables), names, fanout=fanout, distinct=distinct)
     return totals.withColumnRenamed("distinct_values", "unique_sellers")
 
 

@@ -29,12 +29,11 @@ UNKNOWN_STATE = "unknown"
 
 
 def _delivered_orders(tables: Tables) -> DataFrame:
-    return tables.order_headers.where(is_delivered()).join(tables.customers, "customer_id")
+    return tables.with_customers(tables.order_headers.where(is_delivered()))
 
 
 def _delivered_items(tables: Tables) -> DataFrame:
-    items = tables.order_items.join(tables.sellers, "seller_id")
-    return items.join(_delivered_orders(tables), "order_id")
+    return tables.with_orders(tables.with_sellers(tables.order_items), _delivered_orders(tables))
 
 
 def _punctuality_by_state(deliveries: DataFrame, severe_days: float = VERY_LATE_DAYS) -> DataFrame:

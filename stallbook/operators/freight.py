@@ -36,7 +36,7 @@ def freight_burden_by_state(
     return (
         tables.order_headers.where(is_valid())
         .join(items_per_order(tables.order_items), "order_id")
-        .join(tables.customers, "customer_id")
+        .transform(tables.with_customers)
         .groupBy("customer_state")
         .agg(
             tables.count_orders().alias("total_orders"),
@@ -66,12 +66,12 @@ def report_freight_by_state(spark: SparkSession, source: Source) -> DataFrame:
 def freight_by_distance(spark: SparkSession, source: Source, *, band_km: int = 500) -> DataFrame:
     """Freight burden per band of distance from seller to customer; unknown distances are null."""
     tables = with_positions(open_tables(spark, source))
-    orders = tables.order_headers.where(is_valid()).join(tables.customers, "customer_id")
+    orders = tables.with_customers(tables.order_headers.where(is_valid()))
     distance = great_circle_km(F.col("seller_position"), F.col("customer_position"))
     band_start = F.floor(F.col("distance") / band_km) * band_km
     return (
-        tables.order_items.join(tables.sellers, "seller_id")
-        .join(orders, "order_id")
+        tables.with_sellers(tables.order_items)
+        .transform(tables.with_orders, orders)
         .withColumn("distance", distance)
         .groupBy(band_start.cast("int").alias("band_start_km"))
         .agg(

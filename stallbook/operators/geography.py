@@ -31,7 +31,7 @@ def _paid_orders_by_zip(tables: Tables, *aggregates: Column) -> DataFrame:
     orders = (
         with_reviews(tables, tables.order_headers.where(is_valid()))
         .join(payments_per_order(tables.order_payments), "order_id")
-        .join(tables.customers, "customer_id")
+        .transform(tables.with_customers)
     )
     total_orders = tables.count_orders().alias("total_orders")
     by_zip = orders.groupBy("customer_state", F.col("customer_zip_code_prefix").alias("zip"))
@@ -125,7 +125,7 @@ def top_states(spark: SparkSession, source: Source, *, top: int = 10) -> DataFra
     return (
         tables.order_headers.where(is_valid())
         .join(payments_per_order(tables.order_payments), "order_id")
-        .join(tables.customers, "customer_id")
+        .transform(tables.with_customers)
         .groupBy("customer_state")
         .agg(
             tables.count_orders().alias("total_orders"),
@@ -151,7 +151,7 @@ def state_gmv_concentration(spark: SparkSession, source: Source) -> DataFrame:
     return (
         tables.order_headers.where(is_valid())
         .join(payments_per_order(tables.order_payments), "order_id", "left")
-        .join(tables.customers, "customer_id")
+        .transform(tables.with_customers)
         .groupBy("customer_state")
         .agg(tables.count_orders().alias("total_orders"), *PAYMENT.merge(), *DELAY.tally())
         .select(

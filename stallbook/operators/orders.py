@@ -42,7 +42,7 @@ def orders_full(spark: SparkSession, source: Source) -> DataFrame:
         tables.order_headers.join(payments_per_order(tables.order_payments), "order_id", "left")
         .join(items_per_order(tables.order_items), "order_id", "left")
         .join(reviews_per_order(tables.order_reviews), "order_id", "left")
-        .join(tables.customers, "customer_id")
+        .transform(tables.with_customers)
         .select(
             "order_id",
             "order_status",
@@ -86,7 +86,7 @@ def executive_kpis(spark: SparkSession, source: Source) -> DataFrame:
     return (
         tables.order_headers.join(payments_per_order(tables.order_payments), "order_id", "left")
         .join(reviews_per_order(tables.order_reviews), "order_id", "left")
-        .join(tables.customers, "customer_id")
+        .transform(tables.with_customers)
         .agg(
             *PAYMENT.merge(),
             *ORDER_SCORE.tally(),

@@ -18,7 +18,7 @@ SKETCH_PRECISION = 14
 
 
 def _valid_orders(tables: Tables) -> DataFrame:
-    return tables.order_headers.where(is_valid()).join(tables.customers, "customer_id")
+    return tables.with_customers(tables.order_headers.where(is_valid()))
 
 
 def _orders_per_person(tables: Tables) -> DataFrame:
@@ -72,7 +72,7 @@ def cohort_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
     activity = (
         tables.order_headers.where(is_valid() & has(PURCHASED))
         .join(payments_per_order(tables.order_payments), "order_id", "left")
-        .join(tables.customers, "customer_id")
+        .transform(tables.with_customers)
         .groupBy("customer_unique_id", order_month())
         .agg(F.zeroifnull(F.sum(PAYMENT.sum)).alias("spent"))
         .withColumn(

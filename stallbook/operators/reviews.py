@@ -50,7 +50,7 @@ def _reviewed_orders(tables: Tables, condition: Column) -> DataFrame:
 
 
 def _customer_orders(tables: Tables) -> DataFrame:
-    return with_reviews(tables, tables.order_headers).join(tables.customers, "customer_id")
+    return tables.with_customers(with_reviews(tables, tables.order_headers))
 
 
 def _scores_by_bucket(
@@ -191,15 +191,12 @@ def delay_review_correlation(spark: SparkSession, source: Source) -> DataFrame:
     It is null where either does not vary. The overall row is there even without any review.
     """
     tables = open_tables(spark, source)
-    pairs = (
-        tables.order_headers.where(is_measurable())
-        .join(tables.customers, "customer_id")
-        .join(tables.order_reviews.where(has("review_score")), "order_id")
-        .select(
-            "customer_state",
-            days_between(ESTIMATED, DELIVERED).alias("delay"),
-            F.col("review_score").alias("score"),
-        )
+    orders = tables.with_customers(tables.order_headers.where(is_measurable()))
+    scored = tables.order_reviews.where(has("review_score"))
+    pairs = tables.look_up(scored, orders, "order_reviews", "order_id").select(
+        "customer_state",
+        days_between(ESTIMATED, DELIVERED).alias("delay"),
+        F.col("review_score").alias("score"),
     )
     # A rollup of no rows has no total, so one all-null row is added, which counts nowhere.
     blank = spark.range(1, numPartitions=1).select()

@@ -33,7 +33,7 @@ def _buyers(tables: Tables, as_of: date, counted: Column) -> DataFrame:
     return (
         tables.order_headers.where(counted)
         .join(payments_per_order(tables.order_payments), "order_id")
-        .join(tables.customers, "customer_id")
+        .transform(tables.with_customers)
         .groupBy(PERSON)
         .agg(
             last_purchase.alias("last_purchase"),

@@ -8,7 +8,7 @@ a query does not use.
 from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import wide
@@ -22,7 +22,6 @@ from stallbook.functions.measures import (
     SCORE,
     Measure,
 )
-from stallbook.functions.skew import join_hot_key
 from stallbook.sources.tables import Tables
 
 
@@ -66,18 +65,8 @@ def with_reviews(tables: Tables, orders: DataFrame) -> DataFrame:
     return reviewed.withColumn("review_weight", F.coalesce("review_rows", F.lit(1)))
 
 
-def join_orders(tables: Tables, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Give items the columns of their orders, where the items cannot be rolled up first.
-
-    The plain join keeps the partitioning by order, which spares the steps before and after it a
-    shuffle each. That is given up only if there is a giant order to split.
-    """
-    if tables.has_giant_order:
-        return join_hot_key(items, orders, "order_id")
-    return items.join(orders, "order_id")
-
-
 def sales_totals(
+    tables: Tables,
     items: DataFrame,
     keys: Sequence[str],
     *,
@@ -102,11 +91,12 @@ def sales_totals(
         groups = items.groupBy(per_order)
     reviews = wide("review_weight") if fanout else F.when(F.isnotnull("order_id"), 1)
     units = wide("item_rows")
+    count_orders = F.count if tables.unique_keys else F.count_distinct
     return (
         groups.agg(F.count("*").alias("item_rows"), *PRICE.tally(), *FREIGHT.tally())
         .groupBy(*keys)
         .agg(
-            F.count("order_id").alias("total_orders"),
+            count_orders("order_id").alias("total_orders"),
             F.count(distinct or F.lit(None)).alias("distinct_values"),
             F.sum(F.when(SCORE.count.isNotNull(), units * F.col("review_weight"))).alias("reviews"),
             *PRICE.merge(reviews),

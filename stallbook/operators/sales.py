@@ -94,7 +94,7 @@ def monthly_gmv_vs_average(spark: SparkSession, source: Source) -> DataFrame:
     return (
         tables.order_headers.where(has(PURCHASED))
         .join(payments_per_order(tables.order_payments), "order_id", "left")
-        .join(tables.customers, "customer_id")
+        .transform(tables.with_customers)
         .groupBy(order_month())
         .agg(money(F.sum(PAYMENT.sum)).alias("gmv"))
         .withColumn("average_gmv", F.avg("gmv").over(Window.partitionBy()))

@@ -20,7 +20,7 @@ from stallbook.functions.orders import (
     is_valid,
     seconds_between,
 )
-from stallbook.operators.rollups import join_orders, sales_totals, with_reviews
+from stallbook.operators.rollups import sales_totals, with_reviews
 from stallbook.operators.tiles import descending, text_key, with_tiles
 from stallbook.sources.tables import Source, Tables, open_tables
 from stallbook.sources.workspace import materialize
@@ -58,17 +58,19 @@ def seller_totals(
     orders = tables.order_headers.where(is_delivered())
     orders = orders.withColumn(_FULFILLMENT.name, seconds_between(PURCHASED, SHIPPED))
     if known_customers:
-        orders = orders.join(tables.customers, "customer_id")
-    items = join_orders(tables, tables.order_items, with_reviews(tables, orders))
+        orders = tables.with_customers(orders)
+    items = tables.with_orders(tables.order_items, with_reviews(tables, orders))
 
     def totals_by(rows: DataFrame, keys: list[str]) -> DataFrame:
-        return sales_totals(rows, keys, fanout=fanout, distinct=buyer, order_measures=[_FULFILLMENT])
+        return sales_totals(
+            tables, rows, keys, fanout=fanout, distinct=buyer, order_measures=[_FULFILLMENT]
+        )
 
     # Looking sellers up last saves a shuffle of the items, but would miss a repeated seller's weight.
     if tables.unique_keys:
         totals = totals_by(items, ["seller_id"]).join(tables.sellers, "seller_id")
     else:
-        totals = totals_by(items.join(tables.sellers, "seller_id"), _SELLER)
+        totals = totals_by(tables.with_sellers(items), _SELLER)
     reviews = F.zeroifnull("reviews")
     return totals.where(F.col("total_orders") >= min_orders).withColumns(
         {
@@ -255,7 +257,7 @@ def seller_revenue_concentration(
     """
     tables = open_tables(spark, source)
     revenues = (
-        tables.order_items.join(tables.order_headers.where(is_valid()), "order_id", "left_semi")
+        tables.with_orders(tables.order_items, tables.order_headers.where(is_valid()), "left_semi")
         .groupBy("seller_id")
         .agg(F.zeroifnull(F.sum(PRICE.value())).alias("revenue"))
     )
@@ -289,8 +291,9 @@ def seller_shipping_sla(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     panned = (
         tables.order_reviews.where(F.col("review_score") == 1)
-        .select("order_id", F.lit(True).alias("has_one_star"))
+        .select("order_id")
         .distinct()
+        .withColumn("has_one_star", F.lit(True))
     )
     orders = (
         tables.order_headers.where(is_delivered() & has(SHIPPED))
@@ -299,7 +302,7 @@ def seller_shipping_sla(spark: SparkSession, source: Source) -> DataFrame:
     )
     missed = F.col(SHIPPED) > F.col("deadline")
     return (
-        join_orders(tables, tables.order_items.where(has("shipping_limit_date")), orders)
+        tables.with_orders(tables.order_items.where(has("shipping_limit_date")), orders)
         .groupBy("seller_id", *orders.columns)
         .agg(F.min("shipping_limit_date").alias("deadline"))
         .groupBy("seller_id")

@@ -8,7 +8,7 @@ from stallbook.operators.sales import report_monthly_gmv
 from stallbook.schema import ORDER_HEADERS, ORDER_UPDATES
 from stallbook.sources.tables import Tables, read_table
 from stallbook.sources.versioned import VersionedTable
-from stallbook.sources.workspace import materialize, new_folder
+from stallbook.sources.workspace import new_folder, temporary_table
 
 
 def _month_name(month: Column) -> Column:
@@ -35,27 +35,28 @@ class OrderStore(VersionedTable):
 
     def merge(self, updates: DataFrame) -> None:
         """Apply the updates, rewriting only the months that an order leaves, enters or stays in."""
-        changes = materialize(self._effective(updates), "order-changes")
-        touched = F.explode(F.array("old_month", _month_name(order_month()))).alias("month")
-        months = {row.month for row in changes.select(touched).dropna().distinct().collect()}
-        if months:
-            untouched = self.read(months).join(changes, "order_id", "left_anti")
-            self.commit(untouched.unionByName(changes.drop("old_month")), replacing=months)
+        with temporary_table(self._effective(updates), "order-changes") as changes:
+            touched = F.explode(F.array("old_month", _month_name(order_month()))).alias("month")
+            months = {row.month for row in changes.select(touched).dropna().distinct().collect()}
+            if months:
+                unchanged = self.read(months).join(changes, "order_id", "left_anti")
+                self.commit(unchanged.unionByName(changes.drop("old_month")), replacing=months)
 
     def _effective(self, updates: DataFrame) -> DataFrame:
         """Each order's newest update if it beats the stored row, with that row's month."""
         version = F.struct("updated_at", "update_id")
+        state = F.struct(*(column for column in ORDER_UPDATES.columns if column != "order_id"))
         newest = (
             updates.groupBy("order_id")
-            .agg(F.max_by(F.struct(*ORDER_UPDATES.columns), version).alias("newest"))
-            .select("order_id", F.col("newest").dropFields("order_id").alias("newest"))
-            .select("order_id", "newest.*")
+            .agg(F.max_by(state, version).alias("state"))
+            .select("order_id", "state.*")
         )
-        stored = self.read().select(
-            "order_id",
-            "origin",
-            version.alias("old_version"),
-            _month_name(order_month()).alias("old_month"),
+        # The semi join lets Spark broadcast a small batch, where the outer join would shuffle all.
+        stored = (
+            self.read()
+            .join(updates.select("order_id").distinct(), "order_id", "left_semi")
+            .withColumns({"old_version": version, "old_month": _month_name(order_month())})
+            .select("order_id", "origin", "old_version", "old_month")
         )
         origin = F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted")
         return (

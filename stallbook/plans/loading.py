@@ -105,6 +105,8 @@ def load_resume(spark: SparkSession, source: DeliverySource, output: str) -> Dat
     def finish(spec: TableSpec) -> DataFrame:
         earlier = _receipt_if_complete(spark, delivery, spec, output)
         receipt = earlier or load_table(spark, delivery, spec, output)
+        if not earlier and not _receipt_if_complete(spark, delivery, spec, output):
+            raise RuntimeError(f"{spec.name} does not hold the rows that were written to it.")
         action = "kept" if earlier else "loaded"
         return measure_table(spark, output, spec).select(
             "table_name",

@@ -10,7 +10,7 @@ A record's outcome is the first of these that applies:
 * ``orphan``: a foreign key matches no accepted record, so rejections cascade to children.
 * ``accepted``.
 
-Records are parsed once. Keys are then judged on narrow rows, and the rejections found are stored,
+Records are parsed once. Keys are then checked on narrow rows, and the rejections found are stored,
 so the full records are shuffled only if there are too many rejections to broadcast.
 """
 
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.frames import union_all
 from stallbook.functions.labels import first_match
-from stallbook.functions.skew import join_hot_key
 from stallbook.operators.quality import value_rules
 from stallbook.plans.concurrency import run_concurrently
 from stallbook.schema import TABLES, TableSpec
@@ -41,42 +40,62 @@ def _screen(records: DataFrame, spec: TableSpec) -> DataFrame:
         breaches = (value_rules(field).get(rule) for field in spec.fields)
         return " OR ".join(filter(None, breaches)) or "false"
 
-    unfit = " OR ".join(map(breaks_type, spec.fields))
+    texts = [field for field in spec.fields if field.type == "string"]
+    parsed = [field.name for field in spec.fields if field.type != "string"]
+    # A field is unfit if it had text and lost it in parsing, which counts reveal in one parse.
+    filled = " + ".join(["0", *(f"int({name} IS NOT NULL)" for name in parsed)])
+    too_long = " OR ".join(map(breaks_type, texts))
     flaw = f"""CASE WHEN NOT well_formed THEN 'malformed'
-                    WHEN unfit THEN 'bad_type'
+                    WHEN too_long OR {filled} < given THEN 'bad_type'
                     WHEN {breaks("not_null")} THEN 'missing_value'
                     WHEN {breaks("range")} THEN 'bad_score' END"""
+    findings = ["well_formed", f"{too_long} AS too_long", f"{filled} AS given"]
     return (
         split_records(records, spec)
-        .selectExpr(*RECORD_COLUMNS, *typed_columns(spec), "well_formed", f"{unfit} AS unfit")
+        .selectExpr(*RECORD_COLUMNS, *findings, *typed_columns(spec))
         .selectExpr(*RECORD_COLUMNS, *spec.columns, f"{flaw} AS flaw")
     )
 
 
-def _accepted(records: DataFrame) -> DataFrame:
-    return records.where("flaw IS NULL")
-
-
-def _with_key_flaws(spec: TableSpec, judged: Mapping[str, DataFrame]) -> DataFrame:
-    """Mark a table's duplicates and orphans. Its parents in ``judged`` must be final."""
-    records = judged[spec.name]
-    if not spec.key:
-        return records
-    candidates = _accepted(records)
-    firsts = candidates.groupBy(*spec.key).agg(F.min("record_id").alias("first_record"))
-    rows = join_hot_key(candidates, firsts, *spec.key)
-    flaws = [(F.col("record_id") != F.col("first_record"), "duplicate_key")]
-    for field in spec.foreign_keys:
-        found = f"in_{field.parent}"
-        parents = _accepted(judged[field.parent]).select(field.name, F.lit(True).alias(found))
-        rows = join_hot_key(rows, parents, field.name, how="left")
-        flaws.append((F.isnull(found), "orphan"))
-    rejections = rows.select("record_id", first_match(flaws).alias("key_flaw")).dropna()
-    return (
-        records.join(materialize(rejections, "rejections"), "record_id", "left")
-        .withColumn("flaw", F.coalesce("flaw", "key_flaw"))
-        .drop("key_flaw")
-    )
+def _flag_matches(rows: DataFrame, others: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``, which is null unless ``others``, where the key is unique, has the row's key."""
+    return rows.join(others.select(key, F.lit(True).alias(flag)), key, "left")
+
+
+class _Inspection:
+    """The screened records of each table, and those of them that break a key rule."""
+
+    def __init__(self, screened: Mapping[str, DataFrame]):
+        self._screened = screened
+        self._rejections: dict[str, DataFrame] = {}
+
+    def accepted(self, table: str) -> DataFrame:
+        """The records against which nothing has been found so far."""
+        sound = self._screened[table].where("flaw IS NULL")
+        if table not in self._rejections:
+            return sound
+        return sound.join(self._rejections[table], "record_id", "left_anti")
+
+    def check_keys(self, spec: TableSpec) -> None:
+        """Find a table's duplicates and orphans. Its parents must have been checked."""
+        candidates = self.accepted(spec.name)
+        # The first records are matched by their own id, so a key with many copies skews no join.
+        firsts = candidates.groupBy(*spec.key).agg(F.min("record_id").alias("record_id"))
+        rows = _flag_matches(candidates, firsts, "record_id", "is_first")
+        flaws = [(F.isnull("is_first"), "duplicate_key")]
+        for field in spec.foreign_keys:
+            found = f"in_{field.parent}"
+            rows = _flag_matches(rows, self.accepted(field.parent), field.name, found)
+            flaws.append((F.isnull(found), "orphan"))
+        rejections = rows.select("record_id", first_match(flaws).alias("key_flaw")).dropna()
+        self._rejections[spec.name] = materialize(rejections, "rejections")
+
+    def outcomes(self) -> DataFrame:
+        """Every raw record with its outcome."""
+        records = union_all(rows.select(*RECORD_COLUMNS, "flaw") for rows in self._screened.values())
+        outcome = F.coalesce("flaw", "key_flaw", F.lit("accepted")).alias("outcome")
+        checked = records.join(union_all(self._rejections.values()), "record_id", "left")
+        return checked.select(*RECORD_COLUMNS, outcome)
 
 
 def _parents_first() -> Iterator[list[TableSpec]]:
@@ -104,15 +123,12 @@ def load_with_quarantine(
     def screen(spec: TableSpec) -> tuple[str, DataFrame]:
         return spec.name, materialize(_screen(delivery.records(spec), spec), "screened")
 
-    judged = dict(run_concurrently(spark, screen, TABLES.values()))
+    inspection = _Inspection(dict(run_concurrently(spark, screen, TABLES.values())))
     for wave in _parents_first():
-        judged.update(
-            run_concurrently(spark, lambda spec: (spec.name, _with_key_flaws(spec, judged)), wave)
-        )
+        run_concurrently(spark, inspection.check_keys, [spec for spec in wave if spec.key])
 
-    outcome = F.coalesce("flaw", F.lit("accepted")).alias("outcome")
-    outcomes = union_all(records.select(*RECORD_COLUMNS, outcome) for records in judged.values())
-    results = {name: _accepted(judged[name]).select(spec.columns) for name, spec in TABLES.items()}
+    outcomes = inspection.outcomes()
+    results = {name: inspection.accepted(name).select(spec.columns) for name, spec in TABLES.items()}
     results[QUARANTINE_TABLE] = outcomes.where("outcome != 'accepted'")
     run_concurrently(
         spark, lambda name: replace_table(results[name], table_path(output, name)), results

@@ -32,7 +32,7 @@ _FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")[^,\n]*+)'
 _COMPLETE = rf"{_FIELD}(?:,{_FIELD})*+\r?"
 _ENDS_CLOSED = rf"\A{_COMPLETE}\z"
 _ENDS_OPEN = rf'\A(?:{_FIELD},)*+"{QUOTED_TEXT}\z'
-_NEXT_RECORD = rf"\n(?!\z)({_COMPLETE}(?![^\n])|[^\n]*+)"
+_NEXT_RECORD = rf'\n(?!\z)((?:[^"\n]*+|{_COMPLETE})(?![^\n])|[^\n]*+)'
 
 
 def read_csv_records(spark: SparkSession, files: Sequence[FileInfo], spec: TableSpec) -> DataFrame:

@@ -13,14 +13,14 @@ class FileInfo(NamedTuple):
     modified: int
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and the path as it knows it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -30,7 +30,7 @@ def escape_glob(path: str) -> str:
 
 
 def _glob(spark: SparkSession, pattern: str):
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return file_system.globStatus(location) or ()
 
 
@@ -49,7 +49,7 @@ def list_names(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(document, indent=1).encode())
@@ -59,7 +59,7 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
 
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """The document at ``path``; None if there is none or its writer stopped halfway."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)

@@ -76,7 +76,7 @@ def split_records(records: DataFrame, spec: TableSpec) -> DataFrame:
                       THEN regexp_extract_all(',' || text, {literal(f",({_FIELD})")}) END"""
     usual_header = literal(",".join(spec.columns))
     names = f"if(header_line = {usual_header}, NULL, {normalized_names('header_line')})"
-    width = f"coalesce(regexp_count(names, ',') + 1, {len(spec.columns)})"
+    width = f"coalesce(array_size(split(names, ',')), {len(spec.columns)})"
     located = (
         f"get(fields, coalesce(find_in_set('{name}', names) - 1, {position})) AS {name}"
         for position, name in enumerate(spec.columns)

@@ -1,13 +1,13 @@
 """The typed tables: finding them in a folder or a catalog, and replacing them."""
 
 from collections.abc import Callable, Sequence
-from functools import cache, cached_property
+from functools import cache
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.skew import has_hot_key
+from stallbook.functions.skew import hot_keys, salted_join
 from stallbook.schema import ORDER_HEADERS, TABLES, TableSpec
 from stallbook.sources import files
 
@@ -51,6 +51,7 @@ class Tables:
 
     def __init__(self, read: Callable[[str], DataFrame], unique_keys: bool = True):
         self._read = cache(read)
+        self._hot_keys = cache(lambda table, key: hot_keys(self[table], key))
         self.unique_keys = unique_keys
 
     @classmethod
@@ -77,10 +78,20 @@ class Tables:
         """The distinct orders among rows that were joined on unique keys and per-order rollups."""
         return F.count("*") if self.unique_keys else F.count_distinct("order_id")
 
-    @cached_property
-    def has_giant_order(self) -> bool:
-        """Whether one order has too many items to leave to one task."""
-        return has_hot_key(self["order_items"], "order_id")
+    def look_up(
+        self, rows: DataFrame, lookup: DataFrame, table: str, key: str, how: str = "inner"
+    ) -> DataFrame:
+        """Join ``rows``, whose ``key`` comes from ``table``, with that table's hot keys salted."""
+        return salted_join(rows, lookup, key, self._hot_keys(table, key), how)
+
+    def with_customers(self, orders: DataFrame, how: str = "inner") -> DataFrame:
+        return self.look_up(orders, self.customers, "order_headers", "customer_id", how)
+
+    def with_sellers(self, items: DataFrame, how: str = "inner") -> DataFrame:
+        return self.look_up(items, self.sellers, "order_items", "seller_id", how)
+
+    def with_orders(self, items: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
+        return self.look_up(items, orders, "order_items", "order_id", how)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)

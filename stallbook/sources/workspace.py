@@ -1,17 +1,25 @@
-"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+Each application has a subfolder of its own there, which can be expired once it has ended.
+"""
 
 import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.sources.files import locate
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach."""
-    return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    return f"{_shared_root(spark)}/stallbook-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -20,10 +28,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache, the table outlives any executor. Spark also learns its real size, so it
     broadcasts the table when it is small and shuffles it when it is not.
     """
+    return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for rows that nothing reads after the block. Removes its table."""
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = new_folder(spark, purpose)
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_root(spark: SparkSession) -> str:

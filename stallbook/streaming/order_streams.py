@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from stallbook.functions.arithmetic import money
 from stallbook.functions.measures import PAYMENT
 from stallbook.functions.orders import PURCHASED, has, is_valid, order_month
+from stallbook.functions.skew import hot_keys, salted_join
 from stallbook.operators.rollups import payments_per_order
 from stallbook.plans.incremental import OrderStore
 from stallbook.schema import ORDER_HEADERS, ORDER_PAYMENTS, ORDER_UPDATES
 from stallbook.sources.tables import Tables
 from stallbook.sources.versioned import VersionedTable
+from stallbook.sources.workspace import temporary_table
 from stallbook.streaming.runner import StreamRun
 
 
@@ -40,24 +42,27 @@ class MonthlySalesStore(VersionedTable):
         """Add a micro-batch. Its number is committed with the totals, so a replay is ignored."""
         if batch_id <= self.manifest().notes.get("batch_id", -1):
             return
-        additions = (
+        paid_orders = (
             payments_per_order(payments)
             .join(tables.order_headers.where(is_valid() & has(PURCHASED)), "order_id")
-            .join(tables.customers, "customer_id")
             .select(
+                "customer_id",
                 order_month(),
-                "customer_state",
                 F.col("payment_rows").alias("payment_count"),
                 PAYMENT.sum.alias("gmv_cents"),
             )
         )
-        totals = (
-            self.read()
-            .unionByName(additions)
-            .groupBy("order_month", "customer_state")
-            .agg(*(F.sum(column).alias(column) for column in ("payment_count", "gmv_cents")))
-        )
-        self.commit(totals, batch_id=batch_id)
+        # Once stored, a small batch is known to be small, and the customers need no shuffle.
+        with temporary_table(paid_orders, "paid-orders") as stored:
+            current, hot = self.read(), hot_keys(stored, "customer_id")
+            totals = (
+                salted_join(stored, tables.customers, "customer_id", hot)
+                .select(current.columns)
+                .unionByName(current)
+                .groupBy("order_month", "customer_state")
+                .agg(*(F.sum(column).alias(column) for column in ("payment_count", "gmv_cents")))
+            )
+            self.commit(totals, batch_id=batch_id)
 
 
 def stream_monthly_gmv(

@@ -105,7 +105,7 @@ class Market:
             self.add(table, key, *values)
 
 
-def messy_market(folder, seed, orders=500):
+def messy_market(folder, seed, orders=900):
     """A market full of nulls, ties, repeats, orphans and values on the edges of every rule."""
     draw = random.Random(seed)
     market = Market(folder)

@@ -1,12 +1,13 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from stallbook.sources.workspace import materialize, new_folder
+from stallbook.sources.workspace import materialize, new_folder, temporary_table
 
 
 def session_without_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={}, sparkContext=context)
 
 
@@ -16,6 +17,15 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_temporary_table_removes_itself_and_nothing_else(spark):
+    kept = materialize(spark.range(3), "kept")
+    with pytest.raises(KeyError), temporary_table(spark.range(5), "passing") as rows:
+        assert rows.count() == 5
+        raise KeyError
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/passing-*"))
+    assert kept.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
