@@ -9,12 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.frames import summary_rows, union_all
+from stallbook.functions.orders import APPROVED, DELIVERED, ESTIMATED, PURCHASED, SHIPPED
 from stallbook.functions.sql import literal
 from stallbook.schema import EXPECTED_ROWS, TABLES, Field, TableSpec
 from stallbook.sources.deliveries import DeliverySource, open_delivery
 from stallbook.sources.records import breaks_type, split_records
 from stallbook.sources.tables import Source, Tables, open_tables
 
+# Pairs of an order's times of which the first should not come after the second.
+TIMELINE = (
+    (PURCHASED, APPROVED),
+    (APPROVED, SHIPPED),
+    (SHIPPED, DELIVERED),
+    (PURCHASED, DELIVERED),
+    (PURCHASED, ESTIMATED),
+)
+
 
 def value_rules(field: Field) -> dict[str, str]:
     """A column's value rules by name, each as SQL that is true for a breach."""
@@ -70,6 +80,22 @@ def check_values(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(map(check, TABLES.values()))
 
 
+def check_order_timeline(spark: SparkSession, source: Source) -> DataFrame:
+    """Orders whose times are out of sequence, which enter the analyses as negative durations."""
+    return summary_rows(
+        open_tables(spark, source).order_headers,
+        (
+            {
+                "earlier_column": literal(earlier),
+                "later_column": literal(later),
+                "checked_orders": f"count({earlier}, {later})",
+                "violations": f"count_if({later} < {earlier})",
+            }
+            for earlier, later in TIMELINE
+        ),
+    )
+
+
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Per primary key, the rows with a null in it, the repeated values and their surplus rows."""
     tables = open_tables(spark, source)

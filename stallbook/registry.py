@@ -18,6 +18,7 @@ from stallbook.operators import (
     reviews,
     rfm,
     sales,
+    scenarios,
     sellers,
 )
 from stallbook.plans import catalog, exports, incremental, loading, publishing, quarantine, refresh
@@ -34,6 +35,7 @@ SUBJECTS = {
     "Sellers": (sellers,),
     "Customers": (rfm, retention),
     "Keeping current": (incremental, load_stream, order_streams, review_streams),
+    "Scenarios": (scenarios,),
     "Models": (clusters, one_star, delivery_days),
 }
 
