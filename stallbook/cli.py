@@ -3,17 +3,20 @@
 import argparse
 import inspect
 import json
+import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from stallbook.registry import SUBJECTS, Command, all_commands, commands_of
 from stallbook.session import build_session
 from stallbook.sources.tables import replace_table
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stallbook", description="Marketplace analytics on Spark.")
+    parser = argparse.ArgumentParser("stallbook", description="Marketplace analytics on Spark.")
     actions = parser.add_subparsers(dest="action", required=True)
     actions.add_parser("list", help="list the queries and jobs")
     describe = actions.add_parser("describe", help="explain one query or job and its options")
@@ -55,44 +58,57 @@ def parse_options(command: Command, options: Sequence[str]) -> dict[str, object]
     return values
 
 
-def _list_commands() -> None:
+def _explanation(command: Command) -> str:
+    return re.sub(r":\w+:`|`", "", inspect.getdoc(command))
+
+
+def _listing() -> Iterator[str]:
     for subject in SUBJECTS:
-        print(subject)
+        yield subject
         for name, command in commands_of(subject).items():
-            print(f"  {name:32}{inspect.getdoc(command).splitlines()[0]}")
+            yield f"  {name:32}{_explanation(command).splitlines()[0]}"
 
 
-def _describe(command: Command) -> None:
-    print(inspect.getdoc(command), end="\n\n")
+def _description(command: Command) -> Iterator[str]:
+    yield _explanation(command) + "\n"
     for name, parameter in list(inspect.signature(command).parameters.items())[2:]:
-        if parameter.kind is not parameter.VAR_KEYWORD:
-            is_required = parameter.default is parameter.empty or name == "output"
-            print(f"  {name}: " + ("required" if is_required else f"default {parameter.default}"))
+        is_required = parameter.default is parameter.empty or name == "output"
+        yield f"  {name}: " + ("required" if is_required else f"default {parameter.default}")
+
+
+def _run(command: Command, args: argparse.Namespace, options: dict[str, object]) -> str | None:
+    """Run a command and print its result. Returns what went wrong, if anything did."""
+    try:
+        result = command(build_session(), args.source, **options)
+        if args.save:
+            result = replace_table(result, args.save)
+        result.show(args.show, truncate=False)
+    except (AnalysisException, FileNotFoundError) as error:
+        return str(error)
+    if "report_name" in result.columns and not result.where("status = 'failed'").isEmpty():
+        return "Some reports failed."
+    return None
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Returns the exit status: 1 if a job recorded a failed report, else 0."""
+    """Returns the exit status: 1 if the input is missing or wrong or a report failed, else 0."""
     parser = _parser()
     args = parser.parse_args(arguments)
     if args.action == "list":
-        _list_commands()
+        print("\n".join(_listing()))
         return 0
     command = all_commands().get(args.name)
     if command is None:
         parser.error(f"there is no query or job {args.name!r}; see 'stallbook list'")
     if args.action == "describe":
-        _describe(command)
+        print("\n".join(_description(command)))
         return 0
 
     try:
         options = parse_options(command, args.options)
     except (TypeError, ValueError) as error:
         parser.error(f"{args.name}: {error}")
-    result = command(build_session(), args.source, **options)
-    if args.save:
-        result = replace_table(result, args.save)
-    result.show(args.show, truncate=False)
-    if "status" in result.columns and not result.where("status = 'failed'").isEmpty():
-        print("Some reports failed.", file=sys.stderr)
+    if problem := _run(command, args, options):
+        print(problem, file=sys.stderr)
         return 1
     return 0

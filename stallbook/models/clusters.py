@@ -96,9 +96,9 @@ def customer_clusters(
     if not people:
         return buyers.withColumn("cluster", F.lit(0))
 
-    grid = [
-        F.col(axis) if people <= FEW_BUYERS else F.floor(F.asinh(axis) / CELL_SIZE) for axis in _AXES
-    ]
+    grid = [F.col(axis) for axis in _AXES]
+    if people > FEW_BUYERS:
+        grid = [F.floor(F.asinh(axis) / CELL_SIZE) for axis in grid]
     cells, weights = _group_means(points, grid)
     fits = (_fit_cells(cells, weights, clusters, seed) for seed in range(restarts))
     _, centres = min(fits, key=lambda fit: fit[0])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.geo import great_circle_km
 from stallbook.functions.orders import DELIVERED, ESTIMATED, PURCHASED, days_between, is_delivered
-from stallbook.operators.geography import with_positions
+from stallbook.operators.facts import order_facts
+from stallbook.operators.geography import with_position, zip_positions
 from stallbook.sources.tables import Source, Tables, open_tables
 from stallbook.sources.workspace import materialize
 
@@ -23,10 +24,11 @@ _STATE_SLOTS = 256
 
 def _order_features(tables: Tables, cutoff: date) -> DataFrame:
     """The orders to learn from and those to predict. A missing quantity is 0 and gets a flag."""
-    tables = with_positions(tables)
+    positions = zip_positions(tables)
     origin = F.struct(*(F.avg(f"seller_position.{axis}").alias(axis) for axis in ("lat", "lng")))
     shipments = (
         tables.with_sellers(tables.order_items, "left")
+        .transform(with_position, positions, "seller")
         .groupBy("order_id")
         .agg(
             origin.alias("origin"),
@@ -36,16 +38,14 @@ def _order_features(tables: Tables, cutoff: date) -> DataFrame:
     )
     start = F.lit(cutoff).cast("timestamp_ntz")
     is_new = F.col(PURCHASED) >= start
+    is_finished = ~is_new & is_delivered() & (F.col(DELIVERED) < start)
+    distance = great_circle_km(F.col("origin"), F.col("customer_position"))
     orders = (
-        tables.order_headers.where(is_new | (~is_new & is_delivered() & (F.col(DELIVERED) < start)))
+        order_facts(tables, is_new | is_finished, customer="left")
         .join(shipments, "order_id", "left")
-        .transform(tables.with_customers, "left")
-        .withColumns(
-            {
-                "log_promised_days": F.log1p(days_between(PURCHASED, ESTIMATED)),
-                "root_distance": F.sqrt(great_circle_km(F.col("origin"), F.col("customer_position"))),
-            }
-        )
+        .transform(with_position, positions, "customer")
+        .withColumn("log_promised_days", F.log1p(days_between(PURCHASED, ESTIMATED)))
+        .withColumn("root_distance", F.sqrt(distance))
     )
     return orders.select(
         "order_id",

@@ -17,7 +17,7 @@ from stallbook.functions.orders import (
     is_late,
     is_measurable,
 )
-from stallbook.operators.rollups import items_per_order, reviews_per_order
+from stallbook.operators.facts import order_facts
 from stallbook.sources.tables import Source, Tables, open_tables
 from stallbook.sources.workspace import temporary_table
 
@@ -36,15 +36,12 @@ def _terms() -> dict[str, Column]:
 def _training_orders(tables: Tables) -> DataFrame:
     """One row per order. Its reviews share their terms, so they form one binomial trial."""
     reviews = tables.order_reviews.where(F.col("review_score").between(1, 5))
-    return (
-        tables.order_headers.where(is_measurable() & has(PURCHASED))
-        .join(reviews_per_order(reviews), "order_id")
-        .join(items_per_order(tables.order_items), "order_id", "left")
-        .select(
-            *(value.cast("double").alias(term) for term, value in _terms().items()),
-            "review_rows",
-            (F.col("one_star_rows") / F.col("review_rows")).alias("label"),
-        )
+    tables = tables.replace(order_reviews=reviews)
+    orders = order_facts(tables, is_measurable() & has(PURCHASED), reviews="inner", items="left")
+    return orders.select(
+        *(value.cast("double").alias(term) for term, value in _terms().items()),
+        "review_rows",
+        (F.col("one_star_rows") / F.col("review_rows")).alias("label"),
     )
 
 

@@ -7,11 +7,12 @@ its order, so two reviews double its revenue; ``fanout=False`` counts every item
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stallbook.functions.arithmetic import share, wide
+from stallbook.functions.arithmetic import share
 from stallbook.functions.labels import first_match
 from stallbook.functions.measures import FREIGHT, PRICE, SCORE
 from stallbook.functions.orders import is_valid
-from stallbook.operators.rollups import sales_totals, with_reviews
+from stallbook.operators.facts import order_facts
+from stallbook.operators.rollups import review_weight, sales_totals
 from stallbook.sources.tables import Source, Tables, open_tables
 
 ENGLISH_NAME = "category_english"
@@ -26,8 +27,7 @@ def _sold_items(tables: Tables) -> DataFrame:
         "product_id", english.alias(ENGLISH_NAME), F.col("product_category_name").alias(SOURCE_NAME)
     )
     items = tables.look_up(tables.order_items, categories, "order_items", "product_id")
-    orders = with_reviews(tables, tables.order_headers.where(is_valid()))
-    return tables.with_orders(items, orders)
+    return tables.with_orders(items, order_facts(tables, is_valid(), reviews="left"))
 
 
 def _category_totals(
@@ -128,7 +128,7 @@ def top_categories(
     return (
         _sold_items(open_tables(spark, source))
         .groupBy(ENGLISH_NAME)
-        .agg(*PRICE.tally(wide("review_weight") if fanout else None))
+        .agg(*PRICE.tally(review_weight() if fanout else None))
         .select(ENGLISH_NAME, PRICE.total().alias("gross_revenue"))
         .orderBy(F.desc_nulls_last("gross_revenue"), ENGLISH_NAME)
         .limit(top)

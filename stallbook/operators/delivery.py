@@ -22,6 +22,7 @@ from stallbook.functions.orders import (
     is_on_time,
     order_month,
 )
+from stallbook.operators.facts import order_facts
 from stallbook.sources.tables import Source, Tables, open_tables
 
 # The heatmap's column for customers without a state.
@@ -29,7 +30,7 @@ UNKNOWN_STATE = "unknown"
 
 
 def _delivered_orders(tables: Tables) -> DataFrame:
-    return tables.with_customers(tables.order_headers.where(is_delivered()))
+    return order_facts(tables, is_delivered(), customer="inner")
 
 
 def _delivered_items(tables: Tables) -> DataFrame:

@@ -11,8 +11,8 @@ from stallbook.functions.geo import great_circle_km
 from stallbook.functions.labels import first_match
 from stallbook.functions.measures import BURDEN, FREIGHT, PRICE
 from stallbook.functions.orders import is_valid
-from stallbook.operators.geography import with_positions
-from stallbook.operators.rollups import items_per_order
+from stallbook.operators.facts import order_facts
+from stallbook.operators.geography import with_position, zip_positions
 from stallbook.sources.tables import Source, open_tables
 
 
@@ -34,9 +34,7 @@ def freight_burden_by_state(
         otherwise=f"Efficient freight (<{moderate:.0%} of price)",
     )
     return (
-        tables.order_headers.where(is_valid())
-        .join(items_per_order(tables.order_items), "order_id")
-        .transform(tables.with_customers)
+        order_facts(tables, is_valid(), items="inner", customer="inner")
         .groupBy("customer_state")
         .agg(
             tables.count_orders().alias("total_orders"),
@@ -65,13 +63,15 @@ def report_freight_by_state(spark: SparkSession, source: Source) -> DataFrame:
 
 def freight_by_distance(spark: SparkSession, source: Source, *, band_km: int = 500) -> DataFrame:
     """Freight burden per band of distance from seller to customer; unknown distances are null."""
-    tables = with_positions(open_tables(spark, source))
-    orders = tables.with_customers(tables.order_headers.where(is_valid()))
+    tables = open_tables(spark, source)
+    positions = zip_positions(tables)
+    orders = order_facts(tables, is_valid(), customer="inner")
     distance = great_circle_km(F.col("seller_position"), F.col("customer_position"))
     band_start = F.floor(F.col("distance") / band_km) * band_km
     return (
-        tables.with_sellers(tables.order_items)
-        .transform(tables.with_orders, orders)
+        tables.with_orders(tables.with_sellers(tables.order_items), orders)
+        .transform(with_position, positions, "seller")
+        .transform(with_position, positions, "customer")
         .withColumn("distance", distance)
         .groupBy(band_start.cast("int").alias("band_start_km"))
         .agg(

@@ -15,7 +15,8 @@ from stallbook.functions.measures import (
     Measure,
 )
 from stallbook.functions.orders import has, is_valid
-from stallbook.operators.rollups import payments_per_order, points_per_zip, with_reviews
+from stallbook.operators.facts import order_facts
+from stallbook.operators.rollups import points_per_zip, review_weight
 from stallbook.sources.tables import Source, Tables, open_tables
 from stallbook.sources.workspace import materialize
 
@@ -28,11 +29,7 @@ def _paid_orders_by_zip(tables: Tables, *aggregates: Column) -> DataFrame:
 
     Both sides are reduced before they meet, so a crowded zip adds no rows to the join.
     """
-    orders = (
-        with_reviews(tables, tables.order_headers.where(is_valid()))
-        .join(payments_per_order(tables.order_payments), "order_id")
-        .transform(tables.with_customers)
-    )
+    orders = order_facts(tables, is_valid(), payments="inner", reviews="left", customer="inner")
     total_orders = tables.count_orders().alias("total_orders")
     by_zip = orders.groupBy("customer_state", F.col("customer_zip_code_prefix").alias("zip"))
     if tables.unique_keys:
@@ -51,7 +48,7 @@ def geo_orders(spark: SparkSession, source: Source) -> DataFrame:
     points of its zip prefix, which inflates ``total_gmv`` greatly. :func:`geo_orders_corrected`
     counts each order once.
     """
-    payments, reviews = wide("payment_rows"), wide("review_weight")
+    payments, reviews = wide("payment_rows"), review_weight()
     points = F.coalesce(wide("point_rows"), F.lit(1))
     combinations = F.col("combinations")
     return (
@@ -123,9 +120,7 @@ def top_states(spark: SparkSession, source: Source, *, top: int = 10) -> DataFra
     """The ``top`` customer states by valid, paid orders. ``avg_order_value`` is per payment."""
     tables = open_tables(spark, source)
     return (
-        tables.order_headers.where(is_valid())
-        .join(payments_per_order(tables.order_payments), "order_id")
-        .transform(tables.with_customers)
+        order_facts(tables, is_valid(), payments="inner", customer="inner")
         .groupBy("customer_state")
         .agg(
             tables.count_orders().alias("total_orders"),
@@ -149,9 +144,7 @@ def state_gmv_concentration(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     latest_first = Window.orderBy(settled(DELAY.mean()).desc_nulls_last())
     return (
-        tables.order_headers.where(is_valid())
-        .join(payments_per_order(tables.order_payments), "order_id", "left")
-        .transform(tables.with_customers)
+        order_facts(tables, is_valid(), payments="left", customer="inner")
         .groupBy("customer_state")
         .agg(tables.count_orders().alias("total_orders"), *PAYMENT.merge(), *DELAY.tally())
         .select(
@@ -165,20 +158,18 @@ def state_gmv_concentration(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def with_positions(tables: Tables) -> Tables:
-    """The tables with a ``customer_position`` and a ``seller_position``, null where unknown.
+def zip_positions(tables: Tables) -> DataFrame:
+    """Each zip prefix with its position, the mean of its complete points.
 
-    A zip prefix lies at the mean of its complete points. The large geolocation table is read once
-    for both, and the positions are stored, so Spark can broadcast them on their real size.
+    The result is stored, so the large geolocation table is read once however often it is used,
+    and Spark can broadcast it on its real size.
     """
     points = tables.geolocation.where(has("geolocation_lat", "geolocation_lng"))
     position = F.struct(LATITUDE.mean().alias("lat"), LONGITUDE.mean().alias("lng"))
-    positions = materialize(points_per_zip(points).select("zip", position.alias("at")), "positions")
+    return materialize(points_per_zip(points).select("zip", position.alias("at")), "positions")
 
-    def locate(rows: DataFrame, party: str) -> DataFrame:
-        zip_column = f"{party}_zip_code_prefix"
-        return rows.join(positions.toDF(zip_column, f"{party}_position"), zip_column, "left")
 
-    return tables.replace(
-        customers=locate(tables.customers, "customer"), sellers=locate(tables.sellers, "seller")
-    )
+def with_position(rows: DataFrame, positions: DataFrame, party: str) -> DataFrame:
+    """Add ``customer_position`` or ``seller_position`` for that ``party``; null where unknown."""
+    zip_column = f"{party}_zip_code_prefix"
+    return rows.join(positions.toDF(zip_column, f"{party}_position"), zip_column, "left")

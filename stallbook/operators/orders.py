@@ -15,7 +15,7 @@ from stallbook.functions.orders import (
     order_month,
     purchase_date,
 )
-from stallbook.operators.rollups import items_per_order, payments_per_order, reviews_per_order
+from stallbook.operators.facts import order_facts
 from stallbook.sources.tables import Source, open_tables
 
 # The label of each whole review score.
@@ -39,10 +39,7 @@ def orders_full(spark: SparkSession, source: Source) -> DataFrame:
     score = SCORE.mean()
     review_label = first_match((score == value, label) for value, label in REVIEW_LABELS.items())
     return (
-        tables.order_headers.join(payments_per_order(tables.order_payments), "order_id", "left")
-        .join(items_per_order(tables.order_items), "order_id", "left")
-        .join(reviews_per_order(tables.order_reviews), "order_id", "left")
-        .transform(tables.with_customers)
+        order_facts(tables, payments="left", items="left", reviews="left", customer="inner")
         .select(
             "order_id",
             "order_status",
@@ -84,9 +81,7 @@ def executive_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     return (
-        tables.order_headers.join(payments_per_order(tables.order_payments), "order_id", "left")
-        .join(reviews_per_order(tables.order_reviews), "order_id", "left")
-        .transform(tables.with_customers)
+        order_facts(tables, payments="left", reviews="left", customer="inner")
         .agg(
             *PAYMENT.merge(),
             *ORDER_SCORE.tally(),

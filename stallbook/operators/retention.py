@@ -10,20 +10,16 @@ from stallbook.functions.arithmetic import money, percent, ratio, share
 from stallbook.functions.labels import first_match
 from stallbook.functions.measures import PAYMENT
 from stallbook.functions.orders import PURCHASED, has, is_valid, order_month
-from stallbook.operators.rollups import payments_per_order
+from stallbook.operators.facts import order_facts
 from stallbook.sources.tables import Source, Tables, open_tables
 
 # A sketch has 2^14 registers, for a standard error of about 0.8% in at most 16 KB.
 SKETCH_PRECISION = 14
 
 
-def _valid_orders(tables: Tables) -> DataFrame:
-    return tables.with_customers(tables.order_headers.where(is_valid()))
-
-
 def _orders_per_person(tables: Tables) -> DataFrame:
     return (
-        _valid_orders(tables)
+        order_facts(tables, is_valid(), customer="inner")
         .groupBy("customer_unique_id")
         .agg(tables.count_orders().alias("order_count"))
     )
@@ -70,9 +66,7 @@ def cohort_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     # One row per person and month comes first, so the window sees few rows even for a reseller.
     activity = (
-        tables.order_headers.where(is_valid() & has(PURCHASED))
-        .join(payments_per_order(tables.order_payments), "order_id", "left")
-        .transform(tables.with_customers)
+        order_facts(tables, is_valid() & has(PURCHASED), payments="left", customer="inner")
         .groupBy("customer_unique_id", order_month())
         .agg(F.zeroifnull(F.sum(PAYMENT.sum)).alias("spent"))
         .withColumn(
@@ -104,8 +98,7 @@ def buyer_sketches(spark: SparkSession, source: Source) -> DataFrame:
     :func:`estimate_buyers`, without reading the orders again.
     """
     return (
-        _valid_orders(open_tables(spark, source))
-        .where(has(PURCHASED))
+        order_facts(open_tables(spark, source), is_valid() & has(PURCHASED), customer="inner")
         .groupBy("customer_state", order_month())
         .agg(
             F.count("*").alias("total_orders"),

@@ -22,7 +22,7 @@ from stallbook.functions.orders import (
     is_measurable,
     is_on_time,
 )
-from stallbook.operators.rollups import reviews_per_order, with_reviews
+from stallbook.operators.facts import order_facts
 from stallbook.sources.tables import Source, Tables, open_tables
 
 # The greatest delay, in days, of each lateness bucket but the last.
@@ -44,15 +44,6 @@ DAILY_LABELS = (
 )
 
 
-def _reviewed_orders(tables: Tables, condition: Column) -> DataFrame:
-    reviews = reviews_per_order(tables.order_reviews)
-    return tables.order_headers.where(condition).join(reviews, "order_id")
-
-
-def _customer_orders(tables: Tables) -> DataFrame:
-    return tables.with_customers(with_reviews(tables, tables.order_headers))
-
-
 def _scores_by_bucket(
     orders: DataFrame, labels: Sequence[str], edges: Sequence[float] = BUCKET_EDGES
 ) -> DataFrame:
@@ -93,14 +84,14 @@ def review_by_delay(
 
     ``order_count`` counts reviews. There must be one more label than there are ``edges``.
     """
-    orders = _reviewed_orders(open_tables(spark, source), is_measurable())
+    orders = order_facts(open_tables(spark, source), is_measurable(), reviews="inner")
     return _scores_by_bucket(orders, labels, edges).orderBy(
         F.desc_nulls_first("avg_review_score"), "delivery_bucket"
     )
 
 
 def _review_report(tables: Tables, labels: Sequence[str]) -> DataFrame:
-    orders = _reviewed_orders(tables, is_delivered() & has(DELIVERED))
+    orders = order_facts(tables, is_delivered() & has(DELIVERED), reviews="inner")
     return _scores_by_bucket(orders, labels).drop("score_vs_overall_avg")
 
 
@@ -129,7 +120,7 @@ def late_one_star_lift(
 
     on_time, very_late = is_on_time(), is_late(late_days)
     return (
-        _reviewed_orders(open_tables(spark, source), is_measurable())
+        order_facts(open_tables(spark, source), is_measurable(), reviews="inner")
         .agg(
             reviews(on_time).alias("on_time_reviews"),
             reviews(very_late).alias("very_late_reviews"),
@@ -143,7 +134,7 @@ def late_one_star_lift(
 def review_score_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """Known customers' orders per mean review score; fractional and missing scores get rows."""
     return (
-        _customer_orders(open_tables(spark, source))
+        order_facts(open_tables(spark, source), reviews="left", customer="inner")
         .groupBy(SCORE.mean(6).alias("review_score"))
         .agg(F.count("*").alias("order_count"))
     )
@@ -152,7 +143,7 @@ def review_score_histogram(spark: SparkSession, source: Source) -> DataFrame:
 def delay_vs_review_by_state(spark: SparkSession, source: Source) -> DataFrame:
     """Mean delay and mean order score per customer state, each over the orders that have one."""
     return (
-        _customer_orders(open_tables(spark, source))
+        order_facts(open_tables(spark, source), reviews="left", customer="inner")
         .groupBy("customer_state")
         .agg(*DELAY.tally(), *ORDER_SCORE.tally())
         .select(
@@ -191,7 +182,7 @@ def delay_review_correlation(spark: SparkSession, source: Source) -> DataFrame:
     It is null where either does not vary. The overall row is there even without any review.
     """
     tables = open_tables(spark, source)
-    orders = tables.with_customers(tables.order_headers.where(is_measurable()))
+    orders = order_facts(tables, is_measurable(), customer="inner")
     scored = tables.order_reviews.where(has("review_score"))
     pairs = tables.look_up(scored, orders, "order_reviews", "order_id").select(
         "customer_state",

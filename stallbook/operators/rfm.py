@@ -15,7 +15,7 @@ from stallbook.functions.arithmetic import money, ratio
 from stallbook.functions.labels import first_match
 from stallbook.functions.measures import PAYMENT
 from stallbook.functions.orders import PURCHASED, has, is_valid, seconds_between
-from stallbook.operators.rollups import payments_per_order
+from stallbook.operators.facts import order_facts
 from stallbook.operators.tiles import ascending, descending, text_key, with_tiles
 from stallbook.sources.tables import Source, Tables, open_tables
 from stallbook.sources.workspace import materialize
@@ -31,9 +31,7 @@ def _buyers(tables: Tables, as_of: date, counted: Column) -> DataFrame:
     """One row per buyer, over their ``counted`` orders. ``spent`` is in cents."""
     last_purchase = F.max(PURCHASED)
     return (
-        tables.order_headers.where(counted)
-        .join(payments_per_order(tables.order_payments), "order_id")
-        .transform(tables.with_customers)
+        order_facts(tables, counted, payments="inner", customer="inner")
         .groupBy(PERSON)
         .agg(
             last_purchase.alias("last_purchase"),

@@ -8,7 +8,7 @@ a query does not use.
 from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import wide
@@ -24,6 +24,8 @@ from stallbook.functions.measures import (
 )
 from stallbook.sources.tables import Tables
 
+PAYMENT_METHOD_COLUMNS = ("payment_installments", "payment_type")
+
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
     types = F.array_join(F.sort_array(F.collect_set("payment_type")), ", ")
@@ -56,13 +58,9 @@ def points_per_zip(geolocation: DataFrame) -> DataFrame:
     )
 
 
-def with_reviews(tables: Tables, orders: DataFrame) -> DataFrame:
-    """The orders, each with its review tallies.
-
-    ``review_weight`` is the number of rows that a left join to the reviews would give the order.
-    """
-    reviewed = orders.join(reviews_per_order(tables.order_reviews), "order_id", "left")
-    return reviewed.withColumn("review_weight", F.coalesce("review_rows", F.lit(1)))
+def review_weight() -> Column:
+    """The number of rows that a left join to the reviews would give an order."""
+    return wide("coalesce(review_rows, 1)")
 
 
 def sales_totals(
@@ -74,7 +72,7 @@ def sales_totals(
     distinct: str | None = None,
     order_measures: Sequence[Measure] = (),
 ) -> DataFrame:
-    """Tallies per ``keys`` of items that have been joined to orders :func:`with_reviews`.
+    """Tallies per ``keys`` of items that have been joined to orders with their reviews.
 
     With ``fanout`` an item counts once per review of its order. ``order_measures`` are further
     columns of the order to tally, and ``distinct`` is a column whose values to count as
@@ -83,13 +81,13 @@ def sales_totals(
     One shuffle reduces the items both per order and per distinct value, so each distinct count
     becomes a count of groups. The latter groups have no weight, which keeps them out of the sums.
     """
-    per_order = [*keys, "order_id", "review_weight", *SCORE.columns]
+    per_order = [*keys, "order_id", "review_rows", *SCORE.columns]
     per_order += [measure.name for measure in order_measures]
     if distinct:
         groups = items.groupingSets([per_order, [*keys, distinct]], *per_order, distinct)
     else:
         groups = items.groupBy(per_order)
-    reviews = wide("review_weight") if fanout else F.when(F.isnotnull("order_id"), 1)
+    reviews = F.when(F.isnotnull("order_id"), review_weight() if fanout else 1)
     units = wide("item_rows")
     count_orders = F.count if tables.unique_keys else F.count_distinct
     return (
@@ -98,7 +96,7 @@ def sales_totals(
         .agg(
             count_orders("order_id").alias("total_orders"),
             F.count(distinct or F.lit(None)).alias("distinct_values"),
-            F.sum(F.when(SCORE.count.isNotNull(), units * F.col("review_weight"))).alias("reviews"),
+            F.sum(units * F.zeroifnull("review_rows")).alias("review_count"),
             *PRICE.merge(reviews),
             *FREIGHT.merge(reviews),
             *SCORE.merge(units),

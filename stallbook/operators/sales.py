@@ -12,22 +12,13 @@ from stallbook.functions.arithmetic import money, percent, ratio, wide
 from stallbook.functions.labels import first_match
 from stallbook.functions.measures import FREIGHT, PAYMENT, PRICE
 from stallbook.functions.orders import PURCHASED, has, is_valid, order_month
-from stallbook.operators.rollups import items_per_order, payments_per_order
+from stallbook.operators.facts import order_facts
 from stallbook.sources.tables import Source, Tables, open_tables
 
 
-def _valid_orders_with_amounts(tables: Tables, how: str) -> DataFrame:
-    return (
-        tables.order_headers.where(is_valid())
-        .join(payments_per_order(tables.order_payments), "order_id", how)
-        .join(items_per_order(tables.order_items), "order_id", how)
-    )
-
-
 def _monthly_totals(tables: Tables, fanout: bool) -> DataFrame:
     return (
-        _valid_orders_with_amounts(tables, "inner")
-        .where(has(PURCHASED))
+        order_facts(tables, is_valid() & has(PURCHASED), payments="inner", items="inner")
         .groupBy(order_month())
         .agg(
             tables.count_orders().alias("total_orders"),
@@ -92,9 +83,7 @@ def monthly_gmv_vs_average(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly payments of known customers, whatever the order's status, next to the mean month."""
     tables = open_tables(spark, source)
     return (
-        tables.order_headers.where(has(PURCHASED))
-        .join(payments_per_order(tables.order_payments), "order_id", "left")
-        .transform(tables.with_customers)
+        order_facts(tables, has(PURCHASED), payments="left", customer="inner")
         .groupBy(order_month())
         .agg(money(F.sum(PAYMENT.sum)).alias("gmv"))
         .withColumn("average_gmv", F.avg("gmv").over(Window.partitionBy()))
@@ -109,9 +98,9 @@ def gmv_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """
     paid = F.zeroifnull(PAYMENT.sum)
     items = F.zeroifnull(wide("item_rows"))
+    tables = open_tables(spark, source)
     return (
-        _valid_orders_with_amounts(open_tables(spark, source), "left")
-        .where(has(PURCHASED))
+        order_facts(tables, is_valid() & has(PURCHASED), payments="left", items="left")
         .groupBy(order_month())
         .agg(
             F.count("*").alias("total_orders"),
@@ -136,7 +125,7 @@ def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         otherwise="underpaid",
     )
     return (
-        _valid_orders_with_amounts(open_tables(spark, source), "left")
+        order_facts(open_tables(spark, source), is_valid(), payments="left", items="left")
         .where(paid != due)
         .select(
             "order_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.arithmetic import money, percent, ratio
 from stallbook.functions.measures import FREIGHT, PRICE, SCORE
 from stallbook.functions.orders import has, is_measurable, is_on_time, is_valid
-from stallbook.operators.rollups import reviews_per_order
+from stallbook.operators.facts import order_facts
 from stallbook.sources.tables import Source, open_tables
 
 
@@ -21,15 +21,13 @@ def on_time_score_uplift(
     gain is an upper estimate. Each scored order weighs once.
     """
     tables = open_tables(spark, source)
-    scores = reviews_per_order(tables.order_reviews.where(has("review_score")))
     score, late = SCORE.mean(), ~is_on_time()
     on_time_score, late_score = F.avg(F.when(~late, score)), F.avg(F.when(late, score))
     rescued = ratio(F.count_if(late), F.count("*")) * rescued_share
     uplift = F.when(rescued > 0, rescued * (on_time_score - late_score)).otherwise(0.0)
     return (
-        tables.order_headers.where(is_measurable())
-        .join(scores, "order_id")
-        .transform(tables.with_customers)
+        order_facts(tables, is_measurable(), reviews="inner", customer="inner")
+        .where(SCORE.count > 0)
         .groupBy("customer_state")
         .agg(
             F.count("*").alias("scored_orders"),
@@ -50,27 +48,27 @@ def freight_subsidy_by_state(
     It covers the priced items of valid orders, costliest state first.
     """
     tables = open_tables(spark, source)
-    excess = F.greatest(FREIGHT.value() - F.floor(PRICE.value() * Decimal(str(max_share))), F.lit(0))
+    allowed = F.floor(PRICE.value() * Decimal(str(max_share)))
+    excess = F.greatest(FREIGHT.value() - allowed, F.lit(0))
     subsidies = (
         tables.order_items.where((F.col("price") > 0) & has("freight_value"))
         .groupBy("order_id")
         .agg(
-            F.count("*").alias("item_rows"),
+            F.count("*").alias("priced_items"),
             F.count_if(excess > 0).alias("subsidized_rows"),
             F.sum(excess).alias("excess"),
-            *PRICE.tally(),
+            F.sum(PRICE.value()).alias("revenue"),
         )
     )
     return (
-        tables.order_headers.where(is_valid())
+        order_facts(tables, is_valid(), customer="inner")
         .join(subsidies, "order_id")
-        .transform(tables.with_customers)
         .groupBy("customer_state")
         .agg(
-            F.sum("item_rows").alias("item_count"),
+            F.sum("priced_items").alias("item_count"),
             F.sum("subsidized_rows").alias("subsidized_items"),
             money(F.sum("excess")).alias("subsidy"),
-            percent(F.sum("excess"), F.sum(PRICE.sum), 2).alias("subsidy_pct_of_revenue"),
+            percent(F.sum("excess"), F.sum("revenue"), 2).alias("subsidy_pct_of_revenue"),
         )
         .orderBy(F.desc("subsidy"), "customer_state")
     )

@@ -20,7 +20,8 @@ from stallbook.functions.orders import (
     is_valid,
     seconds_between,
 )
-from stallbook.operators.rollups import sales_totals, with_reviews
+from stallbook.operators.facts import order_facts
+from stallbook.operators.rollups import sales_totals
 from stallbook.operators.tiles import descending, text_key, with_tiles
 from stallbook.sources.tables import Source, Tables, open_tables
 from stallbook.sources.workspace import materialize
@@ -55,23 +56,22 @@ def seller_totals(
     the ``buyer`` column, if one is named. ``review_count`` counts a review once per item, so
     ``review_rate_pct`` can pass 100.
     """
-    orders = tables.order_headers.where(is_delivered())
+    # The customer comes first, which leaves the orders partitioned as their items need them.
+    customer = {"customer": "inner"} if known_customers else {}
+    orders = order_facts(tables, is_delivered(), **customer, reviews="left")
     orders = orders.withColumn(_FULFILLMENT.name, seconds_between(PURCHASED, SHIPPED))
-    if known_customers:
-        orders = tables.with_customers(orders)
-    items = tables.with_orders(tables.order_items, with_reviews(tables, orders))
+    items = tables.with_orders(tables.order_items, orders)
 
     def totals_by(rows: DataFrame, keys: list[str]) -> DataFrame:
         return sales_totals(
             tables, rows, keys, fanout=fanout, distinct=buyer, order_measures=[_FULFILLMENT]
         )
 
-    # Looking sellers up last saves a shuffle of the items, but would miss a repeated seller's weight.
+    # Looking sellers up last saves a shuffle of the items, but a repeated seller must weigh more.
     if tables.unique_keys:
         totals = totals_by(items, ["seller_id"]).join(tables.sellers, "seller_id")
     else:
         totals = totals_by(tables.with_sellers(items), _SELLER)
-    reviews = F.zeroifnull("reviews")
     return totals.where(F.col("total_orders") >= min_orders).withColumns(
         {
             "unique_customers": F.col("distinct_values"),
@@ -79,8 +79,7 @@ def seller_totals(
             "avg_item_price": PRICE.mean(2),
             "avg_review_score": SCORE.mean(3),
             "avg_fulfillment_days": _FULFILLMENT.mean(1),
-            "review_count": reviews,
-            "review_rate_pct": percent(reviews, F.col("total_orders"), 1),
+            "review_rate_pct": percent(F.col("review_count"), F.col("total_orders"), 1),
         }
     )
 
@@ -93,9 +92,8 @@ def _with_quartiles(
         "revenue_quartile": descending(PRICE.sum),
         "quality_quartile": descending(score),
     }
-    return with_tiles(
-        totals, 4, orderings, tie_break=text_key(*_SELLER), max_rows=tables.sellers.count(), live=live
-    )
+    seller, sellers = text_key(*_SELLER), tables.sellers.count()
+    return with_tiles(totals, 4, orderings, tie_break=seller, max_rows=sellers, live=live)
 
 
 def _highest_revenue(totals: DataFrame, top: int) -> DataFrame:
@@ -129,7 +127,7 @@ def seller_ranking(
         ],
         otherwise="Average",
     )
-    # Everyone who outsells a leader is a leader too, so their rank among themselves is the true one.
+    # Whoever outsells a leader is a leader too, so their rank among themselves is the true one.
     rank = F.rank().over(Window.orderBy(PRICE.sum.desc_nulls_first()))
     return leaders.select(
         rank.cast("long").alias("revenue_rank"),
@@ -289,16 +287,11 @@ def seller_shipping_sla(spark: SparkSession, source: Source) -> DataFrame:
     A seller's deadline in a delivered order is the earliest shipping limit of their items in it.
     """
     tables = open_tables(spark, source)
-    panned = (
-        tables.order_reviews.where(F.col("review_score") == 1)
-        .select("order_id")
-        .distinct()
-        .withColumn("has_one_star", F.lit(True))
-    )
-    orders = (
-        tables.order_headers.where(is_delivered() & has(SHIPPED))
-        .select("order_id", SHIPPED, is_late().alias("is_late"))
-        .join(panned, "order_id", "left")
+    orders = order_facts(tables, is_delivered() & has(SHIPPED), reviews="left").select(
+        "order_id",
+        SHIPPED,
+        is_late().alias("is_late"),
+        (F.col("one_star_rows") > 0).alias("has_one_star"),
     )
     missed = F.col(SHIPPED) > F.col("deadline")
     return (

@@ -23,6 +23,7 @@ from stallbook.operators import (
     sales,
     sellers,
 )
+from stallbook.operators.facts import share_order_facts
 from stallbook.plans.concurrency import run_concurrently
 from stallbook.sources.tables import Query, Source, open_tables
 from stallbook.sources.workspace import new_folder
@@ -108,13 +109,16 @@ def export_edition(
     source: Source,
     edition: Edition,
     output: str | None = None,
-    *,
     file_format: str = "parquet",
     author: str | None = None,
     now: datetime | None = None,
 ) -> Export:
     """Write an edition's reports and its metadata to a folder in ``output`` named after ``now``."""
     tables = open_tables(spark, source)
+    try:
+        tables = share_order_facts(tables)
+    except Exception:
+        logger.exception("The orders could not be joined ahead; each report tries on its own.")
     now = now or datetime.now()
     folder = f"{output or new_folder(spark, 'reports')}/analytics_{now.strftime(edition.stamp)}"
     options = _FORMAT_OPTIONS.get(file_format, {})
@@ -151,28 +155,39 @@ def export_edition(
 
 
 def export_reports(
-    spark: SparkSession, source: Source, output: str | None = None, **options
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    file_format: str = "parquet",
+    author: str | None = None,
+    now: datetime | None = None,
 ) -> DataFrame:
-    """Export the eight business reports, and give the status and row count of each.
-
-    ``options`` are those of :func:`export_edition`.
-    """
-    return export_edition(spark, source, FULL_EDITION, output, **options).summary(spark)
+    """Export the eight business reports, and give the status and row count of each."""
+    export = export_edition(spark, source, FULL_EDITION, output, file_format, author, now)
+    return export.summary(spark)
 
 
 def export_reports_short(
-    spark: SparkSession, source: Source, output: str | None = None, **options
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    file_format: str = "parquet",
+    author: str | None = None,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Export the six daily reports, replacing the day's earlier export, and give their status.
 
-    ``options`` are those of :func:`export_edition`. The author defaults to the Spark user.
+    The ``author`` defaults to the user who runs Spark.
     """
-    options.setdefault("author", spark.sparkContext.sparkUser())
-    return export_edition(spark, source, DAILY_EDITION, output, **options).summary(spark)
+    author = author or spark.sparkContext.sparkUser()
+    export = export_edition(spark, source, DAILY_EDITION, output, file_format, author, now)
+    return export.summary(spark)
 
 
 def export_manifest(
-    spark: SparkSession, source: Source, output: str | None = None, **options
+    spark: SparkSession, source: Source, output: str | None = None, *, author: str | None = None
 ) -> DataFrame:
     """Export the eight business reports, and give the field/value metadata stored with them."""
-    return export_edition(spark, source, FULL_EDITION, output, **options).datasets[METADATA]
+    return export_edition(spark, source, FULL_EDITION, output, author=author).datasets[METADATA]

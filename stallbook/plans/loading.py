@@ -120,4 +120,5 @@ def load_resume(spark: SparkSession, source: DeliverySource, output: str) -> Dat
 
 def replace_orders_by_month(orders: DataFrame, path: str) -> DataFrame:
     """Replace the order table at ``path`` in full, laid out by purchase month, and read it back."""
-    return replace_table(orders.select(*ORDER_HEADERS.columns, order_month()), path, ["order_month"])
+    dated = orders.select(*ORDER_HEADERS.columns, order_month())
+    return replace_table(dated, path, partition_by=["order_month"])

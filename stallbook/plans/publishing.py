@@ -19,9 +19,10 @@ from stallbook.operators import (
     sales,
     sellers,
 )
+from stallbook.operators.facts import share_order_facts
 from stallbook.plans.concurrency import run_concurrently
 from stallbook.sources import files
-from stallbook.sources.tables import Query, Source, open_tables, replace_table, table_path
+from stallbook.sources.tables import Query, Source, Tables, open_tables, replace_table, table_path
 from stallbook.sources.workspace import new_folder
 
 CORE_ANALYSES: dict[str, Query] = {
@@ -61,10 +62,9 @@ _SNAPSHOT_SEAL = "_snapshot.json"
 
 
 def _store(
-    spark: SparkSession, source: Source, queries: Mapping[str, Query], output: str
+    spark: SparkSession, tables: Tables, queries: Mapping[str, Query], output: str
 ) -> dict[str, DataFrame]:
     """Replace one table in ``output`` per query, and return the tables as stored."""
-    tables = open_tables(spark, source)
 
     def store(name: str) -> DataFrame:
         return replace_table(queries[name](spark, tables), table_path(output, name))
@@ -81,14 +81,16 @@ def _row_counts(stored: Mapping[str, DataFrame], name_column: str) -> DataFrame:
 
 def run_core_analyses(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the eight core analyses in ``output``, replacing earlier results, and count them."""
-    stored = _store(spark, source, CORE_ANALYSES, output or new_folder(spark, "analyses"))
+    tables = share_order_facts(open_tables(spark, source))
+    stored = _store(spark, tables, CORE_ANALYSES, output or new_folder(spark, "analyses"))
     return _row_counts(stored, "analysis")
 
 
 def profile_dataset(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the six profiles in ``output``, and give the rows and the population of each."""
     queries = {name: query for name, (query, _) in PROFILES.items()}
-    stored = _store(spark, source, queries, output or new_folder(spark, "profiles"))
+    tables = open_tables(spark, source)
+    stored = _store(spark, tables, queries, output or new_folder(spark, "profiles"))
     return union_all(
         stored[name].selectExpr(
             f"{literal(name)} AS profile",
@@ -116,7 +118,8 @@ def publish_dashboard_extract(
     """
     output = output or new_folder(spark, "extract")
     (_, spare), (edition, _) = _snapshots(spark, output)
-    stored = _store(spark, source, DASHBOARD_SOURCES, spare)
+    tables = share_order_facts(open_tables(spark, source), payment_methods=True)
+    stored = _store(spark, tables, DASHBOARD_SOURCES, spare)
     files.write_json(spark, f"{spare}/{_SNAPSHOT_SEAL}", {"edition": edition + 1})
     return _row_counts(stored, "dataset")
 

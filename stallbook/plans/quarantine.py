@@ -92,7 +92,8 @@ class _Inspection:
 
     def outcomes(self) -> DataFrame:
         """Every raw record with its outcome."""
-        records = union_all(rows.select(*RECORD_COLUMNS, "flaw") for rows in self._screened.values())
+        screened = self._screened.values()
+        records = union_all(rows.select(*RECORD_COLUMNS, "flaw") for rows in screened)
         outcome = F.coalesce("flaw", "key_flaw", F.lit("accepted")).alias("outcome")
         checked = records.join(union_all(self._rejections.values()), "record_id", "left")
         return checked.select(*RECORD_COLUMNS, outcome)
@@ -128,7 +129,7 @@ def load_with_quarantine(
         run_concurrently(spark, inspection.check_keys, [spec for spec in wave if spec.key])
 
     outcomes = inspection.outcomes()
-    results = {name: inspection.accepted(name).select(spec.columns) for name, spec in TABLES.items()}
+    results = {name: inspection.accepted(name).select(TABLES[name].columns) for name in TABLES}
     results[QUARANTINE_TABLE] = outcomes.where("outcome != 'accepted'")
     run_concurrently(
         spark, lambda name: replace_table(results[name], table_path(output, name)), results

@@ -1,9 +1,13 @@
 """The whole project in one job, from a CSV delivery to exported reports."""
 
 from collections.abc import Mapping
+from datetime import datetime
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.operators.facts import share_order_facts
 from stallbook.plans.catalog import register_views
 from stallbook.plans.concurrency import run_concurrently
 from stallbook.plans.exports import FULL_EDITION, MONTHLY_REPORT, export_edition
@@ -21,7 +25,8 @@ def full_refresh(
     output: str | None = None,
     *,
     expected: Mapping[str, int] = EXPECTED_ROWS,
-    **export_options,
+    file_format: str = "parquet",
+    now: datetime | None = None,
 ) -> DataFrame:
     """Load a delivery, validate it, run the analyses, define the views and export the reports.
 
@@ -32,13 +37,24 @@ def full_refresh(
     output = output or new_folder(spark, "refresh")
     validation = load_dataset(spark, source, f"{output}/tables", expected=expected)
     tables = Tables.from_folder(spark, f"{output}/tables", unique_keys=False)
-    steps = [
-        lambda: replace_table(validation, table_path(output, "validation")),
-        lambda: run_core_analyses(spark, tables, f"{output}/analyses"),
-        lambda: register_views(spark, tables),
-        lambda: export_edition(spark, tables, FULL_EDITION, f"{output}/reports", **export_options),
-    ]
-    *_, export = run_concurrently(spark, lambda step: step(), steps)
+    shared, _, _ = run_concurrently(
+        spark,
+        call,
+        [
+            partial(share_order_facts, tables),
+            partial(replace_table, validation, table_path(output, "validation")),
+            partial(register_views, spark, tables),
+        ],
+    )
+    reports = f"{output}/reports"
+    export, _ = run_concurrently(
+        spark,
+        call,
+        [
+            partial(export_edition, spark, shared, FULL_EDITION, reports, file_format, now=now),
+            partial(run_core_analyses, spark, shared, f"{output}/analyses"),
+        ],
+    )
     if MONTHLY_REPORT not in export.datasets:
         raise RuntimeError(f"The monthly report failed; see {export.folder}/{MONTHLY_REPORT}.")
     return export.datasets[MONTHLY_REPORT]

@@ -24,7 +24,7 @@ WHOLE_FILE_BYTES = 16 * 2**20
 
 _RECORD_DDL = RECORD_DDL.replace("bigint", "struct<file string, block bigint, line bigint>")
 
-# Framing sees one character per byte, which keeps undecodable bytes for the parser to judge.
+# Framing sees one character per byte, which keeps undecodable bytes for the parser to reject.
 _BYTES = "iso-8859-1"
 _BYTE_ORDER_MARK = r"\A\xEF\xBB\xBF"
 

@@ -84,9 +84,6 @@ class Tables:
         """Join ``rows``, whose ``key`` comes from ``table``, with that table's hot keys salted."""
         return salted_join(rows, lookup, key, self._hot_keys(table, key), how)
 
-    def with_customers(self, orders: DataFrame, how: str = "inner") -> DataFrame:
-        return self.look_up(orders, self.customers, "order_headers", "customer_id", how)
-
     def with_sellers(self, items: DataFrame, how: str = "inner") -> DataFrame:
         return self.look_up(items, self.sellers, "order_items", "seller_id", how)
 

@@ -13,6 +13,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.session import is_local
 from stallbook.sources.files import locate
 
 
@@ -53,7 +54,7 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     return _local_root()
 

@@ -45,14 +45,18 @@ def append_batch(records: DataFrame, batch_id: int, output: str) -> None:
 
 
 def stream_csv_load(
-    spark: SparkSession, source: str, output: str | None = None, **pace
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append arriving ``csv_records`` to the nine tables in ``output``, exactly once.
 
     Returns the rows, null cells and malformed records of each table that has had a record.
-    ``pace`` takes the options of :class:`StreamRun`.
     """
-    run = StreamRun(spark, source, output, **pace)
+    run = StreamRun(spark, source, output, every, files_per_batch)
     records = run.read(RECORD_TABLE, RECORD_DDL)
     run.execute(
         records.writeStream.foreachBatch(lambda rows, batch: append_batch(rows, batch, run.output))

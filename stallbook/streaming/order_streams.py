@@ -17,14 +17,19 @@ from stallbook.streaming.runner import StreamRun
 
 
 def stream_order_state(
-    spark: SparkSession, source: str, output: str | None = None, **pace
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep every order's latest state from arriving ``order_updates``, and return the states.
 
     The stored table is the only state, and merging an update twice changes nothing, so no update
-    is ever too late. ``pace`` takes the options of :class:`StreamRun`.
+    is ever too late.
     """
-    run = StreamRun(spark, source, output, **pace)
+    run = StreamRun(spark, source, output, every, files_per_batch)
     orders = OrderStore(spark, f"{run.output}/orders")
     updates = run.read(ORDER_UPDATES.name, ORDER_UPDATES.ddl)
     run.execute(updates.writeStream.foreachBatch(lambda batch, _: orders.merge(batch)))
@@ -66,15 +71,20 @@ class MonthlySalesStore(VersionedTable):
 
 
 def stream_monthly_gmv(
-    spark: SparkSession, source: str, output: str | None = None, **pace
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep monthly sales per customer state current from arriving ``order_payments``.
 
     A payment counts once, if its order is valid and dated and its customer known. Each batch is
     rolled up per order before it meets the static tables, which a stream-static join could not
-    do. ``pace`` takes the options of :class:`StreamRun`.
+    do.
     """
-    run = StreamRun(spark, source, output, **pace)
+    run = StreamRun(spark, source, output, every, files_per_batch)
     sales = MonthlySalesStore(spark, f"{run.output}/monthly_sales")
 
     def add(batch: DataFrame, batch_id: int) -> None:

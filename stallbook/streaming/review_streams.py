@@ -27,14 +27,18 @@ ALERT_SALTS = 8
 
 
 def stream_daily_reviews(
-    spark: SparkSession, source: str, output: str | None = None, **pace
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep daily review counts and mean scores current from arriving ``order_reviews``.
 
-    Rows that agree in review, order, score and creation time are one review. ``pace`` takes the
-    options of :class:`StreamRun`.
+    Rows that agree in review, order, score and creation time are one review.
     """
-    run = StreamRun(spark, source, output, **pace)
+    run = StreamRun(spark, source, output, every, files_per_batch)
     days = (
         run.read(ORDER_REVIEWS.name, ORDER_REVIEWS.ddl)
         .where(has("review_creation_date"))
@@ -60,15 +64,15 @@ def stream_late_one_star_alerts(
     output: str | None = None,
     *,
     late_days: float = VERY_LATE_DAYS,
-    **pace,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append an alert for each one-star review of a very late order, and return all alerts.
 
     Orders and reviews are two streams, and either may come first. Both are filtered before the
-    join, so its state holds only very late orders and one-star reviews. ``pace`` takes the options
-    of :class:`StreamRun`.
+    join, so its state holds only very late orders and one-star reviews.
     """
-    run = StreamRun(spark, source, output, **pace)
+    run = StreamRun(spark, source, output, every, files_per_batch)
     late_orders = (
         run.read(ORDER_HEADERS.name, ORDER_HEADERS.ddl)
         .where(is_delivered() & is_late(late_days))

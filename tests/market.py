@@ -121,7 +121,7 @@ def messy_market(folder, seed, orders=900):
     amounts = (0, 0.01, 0.05, 1.5, 2.5, 10, 10, 33.33, -4, 999.99)
     delays = [days * DAY + off * SECOND for days in (-5, 0, 3, 7, 20) for off in (-1, 0, 0.5)]
     # The second lies in an hour that the test session's time zone skips.
-    times = [datetime(2016, 12, 31, 23, 59, 59), datetime(2017, 10, 15, 0, 30), datetime(2019, 1, 1)]
+    times = [datetime(2016, 12, 31, 23, 59), datetime(2017, 10, 15, 0, 30), datetime(2019, 1, 1)]
     times += [datetime(2018, month, day) for month in (1, 2, 4, 7) for day in (1, 14, 28)]
 
     def header(order_id):

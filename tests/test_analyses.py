@@ -38,7 +38,8 @@ def test_an_item_counts_once_per_review_unless_corrected(spark, market):
 
     assert only(categories.report_category_revenue(spark, folder)) == ("toys", 1, 160, 80, 4.5)
     assert only(categories.top_categories(spark, folder, fanout=False)).gross_revenue == 80
-    seller = only(sellers.seller_totals(Tables.from_folder(spark, folder), 1, known_customers=False))
+    tables = Tables.from_folder(spark, folder)
+    seller = only(sellers.seller_totals(tables, 1, known_customers=False))
     assert (seller.gross_revenue, seller.review_count, seller.review_rate_pct) == (160, 2, 200)
 
 
@@ -52,7 +53,8 @@ def test_the_map_counts_a_payment_per_review_and_point_unless_corrected(spark, m
     states = by(geography.geo_orders(spark, folder), "customer_state")
     assert (states["AA"].total_gmv, states["AA"].state_lat) == (600, -3)
     assert (states["ZZ"].total_gmv, states["ZZ"].state_lat) == (200, None)
-    assert by(geography.geo_orders_corrected(spark, folder), "customer_state")["AA"][1:3] == (1, 100)
+    corrected = by(geography.geo_orders_corrected(spark, folder), "customer_state")
+    assert corrected["AA"][1:3] == (1, 100)
 
 
 def test_weights_beyond_64_bits_stay_exact(spark, market):

@@ -57,3 +57,8 @@ def test_mistakes_are_explained_before_anything_runs(capsys, arguments, complain
 
 def test_a_failed_report_gives_a_failing_exit_status(tmp_path, output):
     assert cli.main(["run", "export_reports_short", str(tmp_path), f"output={output}"]) == 1
+
+
+def test_a_missing_table_is_reported_without_a_traceback(tmp_path, capsys):
+    assert cli.main(["run", "payment_mix", str(tmp_path)]) == 1
+    assert "order_payments.parquet" in capsys.readouterr().err

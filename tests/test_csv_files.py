@@ -100,9 +100,8 @@ def test_files_are_matched_to_tables_by_name(spark, tmp_path):
         for file in delivery.files(spec)
     ]
     assert_same_rows(found, names.items())
-    assert_same_rows(
-        normalize_columns(spark, delivery).collect(), [(name, "A", 1, "A", "a", 1) for name in names]
-    )
+    headers = normalize_columns(spark, delivery).collect()
+    assert_same_rows(headers, [(name, "A", 1, "A", "a", 1) for name in names])
 
 
 def test_a_missing_delivery_folder_is_an_error(spark, tmp_path):

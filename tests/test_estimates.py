@@ -3,8 +3,6 @@
 import bisect
 import math
 
-import pytest
-
 from stallbook.operators import delivery, retention, rfm
 from tests.compare import assert_same_rows, by, query
 

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook import Tables
+from stallbook.functions.orders import APPROVED, DELIVERED, SHIPPED
 from stallbook.models.clusters import customer_clusters
 from stallbook.models.delivery_days import delivery_days_model
 from stallbook.models.one_star import one_star_drivers
 from tests.compare import assert_same_rows, by, query
+from tests.market import DAY
 from tests.test_estimates import BUYERS
 
 DAYS_TO_DELIVERY = "epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400"
@@ -106,7 +108,7 @@ def test_terms_that_never_vary_have_no_odds_ratio(spark, market, empty_data):
 
 def test_separable_and_collinear_reviews_do_not_fail_the_fit(spark, market):
     market.order("early", scores=(5, 5))
-    market.order("late", delay=datetime(2018, 2, 1) - datetime(2018, 1, 1), scores=(1,))
+    market.order("late", delay=31 * DAY, scores=(1,))
     assert {row.training_rows for row in one_star_drivers(spark, market.write()).collect()} == {3}
 
 
@@ -122,9 +124,9 @@ def test_delivery_predictions_beat_the_median_without_seeing_outcomes(spark, sam
 
     tables = Tables.from_folder(spark, sample_data)
     is_old = F.col("order_purchase_timestamp") < F.expr("TIMESTAMP_NTZ '2018-06-01'")
-    outcomes = [name for name in tables.order_headers.columns if "deliv" in name or "appr" in name]
-    outcomes = {*outcomes, "order_status"} - {"order_estimated_delivery_date"}
-    hidden = tables.order_headers.withColumns({name: F.when(is_old, F.col(name)) for name in outcomes})
+    outcomes = ("order_status", APPROVED, SHIPPED, DELIVERED)
+    blanked = {name: F.when(is_old, F.col(name)) for name in outcomes}
+    hidden = tables.order_headers.withColumns(blanked)
     blind = delivery_days_model(spark, tables.replace(order_headers=hidden)).collect()
     assert_same_rows(blind, [(row.order_id, None, row.predicted_days) for row in orders])
 

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from stallbook import Tables
+from stallbook.operators.facts import share_order_facts
 from stallbook.plain_sql import plain_sql
 from stallbook.registry import all_commands
 from tests.compare import assert_matches_sql
@@ -12,14 +13,7 @@ from tests.market import messy_market
 
 STATEMENTS = plain_sql()
 QUERIES = all_commands()
-
-# These count each order, or each seller's order, "once", which presumes one row per order.
-NEED_UNIQUE_KEYS = {"seller_shipping_sla"}
-ANALYSES = [
-    name
-    for name in STATEMENTS
-    if QUERIES[name].__module__.startswith("stallbook.operators") and name not in NEED_UNIQUE_KEYS
-]
+ANALYSES = [name for name in STATEMENTS if ".operators." in QUERIES[name].__module__]
 
 
 def compare_all(spark, names, source, folder):
@@ -52,6 +46,12 @@ def comparisons_with_repeated_keys(spark, settings, tmp_path_factory):
         return compare_all(spark, ANALYSES, tables, folder)
 
 
+@pytest.fixture(scope="module")
+def comparisons_on_shared_facts(spark, messy_data):
+    tables = share_order_facts(Tables.from_folder(spark, messy_data), payment_methods=True)
+    return compare_all(spark, ANALYSES, tables, messy_data)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_plain_sql(comparisons, name):
     comparisons[name].result()
@@ -60,3 +60,8 @@ def test_query_matches_its_plain_sql(comparisons, name):
 @pytest.mark.parametrize("name", ANALYSES)
 def test_analysis_matches_with_repeated_keys_and_ansi_off(comparisons_with_repeated_keys, name):
     comparisons_with_repeated_keys[name].result()
+
+
+@pytest.mark.parametrize("name", ANALYSES)
+def test_analysis_matches_when_orders_are_joined_ahead(comparisons_on_shared_facts, name):
+    comparisons_on_shared_facts[name].result()

@@ -10,6 +10,7 @@ from stallbook.plans import catalog, exports, publishing
 from stallbook.plans.refresh import full_refresh
 from stallbook.schema import TABLES
 from tests.compare import assert_matches_sql, assert_same_rows, by, only, query, stored_rows
+from tests.market import DAY
 
 SQL = plain_sql()
 NOON = datetime(2020, 5, 17, 12, 34)
@@ -95,7 +96,7 @@ def test_editions_write_reports_and_metadata(
 
 
 def test_a_failing_report_is_recorded_and_leaves_no_old_figures(spark, market, output, monkeypatch):
-    market.order("o", delay=datetime(2018, 1, 3) - datetime(2018, 1, 1), scores=(2,))
+    market.order("o", delay=2 * DAY, scores=(2,))
     options = {"file_format": "csv", "now": NOON}
     exports.export_reports_short(spark, market.write(), output, **options)
     monkeypatch.setitem(exports.DAILY_EDITION.reports, "2_Category_Revenue", failing_query)
@@ -114,6 +115,13 @@ def test_a_failing_report_is_recorded_and_leaves_no_old_figures(spark, market, o
     assert read("4_Review_vs_Delay")[1][:3] == ["Slightly late (1–3 days)", "1", "2.0"]
 
 
+def test_a_missing_table_fails_only_the_reports_that_need_it(spark, market, output):
+    market.order("o")
+    del market.rows["order_reviews"]
+    summary = exports.export_reports(spark, market.write(), output).collect()
+    assert [row.report_name[0] for row in summary if row.status == "failed"] == ["2", "4", "5"]
+
+
 def test_the_manifest_gives_each_reports_outcome(spark, empty_data):
     fields = dict(exports.export_manifest(spark, empty_data, author="Data team").collect())
     assert (fields["Author"], fields["7_Customer_Retention"]) == ("Data team", "ok, 1 rows")

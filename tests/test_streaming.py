@@ -67,7 +67,8 @@ def test_streams_lose_and_double_nothing(spark, messy_data, tmp_path, job, strea
 
 
 def test_streamed_records_give_the_tables_of_a_batch_load(spark, dirty_delivery, tmp_path, output):
-    summary = run_with_a_crash(spark, stream_csv_load, dirty_delivery, ["csv_records"], [], tmp_path)
+    streamed = ["csv_records"]
+    summary = run_with_a_crash(spark, stream_csv_load, dirty_delivery, streamed, [], tmp_path)
 
     records = csv_model.read_records(dirty_delivery)
     tables = Tables.from_folder(spark, output)
