@@ -38,39 +38,37 @@ def orders_full(spark: SparkSession, source: Source) -> DataFrame:
     day = purchase_date()
     score = SCORE.mean()
     review_label = first_match((score == value, label) for value, label in REVIEW_LABELS.items())
-    return (
-        order_facts(tables, payments="left", items="left", reviews="left", customer="inner")
-        .select(
-            "order_id",
-            "order_status",
-            PURCHASED,
-            order_month(),
-            F.trunc(day, "week").alias("order_week"),
-            F.year(day).alias("order_year"),
-            F.month(day).alias("order_month_num"),
-            (F.dayofweek(day) - 1).alias("order_day_of_week"),
-            F.hour(PURCHASED).alias("order_hour"),
-            "customer_id",
-            "customer_unique_id",
-            "customer_city",
-            "customer_state",
-            "customer_zip_code_prefix",
-            PAYMENT.total().alias("total_payment"),
-            "payment_installments",
-            "payment_type",
-            F.col("item_rows").alias("item_count"),
-            PRICE.total().alias("total_price"),
-            FREIGHT.total().alias("total_freight"),
-            percent(FREIGHT.sum, PRICE.sum, 2).alias("freight_pct"),
-            ESTIMATED,
-            DELIVERED,
-            days_between(PURCHASED, DELIVERED).alias("actual_delivery_days"),
-            days_between(PURCHASED, ESTIMATED).alias("promised_delivery_days"),
-            days_between(ESTIMATED, DELIVERED).alias("delay_days"),
-            F.when(is_on_time(), "On Time").otherwise("Late").alias("delivery_status"),
-            score.alias("review_score"),
-            review_label.alias("review_label"),
-        )
+    orders = order_facts(tables, payments="left", items="left", reviews="left", customer="inner")
+    return orders.select(
+        "order_id",
+        "order_status",
+        PURCHASED,
+        order_month(),
+        F.trunc(day, "week").alias("order_week"),
+        F.year(day).alias("order_year"),
+        F.month(day).alias("order_month_num"),
+        (F.dayofweek(day) - 1).alias("order_day_of_week"),
+        F.hour(PURCHASED).alias("order_hour"),
+        "customer_id",
+        "customer_unique_id",
+        "customer_city",
+        "customer_state",
+        "customer_zip_code_prefix",
+        PAYMENT.total().alias("total_payment"),
+        "payment_installments",
+        "payment_type",
+        F.col("item_rows").alias("item_count"),
+        PRICE.total().alias("total_price"),
+        FREIGHT.total().alias("total_freight"),
+        percent(FREIGHT.sum, PRICE.sum, 2).alias("freight_pct"),
+        ESTIMATED,
+        DELIVERED,
+        days_between(PURCHASED, DELIVERED).alias("actual_delivery_days"),
+        days_between(PURCHASED, ESTIMATED).alias("promised_delivery_days"),
+        days_between(ESTIMATED, DELIVERED).alias("delay_days"),
+        F.when(is_on_time(), "On Time").otherwise("Late").alias("delivery_status"),
+        score.alias("review_score"),
+        review_label.alias("review_label"),
     )
 
 

@@ -98,7 +98,7 @@ def _score_sheet(buyers: DataFrame) -> DataFrame:
         "r_score",
         "f_score",
         "m_score",
-        ratio(F.expr("r_score + f_score + m_score"), F.lit(3), 2).alias("rfm_avg"),
+        F.expr("round((r_score + f_score + m_score) / 3, 2) AS rfm_avg"),
         "rfm_segment",
     )
 

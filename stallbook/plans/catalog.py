@@ -48,16 +48,20 @@ def _register(spark: SparkSession, tables: Tables, names: Iterable[str]) -> None
         rows.createOrReplaceTempView(name)
 
 
+def define_views(spark: SparkSession, tables: Tables) -> list[str]:
+    """Define the nine tables and the reporting views by name, and list the views that now exist."""
+    _register(spark, tables, [*TABLES, *VIEWS])
+    return [view.viewName for view in spark.sql(f"SHOW VIEWS LIKE '{'|'.join(VIEWS)}'").collect()]
+
+
 def register_views(spark: SparkSession, source: Source) -> DataFrame:
     """Define the nine tables and the four reporting views by name, and count each view's rows.
 
     The views last as long as the session and store no rows.
     """
-    _register(spark, open_tables(spark, source), [*TABLES, *VIEWS])
-    listed = {view.viewName for view in spark.sql(f"SHOW VIEWS LIKE '{'|'.join(VIEWS)}'").collect()}
     return union_all(
         spark.sql(f"SELECT {literal(name)} AS view_name, count(*) AS row_count FROM {name}")
-        for name in sorted(listed)
+        for name in define_views(spark, open_tables(spark, source))
     )
 
 

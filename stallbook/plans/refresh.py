@@ -2,14 +2,12 @@
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.operators.facts import share_order_facts
-from stallbook.plans.catalog import register_views
-from stallbook.plans.concurrency import run_concurrently
+from stallbook.plans.catalog import define_views
+from stallbook.plans.concurrency import run_together
 from stallbook.plans.exports import FULL_EDITION, MONTHLY_REPORT, export_edition
 from stallbook.plans.loading import load_dataset
 from stallbook.plans.publishing import run_core_analyses
@@ -37,23 +35,17 @@ def full_refresh(
     output = output or new_folder(spark, "refresh")
     validation = load_dataset(spark, source, f"{output}/tables", expected=expected)
     tables = Tables.from_folder(spark, f"{output}/tables", unique_keys=False)
-    shared, _, _ = run_concurrently(
+    shared, _, _ = run_together(
         spark,
-        call,
-        [
-            partial(share_order_facts, tables),
-            partial(replace_table, validation, table_path(output, "validation")),
-            partial(register_views, spark, tables),
-        ],
+        lambda: share_order_facts(tables),
+        lambda: replace_table(validation, table_path(output, "validation")),
+        lambda: define_views(spark, tables),
     )
     reports = f"{output}/reports"
-    export, _ = run_concurrently(
+    export, _ = run_together(
         spark,
-        call,
-        [
-            partial(export_edition, spark, shared, FULL_EDITION, reports, file_format, now=now),
-            partial(run_core_analyses, spark, shared, f"{output}/analyses"),
-        ],
+        lambda: export_edition(spark, shared, FULL_EDITION, reports, file_format, now=now),
+        lambda: run_core_analyses(spark, shared, f"{output}/analyses"),
     )
     if MONTHLY_REPORT not in export.datasets:
         raise RuntimeError(f"The monthly report failed; see {export.folder}/{MONTHLY_REPORT}.")

@@ -42,8 +42,8 @@ def read_csv_records(spark: SparkSession, files: Sequence[FileInfo], spec: Table
     """
     if not files:
         return literal_frame(spark, [], _RECORD_DDL)
-    small = [file.path for file in files if file.size <= WHOLE_FILE_BYTES]
-    large = [file.path for file in files if file.size > WHOLE_FILE_BYTES]
+    small = [file.path for file in files if _fits_in_memory(file)]
+    large = [file.path for file in files if not _fits_in_memory(file)]
     parts = [_frame_whole_files(spark, small)] if small else []
     parts += _frame_in_blocks(spark, large) if large else []
 
@@ -61,6 +61,11 @@ def read_csv_records(spark: SparkSession, files: Sequence[FileInfo], spec: Table
     )
 
 
+def _fits_in_memory(file: FileInfo) -> bool:
+    """Whether a file is known to be small, which a compressed one never is."""
+    return file.size <= WHOLE_FILE_BYTES and file.path.endswith((".csv", ".txt"))
+
+
 def _read_text(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
     return spark.read.text([escape_glob(path) for path in paths], **options).select(
         F.col("_metadata.file_path").alias("file"),
@@ -84,11 +89,16 @@ def _frame_whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return files.select("file", "block", "header", "header_line", records.alias("line", "text"))
 
 
+def _opens_quote() -> Column:
+    """Whether a line that begins outside quotes ends inside them."""
+    return F.col("text").contains('"') & F.col("text").rlike(_ENDS_OPEN)
+
+
 def _frame_in_blocks(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
     """Find each file's header and whether any line ends inside quotes, then frame it to suit."""
     first_block_line = F.when(F.col("block") == 0, F.col("line"))
     # With collect_set, Spark aggregates by hash; with bool_or it would sort every line by file.
-    is_multiline = F.array_max(F.collect_set(F.col("text").rlike(_ENDS_OPEN)))
+    is_multiline = F.array_max(F.collect_set(_opens_quote()))
     files = (
         _read_text(spark, paths, lineSep="\n")
         .groupBy("file")
@@ -109,9 +119,10 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
 
     A record may cross one block boundary, so it can be as long as a block.
     """
-    opens = F.col("text").rlike(_ENDS_OPEN)
+    opens, has_quote = _opens_quote(), F.col("text").contains('"')
     as_continuation = F.concat(F.lit('"'), "text")
-    continues, closes = as_continuation.rlike(_ENDS_OPEN), as_continuation.rlike(_ENDS_CLOSED)
+    continues = ~has_quote | as_continuation.rlike(_ENDS_OPEN)
+    closes = has_quote & as_continuation.rlike(_ENDS_CLOSED)
     # A line that cannot continue an open field abandons it and starts a record of its own.
     traits = {
         "closes": closes,
@@ -127,7 +138,7 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     is_whole = pieces[0].starts & F.element_at(pieces, -1).closes
     return (
         _number_records(_mark_record_starts(lines))
-        .groupBy("file", "home_block", "later_records")
+        .groupBy("later_records", "home_block", "file")
         .agg(F.collect_list(F.struct("block", "line", "text", "starts", "closes")).alias("pieces"))
         .withColumn("pieces", F.sort_array(pieces))
         .select("file", F.inline(F.when(is_whole, F.array(joined)).otherwise(pieces)))

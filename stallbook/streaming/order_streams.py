@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from stallbook.functions.arithmetic import money
 from stallbook.functions.measures import PAYMENT
 from stallbook.functions.orders import PURCHASED, has, is_valid, order_month
-from stallbook.functions.skew import hot_keys, salted_join
+from stallbook.operators.facts import order_facts
 from stallbook.operators.rollups import payments_per_order
 from stallbook.plans.incremental import OrderStore
 from stallbook.schema import ORDER_HEADERS, ORDER_PAYMENTS, ORDER_UPDATES
 from stallbook.sources.tables import Tables
-from stallbook.sources.versioned import VersionedTable
 from stallbook.sources.workspace import temporary_table
 from stallbook.streaming.runner import StreamRun
+from stallbook.streaming.totals import RunningTotals
 
 
 def stream_order_state(
@@ -36,38 +36,15 @@ def stream_order_state(
     return orders.read().select(*ORDER_HEADERS.columns, "update_id", "updated_at")
 
 
-class MonthlySalesStore(VersionedTable):
-    """Payments and their sum in cents per purchase month and customer state."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        ddl = "order_month date, customer_state string, payment_count bigint, gmv_cents bigint"
-        super().__init__(spark, path, ddl)
-
-    def add(self, payments: DataFrame, batch_id: int, tables: Tables) -> None:
-        """Add a micro-batch. Its number is committed with the totals, so a replay is ignored."""
-        if batch_id <= self.manifest().notes.get("batch_id", -1):
-            return
-        paid_orders = (
-            payments_per_order(payments)
-            .join(tables.order_headers.where(is_valid() & has(PURCHASED)), "order_id")
-            .select(
-                "customer_id",
-                order_month(),
-                F.col("payment_rows").alias("payment_count"),
-                PAYMENT.sum.alias("gmv_cents"),
-            )
-        )
-        # Once stored, a small batch is known to be small, and the customers need no shuffle.
-        with temporary_table(paid_orders, "paid-orders") as stored:
-            current, hot = self.read(), hot_keys(stored, "customer_id")
-            totals = (
-                salted_join(stored, tables.customers, "customer_id", hot)
-                .select(current.columns)
-                .unionByName(current)
-                .groupBy("order_month", "customer_state")
-                .agg(*(F.sum(column).alias(column) for column in ("payment_count", "gmv_cents")))
-            )
-            self.commit(totals, batch_id=batch_id)
+def _add_payments(sales: RunningTotals, tables: Tables, payments: DataFrame, batch_id: int) -> None:
+    paid_orders = (
+        payments_per_order(payments)
+        .join(tables.order_headers.where(is_valid() & has(PURCHASED)), "order_id")
+        .select("customer_id", order_month(), "payment_rows", PAYMENT.sum.alias("cents"))
+    )
+    # Once stored, a small batch is known to be small, and the customers need no shuffle.
+    with temporary_table(paid_orders, "paid-orders") as stored:
+        sales.add(order_facts(tables.replace(order_headers=stored), customer="inner"), batch_id)
 
 
 def stream_monthly_gmv(
@@ -81,14 +58,19 @@ def stream_monthly_gmv(
     """Keep monthly sales per customer state current from arriving ``order_payments``.
 
     A payment counts once, if its order is valid and dated and its customer known. Each batch is
-    rolled up per order before it meets the static tables, which a stream-static join could not
-    do.
+    rolled up per order before it meets the other tables, which are read afresh for it.
     """
     run = StreamRun(spark, source, output, every, files_per_batch)
-    sales = MonthlySalesStore(spark, f"{run.output}/monthly_sales")
+    keys = "order_month date, customer_state string"
+    sales = RunningTotals(spark, f"{run.output}/monthly_sales", keys, ["payment_rows", "cents"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        sales.add(batch, batch_id, Tables.from_folder(spark, source))
+        _add_payments(sales, Tables.from_folder(spark, source), batch, batch_id)
 
     run.execute(run.read(ORDER_PAYMENTS.name, ORDER_PAYMENTS.ddl).writeStream.foreachBatch(add))
-    return sales.read().withColumn("gmv", money(F.col("gmv_cents"))).drop("gmv_cents")
+    return sales.read().select(
+        "order_month",
+        "customer_state",
+        F.col("payment_rows").alias("payment_count"),
+        money(F.col("cents")).alias("gmv"),
+    )

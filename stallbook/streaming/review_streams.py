@@ -8,6 +8,7 @@ RocksDB, as ``build_session`` does.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.functions.arithmetic import ratio
 from stallbook.functions.orders import (
     DELIVERED,
     ESTIMATED,
@@ -19,12 +20,20 @@ from stallbook.functions.orders import (
 )
 from stallbook.schema import ORDER_HEADERS, ORDER_REVIEWS
 from stallbook.sources.tables import table_path
-from stallbook.sources.versioned import VersionedTable
 from stallbook.streaming.runner import StreamRun
+from stallbook.streaming.totals import RunningTotals
 
 # The state partitions over which one order's reviews are spread. Fixed for a checkpoint's life.
 ALERT_SALTS = 8
 
+# What one review adds to each of its day's sums.
+_DAILY_SUMS = {
+    "review_count": "1",
+    "one_star_count": "review_score <=> 1",
+    "score_sum": "review_score",
+    "score_count": "review_score IS NOT NULL",
+}
+
 
 def stream_daily_reviews(
     spark: SparkSession,
@@ -39,23 +48,25 @@ def stream_daily_reviews(
     Rows that agree in review, order, score and creation time are one review.
     """
     run = StreamRun(spark, source, output, every, files_per_batch)
-    days = (
+    # Unlike dropDuplicates, an aggregation merges a batch's copies before they are shuffled. It
+    # emits every review that a batch touches; a new one has been seen at this batch's time only.
+    reviews = (
         run.read(ORDER_REVIEWS.name, ORDER_REVIEWS.ddl)
         .where(has("review_creation_date"))
-        .select("review_id", "order_id", "review_score", "review_creation_date")
-        .dropDuplicates()
-        .groupBy(F.col("review_creation_date").cast("date").alias("review_day"))
-        .agg(
-            F.count("*").alias("review_count"),
-            F.count_if(F.col("review_score") == 1).alias("one_star_count"),
-            F.avg("review_score").alias("avg_review_score"),
-        )
-    )
-    stored = VersionedTable(spark, f"{run.output}/daily_reviews", days.schema.toDDL())
-    run.execute(
-        days.writeStream.outputMode("complete").foreachBatch(lambda rows, _: stored.commit(rows))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("review_id", "order_id", "review_score", "review_creation_date")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    return stored.read()
+    days = RunningTotals(spark, f"{run.output}/daily_reviews", "review_day date", [*_DAILY_SUMS])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sums = (f"bigint({value}) AS {name}" for name, value in _DAILY_SUMS.items())
+        day = "date(review_creation_date) AS review_day"
+        days.add(batch.where("is_new").selectExpr(day, *sums), batch_id)
+
+    run.execute(reviews.writeStream.outputMode("update").foreachBatch(add))
+    mean_score = ratio(F.col("score_sum"), F.col("score_count")).alias("avg_review_score")
+    return days.read().select("review_day", "review_count", "one_star_count", mean_score)
 
 
 def stream_late_one_star_alerts(
@@ -86,7 +97,10 @@ def stream_late_one_star_alerts(
     one_star_reviews = (
         run.read(ORDER_REVIEWS.name, ORDER_REVIEWS.ddl)
         .where(F.col("review_score") == 1)
-        .select("order_id", "review_id")
+        # Copies are dropped per reading task first, so that a flood of them meets in no one place.
+        .select("order_id", "review_id", F.spark_partition_id().alias("task"))
+        .dropDuplicates()
+        .drop("task")
         .dropDuplicates()
         .withColumn("salt", F.pmod(F.hash("review_id"), ALERT_SALTS))
     )
