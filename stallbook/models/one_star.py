@@ -33,21 +33,23 @@ def _terms() -> dict[str, Column]:
     }
 
 
-def _training_orders(tables: Tables) -> DataFrame:
-    """One row per order. Its reviews share their terms, so they form one binomial trial."""
+def _trials(tables: Tables) -> DataFrame:
+    """One binomial trial per combination of terms, whose number levels off as the orders grow."""
     reviews = tables.order_reviews.where(F.col("review_score").between(1, 5))
     tables = tables.replace(order_reviews=reviews)
-    orders = order_facts(tables, is_measurable() & has(PURCHASED), reviews="inner", items="left")
-    return orders.select(
-        *(value.cast("double").alias(term) for term, value in _terms().items()),
-        "review_rows",
-        (F.col("one_star_rows") / F.col("review_rows")).alias("label"),
+    return (
+        order_facts(tables, is_measurable() & has(PURCHASED), reviews="inner", items="left")
+        .groupBy(*(value.cast("double").alias(term) for term, value in _terms().items()))
+        .agg(
+            F.sum("review_rows").alias("review_rows"),
+            (F.sum("one_star_rows") / F.sum("review_rows")).alias("label"),
+        )
     )
 
 
-def _coefficients(orders: DataFrame, terms: list[str]) -> dict[str, float]:
+def _coefficients(trials: DataFrame, terms: list[str]) -> dict[str, float]:
     regression = GeneralizedLinearRegression(family="binomial", weightCol="review_rows")
-    model = regression.fit(orders.withColumn("features", array_to_vector(F.array(*terms))))
+    model = regression.fit(trials.withColumn("features", array_to_vector(F.array(*terms))))
     fitted = zip(["intercept", *terms], [model.intercept, *model.coefficients])
     return {term: float(value) for term, value in fitted if math.isfinite(value)}
 
@@ -61,10 +63,10 @@ def one_star_drivers(spark: SparkSession, source: Source) -> DataFrame:
     """
     terms = list(_terms())
     varies = [(F.min(name) < F.max(name)).alias(name) for name in (*terms, "label")]
-    with temporary_table(_training_orders(open_tables(spark, source)), "training") as orders:
-        found = orders.agg(F.zeroifnull(F.sum("review_rows")).alias("rows"), *varies).first()
+    with temporary_table(_trials(open_tables(spark, source)), "trials") as trials:
+        found = trials.agg(F.zeroifnull(F.sum("review_rows")).alias("rows"), *varies).first()
         varying = [term for term in terms if found[term]]
-        coefficients = _coefficients(orders, varying) if varying and found.label else {}
+        coefficients = _coefficients(trials, varying) if varying and found.label else {}
     rows = [(term, coefficients.get(term), found.rows) for term in ("intercept", *terms)]
     return literal_frame(spark, rows, _RESULT_DDL).select(
         "term", F.exp("coefficient").alias("odds_ratio"), "training_rows"

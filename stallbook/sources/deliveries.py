@@ -3,7 +3,7 @@
 import hashlib
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from stallbook.sources.records import RECORD_DDL
 from stallbook.sources.tables import table_path
 
 RECORD_TABLE = "csv_records"
+CSV_FILES = "[^_.]*.{csv,txt}*"
 
 # Patterns for the tables whose files also go by another name than the table's own.
 FILE_NAMES = {
@@ -36,6 +37,10 @@ class Delivery(ABC):
     def files(self, spec: TableSpec) -> list[FileInfo]:
         """The files that those records come from."""
 
+    @abstractmethod
+    def delivered_tables(self) -> list[str]:
+        """The tables for which anything arrived."""
+
     def all_records(self) -> DataFrame:
         return union_all(self.records(spec) for spec in TABLES.values())
 
@@ -49,19 +54,23 @@ class CsvFolder(Delivery):
 
     A file or subfolder belongs to the table that its name mentions, so ``customers.csv``,
     ``2018_customers_export.csv.gz`` and ``customers/part-7.csv`` all hold customers. ``names``
-    gives other regular expressions by table.
+    gives other regular expressions by table, and ``only`` limits the delivery to some full paths.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | PathLike, names: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        folder: str | PathLike,
+        names: Mapping[str, str] | None = None,
+        only: Collection[str] | None = None,
     ):
         self._spark = spark
         self._names = {**FILE_NAMES, **(names or {})}
-        root, data_file = escape_glob(str(folder)), "[^_.]*.{csv,txt}*"
         self._entries = [
             (file.path.split("/")[-depth], file)
-            for depth, pattern in ((1, data_file), (2, f"[^_.]*/{data_file}"))
-            for file in list_files(spark, f"{root}/{pattern}")
+            for depth, pattern in ((1, CSV_FILES), (2, f"[^_.]*/{CSV_FILES}"))
+            for file in list_files(spark, f"{escape_glob(str(folder))}/{pattern}")
+            if only is None or file.path in only
         ]
 
     def records(self, spec: TableSpec) -> DataFrame:
@@ -72,14 +81,16 @@ class CsvFolder(Delivery):
         mention = re.compile(rf"(?<![a-z])(?:{name})(?![a-z])", re.IGNORECASE)
         return [file for entry, file in self._entries if mention.search(entry)]
 
+    def delivered_tables(self) -> list[str]:
+        return [name for name, spec in TABLES.items() if self.files(spec)]
+
 
 class RecordTable(Delivery):
-    """A Parquet table of raw records, in which ``source_table`` tells what each is for."""
+    """Raw records in one DataFrame, in which ``source_table`` tells what each is for."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._records = spark.read.schema(RECORD_DDL).parquet(path)
-        root = escape_glob(path)
-        self._files = list_files(spark, f"{root}{{,/*,/*/*}}")
+    def __init__(self, records: DataFrame, files: Sequence[FileInfo] = ()):
+        self._records = records
+        self._files = list(files)
 
     def records(self, spec: TableSpec) -> DataFrame:
         return self._records.where(F.col("source_table") == spec.name)
@@ -87,6 +98,10 @@ class RecordTable(Delivery):
     def files(self, spec: TableSpec) -> list[FileInfo]:
         return self._files
 
+    def delivered_tables(self) -> list[str]:
+        known = self._records.select("source_table").where(F.col("source_table").isin(*TABLES))
+        return [row.source_table for row in known.distinct().collect()]
+
     def all_records(self) -> DataFrame:
         return self._records
 
@@ -101,4 +116,7 @@ def open_delivery(spark: SparkSession, source: DeliverySource) -> Delivery:
     if not exists(spark, str(source)):
         raise FileNotFoundError(f"There is no delivery at {source}.")
     path = table_path(source, RECORD_TABLE)
-    return RecordTable(spark, path) if exists(spark, path) else CsvFolder(spark, source)
+    if not exists(spark, path):
+        return CsvFolder(spark, source)
+    parts = list_files(spark, escape_glob(path) + "{,/*,/*/*}")
+    return RecordTable(spark.read.schema(RECORD_DDL).parquet(path), parts)

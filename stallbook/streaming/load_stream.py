@@ -1,4 +1,4 @@
-"""Loading raw CSV records into the typed tables as they arrive."""
+"""Loading a CSV delivery into the typed tables as it arrives."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from stallbook.plans.concurrency import run_concurrently
 from stallbook.plans.loading import measure_table, write_records
 from stallbook.schema import TABLES
 from stallbook.sources import files
-from stallbook.sources.deliveries import RECORD_TABLE
+from stallbook.sources.deliveries import CSV_FILES, RECORD_TABLE, CsvFolder, Delivery, RecordTable
 from stallbook.sources.records import RECORD_DDL
 from stallbook.sources.tables import receipt_path, table_path
 from stallbook.streaming.runner import StreamRun
@@ -21,22 +21,17 @@ def _tally_path(output: str, batch_id: int) -> str:
     return f"{output}/_tallies/{batch_id:010d}.json"
 
 
-def append_batch(records: DataFrame, batch_id: int, output: str) -> None:
+def _append(spark: SparkSession, batch: Delivery, batch_id: int, output: str) -> None:
     """Append one micro-batch to the tables. Each batch has its own folders, so replays are safe."""
-    spark = records.sparkSession
-    table = F.col("source_table")
-    if batch_id == 0:
-        names = list(TABLES)
-    else:
-        present = records.where(table.isin(*TABLES)).select(table).distinct()
-        names = [row.source_table for row in present.collect()]
 
     def append(name: str) -> dict[str, int]:
-        path = f"{table_path(output, name)}/batch={batch_id}"
-        counts = write_records(records.where(table == name), TABLES[name], path)
+        spec, path = TABLES[name], f"{table_path(output, name)}/batch={batch_id}"
+        counts = write_records(batch.records(spec), spec, path)
         files.write_json(spark, receipt_path(output, name), {"batch": batch_id})
         return counts
 
+    # The first batch also creates the tables that it has no records for.
+    names = list(TABLES) if batch_id == 0 else batch.delivered_tables()
     malformed = files.read_json(spark, _tally_path(output, batch_id - 1)) or {}
     for name, counts in zip(names, run_concurrently(spark, append, names)):
         if counts["records"]:
@@ -44,6 +39,16 @@ def append_batch(records: DataFrame, batch_id: int, output: str) -> None:
     files.write_json(spark, _tally_path(output, batch_id), malformed)
 
 
+def _summary(spark: SparkSession, output: str) -> DataFrame:
+    tallies = files.list_names(spark, f"{files.escape_glob(output)}/_tallies/*.json")
+    malformed = files.read_json(spark, f"{output}/_tallies/{tallies[-1]}") if tallies else {}
+    tables = (
+        measure_table(spark, output, TABLES[name]).withColumn("malformed_records", F.lit(count))
+        for name, count in malformed.items()
+    )
+    return union_all([literal_frame(spark, [], _SUMMARY_DDL), *tables])
+
+
 def stream_csv_load(
     spark: SparkSession,
     source: str,
@@ -52,19 +57,21 @@ def stream_csv_load(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append arriving ``csv_records`` to the nine tables in ``output``, exactly once.
+    """Append arriving CSV records to the nine tables in ``output``, exactly once.
 
+    They come from the ``csv_records`` table if ``source`` has one, else from its CSV files.
     Returns the rows, null cells and malformed records of each table that has had a record.
     """
     run = StreamRun(spark, source, output, every, files_per_batch)
-    records = run.read(RECORD_TABLE, RECORD_DDL)
-    run.execute(
-        records.writeStream.foreachBatch(lambda rows, batch: append_batch(rows, batch, run.output))
-    )
-    tallies = files.list_files(spark, f"{files.escape_glob(run.output)}/_tallies/*.json")
-    malformed = files.read_json(spark, tallies[-1].path) if tallies else {}
-    summaries = (
-        measure_table(spark, run.output, TABLES[name]).withColumn("malformed_records", F.lit(count))
-        for name, count in malformed.items()
-    )
-    return union_all([literal_frame(spark, [], _SUMMARY_DDL), *summaries])
+    has_record_table = files.exists(spark, table_path(source, RECORD_TABLE))
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        if has_record_table:
+            delivery = RecordTable(batch)
+        else:
+            delivery = CsvFolder(spark, source, only={row.path for row in batch.collect()})
+        _append(spark, delivery, batch_id, run.output)
+
+    arrivals = run.read(RECORD_TABLE, RECORD_DDL) if has_record_table else run.paths(CSV_FILES)
+    run.execute(arrivals.writeStream.foreachBatch(load))
+    return _summary(spark, run.output)

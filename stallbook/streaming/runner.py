@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from stallbook.sources.files import escape_glob
 from stallbook.sources.tables import table_path
 from stallbook.sources.workspace import new_folder
 
+_FILE_DDL = "path string, modificationTime timestamp, length long, content binary"
+
 
 @dataclass
 class StreamRun:
@@ -29,15 +31,19 @@ class StreamRun:
         self.output = self.output or new_folder(self.spark, "stream")
 
     def read(self, table: str, ddl: str) -> DataFrame:
-        reader = self.spark.readStream.schema(ddl)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # Files are taken however old they are, since a late one can carry an old timestamp.
-        reader = reader.option("maxFileAge", "36500d")
+        """The rows that arrive in a Parquet table."""
         # As a glob, the path may be a single file as well as a folder that files arrive in.
-        return reader.parquet(table_path(escape_glob(str(self.source)), f"{{{table}}}"))
+        pattern = table_path(escape_glob(str(self.source)), f"{{{table}}}")
+        return self._reader().schema(ddl).parquet(pattern)
+
+    def paths(self, name_pattern: str) -> DataFrame:
+        """The ``path`` of each matching file that arrives anywhere in the source folder."""
+        reader = self._reader().format("binaryFile").schema(_FILE_DDL)
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
+        return reader.load(escape_glob(str(self.source))).select("path")
 
     def execute(self, writer: DataStreamWriter) -> None:
+        """Run the query until it has taken what has arrived, or until it is stopped."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.output}/_checkpoint")
         query = writer.trigger(**trigger).start()
@@ -45,3 +51,10 @@ class StreamRun:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _reader(self) -> DataStreamReader:
+        # Files are taken however old they are, since a late one can carry an old timestamp.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader

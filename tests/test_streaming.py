@@ -79,6 +79,23 @@ def test_streamed_records_give_the_tables_of_a_batch_load(spark, dirty_delivery,
     assert not tables.unique_keys
 
 
+def test_csv_files_are_loaded_once_as_they_arrive(spark, tmp_path, output):
+    inbox = tmp_path / "new files"
+    (inbox / "sellers").mkdir(parents=True)
+    (inbox / "sellers" / "monday.csv").write_text("seller_id\ns1\ns2,surplus\n")
+    stream_csv_load(spark, inbox, output)
+    forget_last_commit(output)
+    (inbox / "sellers" / "tuesday.csv").write_text("SELLER_STATE,SELLER_ID\nAA,s3\n")
+    (inbox / "orders.csv").write_text("order_id\no1\n")
+    (inbox / "sellers.md").write_text("not\ndata\n")
+
+    summary = stream_csv_load(spark, inbox, output)
+
+    assert_same_rows(summary.collect(), [("sellers", 2, 5, 1), ("order_headers", 1, 7, 0)])
+    sellers = [("s1", None, None, None), ("s3", None, None, "AA")]
+    assert_same_rows(stored_rows(output, "sellers"), sellers)
+
+
 def test_a_stream_without_records_reports_no_table(spark, empty_data):
     assert stream_csv_load(spark, empty_data).collect() == []
 
