@@ -12,7 +12,6 @@ from pyspark.errors import AnalysisException
 
 from stallbook.registry import SUBJECTS, Command, all_commands, commands_of
 from stallbook.session import build_session
-from stallbook.sources.tables import replace_table
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -25,7 +24,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name")
     run.add_argument("source", help="the folder of tables, or of the CSV delivery")
     run.add_argument("options", nargs="*", metavar="OPTION=VALUE", help="such as top=5, output=DIR")
-    run.add_argument("--save", metavar="PATH", help="store the whole result here as Parquet")
+    run.add_argument("--save", metavar="PATH", help="a new folder for the whole result, as Parquet")
     run.add_argument("--show", type=int, default=60, metavar="N", help="rows to print (60)")
     return parser
 
@@ -81,7 +80,8 @@ def _run(command: Command, args: argparse.Namespace, options: dict[str, object])
     try:
         result = command(build_session(), args.source, **options)
         if args.save:
-            result = replace_table(result, args.save)
+            result.write.parquet(args.save)
+            result = result.sparkSession.read.parquet(args.save)
         result.show(args.show, truncate=False)
     except (AnalysisException, FileNotFoundError) as error:
         return str(error)

@@ -1 +1 @@
-"""MLlib models of customer segments, bad reviews and delivery times."""
+"""Models of customer segments, bad reviews and delivery times."""

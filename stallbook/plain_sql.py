@@ -12,3 +12,9 @@ def plain_sql() -> dict[str, str]:
     """Every statement, by the name of the query that it restates."""
     paths = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
     return {path.stem: path.read_text(encoding="utf-8") for path in paths}
+
+
+def exact_sql(name: str) -> str:
+    """A statement in ``sql/exact/``: the true values that an estimate or a model is held to."""
+    [path] = Path(__file__).parent.glob(f"*/sql/exact/{name}.sql")
+    return path.read_text(encoding="utf-8")

@@ -34,6 +34,13 @@ def test_run_prints_and_saves_a_result(market, output, capsys):
     assert stored_rows(output, "top") == [("AA", 1, 1, 11, 11)]
 
 
+def test_saving_never_overwrites_a_folder(market):
+    market.order("a")
+    folder = market.write()
+    assert cli.main(["run", "payment_mix", folder, "--save", folder]) == 1
+    assert len(stored_rows(folder, "order_headers")) == 1
+
+
 def test_options_take_the_types_that_the_function_asks_for():
     options = cli.parse_options(rfm_scores, ["as_of=2020-02-29", "high_is_best=False"])
     assert options == {"as_of": date(2020, 2, 29), "high_is_best": False}

@@ -4,30 +4,12 @@ import bisect
 import math
 
 from stallbook.operators import delivery, retention, rfm
+from stallbook.plain_sql import exact_sql
 from tests.compare import assert_same_rows, by, query
 
-DATED_SALES = """
-    order_headers JOIN customers USING (customer_id) {more}
-    WHERE order_status NOT IN ('canceled', 'unavailable') AND order_purchase_timestamp IS NOT NULL
-"""
-BUYERS = f"""
-    SELECT customer_unique_id, DATE '2018-10-17' - max(order_purchase_timestamp)::DATE,
-           count(DISTINCT order_id), coalesce(sum(payment_value), 0)::DOUBLE
-    FROM {DATED_SALES.format(more="JOIN order_payments USING (order_id)")}
-    GROUP BY ALL
-"""
-
 
 def test_buyer_estimates_are_within_five_percent(spark, any_data):
-    exact = query(
-        any_data,
-        f"""SELECT ['state_month', 'state', 'month', 'all'][grouping(state, month) + 1],
-                   state, month, count(*), count(DISTINCT customer_unique_id)
-            FROM (SELECT customer_state AS state, customer_unique_id,
-                         date_trunc('month', order_purchase_timestamp)::DATE AS month
-                  FROM {DATED_SALES.format(more="")})
-            GROUP BY CUBE (state, month) HAVING count(*) > 0""",
-    )
+    exact = query(any_data, exact_sql("unique_buyers"))
     estimates = retention.approx_unique_buyers(spark, any_data)
     estimates = by(estimates, "scope", "customer_state", "order_month")
 
@@ -47,16 +29,7 @@ def test_stored_sketches_combine_without_counting_a_buyer_twice(spark, messy_dat
 
 
 def test_delivery_percentiles_are_within_half_a_percent_of_rank(spark, any_data):
-    durations = query(
-        any_data,
-        """SELECT customer_state, list(days ORDER BY days)
-           FROM (SELECT customer_state,
-                        epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400
-                            AS days
-                 FROM order_headers JOIN customers USING (customer_id)
-                 WHERE order_status = 'delivered' AND days IS NOT NULL)
-           GROUP BY ALL""",
-    )
+    durations = query(any_data, exact_sql("delivery_durations"))
     estimates = by(delivery.approx_delivery_percentiles(spark, any_data), "customer_state")
 
     assert len(estimates) == len(durations)
@@ -71,7 +44,7 @@ def test_delivery_percentiles_are_within_half_a_percent_of_rank(spark, any_data)
 def test_approximate_scores_follow_the_share_of_worse_buyers(spark, any_data):
     people = rfm.approx_rfm_scores(spark, any_data).collect()
 
-    assert_same_rows([row[:4] for row in people], query(any_data, BUYERS))
+    assert_same_rows([row[:4] for row in people], query(any_data, exact_sql("dated_buyers")))
     for measure, sign in ((1, -1), (2, 1), (3, 1)):
         merits = sorted(sign * row[measure] for row in people)
         scores = sorted({(sign * row[measure], row[measure + 3]) for row in people})

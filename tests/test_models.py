@@ -12,11 +12,9 @@ from stallbook.functions.orders import APPROVED, DELIVERED, SHIPPED
 from stallbook.models.clusters import customer_clusters
 from stallbook.models.delivery_days import delivery_days_model
 from stallbook.models.one_star import one_star_drivers
+from stallbook.plain_sql import exact_sql
 from tests.compare import assert_same_rows, by, query
 from tests.market import DAY
-from tests.test_estimates import BUYERS
-
-DAYS_TO_DELIVERY = "epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400"
 
 
 def distances_to_means(points, labels):
@@ -44,7 +42,7 @@ def test_clusters_are_converged_and_nearly_as_tight_as_the_best_of_ten(spark, re
     folder = request.getfixturevalue(data)
     people = customer_clusters(spark, folder).collect()
 
-    assert_same_rows([row[:4] for row in people], query(folder, BUYERS))
+    assert_same_rows([row[:4] for row in people], query(folder, exact_sql("dated_buyers")))
     labels = np.array([row.cluster for row in people])
     points = np.array([(row[1], math.log(row[2]), math.log1p(max(row[3], 0))) for row in people])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -70,17 +68,7 @@ def test_few_distinct_buyers_each_get_their_own_cluster(spark, market, amounts):
 @pytest.mark.parametrize("data", ["sample_data", "messy_data"])
 def test_odds_ratios_equal_a_newton_fit(spark, request, data):
     folder = request.getfixturevalue(data)
-    rows = query(
-        folder,
-        f"""SELECT review_score = 1, 1, delay > 0, delay > 7 * 86400, days,
-                   (SELECT count(*) FROM order_items WHERE order_id = h.order_id)
-            FROM (SELECT order_id, {DAYS_TO_DELIVERY} AS days,
-                         epoch(order_delivered_customer_date - order_estimated_delivery_date)
-                             AS delay
-                  FROM order_headers WHERE order_status = 'delivered') h
-            JOIN order_reviews USING (order_id)
-            WHERE review_score BETWEEN 1 AND 5 AND days + delay IS NOT NULL""",
-    )
+    rows = query(folder, exact_sql("one_star_training_rows"))
     table = np.array(rows, dtype=float)
     labels, terms, coefficients = table[:, 0], table[:, 1:], np.zeros(5)
     for _ in range(25):
@@ -113,11 +101,7 @@ def test_separable_and_collinear_reviews_do_not_fail_the_fit(spark, market):
 
 
 def test_delivery_predictions_beat_the_median_without_seeing_outcomes(spark, sample_data):
-    [(median,)] = query(
-        sample_data,
-        f"""SELECT median({DAYS_TO_DELIVERY}) FROM order_headers WHERE order_status = 'delivered'
-            AND greatest(order_purchase_timestamp, order_delivered_customer_date) < '2018-06-01'""",
-    )
+    _, _, median = query(sample_data, exact_sql("new_order_delivery_days"))[0]
     orders = delivery_days_model(spark, sample_data).collect()
     actual, predicted = np.array([row[1:] for row in orders if row.actual_days is not None]).T
     assert np.abs(actual - predicted).mean() <= 0.8 * np.abs(actual - median).mean()
@@ -133,12 +117,8 @@ def test_delivery_predictions_beat_the_median_without_seeing_outcomes(spark, sam
 
 def test_every_new_order_gets_a_prediction(spark, messy_data):
     orders = delivery_days_model(spark, messy_data).collect()
-    expected = query(
-        messy_data,
-        f"""SELECT order_id, if(order_status = 'delivered', {DAYS_TO_DELIVERY}, NULL)
-            FROM order_headers WHERE order_purchase_timestamp >= '2018-06-01'""",
-    )
-    assert_same_rows([row[:2] for row in orders], expected)
+    expected = query(messy_data, exact_sql("new_order_delivery_days"))
+    assert_same_rows([row[:2] for row in orders], [row[:2] for row in expected])
     assert all(0 <= row.predicted_days < 100 for row in orders)
 
 

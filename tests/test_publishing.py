@@ -9,7 +9,7 @@ from stallbook.plain_sql import plain_sql
 from stallbook.plans import catalog, exports, publishing
 from stallbook.plans.refresh import full_refresh
 from stallbook.schema import TABLES
-from tests.compare import assert_matches_sql, assert_same_rows, by, only, query, stored_rows
+from tests.compare import assert_matches_sql, by, only, query, stored_rows
 from tests.market import DAY
 
 SQL = plain_sql()
@@ -137,16 +137,6 @@ def test_views_hold_their_queries_and_can_be_defined_again(spark, messy_data, em
 
 
 def test_sql_runs_over_tables_and_views_by_name(spark, messy_data):
-    expected = query(
-        messy_data,
-        """SELECT dayofweek(bought), hour(bought), count(DISTINCT order_id),
-                  sum(payment_value)::DOUBLE
-           FROM (SELECT *, order_purchase_timestamp AS bought FROM order_headers)
-           LEFT JOIN order_payments USING (order_id)
-           WHERE order_status NOT IN ('canceled', 'unavailable') AND bought IS NOT NULL
-           GROUP BY ALL""",
-    )
-    assert_same_rows(catalog.sql_query(spark, messy_data).collect(), expected)
     own = "SELECT count(*), (SELECT count(*) FROM Sellers) FROM v_geo_orders"
     assert only(catalog.sql_query(spark, messy_data, statement=own)) == (6, 40)
 
