@@ -16,18 +16,28 @@ HOT_KEY_ROWS = 250_000
 # Any key beyond the hottest this many holds under a thousandth of the rows, and is joined as usual.
 MAX_HOT_KEYS = 1_000
 
-# A table this small is not worth sampling: by default Spark would broadcast it.
+# A table below this size can be broadcast, and is not worth sampling.
 SMALL_TABLE_BYTES = 10 * 2**20
 
 _SAMPLED_ROWS_OF_HOT_KEY = 25
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table is small, going by the size of its files. It reads none of them."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_TABLE_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored lookup table on a key with few values, marked for broadcast if its size allows."""
+    return F.broadcast(table) if is_small(table) else table
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The hot values of ``key``, estimated from a thin sample of that column.
 
     The answer only chooses between plans that give the same result.
     """
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_TABLE_BYTES:
+    if is_small(rows):
         return []
     fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / HOT_KEY_ROWS)
     counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()

@@ -11,6 +11,7 @@ from stallbook.functions.arithmetic import share
 from stallbook.functions.labels import first_match
 from stallbook.functions.measures import FREIGHT, PRICE, SCORE
 from stallbook.functions.orders import is_valid
+from stallbook.functions.skew import broadcast_if_small
 from stallbook.operators.facts import order_facts
 from stallbook.operators.rollups import review_weight, sales_totals
 from stallbook.sources.tables import Source, Tables, open_tables
@@ -21,9 +22,8 @@ SOURCE_NAME = "category_portuguese"
 
 def _sold_items(tables: Tables) -> DataFrame:
     english = F.coalesce("product_category_name_english", "product_category_name", F.lit("Unknown"))
-    categories = tables.products.join(
-        tables.category_translation, "product_category_name", "left"
-    ).select(
+    translations = broadcast_if_small(tables.category_translation)
+    categories = tables.products.join(translations, "product_category_name", "left").select(
         "product_id", english.alias(ENGLISH_NAME), F.col("product_category_name").alias(SOURCE_NAME)
     )
     items = tables.look_up(tables.order_items, categories, "order_items", "product_id")

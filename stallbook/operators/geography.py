@@ -15,6 +15,7 @@ from stallbook.functions.measures import (
     Measure,
 )
 from stallbook.functions.orders import has, is_valid
+from stallbook.functions.skew import broadcast_if_small
 from stallbook.operators.facts import order_facts
 from stallbook.operators.rollups import points_per_zip, review_weight
 from stallbook.sources.tables import Source, Tables, open_tables
@@ -162,7 +163,7 @@ def zip_positions(tables: Tables) -> DataFrame:
     """Each zip prefix with its position, the mean of its complete points.
 
     The result is stored, so the large geolocation table is read once however often it is used,
-    and Spark can broadcast it on its real size.
+    and its real size is known.
     """
     points = tables.geolocation.where(has("geolocation_lat", "geolocation_lng"))
     position = F.struct(LATITUDE.mean().alias("lat"), LONGITUDE.mean().alias("lng"))
@@ -172,4 +173,5 @@ def zip_positions(tables: Tables) -> DataFrame:
 def with_position(rows: DataFrame, positions: DataFrame, party: str) -> DataFrame:
     """Add ``customer_position`` or ``seller_position`` for that ``party``; null where unknown."""
     zip_column = f"{party}_zip_code_prefix"
-    return rows.join(positions.toDF(zip_column, f"{party}_position"), zip_column, "left")
+    lookup = broadcast_if_small(positions).toDF(zip_column, f"{party}_position")
+    return rows.join(lookup, zip_column, "left")

@@ -14,7 +14,7 @@ Records are parsed once. Keys are then checked on narrow rows, and the rejection
 so the full records are shuffled only if there are too many rejections to broadcast.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.frames import union_all
 from stallbook.functions.labels import first_match
+from stallbook.functions.skew import hot_keys, salted_join
 from stallbook.operators.quality import value_rules
 from stallbook.plans.concurrency import run_concurrently
 from stallbook.schema import TABLES, TableSpec
@@ -57,9 +58,11 @@ def _screen(records: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _flag_matches(rows: DataFrame, others: DataFrame, key: str, flag: str) -> DataFrame:
+def _flag_matches(
+    rows: DataFrame, others: DataFrame, key: str, flag: str, hot: Sequence = ()
+) -> DataFrame:
     """Add ``flag``, which is null unless ``others``, where the key is unique, has the row's key."""
-    return rows.join(others.select(key, F.lit(True).alias(flag)), key, "left")
+    return salted_join(rows, others.select(key, F.lit(True).alias(flag)), key, hot, "left")
 
 
 class _Inspection:
@@ -84,8 +87,8 @@ class _Inspection:
         rows = _flag_matches(candidates, firsts, "record_id", "is_first")
         flaws = [(F.isnull("is_first"), "duplicate_key")]
         for field in spec.foreign_keys:
-            found = f"in_{field.parent}"
-            rows = _flag_matches(rows, self.accepted(field.parent), field.name, found)
+            found, hot = f"in_{field.parent}", hot_keys(self._screened[spec.name], field.name)
+            rows = _flag_matches(rows, self.accepted(field.parent), field.name, found, hot)
             flaws.append((F.isnull(found), "orphan"))
         rejections = rows.select("record_id", first_match(flaws).alias("key_flaw")).dropna()
         self._rejections[spec.name] = materialize(rejections, "rejections")

@@ -36,14 +36,15 @@ class VersionedTable:
         self.path = str(path)
         self.ddl = ddl
         self._partition = partition
+        self._known: Manifest | None = None
 
     def manifest(self) -> Manifest:
         """The latest complete version; version 0 if nothing has been committed."""
-        pattern = f"{files.escape_glob(self.path)}/manifests/*.json"
-        for name in reversed(files.list_names(self.spark, pattern)):
-            if document := files.read_json(self.spark, f"{self.path}/manifests/{name}"):
-                return Manifest(**document)
-        return Manifest()
+        if self._known is None:
+            self._known = self._find_latest()
+        while newer := self._read_manifest(self._known.version + 1):
+            self._known = newer
+        return self._known
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones."""
@@ -73,8 +74,7 @@ class VersionedTable:
         if self.manifest() != current:
             raise RuntimeError(f"Another writer has changed {self.path}; run the job again.")
         manifest = Manifest(current.version + 1, kept | written, notes)
-        path = f"{self.path}/manifests/{manifest.version:010d}.json"
-        files.write_json(self.spark, path, asdict(manifest))
+        files.write_json(self.spark, self._manifest_path(manifest.version), asdict(manifest))
 
     def unused_folders(self) -> list[str]:
         """Data folders that the latest version does not need, for a retention job to remove."""
@@ -82,6 +82,19 @@ class VersionedTable:
         names = files.list_names(self.spark, f"{files.escape_glob(self.path)}/data/*")
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:010d}.json"
+
+    def _read_manifest(self, version: int) -> Manifest | None:
+        document = files.read_json(self.spark, self._manifest_path(version))
+        return Manifest(**document) if document else None
+
+    def _find_latest(self) -> Manifest:
+        """List the manifests. This is done once, since a stream leaves one for every batch."""
+        names = files.list_names(self.spark, f"{files.escape_glob(self.path)}/manifests/*.json")
+        versions = (int(name.removesuffix(".json")) for name in reversed(names))
+        return next(filter(None, map(self._read_manifest, versions)), Manifest())
+
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         path = f"{self.path}/data/{folder}"
         if self._partition is None:

@@ -14,6 +14,7 @@ from stallbook.plans.incremental import (
 )
 from stallbook.schema import ORDER_UPDATES
 from stallbook.sources import files
+from stallbook.sources.versioned import VersionedTable
 from tests.compare import assert_matches_sql, by, file_states
 from tests.market import PURCHASE, messy_market, order_row
 
@@ -75,6 +76,20 @@ def test_a_merge_that_stops_while_committing_can_be_run_again(spark, market, out
     assert len(orders.unused_folders()) == 2
 
 
+def test_a_writer_that_was_overtaken_commits_nothing(spark, output, monkeypatch):
+    slow, quick = (VersionedTable(spark, output, "id bigint") for _ in range(2))
+    write = slow._write
+
+    def write_while_another_commits(rows, folder):
+        quick.commit(spark.range(2))
+        return write(rows, folder)
+
+    monkeypatch.setattr(slow, "_write", write_while_another_commits)
+    with pytest.raises(RuntimeError, match="Another writer"):
+        slow.commit(spark.range(5))
+    assert slow.read().count() == 2
+
+
 def test_rows_outside_the_replaced_partitions_are_refused(spark, market, output):
     market.order("o")
     orders = OrderStore(spark, output)

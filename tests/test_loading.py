@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stallbook import Tables
+from stallbook.functions import skew
 from stallbook.plans import loading
 from stallbook.plans.quarantine import load_with_quarantine
 from stallbook.schema import EXPECTED_ROWS, ORDER_HEADERS, TABLES
@@ -115,6 +116,13 @@ def test_quarantine_puts_every_record_in_exactly_one_place(
     assert len(set(outcomes.values())) == 7
 
 
+def test_quarantine_finds_the_same_orphans_when_keys_are_salted(spark, dirty_delivery, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 4)
+    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
+    outcomes = load_with_quarantine(spark, dirty_delivery).drop("source_table").collect()
+    assert dict(outcomes) == csv_model.outcomes(csv_model.read_records(dirty_delivery))
+
+
 def test_quarantine_from_files_keeps_the_first_of_a_repeated_key(spark, csv_folder, output):
     loading.load_dataset(spark, csv_folder, output)
     result = load_with_quarantine(spark, csv_folder, output).orderBy("record_id").collect()
