@@ -83,7 +83,7 @@ def _run(command: Command, args: argparse.Namespace, options: dict[str, object])
             result.write.parquet(args.save)
             result = result.sparkSession.read.parquet(args.save)
         result.show(args.show, truncate=False)
-    except (AnalysisException, FileNotFoundError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         return str(error)
     if "report_name" in result.columns and not result.where("status = 'failed'").isEmpty():
         return "Some reports failed."

@@ -2,9 +2,12 @@
 
 import hashlib
 import re
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
+from functools import cached_property
 from os import PathLike
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +22,8 @@ from stallbook.sources.tables import table_path
 RECORD_TABLE = "csv_records"
 CSV_FILES = "[^_.]*.{csv,txt}*"
 
-# Patterns for the tables whose files also go by another name than the table's own.
-FILE_NAMES = {
+# For each table, a regular expression for what the names of its files mention.
+FILE_NAMES = {name: name for name in TABLES} | {
     "order_headers": "order_headers|orders",
     "category_translation": "category_translation|category_name_translation",
 }
@@ -34,19 +37,20 @@ class Delivery(ABC):
         """The raw records for one table; none if it was not delivered."""
 
     @abstractmethod
-    def files(self, spec: TableSpec) -> list[FileInfo]:
-        """The files that those records come from."""
+    def all_records(self) -> DataFrame:
+        """Every raw record."""
 
     @abstractmethod
     def delivered_tables(self) -> list[str]:
         """The tables for which anything arrived."""
 
-    def all_records(self) -> DataFrame:
-        return union_all(self.records(spec) for spec in TABLES.values())
-
+    @abstractmethod
     def fingerprint(self, spec: TableSpec) -> str:
         """A value that changes when one of the table's files is added, removed or rewritten."""
-        return hashlib.sha256(repr(self.files(spec)).encode()).hexdigest()
+
+
+def _digest(files: Iterable[FileInfo]) -> str:
+    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
 
 
 class CsvFolder(Delivery):
@@ -54,7 +58,7 @@ class CsvFolder(Delivery):
 
     A file or subfolder belongs to the table that its name mentions, so ``customers.csv``,
     ``2018_customers_export.csv.gz`` and ``customers/part-7.csv`` all hold customers. ``names``
-    gives other regular expressions by table, and ``only`` limits the delivery to some full paths.
+    overrides entries of ``FILE_NAMES``, and ``only`` limits the delivery to some full paths.
     """
 
     def __init__(
@@ -66,57 +70,83 @@ class CsvFolder(Delivery):
     ):
         self._spark = spark
         self._names = {**FILE_NAMES, **(names or {})}
-        self._entries = [
-            (file.path.split("/")[-depth], file)
-            for depth, pattern in ((1, CSV_FILES), (2, f"[^_.]*/{CSV_FILES}"))
-            for file in list_files(spark, f"{escape_glob(str(folder))}/{pattern}")
-            if only is None or file.path in only
-        ]
+        self._files: dict[str, list[FileInfo]] = {}
+        for depth, pattern in ((1, CSV_FILES), (2, f"[^_.]*/{CSV_FILES}")):
+            for file in list_files(spark, f"{escape_glob(str(folder))}/{pattern}"):
+                table = self._table_of(file.path.split("/")[-depth])
+                if table and (only is None or file.path in only):
+                    self._files.setdefault(table, []).append(file)
+
+    def files(self, spec: TableSpec) -> list[FileInfo]:
+        return self._files.get(spec.name, [])
 
     def records(self, spec: TableSpec) -> DataFrame:
         return read_csv_records(self._spark, self.files(spec), spec)
 
-    def files(self, spec: TableSpec) -> list[FileInfo]:
-        name = self._names.get(spec.name, spec.name)
-        mention = re.compile(rf"(?<![a-z])(?:{name})(?![a-z])", re.IGNORECASE)
-        return [file for entry, file in self._entries if mention.search(entry)]
+    def all_records(self) -> DataFrame:
+        return union_all(map(self.records, TABLES.values()))
 
     def delivered_tables(self) -> list[str]:
-        return [name for name, spec in TABLES.items() if self.files(spec)]
+        return list(self._files)
+
+    def fingerprint(self, spec: TableSpec) -> str:
+        return _digest(self.files(spec))
+
+    def _table_of(self, entry: str) -> str | None:
+        mentioned = [
+            table
+            for table, name in self._names.items()
+            if re.search(rf"(?<![a-z])(?:{name})(?![a-z])", entry, re.IGNORECASE)
+        ]
+        if len(mentioned) > 1:
+            raise ValueError(f"{entry} could hold {' or '.join(mentioned)}; give it a clear name.")
+        return mentioned[0] if mentioned else None
 
 
 class RecordTable(Delivery):
     """Raw records in one DataFrame, in which ``source_table`` tells what each is for."""
 
-    def __init__(self, records: DataFrame, files: Sequence[FileInfo] = ()):
+    def __init__(self, records: DataFrame):
         self._records = records
-        self._files = list(files)
+        self._instance = uuid.uuid4().hex
 
     def records(self, spec: TableSpec) -> DataFrame:
         return self._records.where(F.col("source_table") == spec.name)
 
-    def files(self, spec: TableSpec) -> list[FileInfo]:
-        return self._files
+    def all_records(self) -> DataFrame:
+        return self._records
 
     def delivered_tables(self) -> list[str]:
         known = self._records.select("source_table").where(F.col("source_table").isin(*TABLES))
         return [row.source_table for row in known.distinct().collect()]
 
-    def all_records(self) -> DataFrame:
-        return self._records
+    def fingerprint(self, spec: TableSpec) -> str:
+        return self._fingerprint
+
+    @cached_property
+    def _fingerprint(self) -> str:
+        """Records that come from no file are recognised only as this very object."""
+        spark = self._records.sparkSession
+        paths = [escape_glob(unquote(url)) for url in self._records.inputFiles()]
+        if not paths:
+            return self._instance
+        return _digest(file for path in paths for file in list_files(spark, path))
 
 
 DeliverySource = str | PathLike | Delivery
 
 
 def open_delivery(spark: SparkSession, source: DeliverySource) -> Delivery:
-    """The delivery in a folder: its ``csv_records.parquet`` if it has one, else its CSV files."""
+    """The delivery in a folder: its ``csv_records.parquet`` if it has one, else its CSV files.
+
+    A folder with neither is an error, so that a mistyped path cannot empty the tables.
+    """
     if isinstance(source, Delivery):
         return source
-    if not exists(spark, str(source)):
-        raise FileNotFoundError(f"There is no delivery at {source}.")
     path = table_path(source, RECORD_TABLE)
-    if not exists(spark, path):
-        return CsvFolder(spark, source)
-    parts = list_files(spark, escape_glob(path) + "{,/*,/*/*}")
-    return RecordTable(spark.read.schema(RECORD_DDL).parquet(path), parts)
+    if exists(spark, path):
+        return RecordTable(spark.read.schema(RECORD_DDL).parquet(path))
+    folder = CsvFolder(spark, source)
+    if not folder.delivered_tables():
+        raise FileNotFoundError(f"There is no CSV file for any table in {source}.")
+    return folder

@@ -104,6 +104,13 @@ def test_files_are_matched_to_tables_by_name(spark, tmp_path):
     assert_same_rows(headers, [(name, "A", 1, "A", "a", 1) for name in names])
 
 
-def test_a_missing_delivery_folder_is_an_error(spark, tmp_path):
+@pytest.mark.parametrize("folder", ["misspelt", "."])
+def test_a_missing_or_empty_delivery_folder_is_an_error(spark, tmp_path, folder):
     with pytest.raises(FileNotFoundError):
-        open_delivery(spark, tmp_path / "misspelt")
+        open_delivery(spark, tmp_path / folder)
+
+
+def test_a_file_that_names_two_tables_is_refused(spark, tmp_path):
+    (tmp_path / "orders_of_new_customers.csv").write_text("order_id\n")
+    with pytest.raises(ValueError, match="customers or order_headers"):
+        open_delivery(spark, tmp_path)
