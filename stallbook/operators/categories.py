@@ -23,8 +23,8 @@ SOURCE_NAME = "category_portuguese"
 def _sold_items(tables: Tables) -> DataFrame:
     english = F.coalesce("product_category_name_english", "product_category_name", F.lit("Unknown"))
     translations = broadcast_if_small(tables.category_translation)
-    categories = tables.products.join(translations, "product_category_name", "left").select(
-        "product_id", english.alias(ENGLISH_NAME), F.col("product_category_name").alias(SOURCE_NAME)
+    categories = tables.products.join(translations, "product_category_name", "left").withColumns(
+        {ENGLISH_NAME: english, SOURCE_NAME: F.col("product_category_name")}
     )
     items = tables.look_up(tables.order_items, categories, "order_items", "product_id")
     return tables.with_orders(items, order_facts(tables, is_valid(), reviews="left"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import percent, ratio
+from stallbook.functions.copies import weight_of, weighted_count
 from stallbook.functions.measures import DELAY, DELIVERY
 from stallbook.functions.orders import (
     DELIVERED,
@@ -38,25 +39,26 @@ def _delivered_items(tables: Tables) -> DataFrame:
 
 
 def _punctuality_by_state(deliveries: DataFrame, severe_days: float = VERY_LATE_DAYS) -> DataFrame:
-    delay = DELAY.value()
+    delay, weight = DELAY.value(), weight_of(deliveries)
+    on_time, late = weighted_count(is_on_time(), weight), weighted_count(is_late(), weight)
     lateness = {
-        "on_time_rate_pct": percent(F.count_if(is_on_time()), F.count("*"), 1),
-        "late_orders": F.count_if(is_late()),
-        "early_orders": F.count_if(delay < 0),
-        "severely_late_orders": F.count_if(is_late(severe_days)),
+        "on_time_rate_pct": percent(on_time, on_time + late, 1),
+        "late_orders": late,
+        "early_orders": weighted_count(delay < 0, weight),
+        "severely_late_orders": weighted_count(is_late(severe_days), weight),
         "worst_delay_days": ratio(F.max(delay), F.lit(DELAY.unit), 0),
     }
     return (
         deliveries.where(is_measurable())
         .groupBy("customer_state")
         .agg(
-            *DELIVERY.tally(),
-            *DELAY.tally(),
+            *DELIVERY.tally(weight),
+            *DELAY.tally(weight),
             *(figure.alias(name) for name, figure in lateness.items()),
         )
         .select(
             "customer_state",
-            DELAY.count.alias("total_delivered"),
+            DELAY.count.cast("long").alias("total_delivered"),
             DELIVERY.mean(1).alias("avg_delivery_days"),
             DELAY.mean(1).alias("avg_delay_days"),
             *lateness,

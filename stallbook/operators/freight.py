@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import settled
+from stallbook.functions.copies import weight_of
 from stallbook.functions.geo import great_circle_km
 from stallbook.functions.labels import first_match
 from stallbook.functions.measures import BURDEN, FREIGHT, PRICE
@@ -33,14 +34,15 @@ def freight_burden_by_state(
         ],
         otherwise=f"Efficient freight (<{moderate:.0%} of price)",
     )
+    orders = order_facts(tables, is_valid(), items="inner", customer="inner")
+    weight = weight_of(orders)
     return (
-        order_facts(tables, is_valid(), items="inner", customer="inner")
-        .groupBy("customer_state")
+        orders.groupBy("customer_state")
         .agg(
             tables.count_orders().alias("total_orders"),
-            *PRICE.merge(),
-            *FREIGHT.merge(),
-            *BURDEN.merge(),
+            *PRICE.merge(weight),
+            *FREIGHT.merge(weight),
+            *BURDEN.merge(weight),
         )
         .select(
             "customer_state",

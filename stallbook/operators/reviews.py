@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import grand_total, percent, ratio, settled, wide
+from stallbook.functions.copies import weight_of, weighted_count
 from stallbook.functions.labels import first_match
 from stallbook.functions.measures import DELAY, ORDER_SCORE, SCORE
 from stallbook.functions.orders import (
@@ -49,7 +50,7 @@ def _scores_by_bucket(
 ) -> DataFrame:
     within_edge = [~is_late(days) for days in edges]
     bucket = first_match(zip(within_edge, labels[:-1], strict=True), otherwise=labels[-1])
-    reviews = F.col("order_count")
+    reviews, weight = F.col("order_count"), weight_of(orders)
     # The two means are subtracted over a common denominator, so that only the result is rounded.
     scores = wide(SCORE.columns[1])
     all_scores = grand_total(scores)
@@ -57,10 +58,10 @@ def _scores_by_bucket(
     return (
         orders.groupBy(bucket.alias("delivery_bucket"))
         .agg(
-            F.sum("review_rows").alias("order_count"),
-            F.sum("one_star_rows").alias("one_star_rows"),
-            F.sum("five_star_rows").alias("five_star_rows"),
-            *SCORE.merge(),
+            weighted_count(F.col("review_rows"), weight).alias("order_count"),
+            weighted_count(F.col("one_star_rows"), weight).alias("one_star_rows"),
+            weighted_count(F.col("five_star_rows"), weight).alias("five_star_rows"),
+            *SCORE.merge(weight),
         )
         .select(
             "delivery_bucket",

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import money, ratio
+from stallbook.functions.copies import weight_of, weighted_sum
 from stallbook.functions.labels import first_match
 from stallbook.functions.measures import PAYMENT
 from stallbook.functions.orders import PURCHASED, has, is_valid, seconds_between
@@ -30,15 +31,12 @@ _QUINTILES = 5
 def _buyers(tables: Tables, as_of: date, counted: Column) -> DataFrame:
     """One row per buyer, over their ``counted`` orders. ``spent`` is in cents."""
     last_purchase = F.max(PURCHASED)
-    return (
-        order_facts(tables, counted, payments="inner", customer="inner")
-        .groupBy(PERSON)
-        .agg(
-            last_purchase.alias("last_purchase"),
-            F.datediff(F.lit(as_of), last_purchase.cast("date")).alias("recency_days"),
-            tables.count_orders().alias("frequency"),
-            F.sum(PAYMENT.sum).alias("spent"),
-        )
+    orders = order_facts(tables, counted, payments="inner", customer="inner")
+    return orders.groupBy(PERSON).agg(
+        last_purchase.alias("last_purchase"),
+        F.datediff(F.lit(as_of), last_purchase.cast("date")).alias("recency_days"),
+        tables.count_orders().alias("frequency"),
+        weighted_sum(PAYMENT.sum, weight_of(orders)).alias("spent"),
     )
 
 

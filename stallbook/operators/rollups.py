@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import wide
+from stallbook.functions.copies import weight_of, weighted_count
 from stallbook.functions.measures import (
     BURDEN,
     FREIGHT,
@@ -90,8 +91,10 @@ def sales_totals(
     reviews = F.when(F.isnotnull("order_id"), review_weight() if fanout else 1)
     units = wide("item_rows")
     count_orders = F.count if tables.unique_keys else F.count_distinct
+    copies = weight_of(items)
+    item_rows = weighted_count(F.lit(1), copies).alias("item_rows")
     return (
-        groups.agg(F.count("*").alias("item_rows"), *PRICE.tally(), *FREIGHT.tally())
+        groups.agg(item_rows, *PRICE.tally(copies), *FREIGHT.tally(copies))
         .groupBy(*keys)
         .agg(
             count_orders("order_id").alias("total_orders"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import money, percent, ratio, wide
+from stallbook.functions.copies import weight_of
 from stallbook.functions.labels import first_match
 from stallbook.functions.measures import FREIGHT, PAYMENT, PRICE
 from stallbook.functions.orders import PURCHASED, has, is_valid, order_month
@@ -17,15 +18,12 @@ from stallbook.sources.tables import Source, Tables, open_tables
 
 
 def _monthly_totals(tables: Tables, fanout: bool) -> DataFrame:
-    return (
-        order_facts(tables, is_valid() & has(PURCHASED), payments="inner", items="inner")
-        .groupBy(order_month())
-        .agg(
-            tables.count_orders().alias("total_orders"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            *PAYMENT.merge(wide("item_rows") if fanout else None),
-            *FREIGHT.merge(wide("payment_rows") if fanout else None),
-        )
+    orders = order_facts(tables, is_valid() & has(PURCHASED), payments="inner", items="inner")
+    return orders.groupBy(order_month()).agg(
+        tables.count_orders().alias("total_orders"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        *PAYMENT.merge(weight_of(orders, wide("item_rows") if fanout else None)),
+        *FREIGHT.merge(weight_of(orders, wide("payment_rows") if fanout else None)),
     )
 
 

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.functions.copies import collapse
 from stallbook.operators.facts import share_order_facts
 from stallbook.plans.catalog import define_views
 from stallbook.plans.concurrency import run_together
@@ -16,6 +17,16 @@ from stallbook.sources.deliveries import DeliverySource
 from stallbook.sources.tables import Tables, replace_table, table_path
 from stallbook.sources.workspace import new_folder
 
+_KEYED_TABLES = ("customers", "sellers", "products", "category_translation", "order_headers")
+
+
+def with_copies_collapsed(tables: Tables) -> Tables:
+    """Unchecked tables with their identical rows held once, so that joins cannot multiply them.
+
+    The core analyses and the reports weigh such rows by their number. Other queries do not.
+    """
+    return tables.replace(**{name: collapse(tables[name], name) for name in _KEYED_TABLES})
+
 
 def full_refresh(
     spark: SparkSession,
@@ -37,7 +48,7 @@ def full_refresh(
     tables = Tables.from_folder(spark, f"{output}/tables", unique_keys=False)
     shared, _, _ = run_together(
         spark,
-        lambda: share_order_facts(tables),
+        lambda: share_order_facts(with_copies_collapsed(tables)),
         lambda: replace_table(validation, table_path(output, "validation")),
         lambda: define_views(spark, tables),
     )

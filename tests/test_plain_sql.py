@@ -7,6 +7,9 @@ import pytest
 from stallbook import Tables
 from stallbook.operators.facts import share_order_facts
 from stallbook.plain_sql import plain_sql
+from stallbook.plans.exports import FULL_EDITION
+from stallbook.plans.publishing import CORE_ANALYSES
+from stallbook.plans.refresh import with_copies_collapsed
 from stallbook.registry import all_commands
 from tests.compare import assert_matches_sql
 from tests.market import messy_market
@@ -14,6 +17,7 @@ from tests.market import messy_market
 STATEMENTS = plain_sql()
 QUERIES = all_commands()
 ANALYSES = [name for name in STATEMENTS if ".operators." in QUERIES[name].__module__]
+REFRESHED = [*CORE_ANALYSES, *(report.__name__ for report in FULL_EDITION.reports.values())]
 
 
 def compare_all(spark, names, source, folder):
@@ -32,7 +36,7 @@ def comparisons(spark, any_data):
 
 
 @pytest.fixture(scope="module")
-def comparisons_with_repeated_keys(spark, settings, tmp_path_factory):
+def repeated_keys(tmp_path_factory):
     market = messy_market(tmp_path_factory.mktemp("repeated"), seed=2)
     other = messy_market(market.folder, seed=3)
     for table in ("order_headers", "customers", "products"):
@@ -40,10 +44,20 @@ def comparisons_with_repeated_keys(spark, settings, tmp_path_factory):
     for table, rows in market.rows.items():
         rows += rows[::5] + [(None, *row[1:]) for row in rows[:2]]
     market.add("customers", "c5", None)
-    folder = market.write()
+    return market.write()
+
+
+@pytest.fixture(scope="module")
+def comparisons_with_repeated_keys(spark, settings, repeated_keys):
     with settings({"spark.sql.ansi.enabled": "false"}):
-        tables = Tables.from_folder(spark, folder, unique_keys=False)
-        return compare_all(spark, ANALYSES, tables, folder)
+        tables = Tables.from_folder(spark, repeated_keys, unique_keys=False)
+        return compare_all(spark, ANALYSES, tables, repeated_keys)
+
+
+@pytest.fixture(scope="module")
+def comparisons_with_collapsed_copies(spark, repeated_keys):
+    tables = with_copies_collapsed(Tables.from_folder(spark, repeated_keys, unique_keys=False))
+    return compare_all(spark, REFRESHED, tables, repeated_keys)
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +79,8 @@ def test_analysis_matches_with_repeated_keys_and_ansi_off(comparisons_with_repea
 @pytest.mark.parametrize("name", ANALYSES)
 def test_analysis_matches_when_orders_are_joined_ahead(comparisons_on_shared_facts, name):
     comparisons_on_shared_facts[name].result()
+
+
+@pytest.mark.parametrize("name", REFRESHED)
+def test_refreshed_result_matches_with_copies_as_weights(comparisons_with_collapsed_copies, name):
+    comparisons_with_collapsed_copies[name].result()

@@ -164,3 +164,16 @@ def test_full_refresh_goes_from_a_delivery_to_reports(spark, sample_data, output
         path = f"{output}/reports/analytics_20200517_1234/{name}"
         assert_stored(spark, path, report.__name__, tables)
     assert_matches_sql(spark.table("v_geo_orders"), SQL["geo_orders"], tables)
+
+
+def test_full_refresh_counts_repeated_records_without_multiplying_them(spark, market, output):
+    market.order("o", scores=(5,))
+    market.folder.mkdir()
+    for name, spec in TABLES.items():
+        rows = [(*row, *[None] * (len(spec.fields) - len(row))) for row in market.rows[name]]
+        with (market.folder / f"{name}.csv").open("w", newline="") as file:
+            csv.writer(file).writerows([spec.columns, *rows * 1000])
+
+    assert only(full_refresh(spark, market.folder, output))[1:3] == (1, 11 * 1000**3)
+    [state] = stored_rows(f"{output}/analyses", "delivery_by_state")
+    assert state[:3] == ("AA", 1000**4, 9)
