@@ -57,10 +57,17 @@ def similar_lines(lines: DataFrame, max_edits: int, bucket_lines: int, store: St
 
 
 def _hits(entries: DataFrame, store: Store) -> DataFrame:
-    """The entries that meet an indexed line, with the ``size`` of their bucket in such lines."""
-    sizes = entries.where("indexed").groupBy("key").agg(F.count("*").alias("size"))
+    """The entries of the buckets in which an indexed line meets another, with their ``size``."""
+    sizes = (
+        entries.where("indexed")
+        .groupBy("key")
+        .agg(F.count("*").alias("size"), F.min("line_id").alias("first"))
+    )
     sized = entries.join(store(sizes, "bucket-sizes").hint("shuffle_hash"), "key")
-    return store(sized.where(~F.col("indexed") | (F.col("size") > 1)), "bucket-hits")
+    met = store(sized.where("size > 1 OR line_id != first"), "bucket-hits")
+    # A line that is indexed alone matters only if it was probed, which its probes tell.
+    probed = met.where("size = 1").withColumns({"line_id": F.col("first"), "indexed": F.lit(True)})
+    return met.union(probed.distinct()).drop("first")
 
 
 def _by_segments(rows: DataFrame, bucket: Column, text: Column, max_edits: int) -> DataFrame:
