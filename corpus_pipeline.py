@@ -30,14 +30,14 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove repeated lines, and the documents that lose all their compared lines.
 
     Null, empty and short texts have no line to lose, and stay. Repeated rows get the same text.
+    A column ``n_chars`` is brought up to date.
     """
     cleaned = remove_repeated_lines(_set_aside(docs))
+    survives = (F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines"))
     # A generator, unlike a filter, is not pushed down to where it would rebuild each text again.
-    kept = F.when(
-        (F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines")),
-        F.array(F.col("row").withField("text", F.col("text"))),
-    )
-    return cleaned.select(F.inline(kept))
+    kept = cleaned.select("row", F.explode(F.when(survives, F.array("text"))).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select([changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
