@@ -34,6 +34,9 @@ _MAX_RUN_WORDS = 40
 _LEARNING_RATE = 0.1
 _TRANSITION_LEARNING_RATE = 0.5
 
+# Texts are swept side by side, so larger pieces take fewer steps.
+_PIECE_BYTES = 2**20
+
 _RESULT = (
     "struct<lang_pred: string, score: double,"
     " lang_spans: array<struct<lang: string, start: int, end: int>>>"
@@ -85,10 +88,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    result = map_texts(
-        docs.sparkSession, lambda texts: label_texts(shared.value, decoded(texts)), _RESULT
-    )
-    return with_fields(docs, result)
+
+    def label(texts: list[bytes]) -> list[tuple]:
+        return label_texts(shared.value, decoded(texts))
+
+    return with_fields(docs, map_texts(docs.sparkSession, label, _RESULT, _PIECE_BYTES))
 
 
 def label_texts(model: LanguageModel, texts: list[str]) -> list[tuple]:

@@ -8,9 +8,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from stallbook.llm.documents import text_or_empty
@@ -18,7 +18,10 @@ from stallbook.sources.files import locate
 from stallbook.sources.workspace import new_folder
 
 # NumPy work takes some tens of bytes per character, so Arrow batches are cut to this much text.
-PIECE_BYTES = 2**20
+PIECE_BYTES = 2**18
+
+# The text whose windows a task combines before it sends them on.
+_SLAB_BYTES = 4 * 2**20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_applications: set[str] = set()
@@ -63,7 +66,10 @@ def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> list[np.ndarray]:
 
 
 def map_texts(
-    spark: SparkSession, compute: Callable[[list[bytes]], Sequence], result_type: str
+    spark: SparkSession,
+    compute: Callable[[list[bytes]], Sequence],
+    result_type: str,
+    piece_bytes: int = PIECE_BYTES,
 ) -> Column:
     """A column of what ``compute`` returns for each UTF-8 ``text``; null is passed as empty."""
     ship_package(spark)
@@ -73,9 +79,28 @@ def map_texts(
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             results = [None] * len(texts)
-            for rows in pieces(texts):
+            for rows in pieces(texts, piece_bytes):
                 for row, result in zip(rows.tolist(), compute(texts.take(rows).to_pylist())):
                     results[row] = result
             yield pa.array(results, arrow_type)
 
     return F.arrow_udf(over_batches, spark_type)(text_bytes())
+
+
+def map_slabs(
+    texts: DataFrame,
+    compute: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
+    schema: pa.Schema,
+) -> DataFrame:
+    """Apply ``compute`` to slabs: groups of rows with a few megabytes of binary ``text``.
+
+    Rows are first sorted by their ``handle``, so a task that is run again forms the same slabs.
+    """
+    ship_package(texts.sparkSession)
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in pieces(batch["text"], _SLAB_BYTES):
+                yield from compute(batch.take(rows))
+
+    return texts.sortWithinPartitions("handle").mapInArrow(over_batches, from_arrow_schema(schema))
