@@ -20,6 +20,30 @@ SOURCE_WEIGHTS = (3, 1, 2)
 # The kinds of personal data that their shape alone gives away, with no cue word.
 _BASE_KINDS = ("email", "ip", "card", "phone")
 
+# What substring_dedup returns, restated as plain DuckDB SQL without a sketch or digests.
+UNREPEATED_WORDS_SQL = r"""
+    WITH texts AS (
+        SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+        FROM documents
+    ), words AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+    ), windows AS (
+        SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead AS size
+        FROM words
+        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING)
+    ), judged AS (
+        SELECT *, size = 13 AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats
+        FROM windows
+    ), covered AS (
+        SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone
+        FROM judged
+    )
+    SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+    FROM documents LEFT JOIN covered USING (doc_id)
+    GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
