@@ -22,9 +22,13 @@ SMALL_TABLE_BYTES = 10 * 2**20
 _SAMPLED_ROWS_OF_HOT_KEY = 25
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """A table's size, going by that of its files. It reads none of them."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether a table is small, going by the size of its files. It reads none of them."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_TABLE_BYTES
+    return stored_bytes(rows) < SMALL_TABLE_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -14,18 +14,16 @@ from stallbook.plans.loading import load_dataset
 from stallbook.plans.publishing import run_core_analyses
 from stallbook.schema import EXPECTED_ROWS
 from stallbook.sources.deliveries import DeliverySource
-from stallbook.sources.tables import Tables, replace_table, table_path
+from stallbook.sources.tables import KEYED_TABLES, Tables, replace_table, table_path
 from stallbook.sources.workspace import new_folder
 
-_KEYED_TABLES = ("customers", "sellers", "products", "category_translation", "order_headers")
-
 
 def with_copies_collapsed(tables: Tables) -> Tables:
     """Unchecked tables with their identical rows held once, so that joins cannot multiply them.
 
     The core analyses and the reports weigh such rows by their number. Other queries do not.
     """
-    return tables.replace(**{name: collapse(tables[name], name) for name in _KEYED_TABLES})
+    return tables.replace(**{name: collapse(tables[name], name) for name in KEYED_TABLES})
 
 
 def full_refresh(

@@ -1,6 +1,7 @@
 """The typed tables: finding them in a folder or a catalog, and replacing them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from functools import cache
 from os import PathLike
 
@@ -8,8 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.skew import hot_keys, salted_join
-from stallbook.schema import ORDER_HEADERS, TABLES, TableSpec
+from stallbook.functions.sql import identifier
+from stallbook.schema import TABLES, TableSpec
 from stallbook.sources import files
+from stallbook.sources.workspace import temporary_table
+
+# The tables that queries look rows up in.
+KEYED_TABLES = ("customers", "sellers", "products", "category_translation", "order_headers")
 
 # Left inside each table by the loaders that accept repeated keys. Replacing the table removes it.
 LOAD_RECEIPT = "_load_receipt.json"
@@ -32,13 +38,21 @@ def read_table(spark: SparkSession, folder: str | PathLike, spec: TableSpec) ->
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole contents of the table at ``path``, and return it as stored.
 
+    An existing table is not touched until all new rows have been computed and written aside.
     Partitions that ``rows`` lack go too, whatever overwrite mode the session has. Rows are
     rebalanced first, so that small partitions get one file and large ones get several writers.
     """
-    laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    spark = rows.sparkSession
+    with staged(rows, is_needed=files.exists(spark, path)) as ready:
+        laid_out = ready.hint("rebalance", *partition_by) if partition_by else ready
+        writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(path, partitionBy=list(partition_by))
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def staged(rows: DataFrame, is_needed: bool) -> AbstractContextManager[DataFrame]:
+    """The rows as a temporary table, where a failure to compute them must not cost old ones."""
+    return temporary_table(rows, "replacement") if is_needed else nullcontext(rows)
 
 
 class Tables:
@@ -46,13 +60,20 @@ class Tables:
 
     ``unique_keys`` tells whether orders, customers, sellers, products and translations hold one
     row per key. If so, queries count joined rows where they would otherwise need a distinct
-    count. Items, payments and reviews may repeat either way.
+    count. Items, payments and reviews may repeat either way. ``sql_names`` tells how SQL refers
+    to each table that is stored.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], unique_keys: bool = True):
+    def __init__(
+        self,
+        read: Callable[[str], DataFrame],
+        unique_keys: bool = True,
+        sql_names: Mapping[str, str] | None = None,
+    ):
         self._read = cache(read)
         self._hot_keys = cache(lambda table, key: hot_keys(self[table], key))
         self.unique_keys = unique_keys
+        self.sql_names = sql_names or {}
 
     @classmethod
     def from_folder(
@@ -60,19 +81,27 @@ class Tables:
     ) -> "Tables":
         """Tables stored as ``<folder>/<name>.parquet``.
 
-        By default keys are taken as unique, unless the tables come from an unchecked load.
+        By default keys are taken as unique, unless any keyed table comes from an unchecked load.
         """
         if unique_keys is None:
-            unique_keys = not files.exists(spark, receipt_path(folder, ORDER_HEADERS.name))
-        return cls(lambda name: read_table(spark, folder, TABLES[name]), unique_keys)
+            receipts = (receipt_path(folder, name) for name in KEYED_TABLES)
+            unique_keys = not any(files.exists(spark, receipt) for receipt in receipts)
+        names = {name: f"parquet.{identifier(table_path(folder, name))}" for name in TABLES}
+        return cls(lambda name: read_table(spark, folder, TABLES[name]), unique_keys, names)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str, unique_keys: bool = True) -> "Tables":
-        return cls(lambda name: spark.table(f"{database}.{name}"), unique_keys)
+    def from_catalog(cls, spark: SparkSession, database: str, unique_keys: bool = False) -> "Tables":
+        """Tables in a catalog database. Anyone may write to those, so keys are not trusted."""
+        names = {name: f"{identifier(database)}.{name}" for name in TABLES}
+        return cls(lambda name: spark.table(names[name]), unique_keys, names)
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A copy in which the named tables are the given DataFrames."""
-        return Tables(lambda name: frames[name] if name in frames else self[name], self.unique_keys)
+        return Tables(
+            lambda name: frames[name] if name in frames else self[name],
+            self.unique_keys,
+            {name: sql for name, sql in self.sql_names.items() if name not in frames},
+        )
 
     def count_orders(self) -> Column:
         """The distinct orders among rows that were joined on unique keys and per-order rollups."""

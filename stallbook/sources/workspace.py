@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.session import is_local
 from stallbook.sources.files import locate
 
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach."""
@@ -29,19 +32,52 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache, the table outlives any executor. Spark also learns its real size, so it
     broadcasts the table when it is small and shuffles it when it is not.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
+    folder = new_folder(rows.sparkSession, purpose)
+    _temporary_folders.get([]).append(folder)
+    return _write_and_read(rows, folder)
+
+
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread materializes within the block, at the end of it."""
+    folders = []
+    outer = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in folders:
+            _remove(spark, folder)
 
 
 @contextmanager
 def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for rows that nothing reads after the block. Removes its table."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+    folder = new_folder(rows.sparkSession, purpose)
     try:
         yield _write_and_read(rows, folder)
     finally:
-        file_system, location = locate(spark, folder)
-        file_system.delete(location, True)
+        _remove(rows.sparkSession, folder)
+
+
+@contextmanager
+def temporary_lookup(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """A temporary table, bucketed and sorted by ``key``, so that no join on it shuffles it again."""
+    spark = rows.sparkSession
+    folder, name = new_folder(spark, "lookup"), f"stallbook_lookup_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    try:
+        writer.saveAsTable(name, format="parquet", path=folder)
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
+    file_system.delete(location, True)
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
