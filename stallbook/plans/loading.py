@@ -4,6 +4,7 @@ The load enforces nothing: every well-formed record becomes a row. Each finished
 receipt that names the files it came from, which is how a stopped load can be resumed.
 """
 
+import logging
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,13 +13,16 @@ from pyspark.sql import functions as F
 from stallbook.functions.frames import union_all
 from stallbook.functions.orders import order_month
 from stallbook.functions.sql import literal
+from stallbook.operators.quality import validate_row_counts
 from stallbook.plans.concurrency import run_concurrently
 from stallbook.schema import EXPECTED_ROWS, ORDER_HEADERS, TABLES, TableSpec
 from stallbook.sources import files
 from stallbook.sources.deliveries import Delivery, DeliverySource, open_delivery
 from stallbook.sources.records import split_records, typed_rows
 from stallbook.sources.tables import read_table, receipt_path, replace_table, table_path
-from stallbook.sources.workspace import new_folder
+from stallbook.sources.workspace import new_folder, temporary_work
+
+logger = logging.getLogger(__name__)
 
 
 def write_records(records: DataFrame, spec: TableSpec, path: str) -> dict[str, int]:
@@ -46,7 +50,8 @@ def measure_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFram
 def load_table(spark: SparkSession, delivery: Delivery, spec: TableSpec, output: str) -> dict:
     """Replace one table from the delivery, and return its receipt."""
     fingerprint = delivery.fingerprint(spec)
-    counts = write_records(delivery.records(spec), spec, table_path(output, spec.name))
+    with temporary_work(spark):
+        counts = write_records(delivery.records(spec), spec, table_path(output, spec.name))
     receipt = {"fingerprint": fingerprint, **counts}
     files.write_json(spark, receipt_path(output, spec.name), receipt)
     return receipt
@@ -84,6 +89,48 @@ def load_dataset(
     return summary.withColumn("count_ok", F.col("loaded_rows") == F.col("expected_rows"))
 
 
+def load_partial_delivery(
+    spark: SparkSession,
+    source: DeliverySource,
+    output: str,
+    *,
+    expected: Mapping[str, int] = EXPECTED_ROWS,
+) -> DataFrame:
+    """Replace the tables in ``output`` that the delivery has records for, and keep the others.
+
+    A table whose files cannot be read keeps its rows too, and is reported as failed. All nine row
+    counts are compared with the ``expected`` ones in ``validation.parquet``.
+    """
+    delivery = open_delivery(spark, source)
+
+    def replace(spec: TableSpec) -> tuple[str, int]:
+        try:
+            if delivery.has_records(spec):
+                return "replaced", load_table(spark, delivery, spec, output)["malformed_records"]
+        except Exception:
+            logger.exception("The files of %s could not be loaded.", spec.name)
+            return "failed", 0
+        logger.warning("The delivery has no records for %s, which is kept.", spec.name)
+        return "kept", 0
+
+    def load(spec: TableSpec) -> DataFrame:
+        rows_before = read_table(spark, output, spec).count()
+        status, malformed = replace(spec)
+        return measure_table(spark, output, spec).select(
+            "table_name",
+            F.lit(status).alias("status"),
+            F.lit(rows_before).cast("long").alias("rows_before"),
+            F.col("loaded_rows").alias("rows_after"),
+            "null_cells",
+            F.lit(malformed).cast("long").alias("malformed_records"),
+        )
+
+    summary = union_all(run_concurrently(spark, load, TABLES.values()))
+    validation = validate_row_counts(spark, output, expected=expected)
+    replace_table(validation, table_path(output, "validation"))
+    return summary
+
+
 def _receipt_if_complete(
     spark: SparkSession, delivery: Delivery, spec: TableSpec, output: str
 ) -> dict | None:

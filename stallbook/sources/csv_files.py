@@ -1,38 +1,38 @@
 """Headed CSV files to raw records.
 
-A record ends at a line feed, unless that lies inside a quoted field. A quote that is never closed
-properly spoils its own line only. Lines that repeat the header, as in concatenated exports, are
-dropped, and CRLF line ends are recognised from the header.
+A file's first line is its header, which also tells whether lines end in CRLF. A record ends at a
+line feed, unless that lies inside a quoted field. A quote that is never closed properly spoils its
+own line only. Records can have any length, and are the same however the files are split.
 
-Spark's ``multiLine`` option would give each file to one task. Here only small files are read that
-way. Large ones are read in blocks, and shuffled only if they do hold a multi-line record.
+Spark's ``multiLine`` option would give each file to one task. Here files are read as lines. One
+scan notes what the quotes in each line do, and those notes, without any text, tell which lines
+belong to multi-line records. Only such lines are regrouped.
 """
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stallbook.functions.frames import literal_frame, union_all
+from stallbook.functions.frames import literal_frame
 from stallbook.schema import TableSpec
 from stallbook.sources.files import FileInfo, escape_glob
 from stallbook.sources.records import QUOTED_TEXT, RECORD_DDL
 from stallbook.sources.workspace import materialize
 
-WHOLE_FILE_BYTES = 16 * 2**20
+# Quotes are followed in chunks of at most this many lines, also in a file that cannot be split.
+CHUNK_LINES = 100_000
 
+_CHUNK = ["file", "block", "part"]
 _RECORD_DDL = RECORD_DDL.replace("bigint", "struct<file string, block bigint, line bigint>")
 
 # Framing sees one character per byte, which keeps undecodable bytes for the parser to reject.
 _BYTES = "iso-8859-1"
 _BYTE_ORDER_MARK = r"\A\xEF\xBB\xBF"
 
-_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")[^,\n]*+)'
-_COMPLETE = rf"{_FIELD}(?:,{_FIELD})*+\r?"
-_ENDS_CLOSED = rf"\A{_COMPLETE}\z"
+_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")[^,]*+)'
+_ENDS_CLOSED = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 _ENDS_OPEN = rf'\A(?:{_FIELD},)*+"{QUOTED_TEXT}\z'
-_NEXT_RECORD = rf'\n(?!\z)((?:[^"\n]*+|{_COMPLETE})(?![^\n])|[^\n]*+)'
 
 
 def read_csv_records(spark: SparkSession, files: Sequence[FileInfo], spec: TableSpec) -> DataFrame:
@@ -42,16 +42,19 @@ def read_csv_records(spark: SparkSession, files: Sequence[FileInfo], spec: Table
     """
     if not files:
         return literal_frame(spark, [], _RECORD_DDL)
-    small = [file.path for file in files if _fits_in_memory(file)]
-    large = [file.path for file in files if not _fits_in_memory(file)]
-    parts = [_frame_whole_files(spark, small)] if small else []
-    parts += _frame_in_blocks(spark, large) if large else []
-
-    has_crlf = F.col("header").endswith("\r")
-    text = F.when(has_crlf, F.regexp_replace("text", r"\r\z", "")).otherwise(F.col("text"))
+    lines = _numbered_lines(spark, files)
+    chunks = materialize(_survey(lines), "csv-chunks")
+    headers = _headers(chunks)
+    records = lines
+    if not chunks.where(F.array_contains("marks.opens", True)).isEmpty():
+        pieces = materialize(_pieces(chunks, _record_edges(chunks, headers)), "csv-pieces")
+        whole_lines = lines.join(pieces, "line", "left_anti")
+        records = whole_lines.unionByName(_join_pieces(lines.join(pieces, "line")))
+
+    text = F.when(F.col("has_crlf"), F.regexp_replace("text", r"\r\z", "")).otherwise(F.col("text"))
     return (
-        union_all(parts)
-        .where("text != header")
+        records.join(headers, "file")
+        .where("line != header_at")
         .select(
             F.struct("file", "block", "line").alias("record_id"),
             F.lit(spec.name).alias("source_table"),
@@ -61,116 +64,86 @@ def read_csv_records(spark: SparkSession, files: Sequence[FileInfo], spec: Table
     )
 
 
-def _fits_in_memory(file: FileInfo) -> bool:
-    """Whether a file is known to be small, which a compressed one never is."""
-    return file.size <= WHOLE_FILE_BYTES and file.path.endswith((".csv", ".txt"))
-
-
-def _read_text(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
-    return spark.read.text([escape_glob(path) for path in paths], **options).select(
+def _numbered_lines(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
+    """All lines, each with a unique ``line`` number that counts up within its block."""
+    scan = spark.read.text([escape_glob(file.path) for file in files], lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
-        F.decode(F.col("value").cast("binary"), _BYTES).alias("text"),
+        F.col("value").cast("binary").alias("text"),
     )
+    # Each new plan could split the files differently. One RDD gives every scan the same numbers.
+    pinned = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
+    return DataFrame(pinned, spark).withColumn("text", F.decode("text", _BYTES))
 
 
-def _with_header_line(files: DataFrame) -> DataFrame:
-    """Decode each file's header, without byte order mark, line end or quotes around its names."""
-    header = F.regexp_replace("header", rf'{_BYTE_ORDER_MARK}|"|\r\z', "")
-    as_utf8 = F.try_validate_utf8(F.encode(header, _BYTES).cast("string"))
-    return files.withColumn("header_line", F.coalesce(as_utf8, header))
-
-
-def _frame_whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    files = _read_text(spark, paths, wholetext=True)
-    files = _with_header_line(files.withColumn("header", F.substring_index("text", "\n", 1)))
-    records = F.posexplode(F.regexp_extract_all("text", F.lit(_NEXT_RECORD)))
-    return files.select("file", "block", "header", "header_line", records.alias("line", "text"))
-
-
-def _opens_quote() -> Column:
-    """Whether a line that begins outside quotes ends inside them."""
-    return F.col("text").contains('"') & F.col("text").rlike(_ENDS_OPEN)
-
+def _survey(lines: DataFrame) -> DataFrame:
+    """Per chunk: its first and last line, and a mark for each line that holds a quote.
 
-def _frame_in_blocks(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
-    """Find each file's header and whether any line ends inside quotes, then frame it to suit."""
-    first_block_line = F.when(F.col("block") == 0, F.col("line"))
-    # With collect_set, Spark aggregates by hash; with bool_or it would sort every line by file.
-    is_multiline = F.array_max(F.collect_set(_opens_quote()))
-    files = (
-        _read_text(spark, paths, lineSep="\n")
-        .groupBy("file")
-        .agg(F.min_by("text", first_block_line).alias("header"), is_multiline.alias("multiline"))
-    )
-    files = materialize(_with_header_line(files), "csv-headers")
-
-    parts = []
-    for multiline, urls in files.groupBy("multiline").agg(F.collect_list("file")).collect():
-        lines = _read_text(spark, [unquote(url) for url in urls], lineSep="\n")
-        records = _join_quoted_lines(lines) if multiline else lines
-        parts.append(records.join(files.drop("multiline"), "file"))
-    return parts
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of multi-line records, with no task seeing more than two blocks.
-
-    A record may cross one block boundary, so it can be as long as a block.
+    A mark tells if the line ``opens`` a field that it leaves open, and if it ``continues`` or
+    ``closes`` a record that an earlier line left open.
     """
-    opens, has_quote = _opens_quote(), F.col("text").contains('"')
     as_continuation = F.concat(F.lit('"'), "text")
-    continues = ~has_quote | as_continuation.rlike(_ENDS_OPEN)
-    closes = has_quote & as_continuation.rlike(_ENDS_CLOSED)
-    # A line that cannot continue an open field abandons it and starts a record of its own.
-    traits = {
-        "closes": closes,
-        "can_follow": continues | closes,
-        "open_after_closed": opens,
-        "open_after_open": continues | (opens & ~closes),
-    }
-    # Stored, because block boundaries and line numbers hold for one scan only.
-    lines = materialize(lines.withColumns(traits), "csv-lines")
+    mark = F.struct(
+        "line",
+        F.col("text").rlike(_ENDS_OPEN).alias("opens"),
+        as_continuation.rlike(_ENDS_OPEN).alias("continues"),
+        as_continuation.rlike(_ENDS_CLOSED).alias("closes"),
+    )
+    return lines.groupBy("file", "block", F.expr(f"line DIV {CHUNK_LINES}").alias("part")).agg(
+        F.min("line").alias("first"),
+        F.max("line").alias("last"),
+        F.min_by("text", F.when(F.col("block") == 0, F.col("line"))).alias("first_text"),
+        F.collect_list(F.when(F.col("text").contains('"'), mark)).alias("marks"),
+    )
+
 
-    pieces = F.col("pieces")
-    joined = pieces[0].withField("text", F.array_join(pieces.text, "\n"))
-    is_whole = pieces[0].starts & F.element_at(pieces, -1).closes
+def _headers(chunks: DataFrame) -> DataFrame:
+    """Each file's header, without byte order mark, line end or quotes around its names."""
+    raw = F.min_by("first_text", "first")
+    header = F.regexp_replace(raw, rf'{_BYTE_ORDER_MARK}|"|\r\z', "")
+    as_utf8 = F.try_validate_utf8(F.encode(header, _BYTES).cast("string"))
     return (
-        _number_records(_mark_record_starts(lines))
-        .groupBy("later_records", "home_block", "file")
-        .agg(F.collect_list(F.struct("block", "line", "text", "starts", "closes")).alias("pieces"))
-        .withColumn("pieces", F.sort_array(pieces))
-        .select("file", F.inline(F.when(is_whole, F.array(joined)).otherwise(pieces)))
-        .drop("starts", "closes")
+        chunks.where("block = 0")
+        .groupBy("file")
+        .agg(
+            F.min("first").alias("header_at"),
+            F.coalesce(as_utf8, header).alias("header_line"),
+            raw.endswith("\r").alias("has_crlf"),
+        )
     )
 
 
-def _lines_of_block() -> WindowSpec:
-    return Window.partitionBy("file", "block").orderBy("line")
+def _chunks_of_file() -> WindowSpec:
+    return Window.partitionBy("file").orderBy("block", "part")
 
 
-def _mark_record_starts(lines: DataFrame) -> DataFrame:
-    """Add ``starts``, true unless the line continues a quoted field, and ``previous_block``.
+def _record_edges(chunks: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per chunk, the ``edges``: lines that start a record and leave it open, or that end one.
 
-    Each block follows its quotes for both states in which it could begin. One row per block then
-    settles which state that is.
+    Each chunk follows its quotes for both states in which it could begin. One row per chunk then
+    settles which state that is. A line that cannot follow an open record abandons it.
     """
-    in_block, in_file = _lines_of_block(), Window.partitionBy("file").orderBy("block")
-    lines = _follow_quotes(lines, in_block)
-    block_ends = lines.groupBy("file", "block").agg(
-        *(F.max_by(end, "line").alias(end) for end in ("open_after_closed", "open_after_open"))
-    )
-    blocks = _follow_quotes(block_ends, in_file).select(
-        "file",
-        "block",
-        F.lag("block").over(in_file).alias("previous_block"),
-        F.lag("open_after_closed", default=False).over(in_file).alias("begins_open"),
+    in_chunk, in_file = Window.partitionBy(_CHUNK).orderBy("line"), _chunks_of_file()
+    effects = {
+        "open_after_closed": F.col("opens"),
+        "open_after_open": F.expr("continues OR (opens AND NOT closes)"),
+    }
+    marks = chunks.join(headers, "file").select(*_CHUNK, "header_at", F.inline("marks"))
+    marks = _follow_quotes(marks.where("line != header_at").withColumns(effects), in_chunk)
+    chunk_ends = marks.groupBy(_CHUNK).agg(*(F.max_by(end, "line").alias(end) for end in effects))
+    beginnings = _follow_quotes(chunk_ends, in_file).select(
+        *_CHUNK, F.lag("open_after_closed", default=False).over(in_file).alias("begins_open")
     )
     is_open = F.expr("if(begins_open, open_after_open, open_after_closed)")
-    was_open = F.coalesce(F.lag(is_open).over(in_block), "begins_open")
-    starts = ~(was_open & F.col("can_follow"))
-    return lines.join(blocks, ["file", "block"]).withColumn("starts", starts)
+    return (
+        marks.join(beginnings, _CHUNK)
+        .withColumn("was_open", F.coalesce(F.lag(is_open).over(in_chunk), "begins_open"))
+        .withColumn("ends", F.expr("was_open AND closes"))
+        .where("ends OR (opens AND NOT (was_open AND continues))")
+        .groupBy(_CHUNK)
+        .agg(F.sort_array(F.collect_list(F.struct("line", "ends"))).alias("edges"))
+    )
 
 
 def _follow_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -194,16 +167,37 @@ def _follow_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     )
 
 
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Identify each line's record by the block it starts in and the records after it there.
+def _pieces(chunks: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``line`` of a multi-line record, with the line at which its ``record`` starts.
 
-    Counting from the end lets the first lines of a block name the last record of the one before.
+    A record reaches from an edge to the next, if that one ends it, over any number of chunks.
     """
-    started = F.count_if("starts").over(_lines_of_block())
-    in_all = F.count_if("starts").over(Window.partitionBy("file", "block"))
-    return lines.withColumns(
-        {
-            "home_block": F.when(started > 0, F.col("block")).otherwise(F.col("previous_block")),
-            "later_records": F.when(started > 0, in_all - started).otherwise(0),
-        }
+    backwards = Window.partitionBy("file").orderBy(F.desc("block"), F.desc("part"))
+
+    def nearest_edge(direction: WindowSpec, position: int) -> Column:
+        passed = direction.rowsBetween(Window.unboundedPreceding, -1)
+        return F.array(F.last(F.element_at("edges", position), ignorenulls=True).over(passed))
+
+    def within_chunk(edge: str, otherwise: str) -> Column:
+        return F.expr(f"if({edge}.line BETWEEN first AND last, {edge}.line, {otherwise})")
+
+    own = F.coalesce("edges", F.array())
+    sides = {
+        "head": F.concat(nearest_edge(_chunks_of_file(), -1), own),
+        "tail": F.concat(own, nearest_edge(backwards, 1)),
+    }
+    lines = F.sequence(within_chunk("head", "first"), within_chunk("tail", "last"))
+    return (
+        chunks.join(edges, _CHUNK, "left")
+        .withColumns(sides)
+        .select("first", "last", F.inline(F.arrays_zip(*sides)))
+        .where("tail.ends")
+        .select(F.explode(lines).alias("line"), F.col("head.line").alias("record"))
+    )
+
+
+def _join_pieces(lines: DataFrame) -> DataFrame:
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
+    return lines.groupBy("file", F.col("record").alias("line")).agg(
+        F.min("block").alias("block"), F.array_join(pieces["text"], "\n").alias("text")
     )

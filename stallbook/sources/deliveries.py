@@ -1,10 +1,11 @@
 """A delivery: one batch of raw CSV data for the nine tables, as files or as a table of records."""
 
 import hashlib
+import logging
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 from os import PathLike
 from urllib.parse import unquote
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from stallbook.functions.frames import union_all
 from stallbook.schema import TABLES, TableSpec
 from stallbook.sources.csv_files import read_csv_records
-from stallbook.sources.files import FileInfo, escape_glob, exists, list_files
+from stallbook.sources.files import FileInfo, escape_glob, exists, list_files, qualified
 from stallbook.sources.records import RECORD_DDL
 from stallbook.sources.tables import table_path
 
+logger = logging.getLogger(__name__)
+
 RECORD_TABLE = "csv_records"
-CSV_FILES = "[^_.]*.{csv,txt}*"
+CSV_SUFFIX = re.compile(r"\.(csv|txt)(\.(gz|bz2|deflate|lz4|snappy|zst))?\Z", re.IGNORECASE)
 
 # For each table, a regular expression for what the names of its files mention.
 FILE_NAMES = {name: name for name in TABLES} | {
@@ -48,17 +51,22 @@ class Delivery(ABC):
     def fingerprint(self, spec: TableSpec) -> str:
         """A value that changes when one of the table's files is added, removed or rewritten."""
 
+    def has_records(self, spec: TableSpec) -> bool:
+        return not self.records(spec).isEmpty()
+
 
 def _digest(files: Iterable[FileInfo]) -> str:
     return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
 
 
 class CsvFolder(Delivery):
-    """Headed CSV files, compressed or not.
+    """Headed CSV files, compressed or not, at any depth under a folder.
 
-    A file or subfolder belongs to the table that its name mentions, so ``customers.csv``,
-    ``2018_customers_export.csv.gz`` and ``customers/part-7.csv`` all hold customers. ``names``
-    overrides entries of ``FILE_NAMES``, and ``only`` limits the delivery to some full paths.
+    A file belongs to the table that its outermost folder, or else its own name, mentions. So
+    ``CUSTOMERS.CSV``, ``2018_customers_export.csv.gz`` and ``customers/2018/07.csv`` all hold
+    customers. Files with no table or another suffix, such as ``.csv.bak``, are logged and listed in
+    ``unmatched``. ``names`` overrides entries of ``FILE_NAMES``. With ``listing``, the delivery is
+    just those files of the folder.
     """
 
     def __init__(
@@ -66,16 +74,22 @@ class CsvFolder(Delivery):
         spark: SparkSession,
         folder: str | PathLike,
         names: Mapping[str, str] | None = None,
-        only: Collection[str] | None = None,
+        listing: Iterable[FileInfo] | None = None,
     ):
         self._spark = spark
         self._names = {**FILE_NAMES, **(names or {})}
         self._files: dict[str, list[FileInfo]] = {}
-        for depth, pattern in ((1, CSV_FILES), (2, f"[^_.]*/{CSV_FILES}")):
-            for file in list_files(spark, f"{escape_glob(str(folder))}/{pattern}"):
-                table = self._table_of(file.path.split("/")[-depth])
-                if table and (only is None or file.path in only):
-                    self._files.setdefault(table, []).append(file)
+        self.unmatched: list[str] = []
+        root = qualified(spark, str(folder))
+        if listing is None:
+            listing = list_files(spark, [root]) if exists(spark, root) else []
+        for file in listing:
+            tables = map(self._table_of, file.path.removeprefix(root).split("/"))
+            if table := CSV_SUFFIX.search(file.path) and next(filter(None, tables), None):
+                self._files.setdefault(table, []).append(file)
+            else:
+                logger.warning("%s is not a CSV file of any table, and is left out.", file.path)
+                self.unmatched.append(file.path)
 
     def files(self, spec: TableSpec) -> list[FileInfo]:
         return self._files.get(spec.name, [])
@@ -92,6 +106,15 @@ class CsvFolder(Delivery):
     def fingerprint(self, spec: TableSpec) -> str:
         return _digest(self.files(spec))
 
+    def has_records(self, spec: TableSpec) -> bool:
+        """Whether there are more lines than headers, which takes only a look at the files."""
+        paths = [escape_glob(file.path) for file in self.files(spec)]
+        if not paths:
+            return False
+        lines = self._spark.read.text(paths, lineSep="\n").select("_metadata.file_path")
+        seen = lines.take(len(paths) + 1)
+        return len(seen) > len(set(seen))
+
     def _table_of(self, entry: str) -> str | None:
         mentioned = [
             table
@@ -126,11 +149,8 @@ class RecordTable(Delivery):
     @cached_property
     def _fingerprint(self) -> str:
         """Records that come from no file are recognised only as this very object."""
-        spark = self._records.sparkSession
-        paths = [escape_glob(unquote(url)) for url in self._records.inputFiles()]
-        if not paths:
-            return self._instance
-        return _digest(file for path in paths for file in list_files(spark, path))
+        paths = [unquote(url) for url in self._records.inputFiles()]
+        return _digest(list_files(self._records.sparkSession, paths)) if paths else self._instance
 
 
 DeliverySource = str | PathLike | Delivery

@@ -2,9 +2,10 @@
 
 import json
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class FileInfo(NamedTuple):
@@ -34,13 +35,22 @@ def _glob(spark: SparkSession, pattern: str):
     return file_system.globStatus(location) or ()
 
 
-def list_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
-    """The files that match a glob pattern, in path order."""
-    return sorted(
-        FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
-        for status in _glob(spark, pattern)
-        if status.isFile()
-    )
+def list_files(spark: SparkSession, paths: Sequence[str]) -> list[FileInfo]:
+    """The files at or anywhere under the paths, but for empty and hidden ones. Spark lists them."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return file_infos(reader.load([escape_glob(path) for path in paths]))
+
+
+def file_infos(listing: DataFrame) -> list[FileInfo]:
+    """The rows of a ``binaryFile`` source, in path order. No content is read."""
+    rows = listing.selectExpr("path", "length", "unix_millis(modificationTime)").collect()
+    return sorted(FileInfo(*row) for row in rows)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as listings spell it: absolute, and with its scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, pattern: str) -> list[str]:

@@ -8,9 +8,10 @@ from stallbook.plans.concurrency import run_concurrently
 from stallbook.plans.loading import measure_table, write_records
 from stallbook.schema import TABLES
 from stallbook.sources import files
-from stallbook.sources.deliveries import CSV_FILES, RECORD_TABLE, CsvFolder, Delivery, RecordTable
+from stallbook.sources.deliveries import RECORD_TABLE, CsvFolder, Delivery, RecordTable
 from stallbook.sources.records import RECORD_DDL
 from stallbook.sources.tables import receipt_path, table_path
+from stallbook.sources.workspace import temporary_work
 from stallbook.streaming.runner import StreamRun
 
 _SUMMARY_DDL = "table_name string, loaded_rows bigint, null_cells bigint, malformed_records bigint"
@@ -26,7 +27,8 @@ def _append(spark: SparkSession, batch: Delivery, batch_id: int, output: str) ->
 
     def append(name: str) -> dict[str, int]:
         spec, path = TABLES[name], f"{table_path(output, name)}/batch={batch_id}"
-        counts = write_records(batch.records(spec), spec, path)
+        with temporary_work(spark):
+            counts = write_records(batch.records(spec), spec, path)
         files.write_json(spark, receipt_path(output, name), {"batch": batch_id})
         return counts
 
@@ -69,9 +71,9 @@ def stream_csv_load(
         if has_record_table:
             delivery = RecordTable(batch)
         else:
-            delivery = CsvFolder(spark, source, only={row.path for row in batch.collect()})
+            delivery = CsvFolder(spark, source, listing=files.file_infos(batch))
         _append(spark, delivery, batch_id, run.output)
 
-    arrivals = run.read(RECORD_TABLE, RECORD_DDL) if has_record_table else run.paths(CSV_FILES)
+    arrivals = run.read(RECORD_TABLE, RECORD_DDL) if has_record_table else run.listing()
     run.execute(arrivals.writeStream.foreachBatch(load))
     return _summary(spark, run.output)

@@ -36,11 +36,12 @@ class StreamRun:
         pattern = table_path(escape_glob(str(self.source)), f"{{{table}}}")
         return self._reader().schema(ddl).parquet(pattern)
 
-    def paths(self, name_pattern: str) -> DataFrame:
-        """The ``path`` of each matching file that arrives anywhere in the source folder."""
+    def listing(self) -> DataFrame:
+        """The path, length and time of each file that arrives anywhere in the source folder."""
         reader = self._reader().format("binaryFile").schema(_FILE_DDL)
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-        return reader.load(escape_glob(str(self.source))).select("path")
+        # An upload can be renamed after it was listed; it then arrives again under its new name.
+        reader = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        return reader.load(escape_glob(str(self.source))).drop("content")
 
     def execute(self, writer: DataStreamWriter) -> None:
         """Run the query until it has taken what has arrived, or until it is stopped."""

@@ -13,11 +13,11 @@ from tests.compare import assert_same_rows
 
 @pytest.fixture(params=["whole", "in blocks"])
 def any_file_size(request, monkeypatch, settings):
-    """Reads each file as a small one, and then as a large one that is cut every 500 bytes."""
+    """Reads each file in one piece, and then cut every 500 bytes and every 40 lines."""
     if request.param == "whole":
         yield
     else:
-        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr(csv_files, "CHUNK_LINES", 40)
         with settings({"spark.sql.files.maxPartitionBytes": "500"}):
             yield
 
@@ -54,6 +54,14 @@ def test_a_quote_that_never_closes_spoils_only_its_line(spark, tmp_path, any_fil
     assert read_texts(spark, tmp_path, ORDER_REVIEWS) == records
 
 
+def test_a_record_of_many_blocks_or_equal_to_its_header_is_one_row(spark, tmp_path, any_file_size):
+    records = ["a,b", 'r1,"' + "a long comment\n" * 200 + 'with ""quotes""\n"', "a,b", 'r2,"\n"']
+    content = "\n".join(["a,b", *records]).encode()
+    (tmp_path / "order_reviews.csv").write_bytes(content)
+    (tmp_path / "ORDER_REVIEWS.CSV.GZ").write_bytes(gzip.compress(content))
+    assert read_texts(spark, tmp_path, ORDER_REVIEWS) == records * 2
+
+
 def test_each_file_has_its_own_header_and_line_ends(spark, tmp_path, any_file_size):
     folder = tmp_path / "new [1] 100%"
     (folder / "sellers").mkdir(parents=True)
@@ -76,6 +84,7 @@ def test_each_file_has_its_own_header_and_line_ends(spark, tmp_path, any_file_si
             ("s1", None, "two\r\nlines", None),
             ("s2", None, "port", None),
             ("s3", None, None, "AA"),
+            ("Seller_Id", None, None, " SELLER_STATE "),
             ("s4", None, None, "BB"),
             ("s5", "00123", None, None),
         ],

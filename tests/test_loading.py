@@ -1,3 +1,4 @@
+import gzip
 from datetime import date, datetime
 from pathlib import Path
 
@@ -6,11 +7,13 @@ import pytest
 
 from stallbook import Tables
 from stallbook.functions import skew
+from stallbook.operators.retention import repeat_purchase_rate
 from stallbook.plans import loading
 from stallbook.plans.quarantine import load_with_quarantine
 from stallbook.schema import EXPECTED_ROWS, ORDER_HEADERS, TABLES
+from stallbook.streaming.load_stream import stream_csv_load
 from tests import csv_model
-from tests.compare import assert_same_rows, by, file_states, stored_rows
+from tests.compare import assert_same_rows, by, file_states, only, stored_rows
 from tests.market import order_row
 
 
@@ -154,3 +157,40 @@ def test_replacing_a_table_drops_months_that_the_new_rows_lack(spark, settings,
             stored = loading.replace_orders_by_month(orders, output)
             assert stored.dtypes[-1] == ("order_month", "date")
             assert_same_rows(stored.collect(), [(*row, month) for row, month in zip(rows, months)])
+
+
+@pytest.mark.parametrize("load", [loading.load_dataset, stream_csv_load])
+def test_no_delivered_file_is_dropped_or_doubled(spark, tmp_path, output, caplog, load):
+    inbox = tmp_path / "orders inbox"
+    loaded = ["SELLERS.CSV", "sellers/2018/01/a.csv", "monday/shop_sellers.txt"]
+    left_out = ["sellers.csv.bak", "sellers/b.csv.tmp", "notes.csv"]
+    for name in loaded + left_out:
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_text(f"seller_id\n{name}\n")
+
+    load(spark, inbox, output)
+
+    assert sorted(row[0] for row in stored_rows(output, "sellers")) == sorted(loaded)
+    assert [name for name in loaded + left_out if name in caplog.text] == left_out
+
+
+def test_a_partial_delivery_leaves_missing_and_unreadable_tables_alone(spark, market, csv_folder):
+    market.order("old", scores=(5,))
+    (csv_folder / "products.csv").write_text("product_id\n")
+    # Deliberately corrupted: the archive breaks off long after its first records.
+    reviews = gzip.compress("".join(f"r{number}\n" for number in range(200_000)).encode())
+    (csv_folder / "order_reviews.csv.gz").write_bytes(reviews[:-100])
+
+    summary = by(loading.load_partial_delivery(spark, csv_folder, market.write()), "table_name")
+
+    assert summary["customers"][1:] == ("replaced", 1, 2, 2, 1)
+    assert summary["order_items"][1:4] == summary["products"][1:4] == ("kept", 1, 1)
+    assert summary["order_reviews"][1:4] == ("failed", 1, 1)
+    assert len(stored_rows(market.folder, "validation")) == 9
+
+
+def test_one_reloaded_table_with_a_repeated_key_makes_no_repeat_buyer(spark, market, tmp_path):
+    market.order("o")
+    (tmp_path / "customers.csv").write_text("customer_id,customer_unique_id\nc-o,u\nc-o,u\n")
+    loading.load_dataset(spark, tmp_path, market.write(), only=["customers"])
+    assert only(repeat_purchase_rate(spark, market.folder)).repeat_buyers == 0
