@@ -58,23 +58,28 @@ def monthly_gmv_trend(spark: SparkSession, source: Source, *, fanout: bool = Tru
 
 
 def monthly_gmv_trend_corrected(spark: SparkSession, source: Source) -> DataFrame:
-    """The monthly trend with every payment and every item counted once."""
+    """The monthly trend of the same orders, with each of their payments and items counted once.
+
+    Paid orders without items stay out, so ``gmv`` is the ``paid_gmv`` of :func:`gmv_reconciliation`
+    less its ``omitted_gmv``.
+    """
     return monthly_gmv_trend(spark, source, fanout=False)
 
 
 def report_monthly_gmv(spark: SparkSession, source: Source, *, fanout: bool = True) -> DataFrame:
     """Orders, GMV and freight per month, over valid orders that have payments and items."""
-    return (
-        _monthly_totals(open_tables(spark, source), fanout)
-        .select(
-            "order_month",
-            "total_orders",
-            PAYMENT.total().alias("gmv"),
-            PAYMENT.mean(2).alias("avg_order_value"),
-            FREIGHT.total().alias("total_freight"),
-        )
-        .orderBy("order_month")
-    )
+    return monthly_report(_monthly_totals(open_tables(spark, source), fanout))
+
+
+def monthly_report(totals: DataFrame) -> DataFrame:
+    """The report's figures, from each month's orders and its payment and freight tallies."""
+    return totals.select(
+        "order_month",
+        "total_orders",
+        PAYMENT.total().alias("gmv"),
+        PAYMENT.mean(2).alias("avg_order_value"),
+        FREIGHT.total().alias("total_freight"),
+    ).orderBy("order_month")
 
 
 def monthly_gmv_vs_average(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,94 +1,160 @@
 """Applying order changes to stored tables instead of reloading them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.orders import order_month
-from stallbook.operators.sales import report_monthly_gmv
+from stallbook.functions.arithmetic import wide
+from stallbook.functions.measures import FREIGHT, PAYMENT
+from stallbook.functions.orders import PURCHASED, has, is_valid, order_month
+from stallbook.operators.rollups import items_per_order, payments_per_order
+from stallbook.operators.sales import monthly_report
 from stallbook.schema import ORDER_HEADERS, ORDER_UPDATES
 from stallbook.sources.tables import Tables, read_table
 from stallbook.sources.versioned import VersionedTable
 from stallbook.sources.workspace import new_folder, temporary_table
 
+# This many parts of one level are combined into one of the next, so that an update is rewritten
+# only about log(batches) times and a reader opens few parts.
+PARTS_PER_LEVEL = 8
+
+_START = "start"
+_SUM_TYPE = "decimal(38,0)"
+_SUMS = [*PAYMENT.columns, *FREIGHT.columns]
+_SUMS_DDL = ", ".join(f"{name} {_SUM_TYPE}" for name in _SUMS)
 
-def _month_name(month: Column) -> Column:
-    return F.coalesce(month.cast("string"), F.lit("undated"))
+
+def newest_updates(updates: DataFrame) -> DataFrame:
+    """Each order's update with the greatest ``updated_at``, then the greatest ``update_id``."""
+    state = F.max_by(F.struct(*ORDER_UPDATES.columns), F.struct("updated_at", "update_id"))
+    return updates.groupBy("order_id").agg(state.alias("state")).select("state.*")
 
 
 class OrderStore(VersionedTable):
-    """The current state of every order, partitioned by purchase month.
+    """The current state of every order: the starting orders, and updates appended in parts.
 
-    Each row remembers the update that it came from, so that updates can arrive late, twice or in
-    any order: the greatest ``updated_at`` wins, then the greatest ``update_id``. ``origin`` is
-    'kept' or 'updated' for the starting orders, and 'inserted' for those that only updates gave.
+    The starting orders are never rewritten. Which row holds is settled on reading, so updates can
+    arrive late, twice or in any order.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        ddl = f"{ORDER_UPDATES.ddl}, origin string"
-        super().__init__(spark, path, ddl, partition=_month_name(order_month()))
+        super().__init__(spark, path, ORDER_UPDATES.ddl)
 
     def start(self, orders: DataFrame) -> None:
         """Fill a new store with ``orders``, which any update beats. A used store is left alone."""
         if not self.manifest().version:
-            starting = orders.withColumn("origin", F.lit("kept"))
-            self.commit(self.read().unionByName(starting, allowMissingColumns=True))
+            self.commit(self.read_folders([]).unionByName(orders, allowMissingColumns=True), _START)
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply the updates, rewriting only the months that an order leaves, enters or stays in."""
-        with temporary_table(self._effective(updates), "order-changes") as changes:
-            touched = F.explode(F.array("old_month", _month_name(order_month()))).alias("month")
-            months = {row.month for row in changes.select(touched).dropna().distinct().collect()}
-            if months:
-                unchanged = self.read(months).join(changes, "order_id", "left_anti")
-                self.commit(unchanged.unionByName(changes.drop("old_month")), replacing=months)
-
-    def _effective(self, updates: DataFrame) -> DataFrame:
-        """Each order's newest update if it beats the stored row, with that row's month."""
-        version = F.struct("updated_at", "update_id")
-        state = F.struct(*(column for column in ORDER_UPDATES.columns if column != "order_id"))
-        newest = (
-            updates.groupBy("order_id")
-            .agg(F.max_by(state, version).alias("state"))
-            .select("order_id", "state.*")
-        )
-        # The semi join lets Spark broadcast a small batch, where the outer join would shuffle all.
-        stored = (
-            self.read()
-            .join(updates.select("order_id").distinct(), "order_id", "left_semi")
-            .withColumns({"old_version": version, "old_month": _month_name(order_month())})
-            .select("order_id", "origin", "old_version", "old_month")
-        )
-        origin = F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted")
-        return (
-            newest.join(stored, "order_id", "left")
-            .where(F.isnull("old_version") | (version > F.col("old_version")))
-            .select(*ORDER_UPDATES.columns, origin.alias("origin"), "old_month")
+        """Append each order's newest update in the batch, without reading the stored orders."""
+        if updates.isEmpty():
+            return
+        self.expire()
+        self._append(updates, level=0)
+        for level in count():
+            parts = self.manifest().parts
+            full = [name for name in parts if name.startswith(f"{level}-")]
+            if len(full) < PARTS_PER_LEVEL:
+                return
+            self._append(self.read_folders(parts[name] for name in full), level + 1, full)
+
+    def merge_feed(self, feed: DataFrame) -> None:
+        """Merge a table that also holds earlier updates, storing only what is news."""
+        known = self._updates(self.manifest().parts).alias("known")
+        is_known = F.expr(
+            "feed.order_id = known.order_id"
+            " AND (feed.updated_at, feed.update_id) <= (known.updated_at, known.update_id)"
         )
+        news = newest_updates(feed).alias("feed").join(known, is_known, "left_anti")
+        with temporary_table(news, "order-changes") as stored:
+            self.merge(stored)
+
+    def read(self) -> DataFrame:
+        return self.states(self.manifest().parts)
+
+    def states(self, parts: Mapping[str, str], ids: DataFrame | None = None) -> DataFrame:
+        """One row per order in a version's ``parts``, or just per order in ``ids``.
+
+        ``origin`` is 'kept' or 'updated' for the starting orders, and 'inserted' for the others.
+        """
+        starting = self.read_folders(parts[name] for name in parts if name == _START)
+        updates = self._updates(parts)
+        if ids is not None:
+            starting, updates = (rows.join(ids, "order_id", "semi") for rows in (starting, updates))
+        newest = newest_updates(updates)
+        # The semi join lets Spark broadcast few updates, where an outer join would shuffle all.
+        updated = starting.join(newest, "order_id", "semi").selectExpr("order_id", "'updated' origin")
+        changed = newest.join(updated.distinct(), "order_id", "left").fillna({"origin": "inserted"})
+        kept = starting.join(newest, "order_id", "anti").withColumn("origin", F.lit("kept"))
+        return kept.unionByName(changed)
+
+    def _updates(self, parts: Mapping[str, str]) -> DataFrame:
+        return self.read_folders(parts[name] for name in parts if name != _START)
+
+    def _append(self, updates: DataFrame, level: int, replacing: list[str] | tuple = ()) -> None:
+        self.commit(newest_updates(updates), f"{level}-{self.manifest().version + 1}", replacing)
 
 
 class MonthlyReportStore(VersionedTable):
-    """The monthly sales report, with a note of the order partitions that it was computed from."""
+    """The sums behind the monthly sales report, with a note of the orders that they stand for.
+
+    What each order adds to its month is tallied once, from its payments and items.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        ddl = (
-            "order_month date, total_orders bigint, gmv double, avg_order_value double, "
-            "total_freight double"
-        )
-        super().__init__(spark, path, ddl)
+        super().__init__(spark, path, f"order_month date, total_orders bigint, {_SUMS_DDL}")
+        self._tallies = VersionedTable(spark, f"{path}/tallies", f"order_id string, {_SUMS_DDL}")
 
-    def refresh(self, orders: OrderStore, tables: Tables) -> set[str]:
-        """Recompute the months whose orders changed since the last refresh, and name them.
+    def refresh(self, orders: OrderStore, tables: Tables, retally: bool = False) -> set[str]:
+        """Move the orders that changed from their old months to their new ones, and name those.
 
-        Payments and items come from ``tables``. A month that is left without sales is removed.
+        A month that is left without sales is removed. ``tables`` is read only the first time, or to
+        ``retally`` payments and items that have changed.
         """
-        current = orders.manifest().partitions
-        reported = self.manifest().notes.get("order_partitions", {})
-        stale = {month for month, _ in current.items() ^ reported.items()}
-        if stale:
-            fresh = report_monthly_gmv(self.spark, tables.replace(order_headers=orders.read(stale)))
-            unchanged = self.read().where(~_month_name(F.col("order_month")).isin(*stale))
-            self.commit(unchanged.unionByName(fresh), order_partitions=current)
-        return stale
+        if retally or not self._tallies.manifest().version:
+            self._tallies.commit(_order_tallies(tables))
+        basis = {"orders": orders.manifest().parts, "tallies": self._tallies.manifest().version}
+        reported = self.manifest().notes
+        if reported == basis:
+            return set()
+        now, before = basis["orders"], reported.get("orders", {})
+        if reported.get("tallies") == basis["tallies"] and orders.has_folders(before.values()):
+            ids = orders.read_folders({*now.values()} - {*before.values()}).select("order_id")
+            leaving = orders.states(before, ids).withColumn("sign", F.lit(-1))
+            moves = leaving.unionByName(orders.states(now, ids).withColumn("sign", F.lit(1)))
+            months = self.read()
+        else:
+            months, moves = self.read_folders([]), orders.read().withColumn("sign", F.lit(1))
+
+        with temporary_table(self._corrections(moves), "month-corrections") as corrections:
+            self.commit(_per_month(months.union(corrections)).where("total_orders > 0"), **basis)
+            return {str(row.order_month) for row in corrections.select("order_month").collect()}
+
+    def _corrections(self, moves: DataFrame) -> DataFrame:
+        sales = moves.where(is_valid() & has(PURCHASED)).join(self._tallies.read(), "order_id")
+        signed = ((F.col("sign") * F.col(name)).alias(name) for name in _SUMS)
+        return _per_month(sales.select(order_month(), F.col("sign").alias("total_orders"), *signed))
+
+    def report(self) -> DataFrame:
+        """The stored report. A sum from which all values have left is null again."""
+        sums = {part.columns[0]: F.when(part.count > 0, part.sum) for part in (PAYMENT, FREIGHT)}
+        return monthly_report(self.read().withColumns(sums))
+
+
+def _order_tallies(tables: Tables) -> DataFrame:
+    """Per order, the sums over every combination of one of its payments and one of its items."""
+    weights = dict.fromkeys(PAYMENT.columns, "item_rows")
+    weights |= dict.fromkeys(FREIGHT.columns, "payment_rows")
+    sums = ((F.col(name) * wide(weights[name])).cast(_SUM_TYPE).alias(name) for name in _SUMS)
+    payments, items = payments_per_order(tables.order_payments), items_per_order(tables.order_items)
+    return payments.join(items, "order_id").select("order_id", *sums)
+
+
+def _per_month(rows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("total_orders", *_SUMS))
+    return rows.groupBy("order_month").agg(*sums)
 
 
 def upsert_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -98,24 +164,25 @@ def upsert_orders(spark: SparkSession, source: str, output: str | None = None) -
     """
     orders = OrderStore(spark, f"{output or new_folder(spark, 'store')}/orders")
     orders.start(read_table(spark, source, ORDER_HEADERS))
-    orders.merge(read_table(spark, source, ORDER_UPDATES))
+    orders.merge_feed(read_table(spark, source, ORDER_UPDATES))
     return orders.read().select(*ORDER_HEADERS.columns, "origin")
 
 
 def incremental_monthly_gmv(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, retally: bool = False
 ) -> DataFrame:
     """Bring the stored monthly sales report up to date with ``order_updates``, and return it.
 
-    The first run stores the report of ``order_headers``. After that, only the old and new months
-    of changed orders are recomputed. ``output`` can be shared with :func:`upsert_orders`.
+    The first run stores the report of ``order_headers``. After that, only changed orders are moved
+    between months; pass ``retally`` if payments or items have changed too. ``output`` can be shared
+    with :func:`upsert_orders`.
     """
     output = output or new_folder(spark, "store")
     tables = Tables.from_folder(spark, source)
     orders = OrderStore(spark, f"{output}/orders")
-    report = MonthlyReportStore(spark, f"{output}/monthly_gmv")
+    months = MonthlyReportStore(spark, f"{output}/monthly_gmv")
     orders.start(tables.order_headers)
-    report.refresh(orders, tables)
-    orders.merge(read_table(spark, source, ORDER_UPDATES))
-    report.refresh(orders, tables)
-    return report.read()
+    months.refresh(orders, tables, retally)
+    orders.merge_feed(read_table(spark, source, ORDER_UPDATES))
+    months.refresh(orders, tables)
+    return months.report()

@@ -1,42 +1,41 @@
-"""A Parquet table whose partitions can be replaced together, all or nothing.
+"""A Parquet table to which parts are added, or in which they are replaced, all or nothing.
 
 Plain Parquet cannot be overwritten from a query that reads it, and an overwrite that stops halfway
 loses rows. So new rows go to a new folder, and a small numbered manifest, written last, tells
-which folder holds each partition. A stopped write is never seen, and a reader is never disturbed.
+which folder holds each part. A stopped write is never seen, and a reader is never disturbed.
 
-There must be one writer at a time. Nothing is deleted; see :meth:`VersionedTable.unused_folders`.
+There must be one writer at a time. It can :meth:`~VersionedTable.expire` what it wrote itself;
+:meth:`~VersionedTable.unused_folders` lists what else can go.
 """
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.frames import literal_frame
 from stallbook.sources import files
 
-_WHOLE_TABLE = "all"
-
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version: the folder of each partition, and what the writer noted with it."""
+    """One version: the folder of each part, and what the writer noted with it."""
 
     version: int = 0
-    partitions: dict[str, str] = field(default_factory=dict)
+    parts: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
 class VersionedTable:
-    """The table at ``path``. ``partition`` gives each row's partition name, as plain text."""
+    """The table at ``path``, with the columns that ``ddl`` declares."""
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, partition: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, ddl: str):
         self.spark = spark
         self.path = str(path)
         self.ddl = ddl
-        self._partition = partition
         self._known: Manifest | None = None
+        self._written: set[str] = set()
 
     def manifest(self) -> Manifest:
         """The latest complete version; version 0 if nothing has been committed."""
@@ -46,41 +45,50 @@ class VersionedTable:
             self._known = newer
         return self._known
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the named ones."""
-        paths = [
-            f"{self.path}/data/{folder}"
-            for name, folder in self.manifest().partitions.items()
-            if partitions is None or name in partitions
-        ]
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.read_folders(self.manifest().parts.values())
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        paths = [self._data_path(folder) for folder in folders]
         if not paths:
             return literal_frame(self.spark, [], self.ddl)
         return self.spark.read.schema(self.ddl).parquet(*paths)
 
-    def commit(self, rows: DataFrame, replacing: Collection[str] | None = None, **notes) -> None:
-        """Put ``rows`` in place of the whole table, or of the partitions in ``replacing``.
+    def has_folders(self, folders: Iterable[str]) -> bool:
+        return all(files.exists(self.spark, self._data_path(folder)) for folder in folders)
 
-        A replaced partition for which there are no rows ceases to exist.
-        """
+    def commit(
+        self, rows: DataFrame, part: str = "all", replacing: Collection[str] = (), **notes
+    ) -> None:
+        """Store ``rows`` as ``part``, in place of its earlier rows and the ``replacing`` parts."""
         current = self.manifest()
-        written = self._write(rows, f"{current.version + 1:010d}-{uuid.uuid4().hex[:8]}")
-        kept = {
-            name: folder
-            for name, folder in current.partitions.items()
-            if replacing is not None and name not in replacing
-        }
-        if strays := kept.keys() & written.keys():
-            raise ValueError(f"Rows belong to partitions that are not replaced: {sorted(strays)}")
+        folder = f"{current.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        self._write(rows, folder)
         if self.manifest() != current:
             raise RuntimeError(f"Another writer has changed {self.path}; run the job again.")
-        manifest = Manifest(current.version + 1, kept | written, notes)
+        kept = {name: held for name, held in current.parts.items() if name not in replacing}
+        manifest = Manifest(current.version + 1, kept | {part: folder}, notes)
         files.write_json(self.spark, self._manifest_path(manifest.version), asdict(manifest))
 
+    def expire(self) -> None:
+        """Remove the data that this object wrote and that the latest version does not need.
+
+        Calling it before a commit, not after, gives readers one commit's time to finish.
+        """
+        for folder in self._written - set(self.manifest().parts.values()):
+            file_system, location = files.locate(self.spark, self._data_path(folder))
+            file_system.delete(location, True)
+            self._written.remove(folder)
+
     def unused_folders(self) -> list[str]:
         """Data folders that the latest version does not need, for a retention job to remove."""
-        used = {folder.partition("/")[0] for folder in self.manifest().partitions.values()}
+        used = set(self.manifest().parts.values())
         names = files.list_names(self.spark, f"{files.escape_glob(self.path)}/data/*")
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
+        return [self._data_path(name) for name in names if name not in used]
+
+    def _data_path(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version:010d}.json"
@@ -95,12 +103,6 @@ class VersionedTable:
         versions = (int(name.removesuffix(".json")) for name in reversed(names))
         return next(filter(None, map(self._read_manifest, versions)), Manifest())
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        path = f"{self.path}/data/{folder}"
-        if self._partition is None:
-            rows.write.parquet(path)
-            return {_WHOLE_TABLE: folder}
-        laid_out = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        laid_out.write.parquet(path, partitionBy="part")
-        names = files.list_names(self.spark, f"{files.escape_glob(path)}/part=*")
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(self._data_path(folder))
+        self._written.add(folder)

@@ -11,7 +11,7 @@ from stallbook.operators.rollups import payments_per_order
 from stallbook.plans.incremental import OrderStore
 from stallbook.schema import ORDER_HEADERS, ORDER_PAYMENTS, ORDER_UPDATES
 from stallbook.sources.tables import Tables
-from stallbook.sources.workspace import temporary_table
+from stallbook.sources.workspace import temporary_lookup
 from stallbook.streaming.runner import StreamRun
 from stallbook.streaming.totals import RunningTotals
 
@@ -36,17 +36,6 @@ def stream_order_state(
     return orders.read().select(*ORDER_HEADERS.columns, "update_id", "updated_at")
 
 
-def _add_payments(sales: RunningTotals, tables: Tables, payments: DataFrame, batch_id: int) -> None:
-    paid_orders = (
-        payments_per_order(payments)
-        .join(tables.order_headers.where(is_valid() & has(PURCHASED)), "order_id")
-        .select("customer_id", order_month(), "payment_rows", PAYMENT.sum.alias("cents"))
-    )
-    # Once stored, a small batch is known to be small, and the customers need no shuffle.
-    with temporary_table(paid_orders, "paid-orders") as stored:
-        sales.add(order_facts(tables.replace(order_headers=stored), customer="inner"), batch_id)
-
-
 def stream_monthly_gmv(
     spark: SparkSession,
     source: str,
@@ -57,17 +46,22 @@ def stream_monthly_gmv(
 ) -> DataFrame:
     """Keep monthly sales per customer state current from arriving ``order_payments``.
 
-    A payment counts once, if its order is valid and dated and its customer known. Each batch is
-    rolled up per order before it meets the other tables, which are read afresh for it.
+    A payment counts once, if its order is valid and dated and its customer known. Orders and
+    customers are read once per run, into a narrow table that each batch joins without shuffling it.
     """
     run = StreamRun(spark, source, output, every, files_per_batch)
     keys = "order_month date, customer_state string"
     sales = RunningTotals(spark, f"{run.output}/monthly_sales", keys, ["payment_rows", "cents"])
+    tables = Tables.from_folder(spark, source)
+    orders = order_facts(tables, is_valid() & has(PURCHASED), customer="inner")
+    places = orders.select("order_id", order_month(), "customer_state")
+    with temporary_lookup(places, "order_id") as lookup:
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        _add_payments(sales, Tables.from_folder(spark, source), batch, batch_id)
+        def add(batch: DataFrame, batch_id: int) -> None:
+            paid = payments_per_order(batch).withColumn("cents", PAYMENT.sum)
+            sales.add(paid.join(lookup, "order_id"), batch_id)
 
-    run.execute(run.read(ORDER_PAYMENTS.name, ORDER_PAYMENTS.ddl).writeStream.foreachBatch(add))
+        run.execute(run.read(ORDER_PAYMENTS.name, ORDER_PAYMENTS.ddl).writeStream.foreachBatch(add))
     return sales.read().select(
         "order_month",
         "customer_state",

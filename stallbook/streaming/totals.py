@@ -24,6 +24,7 @@ class RunningTotals(VersionedTable):
             # A replayed batch must still be read, or the stream's own state would miss it.
             rows.write.format("noop").mode("overwrite").save()
             return
+        self.expire()
         current = self.read()
         totals = (
             current.union(rows.select(current.columns))

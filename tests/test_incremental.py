@@ -2,10 +2,12 @@ import random
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from stallbook import Tables
 from stallbook.plain_sql import plain_sql
+from stallbook.plans import incremental
 from stallbook.plans.incremental import (
     MonthlyReportStore,
     OrderStore,
@@ -35,25 +37,43 @@ def test_order_and_batching_of_updates_do_not_matter(spark, tmp_path, output):
     assert file_states(output) == merged
 
 
-def test_only_touched_months_are_rewritten_and_an_emptied_one_goes(spark, market, output):
-    for month in (1, 2, 3):
+def updates_of(spark, *rows, first_id=1):
+    updates = [(number, PURCHASE, *row) for number, row in enumerate(rows, first_id)]
+    return spark.createDataFrame(updates, ORDER_UPDATES.ddl).coalesce(1)
+
+
+def rows_on_disk(folder):
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*"))
+
+
+def test_a_refresh_moves_only_changed_orders_and_an_emptied_month_goes(spark, market, output):
+    for month in (1, 2, 3, 4):
         market.order(f"o{month}", purchased=datetime(2018, month, 5))
+    market.order("unpriced", purchased=datetime(2018, 4, 5), payments=(None,))
     tables = Tables.from_folder(spark, market.write())
-    orders, report = OrderStore(spark, f"{output}/o"), MonthlyReportStore(spark, f"{output}/r")
+    orders, months = OrderStore(spark, f"{output}/o"), MonthlyReportStore(spark, f"{output}/r")
     orders.start(tables.order_headers)
-    report.refresh(orders, tables)
-    march = orders.manifest().partitions["2018-03-01"]
+    months.refresh(orders, tables)
     redated = order_row("o1", purchased=datetime(2018, 6, 5))
-    canceled = order_row("o2", "canceled", datetime(2018, 2, 5))
-    updates = [(1, PURCHASE, *redated), (2, PURCHASE, *canceled)]
 
-    orders.merge(spark.createDataFrame(updates, ORDER_UPDATES.ddl))
+    orders.merge(updates_of(spark, redated, order_row("o2", "canceled"), order_row("o4", None)))
+
+    assert rows_on_disk(f"{output}/o") == 5 + 3
+    unreadable = Tables.from_folder(spark, f"{output}/nowhere")
+    assert months.refresh(orders, unreadable) == {f"2018-0{month}-01" for month in (1, 2, 4, 6)}
+    gmv = {month: row.gmv for month, row in by(months.report(), "order_month").items()}
+    assert gmv == {date(2018, 3, 1): 11, date(2018, 4, 1): None, date(2018, 6, 1): 11}
+    assert months.refresh(orders, unreadable) == set()
+
 
-    assert sorted(orders.manifest().partitions) == ["2018-02-01", "2018-03-01", "2018-06-01"]
-    assert orders.manifest().partitions["2018-03-01"] == march
-    assert report.refresh(orders, tables) == {"2018-01-01", "2018-02-01", "2018-06-01"}
-    assert by(report.read(), "order_month").keys() == {date(2018, 3, 1), date(2018, 6, 1)}
-    assert report.refresh(orders, tables) == set()
+def test_many_small_merges_are_compacted_and_old_versions_expire(spark, output, monkeypatch):
+    monkeypatch.setattr(incremental, "PARTS_PER_LEVEL", 2)
+    orders = OrderStore(spark, output)
+    for number in (1, 5, 2, 4, 3):
+        orders.merge(updates_of(spark, order_row("o", f"state {number}"), first_id=number))
+
+    assert orders.read().select("order_status", "origin").collect() == [("state 5", "inserted")]
+    assert (len(orders.manifest().parts), rows_on_disk(output), orders.unused_folders()) == (2, 2, [])
 
 
 def test_a_merge_that_stops_while_committing_can_be_run_again(spark, market, output, monkeypatch):
@@ -73,7 +93,7 @@ def test_a_merge_that_stops_while_committing_can_be_run_again(spark, market, out
     assert orders.read().select("order_status", "origin").collect() == [("delivered", "kept")]
     result = upsert_orders(spark, market.folder, output)
     assert result.select("order_status", "origin").collect() == [("canceled", "updated")]
-    assert len(orders.unused_folders()) == 2
+    assert len(orders.unused_folders()) == 1
 
 
 def test_a_writer_that_was_overtaken_commits_nothing(spark, output, monkeypatch):
@@ -88,12 +108,3 @@ def test_a_writer_that_was_overtaken_commits_nothing(spark, output, monkeypatch)
     with pytest.raises(RuntimeError, match="Another writer"):
         slow.commit(spark.range(5))
     assert slow.read().count() == 2
-
-
-def test_rows_outside_the_replaced_partitions_are_refused(spark, market, output):
-    market.order("o")
-    orders = OrderStore(spark, output)
-    orders.start(Tables.from_folder(spark, market.write()).order_headers)
-    with pytest.raises(ValueError, match="2018-01-01"):
-        orders.commit(orders.read(), replacing={"2018-02-01"})
-    assert orders.manifest().version == 1
