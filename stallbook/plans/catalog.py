@@ -1,32 +1,40 @@
 """Making the tables and the reporting views available to SQL."""
 
+import math
 import re
-from collections.abc import Iterable
-from functools import partial
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.functions.frames import literal_frame, union_all
+from stallbook.functions.skew import stored_bytes
 from stallbook.functions.sql import identifier, literal
-from stallbook.operators import categories, geography, orders, sellers
 from stallbook.plans.concurrency import run_concurrently
+from stallbook.plans.views import VIEWS
 from stallbook.schema import TABLES
-from stallbook.sources.tables import Query, Source, Tables, open_tables
+from stallbook.sources.tables import Source, Tables, open_tables, staged
 
-VIEWS: dict[str, Query] = {
-    "v_orders_full": orders.orders_full,
-    "v_seller_metrics": partial(sellers.seller_metrics, live=True),
-    "v_category_performance": categories.category_performance,
-    "v_geo_orders": geography.geo_orders,
-}
+DATABASE = "marketplace"
 
-# The key that each large table is joined on most.
-BUCKET_KEYS = {
+# The key that each table is joined on most.
+BUCKET_KEYS = dict.fromkeys(TABLES, "order_id") | {
     "customers": "customer_id",
-    "order_headers": "order_id",
-    "order_items": "order_id",
-    "order_payments": "order_id",
-    "order_reviews": "order_id",
+    "sellers": "seller_id",
+    "products": "product_id",
+    "category_translation": "product_category_name",
+    "geolocation": "geolocation_zip_code_prefix",
+}
+
+_BUCKET_BYTES = 256 * 2**20
+_MIN_BUCKETS = 4
+
+# What each view's row adds to its number of orders, and to its amount.
+_CHECK_FIGURES = {
+    "v_orders_full": ("1", "total_payment"),
+    "v_seller_metrics": ("total_orders", "gross_revenue"),
+    "v_category_performance": ("total_orders", "gross_revenue"),
+    "v_geo_orders": ("total_orders", "total_gmv"),
 }
 
 ORDERS_BY_WEEKDAY_AND_HOUR = """
@@ -42,10 +50,21 @@ ORDERS_BY_WEEKDAY_AND_HOUR = """
 """
 
 
-def _register(spark: SparkSession, tables: Tables, names: Iterable[str]) -> None:
-    for name in names:
-        rows = VIEWS[name](spark, tables) if name in VIEWS else tables[name]
-        rows.createOrReplaceTempView(name)
+def _words(statement: str) -> set[str]:
+    return set(re.findall(r"\w+", statement.lower()))
+
+
+def _register(spark: SparkSession, tables: Tables, names: Collection[str]) -> None:
+    """Define the named tables and views as SQL text, which Spark resolves anew for each query."""
+    views = {name: statement for name, statement in VIEWS.items() if name in names}
+    for name in TABLES.keys() & set(names).union(*map(_words, views.values())):
+        if name in tables.sql_names:
+            rows = f"SELECT {', '.join(TABLES[name].columns)} FROM {tables.sql_names[name]}"
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {rows}")
+        else:
+            tables[name].createOrReplaceTempView(name)
+    for name, statement in views.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {statement}")
 
 
 def define_views(spark: SparkSession, tables: Tables) -> list[str]:
@@ -57,7 +76,8 @@ def define_views(spark: SparkSession, tables: Tables) -> list[str]:
 def register_views(spark: SparkSession, source: Source) -> DataFrame:
     """Define the nine tables and the four reporting views by name, and count each view's rows.
 
-    The views last as long as the session and store no rows.
+    The views store no rows and follow a reload. They last as long as the session; see
+    :func:`save_views_to_catalog` for views that outlive it.
     """
     return union_all(
         spark.sql(f"SELECT {literal(name)} AS view_name, count(*) AS row_count FROM {name}")
@@ -72,30 +92,86 @@ def sql_query(
 
     Only the tables and views that the statement mentions are opened.
     """
-    words = set(re.findall(r"\w+", statement.lower()))
-    _register(spark, open_tables(spark, source), words & {*TABLES, *VIEWS})
+    _register(spark, open_tables(spark, source), _words(statement))
     return spark.sql(statement)
 
 
+def replace_catalog_table(rows: DataFrame, database: str, name: str, buckets: int) -> None:
+    """Replace one of the nine tables, bucketed by its join key. ``rows`` may read the old table."""
+    spark, key, table = rows.sparkSession, BUCKET_KEYS[name], f"{identifier(database)}.{name}"
+    # With a path of its own, the table can also replace files that its catalog has forgotten.
+    path = f"{spark.catalog.getDatabase(identifier(database)).locationUri}/{name}"
+    with staged(rows, is_needed=spark.catalog.tableExists(table)) as ready:
+        # Rebalancing gives most buckets one file, and a hot key's bucket several writers.
+        dealt = ready.withColumn("bucket", F.pmod(F.hash(key), buckets)).hint("rebalance", "bucket")
+        writer = dealt.drop("bucket").write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(table, format="parquet", mode="overwrite", path=path)
+
+
 def save_to_catalog(
-    spark: SparkSession, source: Source, *, database: str, buckets: int
+    spark: SparkSession, source: Source, *, database: str = DATABASE, buckets: int | None = None
 ) -> DataFrame:
-    """Replace the nine tables in a catalog database, bucketed by their main join keys.
+    """Replace the nine tables in a catalog database, bucketed by join key, and measure each.
 
     Queries over ``Tables.from_catalog`` then roll up and join on ``order_id`` without a shuffle.
-    Choose ``buckets`` so that a bucket of the largest table is a few hundred megabytes. A bucket is
-    read by one task, so data in which one order dominates is better left in plain folders.
+    By default a bucket of the largest table is about 256 MiB. A bucket is read by one task, so data
+    in which one order dominates is better left in plain folders.
     """
     tables = open_tables(spark, source)
+    if buckets is None:
+        largest = max((stored_bytes(tables[name]) for name in tables.sql_names), default=0)
+        buckets = max(_MIN_BUCKETS, math.ceil(largest / _BUCKET_BYTES))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
 
-    def save(name: str) -> tuple[str, str | None, int]:
-        key, table = BUCKET_KEYS.get(name), f"{identifier(database)}.{name}"
-        writer = tables[name].write
-        if key:
-            writer = tables[name].repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-        writer.saveAsTable(table, format="parquet", mode="overwrite")
-        return name, key, spark.table(table).count()
+    def save(name: str) -> DataFrame:
+        replace_catalog_table(tables[name], database, name, buckets)
+        nulls = " + ".join(f"count(*) - count({column})" for column in TABLES[name].columns)
+        return spark.table(f"{identifier(database)}.{name}").selectExpr(
+            f"{literal(name)} AS table_name",
+            f"{literal(BUCKET_KEYS[name])} AS join_key",
+            "count(*) AS row_count",
+            f"{nulls} AS null_cells",
+            f"count(DISTINCT {BUCKET_KEYS[name]}) AS distinct_keys",
+        )
+
+    return union_all(run_concurrently(spark, save, TABLES))
+
+
+def save_views_to_catalog(
+    spark: SparkSession, source: Source, *, database: str = DATABASE, buckets: int | None = None
+) -> DataFrame:
+    """Store the tables in a catalog database with the four views over them, and measure the views.
+
+    The views store no rows, outlive the session and follow their tables when those are replaced.
+    """
+    save_to_catalog(spark, source, database=database, buckets=buckets)
+    session = _session_in(spark, database)
+    for name, statement in VIEWS.items():
+        session.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+    if missing := VIEWS.keys() - {view.viewName for view in session.sql("SHOW VIEWS").collect()}:
+        raise RuntimeError(f"The catalog does not list {', '.join(sorted(missing))}.")
+    return measure_views(spark, database)
+
+
+def measure_views(spark: SparkSession, database: str) -> DataFrame:
+    """The rows, orders and amount of each stored view, as a new session sees them right now."""
+    session = _session_in(spark, database)
+    figures = union_all(
+        session.table(name).selectExpr(
+            f"{literal(name)} AS view_name",
+            "count(*) AS row_count",
+            f"zeroifnull(sum({orders})) AS order_count",
+            f"double(zeroifnull(sum(CAST({amount} AS DECIMAL(38, 2))))) AS amount",
+        )
+        for name, (orders, amount) in _CHECK_FIGURES.items()
+    )
+    ddl = "view_name string, row_count bigint, order_count bigint, amount double"
+    return literal_frame(spark, figures.collect(), ddl)
+
 
-    saved = run_concurrently(spark, save, TABLES)
-    return literal_frame(spark, saved, "table_name string, bucket_key string, row_count bigint")
+def _session_in(spark: SparkSession, database: str) -> SparkSession:
+    """A session in which plain names mean the database's tables, not anyone's temporary views."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    session.sql(f"USE {identifier(database)}")
+    return session
