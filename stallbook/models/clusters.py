@@ -16,9 +16,11 @@ from stallbook.sources.tables import Source, open_tables
 from stallbook.sources.workspace import materialize
 
 # A cell's side at the middle of the grid, in standard deviations. Cells widen outwards, so that
-# even a trillion people span under 150 per axis. Up to FEW_BUYERS, only equal points share one.
+# even a trillion people span under 150 per axis. The grid is made four times finer until it has
+# MIN_CELLS occupied cells, or one for each distinct point.
 CELL_SIZE = 0.2
-FEW_BUYERS = 200
+MIN_CELLS = 200
+_MAX_REFINEMENTS = 12
 
 # Iteration ends when no centre moves by more than this many standard deviations.
 TOLERANCE = 0.01
@@ -79,6 +81,25 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))) - 1)")
 
 
+def _cells(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and size of each cell of the coarsest grid that tells enough points apart."""
+    wanted = len(points.select(*_AXES).distinct().take(MIN_CELLS))
+    for refinement in range(_MAX_REFINEMENTS):
+        side = CELL_SIZE / 4**refinement
+        cells, weights = _group_means(points, [F.floor(F.asinh(axis) / side) for axis in _AXES])
+        if len(cells) >= wanted:
+            break
+    return cells, weights
+
+
+def _reseeded(centres: np.ndarray, cells: np.ndarray, count: int) -> np.ndarray:
+    """The centres, with the farthest cells in place of those that lost all their points."""
+    while len(centres) < min(count, len(cells)):
+        farthest = ((cells[:, None] - centres) ** 2).sum(axis=2).min(axis=1).argmax()
+        centres = np.vstack([centres, cells[farthest]])
+    return centres
+
+
 def customer_clusters(
     spark: SparkSession,
     source: Source,
@@ -96,15 +117,13 @@ def customer_clusters(
     if not people:
         return buyers.withColumn("cluster", F.lit(0))
 
-    grid = [F.col(axis) for axis in _AXES]
-    if people > FEW_BUYERS:
-        grid = [F.floor(F.asinh(axis) / CELL_SIZE) for axis in grid]
-    cells, weights = _group_means(points, grid)
+    cells, weights = _cells(points)
     fits = (_fit_cells(cells, weights, clusters, seed) for seed in range(restarts))
     _, centres = min(fits, key=lambda fit: fit[0])
 
     for _ in range(MAX_ITERATIONS):
-        earlier, (centres, _) = centres, _group_means(points, [_nearest(centres)])
+        earlier = _reseeded(centres, cells, clusters)
+        centres, _ = _group_means(points, [_nearest(earlier)])
         if centres.shape == earlier.shape and np.abs(centres - earlier).max() <= TOLERANCE:
             break
     return points.withColumn("cluster", _nearest(centres)).drop(*_AXES)

@@ -81,9 +81,7 @@ def _segmented_buyers(tables: Tables, as_of: date, orderings: Mapping[str, Colum
         otherwise="Potential Loyalists",
     )
     buyers = _buyers(tables, as_of, is_valid())
-    scored = with_tiles(
-        buyers, _QUINTILES, orderings, tie_break=text_key(PERSON), max_rows=tables.customers.count()
-    )
+    scored = with_tiles(buyers, _QUINTILES, orderings, tie_break=text_key(PERSON))
     return scored.withColumn("rfm_segment", segment)
 
 

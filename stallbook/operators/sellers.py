@@ -84,16 +84,13 @@ def seller_totals(
     )
 
 
-def _with_quartiles(
-    totals: DataFrame, tables: Tables, score: Column, live: bool = False
-) -> DataFrame:
+def _with_quartiles(totals: DataFrame, score: Column) -> DataFrame:
     """Quartile 1 is the best, and it is also where a missing revenue or score goes."""
     orderings = {
         "revenue_quartile": descending(PRICE.sum),
         "quality_quartile": descending(score),
     }
-    seller, sellers = text_key(*_SELLER), tables.sellers.count()
-    return with_tiles(totals, 4, orderings, tie_break=seller, max_rows=sellers, live=live)
+    return with_tiles(totals, 4, orderings, tie_break=text_key(*_SELLER))
 
 
 def _highest_revenue(totals: DataFrame, top: int) -> DataFrame:
@@ -116,7 +113,7 @@ def seller_ranking(
     totals = seller_totals(
         tables, min_orders, known_customers=False, buyer="customer_id", fanout=fanout
     )
-    leaders = _highest_revenue(_with_quartiles(totals, tables, F.col("avg_review_score")), top)
+    leaders = _highest_revenue(_with_quartiles(totals, F.col("avg_review_score")), top)
     revenue, quality = F.col("revenue_quartile"), F.col("quality_quartile")
     segment = first_match(
         [
@@ -144,18 +141,16 @@ def seller_metrics(
     *,
     min_orders: int = ESTABLISHED_MIN_ORDERS,
     fanout: bool = True,
-    live: bool = False,
 ) -> DataFrame:
     """Sales and service figures of every established seller, with revenue and quality quartiles.
 
-    Quartile 1 is the best; an unreviewed seller ranks first on quality. With ``live``, nothing is
-    stored along the way, as a view requires.
+    Quartile 1 is the best; an unreviewed seller ranks first on quality.
     """
     tables = open_tables(spark, source)
     totals = seller_totals(
         tables, min_orders, known_customers=True, buyer="customer_unique_id", fanout=fanout
     )
-    return _with_quartiles(totals, tables, SCORE.mean(), live).select(
+    return _with_quartiles(totals, SCORE.mean()).select(
         *_SELLER, *_FIGURES, "revenue_quartile", "quality_quartile"
     )
 

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from stallbook.sources.workspace import materialize
 
-# The most rows that one task is asked to sort.
-SINGLE_TASK_ROWS = 50_000
-
 # Rows sampled per bracket and scan. Must be well above the square of _BRACKET_SIGMAS.
 SAMPLE_ROWS = 100_000
 
@@ -48,23 +45,16 @@ def with_tiles(
     *,
     tie_break: Column,
     max_rows: int | None = None,
-    live: bool = False,
 ) -> DataFrame:
     """Add one column per ordering that numbers ``tiles`` groups of equal size, from 1.
 
     Sizes differ by at most one, larger groups first. ``tie_break`` must be unique and not null.
-    ``max_rows`` is a cheap upper bound on the row count, if there is one; it sets the number of
-    scans and has no influence on the result. Rows that are read more than once are stored first,
-    unless the result must stay ``live`` on its source tables, as a view does.
+    ``max_rows`` is an upper bound on the row count, if one is known; it sets the number of scans
+    and has no influence on the result. As the rows are read more than once, they are stored first.
     """
-    if not live and (max_rows is None or max_rows > SINGLE_TASK_ROWS):
-        rows = materialize(rows, "ranking")
+    rows = materialize(rows, "ranking")
     if max_rows is None:
         max_rows = rows.count()
-    if max_rows <= SINGLE_TASK_ROWS:
-        windows = {name: Window.orderBy(key, tie_break) for name, key in orderings.items()}
-        return rows.withColumns({name: F.ntile(tiles).over(windows[name]) for name in orderings})
-
     keyed = rows.withColumns({**orderings, "_tie": tie_break})
     keys = keyed.select(F.posexplode(F.array(*orderings)).alias("ordering", "value"), "_tie")
     starts = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from stallbook.operators import tiles
 from stallbook.operators.tiles import ascending, descending, with_tiles
 from stallbook.plain_sql import plain_sql
-from stallbook.plans.catalog import VIEWS
+from stallbook.plans.catalog import sql_query
 from stallbook.registry import all_commands
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -15,7 +15,6 @@ from tests.compare import assert_matches_sql, assert_same_rows
 @pytest.fixture
 def tiny_limits(monkeypatch):
     """Makes a few hundred rows take the path of billions, with several narrowing scans."""
-    monkeypatch.setattr(tiles, "SINGLE_TASK_ROWS", -1)
     monkeypatch.setattr(tiles, "SAMPLE_ROWS", 400)
 
 
@@ -52,7 +51,7 @@ def test_search_matches_ntile_at_default_limits_and_uses_no_window(spark, max_ro
     rows = spark.range(200_003).withColumn("value", value)
     order = {"tile": ascending(F.col("value"))}
 
-    result = with_tiles(rows, 5, order, tie_break=F.col("id"), max_rows=max_rows, live=True)
+    result = with_tiles(rows, 5, order, tie_break=F.col("id"), max_rows=max_rows)
 
     assert "Window" not in result._jdf.queryExecution().optimizedPlan().toString()
     checked = result.withColumn("wanted", F.ntile(5).over(Window.orderBy("value", "id")))
@@ -74,7 +73,7 @@ def test_queries_give_the_same_result_through_the_search(spark, tiny_limits, mes
     assert_matches_sql(all_commands()[name](spark, messy_data), plain_sql()[name], messy_data)
 
 
-def test_the_seller_view_searches_without_storing_rows(spark, tiny_limits, messy_data):
-    view = VIEWS["v_seller_metrics"](spark, messy_data)
+def test_the_seller_view_ranks_without_storing_rows(spark, messy_data):
+    view = sql_query(spark, messy_data, statement="SELECT * FROM v_seller_metrics")
     assert all(messy_data in path for path in view.inputFiles())
     assert_matches_sql(view, plain_sql()["seller_metrics"], messy_data)
