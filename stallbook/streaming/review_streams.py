@@ -48,23 +48,20 @@ def stream_daily_reviews(
     Rows that agree in review, order, score and creation time are one review.
     """
     run = StreamRun(spark, source, output, every, files_per_batch)
-    # Unlike dropDuplicates, an aggregation merges a batch's copies before they are shuffled. It
-    # emits every review that a batch touches; a new one has been seen at this batch's time only.
     reviews = (
         run.read(ORDER_REVIEWS.name, ORDER_REVIEWS.ddl)
         .where(has("review_creation_date"))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("review_id", "order_id", "review_score", "review_creation_date")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .select("review_id", "order_id", "review_score", "review_creation_date")
+        .dropDuplicates()
     )
     days = RunningTotals(spark, f"{run.output}/daily_reviews", "review_day date", [*_DAILY_SUMS])
 
     def add(batch: DataFrame, batch_id: int) -> None:
         sums = (f"bigint({value}) AS {name}" for name, value in _DAILY_SUMS.items())
         day = "date(review_creation_date) AS review_day"
-        days.add(batch.where("is_new").selectExpr(day, *sums), batch_id)
+        days.add(batch.selectExpr(day, *sums), batch_id)
 
-    run.execute(reviews.writeStream.outputMode("update").foreachBatch(add))
+    run.execute(reviews.writeStream.foreachBatch(add))
     mean_score = ratio(F.col("score_sum"), F.col("score_count")).alias("avg_review_score")
     return days.read().select("review_day", "review_count", "one_star_count", mean_score)
 
@@ -97,10 +94,7 @@ def stream_late_one_star_alerts(
     one_star_reviews = (
         run.read(ORDER_REVIEWS.name, ORDER_REVIEWS.ddl)
         .where(F.col("review_score") == 1)
-        # Copies are dropped per reading task first, so that a flood of them meets in no one place.
-        .select("order_id", "review_id", F.spark_partition_id().alias("task"))
-        .dropDuplicates()
-        .drop("task")
+        .select("order_id", "review_id")
         .dropDuplicates()
         .withColumn("salt", F.pmod(F.hash("review_id"), ALERT_SALTS))
     )
