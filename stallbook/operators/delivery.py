@@ -13,6 +13,7 @@ from stallbook.functions.copies import weight_of, weighted_count
 from stallbook.functions.measures import DELAY, DELIVERY
 from stallbook.functions.orders import (
     DELIVERED,
+    ESTIMATED,
     PURCHASED,
     VERY_LATE_DAYS,
     days_between,
@@ -30,12 +31,15 @@ from stallbook.sources.tables import Source, Tables, open_tables
 UNKNOWN_STATE = "unknown"
 
 
-def _delivered_orders(tables: Tables) -> DataFrame:
-    return order_facts(tables, is_delivered(), customer="inner")
+def _delivered_orders(tables: Tables, *dates: str) -> DataFrame:
+    """Those that have the ``dates``. A filter after a salted join would not reach the scan."""
+    condition = is_delivered() & has(*dates) if dates else is_delivered()
+    return order_facts(tables, condition, customer="inner")
 
 
-def _delivered_items(tables: Tables) -> DataFrame:
-    return tables.with_orders(tables.with_sellers(tables.order_items), _delivered_orders(tables))
+def _delivered_items(tables: Tables, *dates: str) -> DataFrame:
+    items = tables.with_sellers(tables.order_items)
+    return tables.with_orders(items, _delivered_orders(tables, *dates))
 
 
 def _punctuality_by_state(deliveries: DataFrame, severe_days: float = VERY_LATE_DAYS) -> DataFrame:
@@ -49,8 +53,7 @@ def _punctuality_by_state(deliveries: DataFrame, severe_days: float = VERY_LATE_
         "worst_delay_days": ratio(F.max(delay), F.lit(DELAY.unit), 0),
     }
     return (
-        deliveries.where(is_measurable())
-        .groupBy("customer_state")
+        deliveries.groupBy("customer_state")
         .agg(
             *DELIVERY.tally(weight),
             *DELAY.tally(weight),
@@ -74,12 +77,14 @@ def delivery_by_state(
 
     Every count is of known sellers' items, including the columns that are named after orders.
     """
-    return _punctuality_by_state(_delivered_items(open_tables(spark, source)), severe_days)
+    items = _delivered_items(open_tables(spark, source), DELIVERED, ESTIMATED)
+    return _punctuality_by_state(items, severe_days)
 
 
 def report_delivery_by_state(spark: SparkSession, source: Source) -> DataFrame:
     """Delivery speed and punctuality per customer state, latest first, counting each order once."""
-    return _punctuality_by_state(_delivered_orders(open_tables(spark, source))).select(
+    orders = _delivered_orders(open_tables(spark, source), DELIVERED, ESTIMATED)
+    return _punctuality_by_state(orders).select(
         "customer_state",
         "total_delivered",
         "avg_delivery_days",
@@ -126,8 +131,7 @@ def delivery_trend(spark: SparkSession, source: Source) -> DataFrame:
 def route_delay_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Mean delay of the delivered items on each route from seller state to customer state."""
     return (
-        _delivered_items(open_tables(spark, source))
-        .where(has(DELIVERED))
+        _delivered_items(open_tables(spark, source), DELIVERED)
         .groupBy("seller_state", "customer_state")
         .agg(*DELAY.tally())
         .select("seller_state", "customer_state", DELAY.mean(1).alias("avg_delay_days"))

@@ -84,6 +84,16 @@ def test_salting_spreads_identical_rows_and_loses_none(spark, settings):
     assert max(rows for _, rows in tasks) < 15_000
 
 
+@pytest.mark.parametrize("name", ["delivery_by_state", "route_delay_matrix"])
+def test_date_filters_reach_the_scan_despite_salting(spark, settings, hot_data, monkeypatch, name):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 500)
+    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(ANALYSES[name](spark, hot_data))
+    assert "_salt" in plan
+    assert re.search(r"PushedFilters: .*IsNotNull\(order_delivered_customer_date", plan)
+
+
 def test_salting_changes_no_result(spark, settings, hot_data, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 500)
     monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
