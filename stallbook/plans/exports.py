@@ -128,14 +128,20 @@ def export_edition(
         rows.write.save(f"{folder}/{name}", file_format, "overwrite", **options)
         return spark.read.load(f"{folder}/{name}", file_format, rows.schema, **options)
 
+    def record_failure(name: str, error: Exception) -> None:
+        """The error takes the report's place, so that no figures of an earlier run remain."""
+        try:
+            store(name, literal_frame(spark, [(repr(error),)], "error string"))
+        except Exception:
+            logger.exception("The error of report %s could not be stored either.", name)
+
     def export(name: str) -> Outcome:
         try:
             datasets[name] = store(name, edition.reports[name](spark, tables))
             return Outcome(name, "ok", datasets[name].count())
         except Exception as error:
             logger.exception("Report %s failed.", name)
-            # The error takes the report's place, so that no figures of an earlier run remain.
-            store(name, literal_frame(spark, [(repr(error),)], "error string"))
+            record_failure(name, error)
             return Outcome(name, "failed", None)
 
     outcomes = run_concurrently(spark, export, edition.reports)

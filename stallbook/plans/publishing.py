@@ -21,6 +21,7 @@ from stallbook.operators import (
 )
 from stallbook.operators.facts import share_order_facts
 from stallbook.plans.concurrency import run_concurrently
+from stallbook.schema import TABLES
 from stallbook.sources import files
 from stallbook.sources.tables import Query, Source, Tables, open_tables, replace_table, table_path
 from stallbook.sources.workspace import new_folder
@@ -57,6 +58,26 @@ DASHBOARD_SOURCES: dict[str, Query] = {
     "route_delay_matrix": delivery.route_delay_matrix,
 }
 
+# The table behind each chart, with the column that is added up as its check figure.
+CHARTS: dict[str, tuple[Query, str]] = {
+    "executive_kpis": (orders.executive_kpis, "total_gmv"),
+    "monthly_gmv_vs_average": (sales.monthly_gmv_vs_average, "gmv"),
+    "state_map_points": (geography.state_map_points, "total_gmv"),
+    "top_categories": (categories.top_categories, "gross_revenue"),
+    "on_time_rate_by_state": (delivery.on_time_rate_by_state, "on_time_orders"),
+    "route_delay_matrix": (delivery.route_delay_matrix, "avg_delay_days"),
+    "delivery_trend": (delivery.delivery_trend, "on_time_rate_pct"),
+    "review_score_histogram": (reviews.review_score_histogram, "order_count"),
+    "delay_vs_review_by_state": (reviews.delay_vs_review_by_state, "avg_review_score"),
+    "delay_review_trend": (reviews.delay_review_trend, "slope"),
+    "category_review_scores": (categories.category_review_scores, "avg_review_score"),
+    "seller_quadrants": (sellers.seller_quadrants, "gross_revenue"),
+    "top_sellers": (sellers.top_sellers, "gross_revenue"),
+    "seller_state_distribution": (sellers.seller_state_distribution, "seller_count"),
+    "report_rfm_segments": (rfm.report_rfm_segments, "avg_monetary"),
+    "report_customer_retention": (retention.report_customer_retention, "repeat_buyers"),
+}
+
 _SNAPSHOT_FOLDERS = ("snapshot_a", "snapshot_b")
 _SNAPSHOT_SEAL = "_snapshot.json"
 
@@ -101,6 +122,23 @@ def profile_dataset(spark: SparkSession, source: Source, output: str | None = No
     )
 
 
+def refresh_dashboard(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Replace the tables behind the sixteen charts in ``output``, and give a check figure of each.
+
+    Each source table is listed once, before any chart, so all charts show the same contents.
+    """
+    tables = open_tables(spark, source)
+    tables = share_order_facts(tables.replace(**{name: tables[name] for name in TABLES}))
+    queries = {name: query for name, (query, _) in CHARTS.items()}
+    stored = _store(spark, tables, queries, output or new_folder(spark, "dashboard"))
+    return union_all(
+        stored[name].selectExpr(
+            f"{literal(name)} AS chart", "count(*) AS row_count", f"double(sum({column})) AS total"
+        )
+        for name, (_, column) in CHARTS.items()
+    )
+
+
 def _snapshots(spark: SparkSession, output: str) -> list[tuple[int, str]]:
     """The edition and path of both snapshot folders, older first. Edition 0 is none."""
     paths = [f"{output}/{folder}" for folder in _SNAPSHOT_FOLDERS]

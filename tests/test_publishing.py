@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from stallbook import Tables
+from stallbook.operators.orders import orders_full
 from stallbook.plain_sql import plain_sql
 from stallbook.plans import catalog, exports, publishing
 from stallbook.plans.refresh import full_refresh
@@ -122,6 +123,23 @@ def test_a_missing_table_fails_only_the_reports_that_need_it(spark, market, outp
     assert [row.report_name[0] for row in summary if row.status == "failed"] == ["2", "4", "5"]
 
 
+def test_an_unwritable_report_does_not_end_the_export(spark, empty_data, output):
+    report = exports.DAILY_EDITION.reports[exports.MONTHLY_REPORT]
+    edition = exports.Edition({"too long a name" * 30: report, "fine": report}, "%Y", "Queries")
+    export = exports.export_edition(spark, empty_data, edition, output)
+    assert [outcome.status for outcome in export.outcomes] == ["failed", "ok"]
+    assert exports.METADATA in export.datasets
+
+
+def test_the_dashboard_stores_the_table_behind_each_chart(spark, messy_data, output):
+    summary = by(publishing.refresh_dashboard(spark, messy_data, output), "chart")
+    assert len(summary) == 16
+    for name, (_, column) in publishing.CHARTS.items():
+        [figures] = query(messy_data, f"SELECT count(*), sum({column}) FROM ({SQL[name]})")
+        assert summary[name][1:] == pytest.approx(figures)
+        assert_stored(spark, f"{output}/{name}.parquet", name, messy_data)
+
+
 def test_the_manifest_gives_each_reports_outcome(spark, empty_data):
     fields = dict(exports.export_manifest(spark, empty_data, author="Data team").collect())
     assert (fields["Author"], fields["7_Customer_Retention"]) == ("Data team", "ok, 1 rows")
@@ -145,7 +163,7 @@ def test_bucketed_tables_join_on_the_order_without_a_shuffle(spark, settings, me
     catalog.save_to_catalog(spark, messy_data, database="market", buckets=4)
     tables = Tables.from_catalog(spark, "market")
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        orders = catalog.VIEWS["v_orders_full"](spark, tables)
+        orders = orders_full(spark, tables)
         assert_matches_sql(orders, SQL["orders_full"], messy_data)
     plan = orders._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(customer_id" in plan and "hashpartitioning(order_id" not in plan
