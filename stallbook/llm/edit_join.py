@@ -7,18 +7,22 @@ the few substrings that could be a segment of a line of its own length or a litt
 Lines made from one template crowd into one bucket. Crowded buckets are split again in two ways,
 neither of which loses a pair: by the segments of what is left without the bucket's common
 beginning and ending, and then by parts of the alphabet. What is crowded even then is cut into
-tiles of bounded size, which spreads its comparisons over tasks.
+tiles of bounded size, which spreads its comparisons over tasks. Within a bucket or tile, only lines
+with nearly the same counts of characters become a pair whose distance is computed.
 """
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.documents import bind
 from stallbook.llm.edit_distance import common_prefix_length, within_edits
 from stallbook.llm.storage import Store
 
+_CHARACTERS_PER_PART = 32
+_COUNTED_KINDS = 32
+
 
 def similar_lines(lines: DataFrame, max_edits: int, bucket_lines: int, store: Store) -> DataFrame:
     """Pairs of rows within ``max_edits``, as structs ``one`` and ``other``; each at least once.
@@ -28,18 +32,22 @@ def similar_lines(lines: DataFrame, max_edits: int, bucket_lines: int, store: St
     """
     hits = _hits(_by_segments(lines, F.lit(0), F.col("line"), max_edits), store)
     involved = store(lines.join(hits.hint("shuffle_hash"), "line_id", "left_semi"), "near-lines")
+    texts = involved.select("line_id", "line")
     crowded = F.col("size") > bucket_lines
     settled = []
     for split in (_by_core_segments, _by_alphabet_parts):
         if hits.where(crowded).isEmpty():
             break
         settled.append(hits.where(~crowded))
-        members = hits.where(crowded).join(involved.select("line_id", "line"), "line_id")
-        entries = split(store(members, "crowded-lines"), max_edits, store)
-        hits = _hits(store(entries, "finer-keys"), store)
-    hits = reduce(DataFrame.unionByName, settled, hits)
-
-    members = hits.join(involved.select("line_id", F.struct("*").alias("row")), "line_id")
+        members = store(hits.where(crowded).join(texts, "line_id"), "crowded-lines")
+        hits = _hits(split(members, max_edits, store), store)
+
+    members = (
+        reduce(DataFrame.unionByName, settled, hits)
+        .join(involved.select("line_id", F.struct("*").alias("row")), "line_id")
+        .join(store(_character_counts(texts), "character-counts"), "line_id")
+        .withColumn("row", F.col("row").withField("counts", F.col("counts")))
+    )
     tiles = F.ceil(F.col("size") / bucket_lines)
     indexed = members.where("indexed").select(
         "key", F.pmod(F.xxhash64("line_id"), tiles).alias("tile"), F.col("row").alias("one")
@@ -52,8 +60,19 @@ def similar_lines(lines: DataFrame, max_edits: int, bucket_lines: int, store: St
     )
     one, other = F.col("one.line_id"), F.col("other.line_id")
     due = F.when(F.col("indexed"), one < other).otherwise(one != other)
-    similar = F.when(due, within_edits(F.col("one.line"), F.col("other.line"), max_edits))
-    return probes.join(indexed, ["key", "tile"]).where(similar).select("one", "other")
+    # An edit changes at most two counts, by one each.
+    changes = (f"abs(one.counts[{kind}] - other.counts[{kind}])" for kind in range(_COUNTED_KINDS))
+    alike = F.expr(" + ".join(changes)) <= 2 * max_edits
+    candidates = probes.join(indexed, ["key", "tile"]).where(due & alike).select("one", "other")
+    return candidates.where(within_edits(F.col("one.line"), F.col("other.line"), max_edits))
+
+
+def _character_counts(texts: DataFrame) -> DataFrame:
+    """Per line, how many of its code points leave each remainder."""
+    characters = texts.select("line_id", F.explode(F.split("line", "")).alias("character"))
+    kinds = characters.select("line_id", (F.ascii("character") % _COUNTED_KINDS).alias("kind"))
+    counts = (F.count_if(F.col("kind") == kind).cast("int") for kind in range(_COUNTED_KINDS))
+    return kinds.groupBy("line_id").agg(F.array(*counts).alias("counts"))
 
 
 def _hits(entries: DataFrame, store: Store) -> DataFrame:
@@ -120,18 +139,33 @@ def _by_core_segments(members: DataFrame, max_edits: int, store: Store) -> DataF
 
 
 def _by_alphabet_parts(members: DataFrame, max_edits: int, _store: Store) -> DataFrame:
-    """Key each line by its characters from one part of the alphabet, for every part.
+    """Split each bucket by its lines' characters from two parts of the alphabet, for any two parts.
 
-    An edit touches at most two of the ``2 * max_edits + 1`` parts, so one part stays unchanged.
+    An edit touches at most two of the ``2 * max_edits + 2`` parts, so two parts stay unchanged.
     """
-    parts = 2 * max_edits + 1
 
-    def key(characters: Column, part: int) -> Column:
-        kept = F.filter(characters, lambda character: F.ascii(character) % parts == part)
-        return F.xxhash64("key", F.lit(part), kept)
+    def signature(part: list[str]) -> Column:
+        others = "[^" + "".join(rf"\x{{{ord(character):x}}}" for character in part) + "]+"
+        return F.xxhash64(F.regexp_replace("line", others, "") if part else F.lit(""))
 
-    keys = bind(
-        F.split("line", ""),
-        lambda characters: F.array(*(key(characters, part) for part in range(parts))),
+    parts = _divide_alphabet(members, 2 * max_edits + 2)
+    signed = members.withColumn("parts", F.array(*map(signature, parts)))
+    keys = (
+        F.xxhash64("key", F.lit(number), F.col("parts")[one], F.col("parts")[other])
+        for number, (one, other) in enumerate(combinations(range(len(parts)), 2))
     )
-    return members.select(F.explode(keys).alias("key"), "line_id", "indexed")
+    each = F.explode(F.array(*keys)).alias("key")
+    return signed.select(each, "line_id", "indexed")
+
+
+def _divide_alphabet(texts: DataFrame, count: int) -> list[list[str]]:
+    """The commonest characters in parts of even weight. Any disjoint parts give the same pairs."""
+    characters = texts.select(F.explode(F.split("line", "")).alias("character"))
+    counts = characters.groupBy("character").count().orderBy(F.desc("count"), "character")
+    weights, parts = [0] * count, [[] for _ in range(count)]
+    for character, weight in dict(counts.take(count * _CHARACTERS_PER_PART)).items():
+        if character.strip():
+            lightest = weights.index(min(weights))
+            weights[lightest] += weight
+            parts[lightest].append(character)
+    return parts
