@@ -2,10 +2,9 @@
 
 A window's hash picks a shard of the sketch, and a 32-bit key that picks its counter in each row.
 Every slab of input sends each shard its own part of the sketch in sparse form: the keys it counted
-once, and those it counted more often. A shard adds these up, and reports where the windows stand
-that were single in their slab but are estimated repeated overall. Counters only ever overestimate,
-so no repeated window is missed. Nothing is broadcast, and a window costs about five bytes to move.
-A frequent window is sent once per slab.
+once, and those it counted more often. A shard adds these up, and answers each slab with the numbers
+of its single windows that are estimated repeated overall. Counters only ever overestimate, so no
+repeated window is missed. Nothing is broadcast, and a frequent window is sent once per slab.
 """
 
 import math
@@ -13,23 +12,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh3_128_digest
 
 from stallbook.llm import tokens
-from stallbook.llm.workers import decoded, pieces
-
-SLAB_BYTES = 4 * 2**20
+from stallbook.llm.workers import decoded, map_slabs, pieces
 
 # One odd multiplier per row of the sketch.
 _ROW_HASHES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
-_PARTS = pa.schema(
-    {"shard": pa.int64(), "once": pa.binary(), "often": pa.binary(), "places": pa.binary()}
-)
-_SUSPECTS = pa.schema({"handle": pa.int64(), "starts": pa.list_(pa.int32())})
+_INTEGERS = pa.list_(pa.int32())
+# One part of each slab carries its texts, their numbers of windows, and those that repeat in it.
+_DIRECTORY = pa.struct({"handles": pa.list_(pa.int64()), "sizes": _INTEGERS, "repeats": _INTEGERS})
+_ANSWERS = pa.schema({"slab": pa.binary(), "numbers": _INTEGERS, "directory": _DIRECTORY})
+_PARTS = pa.schema([("shard", pa.int32()), ("once", _INTEGERS), ("often", _INTEGERS), *_ANSWERS])
+_SUSPECTS = pa.schema({"handle": pa.int64(), "starts": _INTEGERS})
 
 
 def suspected_repeats(texts: DataFrame, window_words: int, width_bits: int) -> DataFrame:
@@ -41,18 +41,20 @@ def suspected_repeats(texts: DataFrame, window_words: int, width_bits: int) -> D
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = max(1, math.ceil(size / 2**width_bits))
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for slab in map(batch.take, pieces(batch["text"], SLAB_BYTES)):
-                parts = pa.array(_sketch_slab(slab, window_words, shards), pa.struct(_PARTS))
-                yield pa.RecordBatch.from_struct_array(parts)
-
     def merge(parts: pa.Table) -> pa.Table:
         return _merge_and_estimate(parts, width_bits)
 
-    parts = texts.select("handle", "text").mapInArrow(sketch, from_arrow_schema(_PARTS))
-    suspects = parts.groupBy("shard").applyInArrow(merge, from_arrow_schema(_SUSPECTS))
-    return suspects.groupBy("handle").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    texts = texts.select("handle", "text")
+    return (
+        map_slabs(texts, lambda slab: _sketch_slab(slab, window_words, shards), _PARTS)
+        .repartitionById(shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(merge, from_arrow_schema(_ANSWERS))
+        .groupBy("slab")
+        .applyInArrow(_locate, from_arrow_schema(_SUSPECTS))
+        .groupBy("handle")
+        .agg(F.flatten(F.collect_set("starts")).alias("starts"))
+    )
 
 
 class CountMin:
@@ -65,76 +67,82 @@ class CountMin:
     def add(self, keys: np.ndarray, count: int) -> None:
         for row, cells in self._cells(keys):
             cells.sort()
-            row[cells] = np.minimum(row[cells] + count, 2)
+            row[cells] = np.minimum(row.take(cells) + count, 2)
             row[cells[1:][cells[1:] == cells[:-1]]] = 2
 
     def estimate(self, keys: np.ndarray) -> np.ndarray:
         return np.minimum.reduce([row.take(cells) for row, cells in self._cells(keys)])
 
     def _cells(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        keys = keys.astype(np.uint32)
         return zip(self._rows, ((keys * factor) >> self._shift for factor in _ROW_HASHES))
 
 
 def as_lists(values: np.ndarray, firsts: np.ndarray) -> pa.ListArray:
-    """``values`` as lists of integers, a new one beginning at each of ``firsts``."""
+    """``values`` as lists of 32-bit integers, a new one beginning at each of ``firsts``."""
     offsets = np.append(firsts, len(values)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values.astype(np.int32))
 
 
-def _sketch_slab(slab: pa.RecordBatch, window_words: int, shards: int) -> list[tuple]:
+def _sketch_slab(slab: pa.RecordBatch, window_words: int, shards: int) -> Iterator[pa.RecordBatch]:
     parts = (_windows(slab.take(rows), window_words) for rows in pieces(slab["text"]))
-    hashes, handles, starts = map(np.concatenate, zip(*parts))
+    hashes, handles, sizes = map(np.concatenate, zip(*parts))
+    if not len(hashes):
+        return
     order = np.argsort(hashes)
     firsts, counts = tokens.runs(hashes[order])
-    single = np.zeros(len(hashes), bool)
-    single[order[firsts[counts == 1]]] = True
-
-    sent = np.sort(order[firsts])
-    homes = ((hashes[sent] >> np.uint64(32)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    by_home = np.argsort(homes, kind="stable")
-    sent, homes, keys = sent[by_home], homes[by_home], hashes.astype("<u4")
-    rows = []
-    for first, count in zip(*tokens.runs(homes)):
-        windows = sent[first : first + count]
-        once, often = windows[single[windows]], windows[~single[windows]]
-        places = _pack_places(handles[once], starts[once])
-        rows.append((int(homes[first]), keys[once].tobytes(), keys[often].tobytes(), places))
-    if not single.all():
-        # Windows that repeat within the slab need no estimate. Any shard can pass them on.
-        places = _pack_places(handles[~single], starts[~single])
-        rows.append((int(handles[0]) % shards, b"", b"", places))
-    return rows
+    numbers, single = order[firsts], counts == 1
+    keys = hashes[numbers]
+    homes = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
+    reached = homes[tokens.runs(homes)[0]]
+
+    def per_shard(values: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
+        return as_lists(values[chosen], np.searchsorted(homes[chosen], reached))
+
+    repeats = order[np.repeat(~single, counts)].astype(np.int32)
+    directory = pa.array([(handles, sizes.astype(np.int32), repeats)], _DIRECTORY)
+    name = xxh3_128_digest(handles.tobytes())
+    carrier = np.arange(len(reached)) == int.from_bytes(name) % len(reached)
+    columns = {
+        "shard": reached,
+        "once": per_shard(keys, single),
+        "often": per_shard(keys, ~single),
+        "slab": pa.repeat(name, len(reached)),
+        "numbers": per_shard(numbers, single),
+        "directory": directory.take(pa.array(np.zeros_like(reached), mask=~carrier)),
+    }
+    yield pa.record_batch(columns, schema=_PARTS)
 
 
 def _windows(piece: pa.RecordBatch, window_words: int) -> tuple[np.ndarray, ...]:
     words = tokens.split_words(decoded(piece["text"].to_pylist()), tokens.verbatim_alphabet())
-    hashes, firsts = tokens.grams(words.hashes(), words.owners, window_words)
-    starts = tokens.ranges(0, words.counts())[firsts].astype(np.int32)
-    return hashes, piece["handle"].to_numpy()[words.owners[firsts]], starts
-
-
-def _pack_places(handles: np.ndarray, starts: np.ndarray) -> bytes:
-    """Differences between neighbours, which compress to about a byte per window."""
-    changes = np.diff(handles, prepend=0).astype("<i8"), np.diff(starts, prepend=0).astype("<i4")
-    return zstandard.compress(b"".join(change.tobytes() for change in changes), 1)
-
-
-def _unpack_places(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    raw = zstandard.decompress(packed)
-    count = len(raw) // 12
-    return np.frombuffer(raw, "<i8", count).cumsum(), np.frombuffer(raw[8 * count :], "<i4").cumsum()
+    hashes, _ = tokens.grams(words.hashes(), words.owners, window_words)
+    return hashes, piece["handle"].to_numpy(), np.maximum(words.counts() - window_words + 1, 0)
 
 
 def _merge_and_estimate(parts: pa.Table, width_bits: int) -> pa.Table:
+    once, often, numbers = (_flat(parts[name]) for name in ("once", "often", "numbers"))
     sketch = CountMin(width_bits)
-    for column, count in (("once", 1), ("often", 2)):
-        sketch.add(np.frombuffer(b"".join(parts[column].to_pylist()), "<u4"), count)
-    suspects = []
-    for once, places in zip(parts["once"], parts["places"]):
-        handles, starts = _unpack_places(places.as_py())
-        if keys := once.as_py():
-            repeated = sketch.estimate(np.frombuffer(keys, "<u4")) > 1
-            handles, starts = handles[repeated], starts[repeated]
-        firsts, _ = tokens.runs(handles)
-        suspects.append(pa.record_batch([handles[firsts], as_lists(starts, firsts)], _SUSPECTS))
-    return pa.Table.from_batches(suspects, _SUSPECTS).combine_chunks()
+    sketch.add(once, 1)
+    sketch.add(often, 2)
+    repeated = np.flatnonzero(sketch.estimate(once) > 1)
+    lengths = pc.list_value_length(parts["once"]).to_numpy()
+    answers = as_lists(numbers[repeated], np.searchsorted(repeated, np.cumsum(lengths) - lengths))
+    has_news = pc.or_(pc.greater(answers.value_lengths(), 0), parts["directory"].is_valid())
+    return pa.table([parts["slab"], answers, parts["directory"]], _ANSWERS.names).filter(has_news)
+
+
+def _locate(answers: pa.Table) -> pa.Table:
+    """Turn the numbers of a slab's suspected windows into starts within their texts."""
+    directory = answers["directory"].drop_null()[0]
+    handles, sizes, repeats = (directory[field.name].values.to_numpy() for field in _DIRECTORY)
+    suspected = np.zeros(sizes.sum(), bool)
+    suspected[repeats] = suspected[_flat(answers["numbers"])] = True
+    owners = np.repeat(np.arange(len(sizes)), sizes)[suspected]
+    firsts, _ = tokens.runs(owners)
+    starts = as_lists(tokens.ranges(0, sizes)[suspected], firsts)
+    return pa.table([handles[owners[firsts]], starts], schema=_SUSPECTS)
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()

@@ -15,10 +15,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from stallbook.llm import tokens
-from stallbook.llm.count_min import SLAB_BYTES, as_lists, suspected_repeats
+from stallbook.llm.count_min import as_lists, suspected_repeats
 from stallbook.llm.documents import IDENTITY, attach, identity
 from stallbook.llm.storage import scratch_tables, stored
-from stallbook.llm.workers import pieces, ship_package, text_bytes
+from stallbook.llm.workers import map_slabs, text_bytes
 
 _WINDOWS = pa.schema(
     {
@@ -43,12 +43,6 @@ def remove_repeated_passages(
     id, stay. A null text has no words, texts of any length are read whole, repeated rows get equal
     results, and no rows give no rows. ``sketch_width_bits`` affects only the plan.
     """
-    ship_package(docs.sparkSession)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for slab in map(batch.take, pieces(batch["text"], SLAB_BYTES)):
-                yield from _group_within_slab(slab, window_words)
 
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
         results = (_cut(text.as_py(), found, window_words) for text, found in zip(texts, starts))
@@ -58,7 +52,11 @@ def remove_repeated_passages(
     texts = texts.withColumn("handle", F.xxhash64(*IDENTITY))
     with scratch_tables() as store:
         suspects = store(suspected_repeats(texts, window_words, sketch_width_bits), "suspects")
-        windows = texts.join(suspects, "handle").mapInArrow(digest, from_arrow_schema(_WINDOWS))
+        windows = map_slabs(
+            texts.join(suspects, "handle"),
+            lambda slab: _group_within_slab(slab, window_words),
+            _WINDOWS,
+        )
         earliest = F.min("doc").over(Window.partitionBy("digest_high", "digest_low"))
         repeats = (
             windows.withColumn("beaten", F.col("beaten") | (F.col("doc") > earliest))
