@@ -63,8 +63,9 @@ def _within_band(left: Column, right: Column, max_edits: int) -> Column:
         return F.array(*vectors)
 
     def read(state: Column, position: Column) -> Column:
+        character = right[position]
         bits = (
-            F.when(F.get(left, position + bit - max_edits) == right[position], 1 << bit).otherwise(0)
+            F.when(F.get(left, position + bit - max_edits) == character, 1 << bit).otherwise(0)
             for bit in range(2 * max_edits + 1)
         )
         advanced = bind(either(*bits).cast("long"), lambda equal: advance(state, equal))

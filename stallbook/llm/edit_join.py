@@ -27,7 +27,7 @@ _COUNTED_KINDS = 32
 def similar_lines(lines: DataFrame, max_edits: int, bucket_lines: int, store: Store) -> DataFrame:
     """Pairs of rows within ``max_edits``, as structs ``one`` and ``other``; each at least once.
 
-    ``lines`` is a stored table with a unique ``line_id``, a non-null ``line`` and any other columns.
+    ``lines`` is a stored table with a unique ``line_id``, a non-null ``line`` and other columns.
     A bucket is crowded beyond ``bucket_lines`` indexed lines.
     """
     hits = _hits(_by_segments(lines, F.lit(0), F.col("line"), max_edits), store)
@@ -100,7 +100,7 @@ def _by_segments(rows: DataFrame, bucket: Column, text: Column, max_edits: int)
 
     def key(shortfall: int, segment: int, shift: int) -> Column:
         length = F.col("length") - shortfall
-        start, end = ((length * cut / (max_edits + 1)).cast("int") for cut in (segment, segment + 1))
+        start, end = ((length * (segment + side) / (max_edits + 1)).cast("int") for side in (0, 1))
         piece = F.substring("text", start + shift + 1, end - start)
         return F.xxhash64("bucket", length, F.lit(segment), piece)
 
@@ -135,7 +135,8 @@ def _by_core_segments(members: DataFrame, max_edits: int, store: Store) -> DataF
         "key", "head", F.least(tail, F.col("shortest") - F.col("head")).alias("tail")
     )
     core = F.substring(line, F.col("head") + 1, F.length(line) - F.col("head") - F.col("tail"))
-    return _by_segments(members.join(store(affixes, "affixes"), "key"), F.col("key"), core, max_edits)
+    members = members.join(store(affixes, "affixes"), "key")
+    return _by_segments(members, F.col("key"), core, max_edits)
 
 
 def _by_alphabet_parts(members: DataFrame, max_edits: int, _store: Store) -> DataFrame:

@@ -38,8 +38,9 @@ def plan_mix(
     """
     ship_package(docs.sparkSession)
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    measured = docs.select("source", draw.alias("draw"), word_count().alias("size"))
     with scratch_tables() as store:
-        sizes = store(docs.select("source", draw.alias("draw"), word_count().alias("size")), "sizes")
+        sizes = store(measured, "sizes")
         totals = sizes.groupBy("source").agg(
             F.sum("size").alias("source_size"), F.ceil(F.count("*") / _LOT_DOCUMENTS).alias("lots")
         )

@@ -41,8 +41,8 @@ def judge_by_rules(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     estimate, and each copy gets the result. No rows give no rows.
     """
     measures = stored(_measure(docs).dropDuplicates(IDENTITY), "text-measures")
-    votes = F.array(*_votes().values())
-    patterns = {tuple(pattern): count for pattern, count in measures.groupBy(votes).count().collect()}
+    tallies = measures.groupBy(F.array(*_votes().values()).alias("votes")).count()
+    patterns = {tuple(pattern): count for pattern, count in tallies.collect()}
     good_share, chances = estimate_vote_chances(patterns, len(_votes()))
 
     log_odds = F.lit(_logit(good_share))
@@ -73,7 +73,7 @@ def estimate_vote_chances(
     for _ in range(_MAX_ITERATIONS):
         beliefs = [_posterior(pattern, good_share, chances) for pattern, _ in counted]
         good = [(pattern, count * belief) for (pattern, count), belief in zip(counted, beliefs)]
-        bad = [(pattern, count * (1 - belief)) for (pattern, count), belief in zip(counted, beliefs)]
+        bad = [(pattern, patterns[pattern] - count) for pattern, count in good]
         chances = [
             {
                 vote: (_chance(good, rule, vote, prior[0]), _chance(bad, rule, vote, prior[1]))
@@ -164,7 +164,7 @@ def _measure(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Only texts with such a window are sorted."""
+    """How many words lie in a window that occurs twice. Only texts that have one are sorted."""
     starts = F.sequence(F.lit(1), F.size(words) - _WINDOW_WORDS + 1)
     windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, _WINDOW_WORDS)))
 

@@ -30,16 +30,20 @@ UNREPEATED_WORDS_SQL = r"""
     ), windows AS (
         SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead AS size
         FROM words
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING)
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING
+        )
     ), judged AS (
         SELECT *, size = 13 AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats
         FROM windows
     ), covered AS (
-        SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone
+        SELECT *, bool_or(repeats) OVER behind AS gone
         FROM judged
+        WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING)
     )
     SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
-           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), ''))
+               AS kept_sha256
     FROM documents LEFT JOIN covered USING (doc_id)
     GROUP BY doc_id
 """

@@ -99,7 +99,8 @@ def _shards(points: DataFrame, radius: int, shard_points: int, store: Store) ->
 
     distance = F.bit_count(F.expr("(fingerprint ^ vantage) & bits"))
     sides = F.array(
-        F.when(distance <= F.col("limit") + F.col("margin"), 0), F.when(distance > F.col("limit"), 1)
+        F.when(distance <= F.col("limit") + F.col("margin"), 0),
+        F.when(distance > F.col("limit"), 1),
     )
     level = points.select(
         F.explode(F.lit(list(_HALVES))).alias("half"),

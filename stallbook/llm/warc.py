@@ -1,7 +1,7 @@
 """Web archives in which each payload is stored once, and its repeats are revisit records.
 
-A *capture* has a ``page_id``, a ``url``, a time ``captured_at``, an ``http_head`` and a ``payload``.
-Which of them repeat is decided on their headers alone.
+A *capture* has a ``page_id``, a ``url``, a time ``captured_at``, an ``http_head`` and a
+``payload``. Which of them repeat is decided on their headers alone.
 """
 
 import gzip
@@ -28,7 +28,7 @@ _MAX_MEMBER_BYTES = 2**24 - 1
 
 
 def captures_of_pages(pages: DataFrame, captured_at: datetime | None = None) -> DataFrame:
-    """Pages (page_id, url, html) as captures made at one time, by default now. Null html is empty."""
+    """Pages (page_id, url, html) as captures at one time, by default now. Null html is empty."""
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
     return pages.select(
         F.col("page_id").cast("long"),

@@ -59,5 +59,6 @@ def test_exact_edited_and_partial_copies_are_found_and_quotations_are_not(spark,
 def test_an_item_that_leaked_everywhere_is_still_found(spark):
     item = prose("item", 20)
     docs = documents(spark, [(number, f"{prose(number, 5)} {item}") for number in range(500)])
-    assert find_contamination(docs, benchmark_of(spark, [item])).where("contaminated").count() == 500
+    judged = find_contamination(docs, benchmark_of(spark, [item]))
+    assert judged.where("contaminated").count() == 500
     assert find_contamination(docs, benchmark_of(spark, [])).where("contaminated").isEmpty()

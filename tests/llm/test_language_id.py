@@ -15,7 +15,7 @@ LETTERS = {"aa": "aeioklmn", "bb": "aeiostvz", "cc": "aeiжяюцн"}
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 80, letters), lang) for lang, letters in LETTERS.items() for n in range(30)]
+    rows = [(n, prose(n, 80, LETTERS[lang]), lang) for lang in LETTERS for n in range(30)]
     return train_language_model(documents(spark, [*rows, (99, "123", "dd"), (98, "word", None)]))
 
 

@@ -48,7 +48,8 @@ def test_the_join_finds_what_comparing_all_pairs_finds(spark, max_edits, bucket_
     draw = random.Random(max_edits)
     bases = ["abababababab", "é" * 9, "abc", *(prose(seed, 4) for seed in range(5))]
     lines = [edited(draw, draw.choice(bases), draw.randrange(7), "abé ]^") for _ in range(260)]
-    lines += [f"Posted by {prose(seed, 1, 'abcd')} at noon" for seed in range(80)] + ["", " " * 9] * 2
+    lines += [f"Posted by {prose(seed, 1, 'abcd')} at noon" for seed in range(80)]
+    lines += ["", " " * 9] * 2
     draw.shuffle(lines)
     texts = ["\n".join(lines[start : start + 8]) for start in range(0, len(lines), 8)]
 

@@ -60,7 +60,11 @@ OPERATORS = {
         {1: 60, 3: 0, 4: 0, 6: 40_032},
     ),
     "decontamination": (decontaminate, "contaminated", {1: False, 3: False, 4: False, 6: True}),
-    "substring_dedup": (remove_repeated_passages, "n_removed", {1: 0, 2: 60, 3: 0, 6: 30, None: 60}),
+    "substring_dedup": (
+        remove_repeated_passages,
+        "n_removed",
+        {1: 0, 2: 60, 3: 0, 6: 30, None: 60},
+    ),
     "simhash": (group_near_duplicates, "component_id", {1: 1, 2: 1, 3: 3, 4: 3, 6: 6, None: 1}),
     "quality_rules": (judge_by_rules, "kept", {1: True, 3: False, 4: False, 6: True, None: True}),
 }

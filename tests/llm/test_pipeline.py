@@ -50,7 +50,8 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
 
 
 def test_null_empty_and_long_texts_pass_through_all_stages(spark, tmp_path):
-    rows = [(1, None), (2, ""), (None, None), (3, prose(3, 30_000)), *((n, "") for n in range(4, 20))]
+    rows = [(1, None), (2, ""), (None, None), (3, prose(3, 30_000))]
+    rows += [(n, "") for n in range(4, 20)]
     folder = write_folder(tmp_path, rows, [(n, 1) for n in range(20)], [(None, None)])
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == {1, 3}
 

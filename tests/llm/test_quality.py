@@ -50,7 +50,7 @@ def plain_measures(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     counts = Counter(windows)
-    repeated = {at + step for at, seen in enumerate(windows) if counts[seen] > 1 for step in range(8)}
+    repeated = {at + n for at, seen in enumerate(windows) if counts[seen] > 1 for n in range(8)}
     return (
         len(words),
         sum(map(len, words)),

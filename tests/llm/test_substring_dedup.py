@@ -28,8 +28,8 @@ def test_passages_go_as_a_dictionary_of_all_windows_says(spark, window_words, wi
     draw = random.Random(window_words)
     shared = [prose(seed, 11 + seed) for seed in range(6)] + ["la " * 30, "La la\0 é " * 9]
     texts = [
-        draw.choice(" \t\n\v").join(draw.choice([*shared, prose(draw.random(), 9)]) for _ in range(n))
-        for n in [draw.randrange(5) for _ in range(60)]
+        space.join(draw.choice([*shared, prose(draw.random(), 9)]) for _ in range(number % 5))
+        for number, space in enumerate(draw.choices(" \t\n\v", k=60))
     ]
 
     result = remove_repeated_passages(documents(spark, enumerate(texts)), window_words, width_bits)
@@ -55,7 +55,7 @@ def test_the_sketch_never_underestimates(width_bits):
 
 def test_the_sketch_clears_nearly_all_single_windows(spark):
     rows = [(number, f"{prose(number, 500)} {prose('shared', 13)}") for number in range(40)]
-    texts = documents(spark, rows).select(F.col("doc_id").alias("handle"), F.encode("text", "utf-8"))
+    texts = documents(spark, rows).select("doc_id", F.encode("text", "utf-8"))
 
     suspects = suspected_repeats(texts.toDF("handle", "text"), 13, width_bits=15).collect()
 

@@ -89,9 +89,9 @@ def test_archives_are_deduplicated_across_crawls_without_losing_a_payload(spark,
 
 
 def test_a_revisit_without_its_response_stops_the_rewrite(spark, tmp_path, output):
-    record = b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <lost>\r\nContent-Length: 0\r\n\r\n"
+    record = b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <r1>\r\nContent-Length: 0\r\n\r\n"
     (tmp_path / "crawl.warc").write_bytes(record)
-    with pytest.raises(ValueError, match="<lost>"):
+    with pytest.raises(ValueError, match="<r1>"):
         warc.deduplicate_archives(spark, str(tmp_path), output)
 
 
