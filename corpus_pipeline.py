@@ -46,7 +46,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that copies an item of the folder's ``benchmark``; null and empty texts stay."""
+    """Drop each row that copies a ``benchmark`` item of the folder; null and empty texts stay."""
     judged = find_contamination(_set_aside(docs), read_table(spark, sf_dir, "benchmark"))
     return judged.where(~F.col("contaminated")).select("row.*")
 
