@@ -1,6 +1,6 @@
 """Applying order changes to stored tables instead of reloading them."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,15 +85,16 @@ class OrderStore(VersionedTable):
             starting, updates = (rows.join(ids, "order_id", "semi") for rows in (starting, updates))
         newest = newest_updates(updates)
         # The semi join lets Spark broadcast few updates, where an outer join would shuffle all.
-        updated = starting.join(newest, "order_id", "semi").selectExpr("order_id", "'updated' origin")
-        changed = newest.join(updated.distinct(), "order_id", "left").fillna({"origin": "inserted"})
+        known = starting.join(newest, "order_id", "semi").select("order_id").distinct()
+        updated = known.withColumn("origin", F.lit("updated"))
+        changed = newest.join(updated, "order_id", "left").fillna({"origin": "inserted"})
         kept = starting.join(newest, "order_id", "anti").withColumn("origin", F.lit("kept"))
         return kept.unionByName(changed)
 
     def _updates(self, parts: Mapping[str, str]) -> DataFrame:
         return self.read_folders(parts[name] for name in parts if name != _START)
 
-    def _append(self, updates: DataFrame, level: int, replacing: list[str] | tuple = ()) -> None:
+    def _append(self, updates: DataFrame, level: int, replacing: Collection[str] = ()) -> None:
         self.commit(newest_updates(updates), f"{level}-{self.manifest().version + 1}", replacing)
 
 

@@ -51,8 +51,8 @@ _PAYMENTS_PER_ORDER = f"""(
     SELECT order_id, {_ROW_COUNT} AS payment_rows,
            sum(payment_value) AS paid, count(payment_value) AS paid_count,
            max(payment_installments) AS payment_installments,
-           if(count(payment_type) > 0, array_join(sort_array(collect_set(payment_type)), ', '), NULL)
-               AS payment_type
+           if(count(payment_type) > 0,
+              array_join(sort_array(collect_set(payment_type)), ', '), NULL) AS payment_type
     FROM order_payments GROUP BY order_id)"""
 
 ORDERS_FULL = f"""
@@ -168,7 +168,8 @@ GEO_ORDERS = f"""
     SELECT customer_state,
            count(DISTINCT order_id) AS total_orders,
            double(sum(paid * per_payment)) AS total_gmv,
-           {_ratio("sum(paid * per_payment)", "sum(paid_count * per_payment)", 2)} AS avg_order_value,
+           {_ratio("sum(paid * per_payment)", "sum(paid_count * per_payment)", 2)}
+               AS avg_order_value,
            {_ratio("sum(score_sum * per_review)", "sum(score_count * per_review)", 3)}
                AS avg_review_score,
            {_mean(_seconds(ESTIMATED, DELIVERED), "per_payment * payment_rows", 1, SECONDS_PER_DAY)}

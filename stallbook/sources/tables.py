@@ -90,7 +90,9 @@ class Tables:
         return cls(lambda name: read_table(spark, folder, TABLES[name]), unique_keys, names)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str, unique_keys: bool = False) -> "Tables":
+    def from_catalog(
+        cls, spark: SparkSession, database: str, unique_keys: bool = False
+    ) -> "Tables":
         """Tables in a catalog database. Anyone may write to those, so keys are not trusted."""
         names = {name: f"{identifier(database)}.{name}" for name in TABLES}
         return cls(lambda name: spark.table(names[name]), unique_keys, names)

@@ -62,7 +62,7 @@ def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 @contextmanager
 def temporary_lookup(rows: DataFrame, key: str) -> Iterator[DataFrame]:
-    """A temporary table, bucketed and sorted by ``key``, so that no join on it shuffles it again."""
+    """A temporary table, bucketed and sorted by ``key``, so that joins need not shuffle it."""
     spark = rows.sparkSession
     folder, name = new_folder(spark, "lookup"), f"stallbook_lookup_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -20,7 +20,8 @@ def test_saved_tables_keep_repeated_keys_and_still_count_right(spark, market):
     assert summary["customers"][1:] == ("customer_id", 3, 4, 1)
     assert summary["geolocation"][1:] == ("geolocation_zip_code_prefix", 0, 0, 0)
     other = spark.newSession()
-    assert only(repeat_purchase_rate(other, Tables.from_catalog(other, "marketplace")))[1:3] == (1, 0)
+    buyers = only(repeat_purchase_rate(other, Tables.from_catalog(other, "marketplace")))
+    assert (buyers.one_time_buyers, buyers.repeat_buyers) == (1, 0)
 
 
 def test_stored_views_outlive_their_session_and_follow_a_replaced_table(spark, tmp_path):

@@ -73,7 +73,8 @@ def test_many_small_merges_are_compacted_and_old_versions_expire(spark, output,
         orders.merge(updates_of(spark, order_row("o", f"state {number}"), first_id=number))
 
     assert orders.read().select("order_status", "origin").collect() == [("state 5", "inserted")]
-    assert (len(orders.manifest().parts), rows_on_disk(output), orders.unused_folders()) == (2, 2, [])
+    assert len(orders.manifest().parts) == rows_on_disk(output) == 2
+    assert orders.unused_folders() == []
 
 
 def test_a_merge_that_stops_while_committing_can_be_run_again(spark, market, output, monkeypatch):

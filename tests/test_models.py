@@ -56,7 +56,8 @@ def test_clusters_are_converged_and_nearly_as_tight_as_the_best_of_ten(spark, re
 def test_close_buyers_and_an_outlier_still_give_six_clusters(spark, market):
     for number, amount in enumerate([*(round(100 + cent / 100, 2) for cent in range(250)), 10**7]):
         market.order(f"o{number}", payments=(amount,))
-    assert {row.cluster for row in customer_clusters(spark, market.write()).collect()} == {*range(6)}
+    people = customer_clusters(spark, market.write()).collect()
+    assert {row.cluster for row in people} == set(range(6))
 
 
 @pytest.mark.parametrize("amounts", [(), (7,), (0.1,) * 7, (5, 5, 5, 900), (1, 900, 901, 902)])

@@ -113,7 +113,8 @@ def test_salting_changes_no_result(spark, settings, hot_data, monkeypatch):
 
     assert salted["orders_full"] == salted["cohort_lifetime_value"] == {"customer"}
     assert salted["category_performance"] == {"order", "product"}
-    assert salted["seller_metrics"] == salted["delay_review_correlation"] == {"order", "customer"}
+    # The seller view stores its totals, so their joins show in a query that does not.
+    assert salted["top_sellers"] == salted["delay_review_correlation"] == {"order", "customer"}
     assert salted["delivery_by_state"] == {"order", "customer", "seller"}
     assert salted["seller_shipping_sla"] == {"order"}
     assert salted["monthly_gmv_trend"] == set()

@@ -15,6 +15,7 @@ from stallbook.schema import TABLES
 from stallbook.streaming.load_stream import stream_csv_load
 from stallbook.streaming.order_streams import stream_monthly_gmv, stream_order_state
 from stallbook.streaming.review_streams import stream_daily_reviews, stream_late_one_star_alerts
+from stallbook.streaming.totals import RunningTotals
 from tests import csv_model
 from tests.compare import assert_matches_sql, assert_same_rows, stored_rows
 from tests.market import PURCHASE, order_row, write_rows
@@ -96,6 +97,18 @@ def test_csv_files_are_loaded_once_as_they_arrive(spark, tmp_path, output):
     assert_same_rows(stored_rows(output, "sellers"), sellers)
 
 
+def test_batches_of_payments_read_no_raw_orders_or_customers(spark, messy_data, monkeypatch):
+    add, read = RunningTotals.add, []
+
+    def note_inputs(totals, rows, batch_id):
+        read.extend(rows.inputFiles())
+        add(totals, rows, batch_id)
+
+    monkeypatch.setattr(RunningTotals, "add", note_inputs)
+    stream_monthly_gmv(spark, messy_data)
+    assert read and not any("order_headers" in path or "customers" in path for path in read)
+
+
 def test_a_stream_without_records_reports_no_table(spark, empty_data):
     assert stream_csv_load(spark, empty_data).collect() == []
 

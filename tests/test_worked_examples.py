@@ -53,7 +53,8 @@ def test_an_item_counts_per_review_unless_corrected(spark, market):
     assert only(categories.category_performance(spark, folder)) == (*category, 180, 30, 4, 4.5, 100)
     corrected = only(categories.category_performance_corrected(spark, folder))
     assert corrected == (*category, 170, 34, 4.4, 4.5, 100)
-    assert only(sellers.seller_metrics_corrected(spark, folder))[3:] == (5, 5, 170, 34, 4.5, 2, 1, 1)
+    seller = only(sellers.seller_metrics_corrected(spark, folder))
+    assert seller[3:] == (5, 5, 170, 34, 4.5, 2, 1, 1)
     month = only(sales.monthly_gmv_trend_corrected(spark, folder))
     assert month == (date(2018, 1, 1), 5, 5, 192, 32, 11.5, None, 192)
 
@@ -71,7 +72,10 @@ def test_checks_count_each_kind_of_breach(spark, market):
 
     assert_same_rows(
         breaches(quality.check_primary_keys),
-        [("sellers", "seller_id", 2, 1, 2), ("order_payments", "order_id,payment_sequential", 0, 1, 1)],
+        [
+            ("sellers", "seller_id", 2, 1, 2),
+            ("order_payments", "order_id,payment_sequential", 0, 1, 1),
+        ],
     )
     assert_same_rows(
         breaches(quality.check_foreign_keys),
