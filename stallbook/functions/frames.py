@@ -27,3 +27,11 @@ def summary_rows(rows: DataFrame, summaries: Iterable[Mapping[str, object]]) ->
         for summary in summaries
     )
     return rows.selectExpr(f"inline(array({', '.join(structs)}))")
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, which is in lower case, lengthened until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name

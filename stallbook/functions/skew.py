@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.frames import unused_name
+
 # A key is hot from about this many rows, which one task would still join within seconds.
 HOT_KEY_ROWS = 250_000
 
@@ -45,23 +47,44 @@ def hot_keys(rows: DataFrame, key: str) -> list:
         return []
     fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / HOT_KEY_ROWS)
     counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    hottest = counts.where(F.col("count") >= fraction * HOT_KEY_ROWS).orderBy(F.desc("count"))
-    return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
+    return largest_groups(counts, key, "count", fraction)
+
+
+def largest_groups(groups: DataFrame, key: str, size: str, fraction: float = 1.0) -> list:
+    """The hot values of ``key``, given the ``size`` of each in a ``fraction`` of all rows."""
+    hottest = groups.where(F.col(size) >= fraction * HOT_KEY_ROWS).orderBy(F.desc(size))
+    return [row[key] for row in hottest.select(key).take(MAX_HOT_KEYS)]
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    hot: Sequence,
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
 ) -> DataFrame:
     """A join that spreads the facts of the ``hot`` keys over all shuffle partitions.
 
-    The salt is the task that a fact comes from, which spreads even identical rows and is the same
-    if that task runs again. Only the hot keys' lookup rows are repeated. Without hot keys this is
-    a plain join, whose partitioning the steps before and after it can share.
+    The salt comes from the ``spread_by`` columns, which spread facts that are stored together, and
+    from the reading task, which spreads identical ones. Neither changes if a task runs again. Only
+    the hot keys' lookup rows are repeated. Without hot keys this is a plain join, whose
+    partitioning the steps before and after it can share.
     """
     if not hot:
         return facts.join(lookup, key, how)
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ways = F.when(F.col(key).isin(*hot), salts).otherwise(1)
-    spread = facts.withColumn("_salt", F.spark_partition_id() % ways)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+    salt = unused_name(facts, "_salt")
+    offset = F.pmod(F.xxhash64(*spread_by), salts)
+    spread = facts.withColumn(salt, ((offset + F.spark_partition_id()) % ways).cast("int"))
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return spread.join(repeated, [key, salt], how).drop(salt)
+
+
+def look_up(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """A :func:`salted_join` that samples ``facts`` for its hot keys, which costs one more scan."""
+    return salted_join(facts, lookup, key, hot_keys(facts, key), how, spread_by=spread_by)

@@ -15,7 +15,7 @@ from stallbook.functions.measures import (
     Measure,
 )
 from stallbook.functions.orders import has, is_valid
-from stallbook.functions.skew import broadcast_if_small
+from stallbook.functions.skew import is_small, look_up
 from stallbook.operators.facts import order_facts
 from stallbook.operators.rollups import points_per_zip, review_weight
 from stallbook.sources.tables import Source, Tables, open_tables
@@ -173,5 +173,7 @@ def zip_positions(tables: Tables) -> DataFrame:
 def with_position(rows: DataFrame, positions: DataFrame, party: str) -> DataFrame:
     """Add ``customer_position`` or ``seller_position`` for that ``party``; null where unknown."""
     zip_column = f"{party}_zip_code_prefix"
-    lookup = broadcast_if_small(positions).toDF(zip_column, f"{party}_position")
-    return rows.join(lookup, zip_column, "left")
+    lookup = positions.toDF(zip_column, f"{party}_position")
+    if is_small(positions):
+        return rows.join(F.broadcast(lookup), zip_column, "left")
+    return look_up(rows, lookup, zip_column, "left", spread_by=["order_id"])

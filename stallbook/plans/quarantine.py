@@ -62,7 +62,8 @@ def _flag_matches(
     rows: DataFrame, others: DataFrame, key: str, flag: str, hot: Sequence = ()
 ) -> DataFrame:
     """Add ``flag``, which is null unless ``others``, where the key is unique, has the row's key."""
-    return salted_join(rows, others.select(key, F.lit(True).alias(flag)), key, hot, "left")
+    flags = others.select(key, F.lit(True).alias(flag))
+    return salted_join(rows, flags, key, hot, "left", spread_by=["record_id"])
 
 
 class _Inspection:

@@ -113,7 +113,9 @@ class Tables:
         self, rows: DataFrame, lookup: DataFrame, table: str, key: str, how: str = "inner"
     ) -> DataFrame:
         """Join ``rows``, whose ``key`` comes from ``table``, with that table's hot keys salted."""
-        return salted_join(rows, lookup, key, self._hot_keys(table, key), how)
+        hot = self._hot_keys(table, key)
+        own_key = [column for column in TABLES[table].key if column in rows.columns]
+        return salted_join(rows, lookup, key, hot, how, spread_by=own_key or [key])
 
     def with_sellers(self, items: DataFrame, how: str = "inner") -> DataFrame:
         return self.look_up(items, self.sellers, "order_items", "seller_id", how)

@@ -73,15 +73,19 @@ def test_only_a_really_frequent_value_is_hot(spark):
     assert skew.hot_keys(rows, "even") == []
 
 
-def test_salting_spreads_identical_rows_and_loses_none(spark, settings):
-    facts = spark.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key")
+@pytest.mark.parametrize(
+    ("tasks", "line"), [(16, "1"), (1, "id")], ids=["identical rows", "rows stored together"]
+)
+def test_salting_spreads_a_hot_key_and_loses_no_row(spark, settings, tasks, line):
+    facts = spark.range(90_000, numPartitions=tasks)
+    facts = facts.selectExpr("if(id % 3 = 0, 0, id) AS key", f"{line} AS line")
     lookup = spark.range(80_000).toDF("key")
     with settings(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
-        joined = skew.salted_join(facts, lookup, "key", hot=[0])
-        tasks = joined.where("key = 0").groupBy(F.spark_partition_id()).count().collect()
+        joined = skew.salted_join(facts, lookup, "key", hot=[0], spread_by=["line"])
+        loads = joined.where("key = 0").groupBy(F.spark_partition_id()).count().collect()
         assert joined.count() == facts.join(lookup, "key").count()
-    assert sum(rows for _, rows in tasks) == 30_000
-    assert max(rows for _, rows in tasks) < 15_000
+    assert sum(rows for _, rows in loads) == 30_000
+    assert max(rows for _, rows in loads) < 15_000
 
 
 @pytest.mark.parametrize("name", ["delivery_by_state", "route_delay_matrix"])
@@ -98,9 +102,6 @@ def test_salting_changes_no_result(spark, settings, hot_data, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 500)
     monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
     tables = Tables.from_folder(spark, hot_data)
-    # A hot key is spread by the task that reads it, so there must be several.
-    split = ("order_headers", "order_items", "order_reviews")
-    tables = tables.replace(**{name: tables[name].repartition(5) for name in split})
     statements = plain_sql()
 
     def salted_keys(name):
@@ -118,3 +119,11 @@ def test_salting_changes_no_result(spark, settings, hot_data, monkeypatch):
     assert salted["delivery_by_state"] == {"order", "customer", "seller"}
     assert salted["seller_shipping_sla"] == {"order"}
     assert salted["monthly_gmv_trend"] == set()
+
+
+def test_frequent_zips_are_salted_once_positions_are_large(spark, settings, hot_data, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 500)
+    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
+    with settings(NO_BROADCAST):
+        plan = plan_of(ANALYSES["freight_by_distance"](spark, hot_data))
+    assert re.search(r"hashpartitioning\(customer_zip_code_prefix#\d+, _salt", plan)
