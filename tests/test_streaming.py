@@ -18,7 +18,7 @@ from stallbook.streaming.review_streams import stream_daily_reviews, stream_late
 from stallbook.streaming.totals import RunningTotals
 from tests import csv_model
 from tests.compare import assert_matches_sql, assert_same_rows, stored_rows
-from tests.market import PURCHASE, order_row, write_rows
+from tests.market import DAY, PURCHASE, order_row, write_rows
 
 
 def forget_last_commit(output):
@@ -133,3 +133,20 @@ def test_a_standing_stream_picks_up_files_as_they_arrive(spark, tmp_path, output
             for stream in spark.streams.active:
                 stream.stop()
     assert run.result().select("order_status", "update_id").collect() == [("shipped", 2)]
+
+
+@pytest.mark.parametrize(
+    ("stream", "stateful_steps"), [(stream_daily_reviews, 1), (stream_late_one_star_alerts, 2)]
+)
+def test_one_state_store_drops_redelivered_reviews(spark, tmp_path, output, stream, stateful_steps):
+    late = order_row("o", delay=9 * DAY)
+    write_rows(tmp_path / "order_headers.parquet" / "0.parquet", "order_headers", [late])
+    review = ("r", "o", 1, None, None, PURCHASE)
+    for name in ("0.parquet", "1.parquet"):
+        write_rows(tmp_path / "order_reviews.parquet" / name, "order_reviews", [review] * 2)
+
+    [row] = stream(spark, tmp_path, output, files_per_batch=1).collect()
+
+    assert row.asDict().get("review_count", 1) == 1
+    [state] = Path(output).rglob("state")
+    assert len(list(state.glob("[0-9]*"))) == stateful_steps
