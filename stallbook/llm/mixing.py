@@ -6,7 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.llm.documents import bind, unused_name, with_fields, word_count
+from stallbook.functions.frames import unused_name
+from stallbook.functions.skew import is_small, largest_groups, salted_join
+from stallbook.llm.documents import bind, with_fields, word_count
 from stallbook.llm.storage import Store, scratch_tables, stored
 from stallbook.llm.workers import ship_package
 
@@ -17,10 +19,18 @@ _SHELF_LOTS = 16_384
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """(source, weight), with ``cycle`` repeated over the sources by code point, null last."""
-    position = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    """(source, weight), with ``cycle`` repeated over the sources by code point, null last.
+
+    Sources are numbered within ranges, and only the sizes of the ranges are added up in one place.
+    """
+    ranges = docs.select("source").distinct().repartitionByRange(F.asc_nulls_last("source"))
+    sources = stored(ranges.withColumn("range", F.spark_partition_id()), "source-ranges")
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    offsets = sources.groupBy("range").count().select("range", before.alias("before"))
+    within = F.row_number().over(Window.partitionBy("range").orderBy(F.asc_nulls_last("source")))
+    position = F.col("before") + within - 1
     weight = F.lit([float(weight) for weight in cycle])[position % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    return sources.join(offsets, "range").select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -38,25 +48,33 @@ def plan_mix(
     """
     ship_package(docs.sparkSession)
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    measured = docs.select("source", draw.alias("draw"), word_count().alias("size"))
+    source = _source_key().alias("source")
+    measured = docs.select(source, draw.alias("draw"), word_count().alias("size"))
     with scratch_tables() as store:
         sizes = store(measured, "sizes")
         totals = sizes.groupBy("source").agg(
-            F.sum("size").alias("source_size"), F.ceil(F.count("*") / _LOT_DOCUMENTS).alias("lots")
+            F.count("*").alias("documents"),
+            F.sum("size").alias("source_size"),
+            F.ceil(F.count("*") / _LOT_DOCUMENTS).alias("lots"),
         )
-        given = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
-        weighted = _join_by_source(totals, given, how="left")
+        given = weights.groupBy(source).agg(F.sum("weight").cast("double").alias("weight"))
+        weighted = totals.join(given, "source", "left")
         sources = store(weighted.withColumn("weight", F.greatest("weight", F.lit(0.0))), "sources")
+        hot = largest_groups(sources, "source", "documents")
         targets = sources.withColumn("target", _water_fill(sources, share, max_epochs))
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         targets = targets.withColumn("epochs", epochs)
-        last_lots = _fill_last_epoch(sizes, targets, store)
-        plans = stored(_join_by_source(targets, last_lots, how="left"), "mix")
+        last_lots = _fill_last_epoch(sizes, targets, hot, store)
+        plans = stored(targets.join(last_lots, "source", "left"), "mix")
 
-    name = unused_name(docs, "plan")
+    name, key = unused_name(docs, "plan"), unused_name(docs, "source_key")
     plan = F.col(name)
-    packed = plans.select(F.struct("*").alias(name))
-    planned = docs.join(packed, F.col("source").eqNullSafe(plan["source"]), "left")
+    packed = plans.select(F.col("source").alias(key), F.struct("*").alias(name))
+    keyed = docs.withColumn(key, _source_key())
+    if is_small(plans):
+        planned = keyed.join(F.broadcast(packed), key, "left")
+    else:
+        planned = salted_join(keyed, packed, key, hot, "left", spread_by=["doc_id"])
     drawn = (F.pmod(draw, plan["lots"]) < plan["lot"]) | F.array_contains(plan["draws"], draw)
     copies = plan["epochs"] + F.when(drawn, 1).otherwise(0)
 
@@ -69,7 +87,7 @@ def plan_mix(
             copies.alias("copies"),
         )
 
-    return with_fields(planned, bind(word_count(), figures)).drop(name)
+    return with_fields(planned, bind(word_count(), figures)).drop(name, key)
 
 
 def repeat_documents(planned: DataFrame) -> DataFrame:
@@ -93,18 +111,19 @@ def _water_fill(sources: DataFrame, share: float, max_epochs: int) -> Column:
         level = spare / open_weight
 
 
-def _fill_last_epoch(sizes: DataFrame, targets: DataFrame, store: Store) -> DataFrame:
+def _fill_last_epoch(sizes: DataFrame, targets: DataFrame, hot: list, store: Store) -> DataFrame:
     """Per source, the ``lot`` in which its target is reached, and the ``draws`` taken from it."""
     room = F.col("target") - F.col("epochs") * F.col("source_size")
     partial = targets.select("source", "lots", room.alias("room")).where(F.col("room") > 0)
-    dealt = _join_by_source(sizes, partial.drop("room")).withColumn("lot", F.pmod("draw", "lots"))
+    dealt = salted_join(sizes, partial.drop("room"), "source", hot, spread_by=["draw"])
+    dealt = dealt.withColumn("lot", F.pmod("draw", "lots"))
     shelf = F.floor(F.col("lot") / _SHELF_LOTS).alias("shelf")
     lots = store(dealt.groupBy("source", shelf, "lot").agg(F.sum("size").alias("size")), "lots")
 
     shelves = lots.groupBy("source", "shelf").agg(F.sum("size").alias("size"))
-    last_shelves = _where_room_ends(_join_by_source(shelves, partial), "shelf")
-    last_lots = _where_room_ends(_join_by_source(lots, last_shelves, "shelf"), "lot")
-    candidates = _join_by_source(dealt, store(last_lots, "last-lots"), "lot")
+    last_shelves = _where_room_ends(shelves.join(partial, "source"), "shelf")
+    last_lots = _where_room_ends(lots.join(last_shelves, ["source", "shelf"]), "lot")
+    candidates = dealt.join(store(last_lots, "last-lots"), ["source", "lot"])
     schema = candidates.select("source", "lot", F.array("draw").alias("draws")).schema.toNullable()
     return candidates.groupBy("source").applyInArrow(_fill_from_lot, schema)
 
@@ -133,8 +152,6 @@ def _fill_from_lot(lot: pa.Table) -> pa.Table:
     return lot.select(["source", "lot"]).slice(0, 1).append_column("draws", draws)
 
 
-def _join_by_source(left: DataFrame, right: DataFrame, *more: str, how: str = "inner") -> DataFrame:
-    """A join on ``source`` and ``more``, in which null sources match."""
-    keys = {key: f"other_{key}" for key in ("source", *more)}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in keys.items()]
-    return left.join(right.withColumnsRenamed(keys), same, how).drop(*keys.values())
+def _source_key() -> Column:
+    """The source as a join key: empty for null, which would match nothing, and marked otherwise."""
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
