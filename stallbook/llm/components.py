@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.skew import look_up
 from stallbook.llm.storage import Store
 
 
@@ -18,13 +19,14 @@ def smallest_reachable(links: DataFrame, store: Store) -> DataFrame:
         if _are_stars(links):
             return links
         # Each node's smaller neighbours move to the smallest of them.
-        moved = links.join(_lowest(links, store), "node").select(
+        moved = look_up(links, _lowest(links, store), "node", spread_by=["root"]).select(
             F.when(root == F.col("lowest"), node).otherwise(root).alias("node"),
             F.col("lowest").alias("root"),
         )
+        moved = store(moved, "moved-links")
         # Then each node's larger neighbours move to its smallest one.
         above = _lowest(moved, store).withColumnRenamed("node", "root")
-        ordered = moved.join(above, "root", "left").select(
+        ordered = look_up(moved, above, "root", "left", spread_by=["node"]).select(
             node, F.coalesce("lowest", root).alias("root")
         )
 

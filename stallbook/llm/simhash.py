@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from stallbook.functions.skew import look_up
 from stallbook.llm.components import smallest_reachable
 from stallbook.llm.documents import IDENTITY, attach, identity, select_documents
 from stallbook.llm.storage import Store, scratch_tables, stored
@@ -37,10 +38,11 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     """
     with scratch_tables() as store:
         prints = _fingerprints(docs, similarity, store)
-        classes = _classes(prints, similarity, store)
+        classes = store(_classes(prints, similarity, store), "classes")
         ids = classes.groupBy("root").agg(F.min("first.doc_id").alias("component_id"))
-        named = classes.join(store(ids, "component-ids"), "root")
-        members = prints.join(named.select("fingerprint", "component_id"), "fingerprint")
+        named = look_up(classes, store(ids, "component-ids"), "root", spread_by=["fingerprint"])
+        named = named.select("fingerprint", "component_id")
+        members = look_up(prints, named, "fingerprint", spread_by=IDENTITY)
         members = stored(members.dropDuplicates(IDENTITY), "near-duplicate-groups")
     return attach(
         docs,
