@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from stallbook.functions.skew import hot_keys, largest_groups, salted_join
 from stallbook.llm import warc_records
 from stallbook.llm.storage import scratch_tables, stored
 from stallbook.llm.workers import PIECE_BYTES, pieces, ship_package
@@ -51,20 +52,20 @@ def write_archives(
     """
     ship_package(captures.sparkSession)
     # SHA-1 alone has known collisions, which must not turn different payloads into revisits.
-    digests = {"sha1": F.unhex(F.sha1("payload")), "checksum": F.xxhash64("payload")}
-    captures = captures.select(*_CAPTURE_NAME, "http_head", "payload").withColumns(digests)
+    digest = F.concat(F.unhex(F.sha1("payload")), F.unhex(F.hex(F.xxhash64("payload"))))
+    captures = captures.select(*_CAPTURE_NAME, "http_head", "payload", digest.alias("digest"))
     name = F.struct(F.col("page_id").isNull().alias("unnumbered"), *_CAPTURE_NAME)
     with scratch_tables() as store:
         eligible = captures.where(F.length("payload") >= min_bytes)
-        headers = store(eligible.select(*digests, name.alias("name")), "capture-headers")
-        originals = (
-            headers.groupBy(*digests)
-            .agg(F.min("name").alias("original"), F.count("*").alias("captures"))
-            .where("captures > 1")
+        headers = store(eligible.select("digest", name.alias("name")), "capture-headers")
+        payloads = headers.groupBy("digest").agg(
+            F.min("name").alias("original"), F.count("*").alias("captures")
         )
-        repeats = headers.join(store(originals, "originals"), list(digests))
+        originals = store(payloads.where("captures > 1"), "originals")
+        hot = largest_groups(originals, "digest", "captures")
+        repeats = salted_join(headers, originals, "digest", hot, spread_by=["name"])
         revisits = stored(repeats.where("name != original").distinct(), "revisits")
-    planned = captures.withColumn("name", name).join(revisits, [*digests, "name"], "left")
+    planned = captures.withColumn("name", name).join(revisits, ["digest", "name"], "left")
     records = planned.select(*_CAPTURE_NAME, "http_head", "payload", "original")
     members = records.mapInArrow(_compress, "value binary").select(F.col("value").cast("string"))
     members.write.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
@@ -96,7 +97,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         offered = responses.select(F.col(key).alias(reference), content.alias("content"))
         wanted = offered.join(revisits.select(reference).distinct(), reference, "left_semi")
         originals = wanted.groupBy(reference).agg(F.min("content").alias(f"by_{key}"))
-        matched = matched.join(stored(originals, "originals"), reference, "left")
+        originals, hot = stored(originals, "originals"), hot_keys(revisits, reference)
+        matched = salted_join(matched, originals, reference, hot, "left", spread_by=["record_id"])
     original = F.coalesce(*(f"by_{key}" for key in references.values()))
     restored = {"refers_to": original["page_id"], **{name: original[name] for name in inherited}}
     resolved = matched.withColumns(restored).select(*records.columns, "refers_to")
