@@ -4,19 +4,22 @@ Cut a line into ``max_edits + 1`` segments, and any line within ``max_edits`` co
 unchanged, near the same place. So lines are indexed by length and segment, and every line probes
 the few substrings that could be a segment of a line of its own length or a little shorter.
 
-Lines made from one template crowd into one bucket. Crowded buckets are split again in two ways,
-neither of which loses a pair: by the segments of what is left without the bucket's common
-beginning and ending, and then by parts of the alphabet. What is crowded even then is cut into
-tiles of bounded size, which spreads its comparisons over tasks. Within a bucket or tile, only lines
-with nearly the same counts of characters become a pair whose distance is computed.
+Near copies of one line, and lines made from one template, crowd into one bucket. Its lines are first
+compared with its earliest one, and two lines that both prove to be repeats never meet. If that
+leaves too many lines open, the bucket is split again in two ways, neither of which loses a pair: by
+the segments of what is left without its common beginning and ending, then by parts of the alphabet.
+
+The remaining comparisons are cut into tiles of bounded size, which spreads them over tasks. Only
+lines with nearly the same counts of characters become a pair whose distance is computed.
 """
 
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.frames import union_all
+from stallbook.functions.skew import hot_keys, largest_groups, salted_join
 from stallbook.llm.edit_distance import common_prefix_length, within_edits
 from stallbook.llm.storage import Store
 
@@ -24,35 +27,96 @@ _CHARACTERS_PER_PART = 32
 _COUNTED_KINDS = 32
 
 
-def similar_lines(lines: DataFrame, max_edits: int, bucket_lines: int, store: Store) -> DataFrame:
-    """Pairs of rows within ``max_edits``, as structs ``one`` and ``other``; each at least once.
+def near_repeats(lines: DataFrame, max_edits: int, bucket_lines: int, store: Store) -> DataFrame:
+    """The ``place`` of each line within ``max_edits`` of one in an earlier place, at least once.
 
-    ``lines`` is a stored table with a unique ``line_id``, a non-null ``line`` and other columns.
+    ``lines`` is a stored table of a non-null ``line``, with a unique ``place`` and ``line_id``.
     A bucket is crowded beyond ``bucket_lines`` indexed lines.
     """
     hits = _hits(_by_segments(lines, F.lit(0), F.col("line"), max_edits), store)
     involved = store(lines.join(hits.hint("shuffle_hash"), "line_id", "left_semi"), "near-lines")
     texts = involved.select("line_id", "line")
-    crowded = F.col("size") > bucket_lines
-    settled = []
-    for split in (_by_core_segments, _by_alphabet_parts):
-        if hits.where(crowded).isEmpty():
+    described = involved.join(store(_character_counts(texts), "character-counts"), "line_id")
+    described = described.select("line_id", F.struct("*").alias("row"))
+
+    known = involved.select("line_id", "place").limit(0)
+    roomy, thinned = [], []
+    for split in (_by_core_segments, _by_alphabet_parts, None):
+        roomy.append(hits.where(F.col("size") <= bucket_lines))
+        crowded = hits.where(F.col("size") > bucket_lines)
+        if crowded.isEmpty():
+            break
+        found = _repeats_of_earliest(crowded, known, described, max_edits, store)
+        known = store(known.union(found), "known-repeats")
+        if split and not (unruly := _with_many_open(crowded, known, bucket_lines, store)).isEmpty():
+            thinned.append(_join_buckets(crowded, unruly, "left_anti"))
+            members = _join_buckets(crowded, unruly, "left_semi").join(texts, "line_id")
+            hits = _hits(split(store(members, "crowded-lines"), max_edits, store), store)
+        else:
+            thinned.append(crowded)
             break
-        settled.append(hits.where(~crowded))
-        members = store(hits.where(crowded).join(texts, "line_id"), "crowded-lines")
-        hits = _hits(split(members, max_edits, store), store)
-
-    members = (
-        reduce(DataFrame.unionByName, settled, hits)
-        .join(involved.select("line_id", F.struct("*").alias("row")), "line_id")
-        .join(store(_character_counts(texts), "character-counts"), "line_id")
-        .withColumn("row", F.col("row").withField("counts", F.col("counts")))
+
+    entries = union_all(roomy).withColumn("probing", F.lit(True))
+    if thinned:
+        entries = entries.unionByName(store(_keep_apart(union_all(thinned), known, store), "open"))
+    found = _repeats_within_tiles(entries.join(described, "line_id"), max_edits, bucket_lines)
+    return found.union(known.select("place"))
+
+
+def _repeats_of_earliest(
+    hits: DataFrame, known: DataFrame, described: DataFrame, max_edits: int, store: Store
+) -> DataFrame:
+    """(line_id, place) of the lines not yet ``known`` that repeat the earliest one of a bucket."""
+    members = hits.join(described.select("line_id", "row.place"), "line_id")
+    earliest = members.groupBy("key").agg(
+        F.min_by("line_id", "place").alias("earliest"), F.count("*").alias("size")
     )
+    undecided = hits.select("key", "line_id").join(known, "line_id", "left_anti")
+    pairs = _join_buckets(undecided, store(earliest, "earliest-lines")).where("line_id != earliest")
+    pairs = store(pairs.select("line_id", "earliest").distinct(), "earliest-pairs")
+    candidates = salted_join(
+        pairs.join(described.toDF("line_id", "one"), "line_id"),
+        described.toDF("earliest", "other"),
+        "earliest",
+        hot_keys(pairs, "earliest"),
+        spread_by=["line_id"],
+    )
+    return _verified(candidates, max_edits).select("line_id", "one.place").distinct()
+
+
+def _with_many_open(hits: DataFrame, known: DataFrame, limit: int, store: Store) -> DataFrame:
+    """(key, size) of the buckets in which over ``limit`` lines are not ``known`` to be repeats."""
+    buckets = hits.join(known, "line_id", "left").groupBy("key")
+    counts = buckets.agg(F.count("*").alias("size"), F.count_if(F.isnull("place")).alias("open"))
+    return store(counts.where(F.col("open") > limit).drop("open"), "unruly-buckets")
+
+
+def _keep_apart(hits: DataFrame, known: DataFrame, store: Store) -> DataFrame:
+    """Index each bucket's ``known`` repeats on their own, where no other known repeat is probing.
+
+    A pair only tells that its later line is a repeat, so two known repeats have nothing to add.
+    """
+    flags = known.select("line_id", F.lit(True).alias("known"))
+    entries = hits.drop("size").join(flags, "line_id", "left").fillna(False, "known")
+    halves = entries.where("indexed").groupBy("key", F.col("known").alias("of_known"))
+    halves = store(halves.agg(F.count("*").alias("size")), "bucket-halves")
+    return _join_buckets(entries, halves).selectExpr(
+        "xxhash64(key, of_known) AS key",
+        "line_id",
+        "indexed AND known = of_known AS indexed",
+        "size",
+        # Known repeats probe all other indexed lines, which need not return the visit.
+        "NOT (of_known AND (known OR indexed)) AS probing",
+    )
+
+
+def _repeats_within_tiles(members: DataFrame, max_edits: int, bucket_lines: int) -> DataFrame:
+    """The later ``place`` wherever a probing line is within ``max_edits`` of an indexed one."""
     tiles = F.ceil(F.col("size") / bucket_lines)
     indexed = members.where("indexed").select(
         "key", F.pmod(F.xxhash64("line_id"), tiles).alias("tile"), F.col("row").alias("one")
     )
-    probes = members.select(
+    probes = members.where("probing").select(
         "key",
         F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
         F.col("row").alias("other"),
@@ -60,11 +124,23 @@ def similar_lines(lines: DataFrame, max_edits: int, bucket_lines: int, store: St
     )
     one, other = F.col("one.line_id"), F.col("other.line_id")
     due = F.when(F.col("indexed"), one < other).otherwise(one != other)
+    candidates = probes.join(indexed, ["key", "tile"]).where(due).select("one", "other")
+    later = F.greatest("one.place", "other.place").alias("place")
+    return _verified(candidates, max_edits).select(later)
+
+
+def _verified(candidates: DataFrame, max_edits: int) -> DataFrame:
+    """The rows whose lines ``one`` and ``other`` are within ``max_edits``."""
     # An edit changes at most two counts, by one each.
     changes = (f"abs(one.counts[{kind}] - other.counts[{kind}])" for kind in range(_COUNTED_KINDS))
-    alike = F.expr(" + ".join(changes)) <= 2 * max_edits
-    candidates = probes.join(indexed, ["key", "tile"]).where(due & alike).select("one", "other")
-    return candidates.where(within_edits(F.col("one.line"), F.col("other.line"), max_edits))
+    alike = candidates.where(F.expr(" + ".join(changes)) <= 2 * max_edits)
+    return alike.where(within_edits(F.col("one.line"), F.col("other.line"), max_edits))
+
+
+def _join_buckets(entries: DataFrame, buckets: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``key``, spreading those stored ``buckets`` whose ``size`` is too much for a task."""
+    hot, lookup = largest_groups(buckets, "key", "size"), buckets.hint("shuffle_hash")
+    return salted_join(entries, lookup, "key", hot, how, spread_by=["line_id"])
 
 
 def _character_counts(texts: DataFrame) -> DataFrame:
@@ -82,7 +158,7 @@ def _hits(entries: DataFrame, store: Store) -> DataFrame:
         .groupBy("key")
         .agg(F.count("*").alias("size"), F.min("line_id").alias("first"))
     )
-    sized = entries.join(store(sizes, "bucket-sizes").hint("shuffle_hash"), "key")
+    sized = _join_buckets(entries, store(sizes, "bucket-sizes"))
     met = store(sized.where("size > 1 OR line_id != first"), "bucket-hits")
     # A line that is indexed alone matters only if it was probed, which its probes tell.
     probed = met.where("size = 1").withColumns({"line_id": F.col("first"), "indexed": F.lit(True)})
@@ -128,14 +204,15 @@ def _by_core_segments(members: DataFrame, max_edits: int, store: Store) -> DataF
         F.min(F.reverse(line)).alias("first_reversed"),
         F.max(F.reverse(line)).alias("last_reversed"),
         F.min(F.length(line)).alias("shortest"),
+        F.count("*").alias("size"),
     )
     head = common_prefix_length(F.col("first"), F.col("last"))
     tail = common_prefix_length(F.col("first_reversed"), F.col("last_reversed"))
     affixes = extremes.withColumn("head", head).select(
-        "key", "head", F.least(tail, F.col("shortest") - F.col("head")).alias("tail")
+        "key", "size", "head", F.least(tail, F.col("shortest") - F.col("head")).alias("tail")
     )
     core = F.substring(line, F.col("head") + 1, F.length(line) - F.col("head") - F.col("tail"))
-    members = members.join(store(affixes, "affixes"), "key")
+    members = _join_buckets(members.drop("size"), store(affixes, "affixes"))
     return _by_segments(members, F.col("key"), core, max_edits)
 
 

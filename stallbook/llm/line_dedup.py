@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.documents import IDENTITY, WORD, attach, bind, identity
-from stallbook.llm.edit_join import similar_lines
+from stallbook.llm.edit_join import near_repeats
 from stallbook.llm.storage import scratch_tables, stored
 
 
@@ -37,8 +37,7 @@ def remove_repeated_lines(
     )
     with scratch_tables() as store:
         lines = store(firsts, "distinct-lines")
-        pairs = similar_lines(lines, max_edits, bucket_lines, store)
-        later = pairs.select(F.greatest("one.place", "other.place").alias("place"))
+        later = near_repeats(lines, max_edits, bucket_lines, store)
         repeats = store(later.select("place.*").distinct(), "near-repeats")
         originals = lines.select("place.*").join(repeats, repeats.columns, "left_anti")
         numbers = originals.groupBy(*IDENTITY).agg(F.collect_list("number").alias("numbers"))

@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.llm.edit_distance import within_edits
+from stallbook.llm.edit_join import near_repeats
 from stallbook.llm.line_dedup import remove_repeated_lines
+from stallbook.llm.storage import stored
 from tests.llm.corpus import documents, edit_distance, prose
 
 
@@ -73,3 +75,16 @@ def test_short_lines_stay_and_a_removed_line_still_counts_as_earlier(spark):
         ("", 1, 1),
         (None, 0, 0),
     ]
+
+
+def test_lines_that_are_all_near_each_other_are_not_paired_with_each_other(spark):
+    base = prose(1, 12)
+    variants = [base[:at] + sign + base[at + 1 :] for at in range(50) for sign in "0123456789"]
+    numbers = list(range(len(variants)))
+    lines = pa.table({"line": variants, "place": numbers, "line_id": numbers[::-1]})
+
+    repeats = near_repeats(stored(spark.createDataFrame(lines), "lines"), 2, 4, stored)
+
+    places = [row.place for row in repeats.collect()]
+    assert set(places) == set(numbers[1:])
+    assert len(places) < len(numbers) ** 2 / 10
