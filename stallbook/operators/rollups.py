@@ -8,7 +8,7 @@ a query does not use.
 from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import wide
@@ -23,6 +23,7 @@ from stallbook.functions.measures import (
     SCORE,
     Measure,
 )
+from stallbook.schema import TABLES
 from stallbook.sources.tables import Tables
 
 PAYMENT_METHOD_COLUMNS = ("payment_installments", "payment_type")
@@ -79,30 +80,31 @@ def sales_totals(
     columns of the order to tally, and ``distinct`` is a column whose values to count as
     ``distinct_values``.
 
-    One shuffle reduces the items both per order and per distinct value, so each distinct count
-    becomes a count of groups. The latter groups have no weight, which keeps them out of the sums.
+    Items are first reduced per order, in the partitions where the join to their orders left them.
+    Only one row per key and distinct value then leaves each task.
     """
     per_order = [*keys, "order_id", "review_rows", *SCORE.columns]
-    per_order += [measure.name for measure in order_measures]
-    if distinct:
-        groups = items.groupingSets([per_order, [*keys, distinct]], *per_order, distinct)
-    else:
-        groups = items.groupBy(per_order)
-    reviews = F.when(F.isnotnull("order_id"), review_weight() if fanout else 1)
-    units = wide("item_rows")
-    count_orders = F.count if tables.unique_keys else F.count_distinct
+    per_order += [measure.name for measure in order_measures] + ([distinct] if distinct else [])
     copies = weight_of(items)
     item_rows = weighted_count(F.lit(1), copies).alias("item_rows")
-    return (
-        groups.agg(item_rows, *PRICE.tally(copies), *FREIGHT.tally(copies))
-        .groupBy(*keys)
-        .agg(
-            count_orders("order_id").alias("total_orders"),
-            F.count(distinct or F.lit(None)).alias("distinct_values"),
-            F.sum(units * F.zeroifnull("review_rows")).alias("review_count"),
-            *PRICE.merge(reviews),
-            *FREIGHT.merge(reviews),
-            *SCORE.merge(units),
-            *chain(*(measure.tally(units * reviews) for measure in order_measures)),
-        )
+    groups = items.groupBy(per_order).agg(item_rows, *PRICE.tally(copies), *FREIGHT.tally(copies))
+
+    if tables.unique_keys and distinct not in TABLES["order_items"].columns:
+        orders = F.count("*")
+    else:
+        # An order can have several groups. A second distinct count would copy every row.
+        of_order = Window.partitionBy("order_id", *keys).orderBy(distinct or "item_rows")
+        groups = groups.withColumn("opens_order", F.row_number().over(of_order) == 1)
+        orders = F.count_if("opens_order")
+
+    reviews = review_weight() if fanout else F.lit(1)
+    units = wide("item_rows")
+    return groups.groupBy(*keys).agg(
+        orders.alias("total_orders"),
+        (F.count_distinct(distinct) if distinct else F.lit(0)).alias("distinct_values"),
+        F.sum(units * F.zeroifnull("review_rows")).alias("review_count"),
+        *PRICE.merge(reviews),
+        *FREIGHT.merge(reviews),
+        *SCORE.merge(units),
+        *chain(*(measure.tally(units * reviews) for measure in order_measures)),
     )

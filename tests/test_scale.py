@@ -42,6 +42,24 @@ def test_no_analysis_needs_python_workers_or_a_cross_join(spark, settings, messy
         assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan), name
 
 
+@pytest.mark.parametrize("unique_keys", [True, False])
+@pytest.mark.parametrize(
+    "query", [categories.category_revenue_ranking, categories.category_performance]
+)
+def test_distinct_counts_do_not_copy_the_items(spark, settings, messy_data, query, unique_keys):
+    with settings(NO_BROADCAST):
+        plan = plan_of(query(spark, Tables.from_folder(spark, messy_data, unique_keys)))
+    assert "Expand" not in plan
+
+
+def test_items_are_reduced_per_order_where_their_join_left_them(spark, settings, messy_data):
+    tables = Tables.from_folder(spark, messy_data)
+    with settings(NO_BROADCAST):
+        plan = plan_of(sellers.seller_totals(tables, 1, known_customers=True, buyer="customer_id"))
+    assert "Expand" not in plan
+    assert not re.search(r"hashpartitioning\(seller_id#\d+, order_id", plan)
+
+
 def test_scans_read_only_the_needed_columns_and_rows(spark, settings, messy_data):
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(sales.report_monthly_gmv(spark, messy_data))
