@@ -13,28 +13,19 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from stallbook.llm import tokens
-from stallbook.llm.documents import IDENTITY, attach, identity
+from stallbook.llm.documents import IDENTITY, attach, bind, identity, with_fields
 from stallbook.llm.storage import stored
-from stallbook.llm.workers import decoded, pieces, ship_package, text_bytes
+from stallbook.llm.workers import decoded, map_texts, pieces, ship_package, text_bytes
 
 # Points of an alignment for an equal word, for a replaced one, and for one added or left out.
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-_MATCHES = pa.schema(
-    {
-        "doc": pa.int64(),
-        "version": pa.int64(),
-        "item_id": pa.int64(),
-        "score": pa.float64(),
-        "start": pa.int32(),
-        "end": pa.int32(),
-    }
-)
+_MATCHES = "array<struct<item_id: long, score: double, start: int, end: int>>"
 
 
 class Matching(NamedTuple):
@@ -65,24 +56,35 @@ def find_contamination(
     Repeated items count once, repeated documents get equal results, and no rows give no rows.
 
     The benchmark is broadcast in blocks of about ``block_chars`` characters. Each block takes two
-    scans of the whole texts, which stay where they are: one counts words, the other aligns.
+    scans of the whole texts, which stay where they are: one counts words, the other aligns. The
+    last block is aligned as the rows pass; only the matches of earlier blocks are joined back.
     """
     ship_package(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars))
     block = F.pmod(F.xxhash64("item_id", "text"), blocks)
-    texts = docs.select(*identity(), text_bytes().alias("text"))
-    found = (_match_block(texts, items.where(block == number), rules) for number in range(blocks))
-    matches = F.sort_array(F.collect_set(F.struct("item_id", "score", "start", "end")))
-    per_document = reduce(DataFrame.union, found).groupBy(*IDENTITY).agg(matches.alias("matches"))
-    return attach(
-        docs,
-        per_document,
-        lambda found: F.struct(
-            found.isNotNull().alias("contaminated"),
-            F.coalesce(found["matches"], F.array()).alias("matches"),
-        ),
-    )
+    *earlier, last = (items.where(block == number) for number in range(blocks))
+
+    def verdict(*known: Column) -> Column:
+        matches = F.concat(*known, _matches_in(docs, _shared_index(docs, last, rules)))
+        return bind(
+            F.sort_array(F.array_distinct(matches)),
+            lambda each: F.struct((F.size(each) > 0).alias("contaminated"), each.alias("matches")),
+        )
+
+    def stored_matches(items: DataFrame) -> DataFrame:
+        index = _shared_index(docs, items, rules)
+        match = F.explode_outer(_matches_in(docs, index)).alias("match")
+        found = stored(docs.select(*identity(), match).where(F.isnotnull("match")), "matches")
+        index.destroy()
+        return found
+
+    if not earlier:
+        return with_fields(docs, verdict())
+    matches = reduce(DataFrame.union, map(stored_matches, earlier))
+    per_document = matches.groupBy(*IDENTITY).agg(F.collect_set("match").alias("matches"))
+    per_document = stored(per_document, "matches-per-document")
+    return attach(docs, per_document, lambda row: verdict(F.coalesce(row["matches"], F.array())))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -159,30 +161,30 @@ def _split(texts: list[str]) -> tokens.Words:
     return tokens.split_words(texts, tokens.folded_alphabet("LMN"))
 
 
-def _match_block(texts: DataFrame, items: DataFrame, rules: Matching) -> DataFrame:
+def _shared_index(docs: DataFrame, items: DataFrame, rules: Matching) -> Broadcast:
     block = items.collect()
     words = _split([item.text for item in block])
-    chances = _word_chances(texts, words.hashes())
+    chances = _word_chances(docs, words.hashes())
     index = _SeedIndex([item.item_id for item in block], words, chances, rules)
-    shared = texts.sparkSession.sparkContext.broadcast(index)
+    return docs.sparkSession.sparkContext.broadcast(index)
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for piece in map(batch.take, pieces(batch["text"])):
-                for owner, *passage in shared.value.matches(decoded(piece["text"].to_pylist())):
-                    found.append((*(piece[key][owner].as_py() for key in IDENTITY), *passage))
-            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_MATCHES)))
 
-    matches = stored(texts.mapInArrow(match, from_arrow_schema(_MATCHES)), "benchmark-matches")
-    shared.destroy()
-    return matches
+def _matches_in(docs: DataFrame, index: Broadcast) -> Column:
+    """A column of the matches that each text has among one block of items."""
+
+    def match(texts: list[bytes]) -> list[list[tuple]]:
+        found = [[] for _ in texts]
+        for owner, *passage in index.value.matches(decoded(texts)):
+            found[owner].append(tuple(passage))
+        return found
+
+    return map_texts(docs.sparkSession, match, _MATCHES)
 
 
-def _word_chances(texts: DataFrame, hashes: np.ndarray) -> np.ndarray:
+def _word_chances(docs: DataFrame, hashes: np.ndarray) -> np.ndarray:
     """The share that each of these words has of all words of all texts."""
     kinds, vocabulary = pd.factorize(hashes)
-    shared = texts.sparkSession.sparkContext.broadcast(pd.Index(vocabulary))
+    shared = docs.sparkSession.sparkContext.broadcast(pd.Index(vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Slot 0 takes the words that no item has.
@@ -193,7 +195,7 @@ def _word_chances(texts: DataFrame, hashes: np.ndarray) -> np.ndarray:
                 counts += np.bincount(slots, minlength=len(counts))
         yield pa.record_batch({"slot": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    partial = texts.select("text").mapInArrow(count, "slot long, count long")
+    partial = docs.select(text_bytes().alias("text")).mapInArrow(count, "slot long, count long")
     totals = partial.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
     shared.destroy()
     counts = np.zeros(len(vocabulary) + 1)

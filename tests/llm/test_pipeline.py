@@ -58,3 +58,18 @@ def test_null_empty_and_long_texts_pass_through_all_stages(spark, tmp_path):
 
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, [], [], [])).collect() == []
+
+
+def test_decontamination_aligns_each_text_once_and_shuffles_none(spark, settings, tmp_path):
+    item = prose("item", 25)
+    rows = [(1, prose(1, 40)), (2, f"{prose(2, 40)} {item}"), (3, None)]
+    folder = write_folder(tmp_path, rows, [], [(0, item)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = corpus_pipeline.decontaminate(spark, docs, folder)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+    assert kept.dtypes == docs.dtypes
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
