@@ -24,17 +24,21 @@ def common_prefix_length(left: Column, right: Column) -> Column:
     return F.least(F.aggregate(steps, F.lit(0), extend), shorter)
 
 
-def within_edits(left: Column, right: Column, max_edits: int) -> Column:
+def within_edits(
+    left: Column, right: Column, max_edits: int, allowed: Column | None = None
+) -> Column:
     """Whether ``max_edits`` insertions, deletions and replacements turn one string into the other.
 
+    ``allowed`` gives each row a limit of its own, from 0 to ``max_edits``.
     Shared beginnings and endings do not change the distance, and are cut off first.
     """
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be between 0 and {MAX_EDITS}.")
     cores = bind(bind(F.array(left, right), _cut_and_reverse), _cut_and_reverse)
     characters = F.transform(cores, lambda core: F.slice(F.split(core, ""), 1, F.length(core)))
-    close = bind(characters, lambda pair: _within_band(pair[0], pair[1], max_edits))
-    return F.when(F.abs(F.length(left) - F.length(right)) <= max_edits, close).otherwise(False)
+    allowed = F.lit(max_edits) if allowed is None else allowed
+    close = bind(characters, lambda pair: _within_band(pair[0], pair[1], max_edits, allowed))
+    return F.when(F.abs(F.length(left) - F.length(right)) <= allowed, close).otherwise(False)
 
 
 def _cut_and_reverse(pair: Column) -> Column:
@@ -44,7 +48,7 @@ def _cut_and_reverse(pair: Column) -> Column:
     )
 
 
-def _within_band(left: Column, right: Column, max_edits: int) -> Column:
+def _within_band(left: Column, right: Column, max_edits: int, allowed: Column) -> Column:
     """Run the automaton for ``left`` over the characters of ``right``, all diagonals at once.
 
     The state is one bit vector per number of edits. After j characters, its bit d is set if that
@@ -74,4 +78,4 @@ def _within_band(left: Column, right: Column, max_edits: int) -> Column:
     deletions = [((2 << edits) - 1) << max_edits for edits in range(max_edits + 1)]
     positions = F.transform(right, lambda _, position: position)
     state = F.aggregate(positions, F.lit(deletions).cast("array<long>"), read)
-    return F.getbit(state[max_edits], F.size(left) - F.size(right) + max_edits) == 1
+    return F.getbit(state[allowed], F.size(left) - F.size(right) + max_edits) == 1

@@ -2,7 +2,8 @@
 
 Cut a line into ``max_edits + 1`` segments, and any line within ``max_edits`` contains one of them
 unchanged, near the same place. So lines are indexed by length and segment, and every line probes
-the few substrings that could be a segment of a line of its own length or a little shorter.
+the few substrings that could be a segment of a line of its own length or a little shorter. Short
+lines, which allow fewer edits, are cut into fewer segments.
 
 Near copies of one line, and lines made from one template, crowd into one bucket. Its lines are first
 compared with its earliest one, and two lines that both prove to be repeats never meet. If that
@@ -27,13 +28,18 @@ _CHARACTERS_PER_PART = 32
 _COUNTED_KINDS = 32
 
 
-def near_repeats(lines: DataFrame, max_edits: int, bucket_lines: int, store: Store) -> DataFrame:
-    """The ``place`` of each line within ``max_edits`` of one in an earlier place, at least once.
+def near_repeats(
+    lines: DataFrame, max_edits: int, bucket_lines: int, store: Store, chars_per_edit: int = 1
+) -> DataFrame:
+    """The ``place`` of each line that is near one in an earlier place, at least once.
 
-    ``lines`` is a stored table of a non-null ``line``, with a unique ``place`` and ``line_id``.
+    Near is within one edit per ``chars_per_edit`` of the longer line, and ``max_edits`` at most.
+    ``lines`` is a stored table in which ``line``, ``place`` and ``line_id`` are unique, never null.
     A bucket is crowded beyond ``bucket_lines`` indexed lines.
     """
-    hits = _hits(_by_segments(lines, F.lit(0), F.col("line"), max_edits), store)
+    if max_edits == 0:
+        return lines.select("place").limit(0)
+    hits = _hits(_by_allowed_edits(lines, max_edits, chars_per_edit), store)
     involved = store(lines.join(hits.hint("shuffle_hash"), "line_id", "left_semi"), "near-lines")
     texts = involved.select("line_id", "line")
     described = involved.join(store(_character_counts(texts), "character-counts"), "line_id")
@@ -46,7 +52,7 @@ def near_repeats(lines: DataFrame, max_edits: int, bucket_lines: int, store: Sto
         crowded = hits.where(F.col("size") > bucket_lines)
         if crowded.isEmpty():
             break
-        found = _repeats_of_earliest(crowded, known, described, max_edits, store)
+        found = _repeats_of_earliest(crowded, known, described, max_edits, chars_per_edit, store)
         known = store(known.union(found), "known-repeats")
         if split and not (unruly := _with_many_open(crowded, known, bucket_lines, store)).isEmpty():
             thinned.append(_join_buckets(crowded, unruly, "left_anti"))
@@ -59,12 +65,18 @@ def near_repeats(lines: DataFrame, max_edits: int, bucket_lines: int, store: Sto
     entries = union_all(roomy).withColumn("probing", F.lit(True))
     if thinned:
         entries = entries.unionByName(store(_keep_apart(union_all(thinned), known, store), "open"))
-    found = _repeats_within_tiles(entries.join(described, "line_id"), max_edits, bucket_lines)
+    members = entries.join(described, "line_id")
+    found = _repeats_within_tiles(members, max_edits, chars_per_edit, bucket_lines)
     return found.union(known.select("place"))
 
 
 def _repeats_of_earliest(
-    hits: DataFrame, known: DataFrame, described: DataFrame, max_edits: int, store: Store
+    hits: DataFrame,
+    known: DataFrame,
+    described: DataFrame,
+    max_edits: int,
+    chars_per_edit: int,
+    store: Store,
 ) -> DataFrame:
     """(line_id, place) of the lines not yet ``known`` that repeat the earliest one of a bucket."""
     members = hits.join(described.select("line_id", "row.place"), "line_id")
@@ -81,7 +93,8 @@ def _repeats_of_earliest(
         hot_keys(pairs, "earliest"),
         spread_by=["line_id"],
     )
-    return _verified(candidates, max_edits).select("line_id", "one.place").distinct()
+    repeats = _verified(candidates, max_edits, chars_per_edit)
+    return repeats.select("line_id", "one.place").distinct()
 
 
 def _with_many_open(hits: DataFrame, known: DataFrame, limit: int, store: Store) -> DataFrame:
@@ -110,8 +123,10 @@ def _keep_apart(hits: DataFrame, known: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def _repeats_within_tiles(members: DataFrame, max_edits: int, bucket_lines: int) -> DataFrame:
-    """The later ``place`` wherever a probing line is within ``max_edits`` of an indexed one."""
+def _repeats_within_tiles(
+    members: DataFrame, max_edits: int, chars_per_edit: int, bucket_lines: int
+) -> DataFrame:
+    """The later ``place`` wherever a probing line is near an indexed one."""
     tiles = F.ceil(F.col("size") / bucket_lines)
     indexed = members.where("indexed").select(
         "key", F.pmod(F.xxhash64("line_id"), tiles).alias("tile"), F.col("row").alias("one")
@@ -126,15 +141,21 @@ def _repeats_within_tiles(members: DataFrame, max_edits: int, bucket_lines: int)
     due = F.when(F.col("indexed"), one < other).otherwise(one != other)
     candidates = probes.join(indexed, ["key", "tile"]).where(due).select("one", "other")
     later = F.greatest("one.place", "other.place").alias("place")
-    return _verified(candidates, max_edits).select(later)
+    return _verified(candidates, max_edits, chars_per_edit).select(later)
+
+
+def _allowed_edits(length: Column, max_edits: int, chars_per_edit: int) -> Column:
+    return F.least(F.floor(length / chars_per_edit), F.lit(max_edits)).cast("int")
 
 
-def _verified(candidates: DataFrame, max_edits: int) -> DataFrame:
-    """The rows whose lines ``one`` and ``other`` are within ``max_edits``."""
+def _verified(candidates: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
+    """The rows whose lines ``one`` and ``other`` are within the edits that the longer allows."""
     # An edit changes at most two counts, by one each.
     changes = (f"abs(one.counts[{kind}] - other.counts[{kind}])" for kind in range(_COUNTED_KINDS))
     alike = candidates.where(F.expr(" + ".join(changes)) <= 2 * max_edits)
-    return alike.where(within_edits(F.col("one.line"), F.col("other.line"), max_edits))
+    one, other = F.col("one.line"), F.col("other.line")
+    allowed = _allowed_edits(F.greatest(F.length(one), F.length(other)), max_edits, chars_per_edit)
+    return alike.where(within_edits(one, other, max_edits, allowed))
 
 
 def _join_buckets(entries: DataFrame, buckets: DataFrame, how: str = "inner") -> DataFrame:
@@ -165,6 +186,20 @@ def _hits(entries: DataFrame, store: Store) -> DataFrame:
     return met.union(probed.distinct()).drop("first")
 
 
+def _by_allowed_edits(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
+    """For each number of edits, segment the lines that allow it and the shorter ones they reach."""
+
+    def entries(edits: int) -> DataFrame:
+        own, reaching = (
+            _allowed_edits(F.length("line") + extra, max_edits, chars_per_edit)
+            for extra in (0, edits)
+        )
+        members = lines.where((own <= edits) & (reaching >= edits))
+        return _by_segments(members, F.lit(edits), F.col("line"), edits)
+
+    return union_all([entries(edits) for edits in range(1, max_edits + 1)])
+
+
 def _by_segments(rows: DataFrame, bucket: Column, text: Column, max_edits: int) -> DataFrame:
     """(key, line_id, indexed) for each line's own segments and for the substrings it probes.
 

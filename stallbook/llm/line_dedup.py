@@ -9,22 +9,26 @@ from stallbook.llm.storage import scratch_tables, stored
 
 
 def remove_repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_chars: int = 20, bucket_lines: int = 128
+    docs: DataFrame, max_edits: int = 2, chars_per_edit: int = 10, bucket_lines: int = 128
 ) -> DataFrame:
-    """Remove from ``text`` each line within ``max_edits`` characters of any earlier line.
+    """Remove from ``text`` each line that equals any earlier line, or nearly does.
+
+    Two lines may differ by one edit per ``chars_per_edit`` characters of the longer one, up to
+    ``max_edits``. So the shortest lines must be equal, and "no" is not taken for a copy of "go".
 
     Lines end at line feeds, and are ordered by document and then by position. They are judged on
-    the input, so an earlier line counts even if it goes itself. Blank lines and those under
-    ``min_chars``, such as closing braces, are left alone and not compared. ``n_lines`` counts the
-    compared lines and ``n_removed`` those that went.
+    the input, so an earlier line counts even if it goes itself. Blank lines are left alone.
+    ``n_lines`` counts all other lines and ``n_removed`` those that went.
 
     A null text stays null and an empty one empty, both with counts of 0. Repeated rows are one
     document and get the same text. Different texts under one id are ordered by their hash. Lines of
     any length are compared whole. No rows give no rows. ``bucket_lines`` affects only the plan.
     """
+    if max_edits < 0 or chars_per_edit < 1:
+        raise ValueError("max_edits must be at least 0, and chars_per_edit at least 1.")
 
     def is_compared(line: Column) -> Column:
-        return (F.length(line) >= min_chars) & line.rlike(WORD)
+        return line.rlike(WORD)
 
     occurrences = docs.select(*identity(), F.split("text", "\n").alias("lines")).select(
         *IDENTITY, F.posexplode_outer("lines").alias("number", "line")
@@ -37,7 +41,7 @@ def remove_repeated_lines(
     )
     with scratch_tables() as store:
         lines = store(firsts, "distinct-lines")
-        later = near_repeats(lines, max_edits, bucket_lines, store)
+        later = near_repeats(lines, max_edits, bucket_lines, store, chars_per_edit)
         repeats = store(later.select("place.*").distinct(), "near-repeats")
         originals = lines.select("place.*").join(repeats, repeats.columns, "left_anti")
         numbers = originals.groupBy(*IDENTITY).agg(F.collect_list("number").alias("numbers"))

@@ -73,7 +73,7 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that are within two edits of an earlier line."""
+    """Every document without the lines that repeat an earlier one, within 0-2 edits by length."""
     cleaned = remove_repeated_lines(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 

@@ -18,14 +18,18 @@ def edited(draw, text, edits, letters):
     return text
 
 
-def brute_force(texts, max_edits, min_chars):
+def brute_force(texts, max_edits, chars_per_edit):
+    def differ(line, other):
+        allowed = min(max_edits, max(len(line), len(other)) // chars_per_edit)
+        return edit_distance(line, other) > allowed
+
     seen, cleaned = set(), []
     for text in texts:
         kept = []
         for line in text.split("\n"):
-            compared = len(line) >= min_chars and line.strip()
+            compared = line.strip()
             near = (other for other in seen if abs(len(other) - len(line)) <= max_edits)
-            if not compared or all(edit_distance(line, other) > max_edits for other in near):
+            if not compared or all(differ(line, other) for other in near):
                 kept.append(line)
             if compared:
                 seen.add(line)
@@ -60,7 +64,39 @@ def test_the_join_finds_what_comparing_all_pairs_finds(spark, max_edits, bucket_
     assert [row.text for row in sorted(result.collect())] == brute_force(texts, max_edits, 2)
 
 
-def test_short_lines_stay_and_a_removed_line_still_counts_as_earlier(spark):
+@pytest.mark.parametrize(("chars_per_edit", "bucket_lines"), [(1, 128), (10, 2)])
+def test_lines_of_every_length_match_as_in_comparing_all_pairs(spark, chars_per_edit, bucket_lines):
+    draw = random.Random(chars_per_edit)
+    bases = ["".join(draw.choices("abcé", k=length)) for length in range(1, 25)]
+    texts = [edited(draw, draw.choice(bases), draw.randrange(4), "abé😀") for _ in range(400)]
+    docs = documents(spark, enumerate(texts))
+
+    result = remove_repeated_lines(docs, 2, chars_per_edit, bucket_lines)
+
+    assert [row.text for row in sorted(result.collect())] == brute_force(texts, 2, chars_per_edit)
+
+
+def test_the_allowed_edits_grow_with_the_longer_line(spark):
+    cases = [
+        ("Share", "Share", 1),
+        ("no", "go", 0),
+        ("a" * 9, "a" * 8 + "x", 0),
+        ("b" * 9, "b" * 10, 1),
+        ("c" * 19, "c" * 18 + "x", 1),
+        ("d" * 19, "d" * 17 + "xx", 0),
+        ("e" * 18, "e" * 20, 1),
+        ("f" * 21, "f" * 19, 1),
+        ("g" * 40, "g" * 37 + "xxx", 0),
+    ]
+    texts = [f"{earlier}\n{later}" for earlier, later, _ in cases]
+
+    result = remove_repeated_lines(documents(spark, enumerate(texts)))
+
+    counts = [(row.n_lines, row.n_removed) for row in sorted(result.collect())]
+    assert counts == [(2, removed) for *_, removed in cases]
+
+
+def test_short_repeats_go_and_a_removed_line_still_counts_as_earlier(spark):
     texts = [
         "}\nAll rights reserved 2001\n\n}",
         "}\nAll rights reserved 2099\nsomething else altogether",
@@ -70,8 +106,8 @@ def test_short_lines_stay_and_a_removed_line_still_counts_as_earlier(spark):
     result = remove_repeated_lines(documents(spark, enumerate(texts)))
 
     assert [row[1:] for row in sorted(result.drop("lang", "source").collect())] == [
-        (texts[0], 1, 0),
-        ("}\nsomething else altogether", 2, 1),
+        ("}\nAll rights reserved 2001\n", 3, 1),
+        ("something else altogether", 3, 2),
         ("", 1, 1),
         (None, 0, 0),
     ]
