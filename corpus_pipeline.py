@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.llm.decontamination import find_contamination
+from stallbook.llm.documents import WORD
 from stallbook.llm.line_dedup import remove_repeated_lines
 from stallbook.llm.mixing import cyclic_weights, plan_mix, repeat_documents
 from stallbook.llm.quality_classifier import score_quality, train_quality_model
@@ -27,13 +28,13 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and the documents that lose all their compared lines.
+    """Remove repeated lines, and the documents that this leaves without a word.
 
-    Null, empty and short texts have no line to lose, and stay. Repeated rows get the same text.
+    Null, empty and blank texts have no line to lose, and stay. Repeated rows get the same text.
     A column ``n_chars`` is brought up to date.
     """
     cleaned = remove_repeated_lines(_set_aside(docs))
-    survives = (F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines"))
+    survives = (F.col("n_removed") == 0) | F.col("text").rlike(WORD)
     # A generator, unlike a filter, is not pushed down to where it would rebuild each text again.
     kept = cleaned.select("row", F.explode(F.when(survives, F.array("text"))).alias("text"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}

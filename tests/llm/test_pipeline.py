@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from stallbook.llm.storage import stored
-from tests.llm.corpus import junk, prose, table_of
+from tests.llm.corpus import documents, junk, prose, table_of
 
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
@@ -49,6 +49,16 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
     assert {row[name] for row in mix for name in CLASHING} == {"mine"}
 
 
+def test_a_document_goes_only_if_losing_lines_leaves_it_no_word(spark):
+    shopping = "two eggs\nsome flour\nmilk"
+    texts = [FOOTER, f"{shopping}\n{FOOTER}", f" \n{FOOTER}\n", f"milk\n{FOOTER}", " \n", "", None]
+
+    kept = corpus_pipeline.deduplicate_lines(spark, documents(spark, enumerate(texts)), "")
+
+    remaining = {row.doc_id: row.text for row in kept.collect()}
+    assert remaining == {0: FOOTER, 1: shopping, 4: " \n", 5: "", 6: None}
+
+
 def test_null_empty_and_long_texts_pass_through_all_stages(spark, tmp_path):
     rows = [(1, None), (2, ""), (None, None), (3, prose(3, 30_000))]
     rows += [(n, "") for n in range(4, 20)]
