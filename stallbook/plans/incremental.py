@@ -1,7 +1,6 @@
 """Applying order changes to stored tables instead of reloading them."""
 
-from collections.abc import Collection, Mapping
-from itertools import count
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +15,11 @@ from stallbook.sources.tables import Tables, read_table
 from stallbook.sources.versioned import VersionedTable
 from stallbook.sources.workspace import new_folder, temporary_table
 
-# This many parts of one level are combined into one of the next, so that an update is rewritten
-# only about log(batches) times and a reader opens few parts.
-PARTS_PER_LEVEL = 8
+# After this many appended parts, all updates are combined into one, so a reader opens few parts.
+PARTS_PER_COMPACTION = 8
 
 _START = "start"
+_COMPACTED = "compacted"
 _SUM_TYPE = "decimal(38,0)"
 _SUMS = [*PAYMENT.columns, *FREIGHT.columns]
 _SUMS_DDL = ", ".join(f"{name} {_SUM_TYPE}" for name in _SUMS)
@@ -52,13 +51,11 @@ class OrderStore(VersionedTable):
         if updates.isEmpty():
             return
         self.expire()
-        self._append(updates, level=0)
-        for level in count():
-            parts = self.manifest().parts
-            full = [name for name in parts if name.startswith(f"{level}-")]
-            if len(full) < PARTS_PER_LEVEL:
-                return
-            self._append(self.read_folders(parts[name] for name in full), level + 1, full)
+        self.commit(newest_updates(updates), f"delta-{self.manifest().version + 1}")
+        parts = self.manifest().parts
+        deltas = parts.keys() - {_START, _COMPACTED}
+        if len(deltas) >= PARTS_PER_COMPACTION:
+            self.commit(newest_updates(self._updates(parts)), _COMPACTED, deltas)
 
     def merge_feed(self, feed: DataFrame) -> None:
         """Merge a table that also holds earlier updates, storing only what is news."""
@@ -94,9 +91,6 @@ class OrderStore(VersionedTable):
     def _updates(self, parts: Mapping[str, str]) -> DataFrame:
         return self.read_folders(parts[name] for name in parts if name != _START)
 
-    def _append(self, updates: DataFrame, level: int, replacing: Collection[str] = ()) -> None:
-        self.commit(newest_updates(updates), f"{level}-{self.manifest().version + 1}", replacing)
-
 
 class MonthlyReportStore(VersionedTable):
     """The sums behind the monthly sales report, with a note of the orders that they stand for.

@@ -67,7 +67,7 @@ def test_a_refresh_moves_only_changed_orders_and_an_emptied_month_goes(spark, ma
 
 
 def test_many_small_merges_are_compacted_and_old_versions_expire(spark, output, monkeypatch):
-    monkeypatch.setattr(incremental, "PARTS_PER_LEVEL", 2)
+    monkeypatch.setattr(incremental, "PARTS_PER_COMPACTION", 2)
     orders = OrderStore(spark, output)
     for number in (1, 5, 2, 4, 3):
         orders.merge(updates_of(spark, order_row("o", f"state {number}"), first_id=number))
@@ -77,6 +77,18 @@ def test_many_small_merges_are_compacted_and_old_versions_expire(spark, output,
     assert orders.unused_folders() == []
 
 
+def test_each_compaction_leaves_all_updates_in_one_part(spark, output):
+    orders = OrderStore(spark, output)
+    for number in range(16):
+        row = order_row(f"o{number % 10}", f"state {number}")
+        orders.merge(updates_of(spark, row, first_id=number))
+
+    assert len(orders.manifest().parts) == 1
+    stored = orders.read_folders(orders.manifest().parts.values())
+    newest = sorted((f"o{number % 10}", f"state {number}") for number in range(6, 16))
+    assert sorted(stored.select("order_id", "order_status").collect()) == newest
+
+
 def test_a_merge_that_stops_while_committing_can_be_run_again(spark, market, output, monkeypatch):
     market.order("o")
     upsert_orders(spark, market.write(), output)
