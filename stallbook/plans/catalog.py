@@ -5,7 +5,6 @@ import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stallbook.functions.frames import literal_frame, union_all
 from stallbook.functions.skew import stored_bytes
@@ -26,7 +25,8 @@ BUCKET_KEYS = dict.fromkeys(TABLES, "order_id") | {
     "geolocation": "geolocation_zip_code_prefix",
 }
 
-_BUCKET_BYTES = 256 * 2**20
+# One bucket of all nine tables together, as stored. Sorted and hashed, it is several times larger.
+_BUCKET_BYTES = 32 * 2**20
 _MIN_BUCKETS = 4
 
 # What each view's row adds to its number of orders, and to its amount.
@@ -102,25 +102,37 @@ def replace_catalog_table(rows: DataFrame, database: str, name: str, buckets: in
     # With a path of its own, the table can also replace files that its catalog has forgotten.
     path = f"{spark.catalog.getDatabase(identifier(database)).locationUri}/{name}"
     with staged(rows, is_needed=spark.catalog.tableExists(table)) as ready:
-        # Rebalancing gives most buckets one file, and a hot key's bucket several writers.
-        dealt = ready.withColumn("bucket", F.pmod(F.hash(key), buckets)).hint("rebalance", "bucket")
-        writer = dealt.drop("bucket").write.bucketBy(buckets, key).sortBy(key)
+        # A partition per bucket gives most buckets one file, and a hot key's several writers.
+        writer = ready.hint("rebalance", buckets, key).write.bucketBy(buckets, key).sortBy(key)
         writer.saveAsTable(table, format="parquet", mode="overwrite", path=path)
 
 
+def _bucket_count(spark: SparkSession, tables: Tables) -> int:
+    """Enough buckets that what one task joins does not grow with the tables.
+
+    A task reads the same bucket of several tables, so their sizes add up. Small tables need as many
+    buckets as large ones, since rows that are joined to a table are shuffled into its buckets.
+    """
+    size = sum(stored_bytes(tables[name]) for name in tables.sql_names)
+    buckets = max(_MIN_BUCKETS, math.ceil(size / _BUCKET_BYTES))
+    if TABLES.keys() - tables.sql_names.keys():
+        # A table that is not stored has no known size, and is spread as any shuffle would be.
+        buckets = max(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def save_to_catalog(
     spark: SparkSession, source: Source, *, database: str = DATABASE, buckets: int | None = None
 ) -> DataFrame:
     """Replace the nine tables in a catalog database, bucketed by join key, and measure each.
 
     Queries over ``Tables.from_catalog`` then roll up and join on ``order_id`` without a shuffle.
-    By default a bucket of the largest table is about 256 MiB. A bucket is read by one task, so data
-    in which one order dominates is better left in plain folders.
+    By default there is a bucket per 32 MiB of all tables together. A bucket is read by one task, so
+    data in which one order dominates is better left in plain folders.
     """
     tables = open_tables(spark, source)
     if buckets is None:
-        largest = max((stored_bytes(tables[name]) for name in tables.sql_names), default=0)
-        buckets = max(_MIN_BUCKETS, math.ceil(largest / _BUCKET_BYTES))
+        buckets = _bucket_count(spark, tables)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
 
     def save(name: str) -> DataFrame:

@@ -1,15 +1,25 @@
 """Tables and views by name: across sessions, through reloads and where keys repeat."""
 
+import re
+
+import pytest
+
 from stallbook import Tables
 from stallbook.operators.retention import repeat_purchase_rate
 from stallbook.plain_sql import plain_sql
 from stallbook.plans import catalog
 from stallbook.plans.concurrency import run_concurrently
 from stallbook.plans.loading import load_dataset
+from stallbook.schema import TABLES
 from tests.compare import assert_matches_sql, by, only
 from tests.market import messy_market
 
 
+def bucket_counts(spark, database):
+    described = (spark.sql(f"DESCRIBE EXTENDED {database}.{name}") for name in TABLES)
+    return {int(only(rows.where("col_name = 'Num Buckets'")).data_type) for rows in described}
+
+
 def test_saved_tables_keep_repeated_keys_and_still_count_right(spark, market):
     market.order("o")
     market.rows["customers"] *= 2
@@ -24,6 +34,41 @@ def test_saved_tables_keep_repeated_keys_and_still_count_right(spark, market):
     assert (buyers.one_time_buyers, buyers.repeat_buyers) == (1, 0)
 
 
+@pytest.mark.parametrize("mib_per_table, buckets", [(32, 9), (96, 27), (2**20, 30)])
+def test_buckets_grow_with_all_tables_together_as_far_as_the_session_allows(
+    spark, settings, market, monkeypatch, mib_per_table, buckets
+):
+    market.order("o")
+    monkeypatch.setattr(catalog, "stored_bytes", lambda rows: mib_per_table * 2**20)
+
+    with settings({"spark.sql.sources.bucketing.maxBuckets": "30"}):
+        catalog.save_to_catalog(spark, market.write(), database=f"sized_{buckets}")
+        assert bucket_counts(spark, f"sized_{buckets}") == {buckets}
+
+
+def test_tables_of_unknown_size_get_a_bucket_per_shuffle_partition(spark, settings, market):
+    market.order("o")
+    stored = Tables.from_folder(spark, market.write())
+    tables = stored.replace(order_items=stored.order_items.distinct())
+
+    with settings({"spark.sql.shuffle.partitions": "11"}):
+        catalog.save_to_catalog(spark, tables, database="unsized")
+
+    assert bucket_counts(spark, "unsized") == {11}
+
+
+def test_buckets_need_not_share_a_writer_when_they_outnumber_shuffle_partitions(spark, settings):
+    spark.sql("CREATE DATABASE spread")
+    orders = spark.range(1_000).selectExpr("string(id) AS order_id")
+
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        catalog.replace_catalog_table(orders, "spread", "order_headers", buckets=20)
+
+    files = spark.table("spread.order_headers").inputFiles()
+    writers = {re.search(r"/part-(\d+)-", file)[1] for file in files}
+    assert len(files) == len(writers) == 20
+
+
 def test_stored_views_outlive_their_session_and_follow_a_replaced_table(spark, tmp_path):
     market = messy_market(tmp_path, seed=7)
     for rows in market.rows.values():
