save_views_to_catalog: stop computing the seller totals three times

Symptom: Every query of v_seller_metrics joined orders, customers, reviews, items and sellers three times, even when it did not ask for the quartiles.
Evidence: The ranking inner-joined the totals to two summaries of themselves, and Spark planned each copy apart. On 0.11 GB the job read 33,955,916 rows in 95 stages, 57 of them scans, and wrote 680 MB of shuffle.
Fix: The quartiles are ranked from one shared shuffle and left-joined on a unique seller key, so only queries that select them pay for them. The view keeps all its columns and values.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1589 -> 926 s, shuffle 6.68 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 3.96 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6163 -> 4026 s, shuffle 43.86 -> 26.14 GB, spill 0.53 -> 0.00 GB, read 34.76 -> 24.15 GB, longest task 53 -> 11 s, peak JVM execution memory of a task 1746 -> 1611 MB; with hot keys, at 1 GB of input CPU 1455 -> 1109 s, shuffle 6.49 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 3.94 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -86,9 +86,12 @@ ORDERS_FULL = f"""
 
 # No task sorts all sellers. A rank is the sum of three counts: the sellers in earlier bands of
 # values, those in earlier lots of the band (one value, one beginning of the id), and in the lot.
+# All three come from the one shuffle behind `placed`; nullable join keys would give each its own.
+# The quartiles are left-joined on their unique key, so only a query that uses them pays for them.
 SELLER_METRICS = f"""
     WITH totals AS (
         SELECT seller_id, seller_state, seller_city,
+               struct(seller_id, seller_state, seller_city) AS seller,
                count(DISTINCT order_id) AS total_orders,
                count(DISTINCT customer_unique_id) AS unique_customers,
                double(sum(price * {_REVIEWS})) AS gross_revenue,
@@ -106,36 +109,42 @@ SELLER_METRICS = f"""
         GROUP BY seller_id, seller_state, seller_city
         HAVING total_orders >= {ESTABLISHED_MIN_ORDERS}
     ), keyed AS (
-        SELECT totals.*, ordering, coalesce(-measure, double('-inf')) AS position,
-               rint(asinh(position) * 1000) AS band, left(seller_id, 3) AS lot
+        SELECT seller, ordering, coalesce(-measure, double('-inf')) AS position,
+               coalesce(rint(asinh(position) * 1000), 0) AS band,
+               coalesce(left(seller_id, 3), '') AS lot
         FROM totals LATERAL VIEW posexplode(array(gross_revenue, score)) AS ordering, measure
+    ), placed AS (
+        SELECT *, row_number() OVER (PARTITION BY ordering, band, position, lot ORDER BY seller)
+                      AS in_lot
+        FROM keyed
     ), lots AS (
-        SELECT ordering, band, position, lot, count(*) AS size,
-               sum(count(*)) OVER (PARTITION BY ordering, band ORDER BY position, lot) - count(*)
-                   AS in_earlier_lots
-        FROM keyed GROUP BY ordering, band, position, lot
+        SELECT ordering, band, position, lot, max(in_lot) AS size,
+               sum(max(in_lot)) OVER (PARTITION BY ordering, band ORDER BY position, lot)
+                   - max(in_lot) AS in_earlier_lots
+        FROM placed GROUP BY ordering, band, position, lot
     ), bands AS (
         SELECT ordering, band, sum(sum(size)) OVER (PARTITION BY ordering) AS everyone,
                sum(sum(size)) OVER (PARTITION BY ordering ORDER BY band) - sum(size)
                    AS in_earlier_bands
         FROM lots GROUP BY ordering, band
     ), ranked AS (
-        SELECT *, in_earlier_bands + in_earlier_lots + row_number() OVER (
-                   PARTITION BY ordering, band, position, lot
-                   ORDER BY seller_id, seller_state, seller_city) AS place
-        FROM keyed JOIN (SELECT * FROM lots JOIN bands USING (ordering, band))
+        SELECT *, in_earlier_bands + in_earlier_lots + in_lot AS place
+        FROM placed JOIN (SELECT * FROM lots JOIN bands USING (ordering, band))
             USING (ordering, band, position, lot)
     ), tiled AS (
         SELECT *, size(filter(sequence(0, 3),
                               cut -> place > cut * (everyone DIV 4) + least(cut, everyone % 4)))
                       AS quartile
         FROM ranked
+    ), quartiles AS (
+        SELECT seller, min_by(quartile, ordering) AS revenue_quartile,
+               max_by(quartile, ordering) AS quality_quartile
+        FROM tiled GROUP BY seller
     )
     SELECT seller_id, seller_state, seller_city, total_orders, unique_customers, gross_revenue,
            avg_item_price, avg_review_score, avg_fulfillment_days,
-           min_by(quartile, ordering) AS revenue_quartile,
-           max_by(quartile, ordering) AS quality_quartile
-    FROM tiled GROUP BY ALL
+           revenue_quartile, quality_quartile
+    FROM totals LEFT JOIN quartiles USING (seller)
 """
 
 CATEGORY_PERFORMANCE = f"""

@@ -78,6 +78,12 @@ def only(frame):
     return row
 
 
+def executed_plan(frame):
+    """Run the frame, and give the plan that adaptive execution ended with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().executedPlan().toString()
+
+
 def stored_rows(folder, table):
     rows = pq.read_table(f"{folder}/{table}.parquet", partitioning=None).to_pylist()
     return [tuple(row.values()) for row in rows]

@@ -11,7 +11,7 @@ from stallbook.plans import catalog
 from stallbook.plans.concurrency import run_concurrently
 from stallbook.plans.loading import load_dataset
 from stallbook.schema import TABLES
-from tests.compare import assert_matches_sql, by, only
+from tests.compare import assert_matches_sql, by, executed_plan, only
 from tests.market import messy_market
 
 
@@ -86,6 +86,35 @@ def test_stored_views_outlive_their_session_and_follow_a_replaced_table(spark, t
     assert only(statuses) == ("canceled",)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_the_seller_view_reads_items_once_for_figures_and_once_for_quartiles(
+    spark, settings, messy_data, broadcast_bytes
+):
+    catalog.save_views_to_catalog(spark, messy_data, database="scanned")
+
+    def item_scans(*columns):
+        plan = executed_plan(spark.table("scanned.v_seller_metrics").select(*columns))
+        return len(re.findall(r"FileScan parquet \S*order_items", plan))
+
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert item_scans("total_orders", "gross_revenue") == 1
+        assert item_scans("*") <= 2
+
+
+def test_the_seller_view_ranks_ties_repeated_sellers_and_those_without_a_place(spark, market):
+    for seller in ("s1", "s2", "s3", "", None):
+        for number in range(5):
+            price = None if seller == "s3" else 10
+            market.order(f"{seller}-{number}", seller=seller, items=[(price, 1)])
+    market.rows["sellers"] += [("s1", None, None, None), ("s1", None, "", ""), ("s2",), ("s2",)]
+
+    catalog.register_views(spark, market.write())
+
+    sellers = spark.table("v_seller_metrics")
+    assert_matches_sql(sellers, plain_sql()["seller_metrics"], market.folder)
+    assert sellers.dropna(subset=["revenue_quartile", "quality_quartile"]).count() == 7
+
+
 def test_session_views_follow_a_reload(spark, market, tmp_path):
     market.order("o")
     catalog.register_views(spark, market.write())
