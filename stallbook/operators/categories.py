refresh_dashboard: compute what several charts need only once

Symptom: A refresh scanned order_items 13 times and repeated the same joins for different charts.
Evidence: Seller totals ran three times, the category join and the state means twice, parallel charts sampled the same hot keys again, and an item rollup was stored that no chart reads. On 0.11 GB: 20,017,939 rows read in 121 stages.
Fix: The first chart to need a shared total or a hot-key sample computes it, and the others wait and reuse it within that refresh. The unused item rollup is left out.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 969 -> 683 s, shuffle 3.40 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.03 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 386 -> 327 MB; at 6 GB of input CPU 3095 -> 1998 s, shuffle 20.55 -> 13.26 GB, spill 0.00 -> 0.00 GB, read 18.98 -> 12.69 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 931 -> 770 s, shuffle 3.37 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.03 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 386 -> 327 MB.

@@ -38,6 +38,12 @@ def _category_totals(
     return totals.withColumnRenamed("distinct_values", "unique_sellers")
 
 
+def _source_category_totals(tables: Tables) -> DataFrame:
+    """The tallies that the dashboard's category charts are drawn from."""
+    totals = _category_totals(tables, [ENGLISH_NAME, SOURCE_NAME], fanout=True)
+    return totals.select(ENGLISH_NAME, "total_orders", *PRICE.columns, *SCORE.columns)
+
+
 def category_revenue_ranking(
     spark: SparkSession, source: Source, *, top: int = 30, rank_cut: int = 10, fanout: bool = True
 ) -> DataFrame:
@@ -125,10 +131,15 @@ def top_categories(
     spark: SparkSession, source: Source, *, top: int = 10, fanout: bool = True
 ) -> DataFrame:
     """The ``top`` categories and their revenue alone, for a bar chart."""
+    tables = open_tables(spark, source)
+    # The totals also count orders, which is only worth it where another query needs them too.
+    if tables.shares_steps and fanout:
+        sales, revenue = tables.shared(_source_category_totals), PRICE.merge()
+    else:
+        sales, revenue = _sold_items(tables), PRICE.tally(review_weight() if fanout else None)
     return (
-        _sold_items(open_tables(spark, source))
-        .groupBy(ENGLISH_NAME)
-        .agg(*PRICE.tally(review_weight() if fanout else None))
+        sales.groupBy(ENGLISH_NAME)
+        .agg(*revenue)
         .select(ENGLISH_NAME, PRICE.total().alias("gross_revenue"))
         .orderBy(F.desc_nulls_last("gross_revenue"), ENGLISH_NAME)
         .limit(top)
@@ -143,7 +154,8 @@ def category_review_scores(
     The threshold applies per source name. Source names that share an English name weigh the same.
     """
     return (
-        _category_totals(open_tables(spark, source), [ENGLISH_NAME, SOURCE_NAME], fanout=True)
+        open_tables(spark, source)
+        .shared(_source_category_totals)
         .where(F.col("total_orders") > min_orders)
         .groupBy(ENGLISH_NAME)
         .agg(F.avg(SCORE.mean(3)).alias("avg_review_score"))

@@ -47,14 +47,19 @@ def order_facts(tables: Tables, condition: Column | None = None, **parts: str) -
     return orders
 
 
-def share_order_facts(tables: Tables, *, payment_methods: bool = False) -> Tables:
+def share_order_facts(
+    tables: Tables, *, payment_methods: bool = False, items: bool = True
+) -> Tables:
     """The tables with all parts joined to the orders and stored, for a job of many queries.
 
     :func:`order_facts` then finds the parts in place, so the job shuffles each table by order once
     instead of once per query. ``payment_methods`` are costly, and only the master view needs them.
+    A job whose queries use no item totals per order can leave out the ``items``.
     """
     # A repeated customer would repeat their orders, also for the queries that ignore customers.
-    parts = _MARKERS if tables.unique_keys else _ROLLUPS
+    parts = list(_MARKERS if tables.unique_keys else _ROLLUPS)
+    if not items:
+        parts.remove("items")
     if all(_MARKERS[part] in tables.order_headers.columns for part in parts):
         return tables
     facts = order_facts(tables, **dict.fromkeys(parts, "left"))

@@ -141,10 +141,9 @@ def review_score_histogram(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def delay_vs_review_by_state(spark: SparkSession, source: Source) -> DataFrame:
-    """Mean delay and mean order score per customer state, each over the orders that have one."""
+def _state_means(tables: Tables) -> DataFrame:
     return (
-        order_facts(open_tables(spark, source), reviews="left", customer="inner")
+        order_facts(tables, reviews="left", customer="inner")
         .groupBy("customer_state")
         .agg(*DELAY.tally(), *ORDER_SCORE.tally())
         .select(
@@ -155,6 +154,11 @@ def delay_vs_review_by_state(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def delay_vs_review_by_state(spark: SparkSession, source: Source) -> DataFrame:
+    """Mean delay and mean order score per customer state, each over the orders that have one."""
+    return open_tables(spark, source).shared(_state_means)
+
+
 def _varies(value: Column) -> Column:
     return settled(F.max(value) - F.min(value)) > 0
 

@@ -84,6 +84,13 @@ def seller_totals(
     )
 
 
+def _established_sellers(tables: Tables, min_orders: int) -> DataFrame:
+    """The figures that the dashboard's seller charts are drawn from."""
+    return seller_totals(tables, min_orders, known_customers=True).select(
+        *_SELLER, PRICE.sum, "gross_revenue", "avg_review_score", "avg_fulfillment_days"
+    )
+
+
 def _with_quartiles(totals: DataFrame, score: Column) -> DataFrame:
     """Quartile 1 is the best, and it is also where a missing revenue or score goes."""
     orderings = {
@@ -180,7 +187,8 @@ def top_sellers(
 ) -> DataFrame:
     """The dashboard's table of the ``top`` established sellers by revenue."""
     return (
-        seller_totals(open_tables(spark, source), min_orders, known_customers=True)
+        open_tables(spark, source)
+        .shared(_established_sellers, min_orders)
         .orderBy(PRICE.sum.desc_nulls_last(), *_SELLER)
         .limit(top)
         .select(
@@ -196,7 +204,7 @@ def seller_quadrants(
 
     Revenue must exceed its mean; the score only has to reach it.
     """
-    totals = seller_totals(open_tables(spark, source), min_orders, known_customers=True)
+    totals = open_tables(spark, source).shared(_established_sellers, min_orders)
     figures = totals.select("seller_id", PRICE.sum, "gross_revenue", "avg_review_score")
     sellers = materialize(figures, "sellers")
     revenue, score = PRICE.sum, F.col("avg_review_score").cast("decimal(8,3)")
@@ -235,7 +243,8 @@ def seller_state_distribution(
 ) -> DataFrame:
     """The number and revenue of established sellers per seller state."""
     return (
-        seller_totals(open_tables(spark, source), min_orders, known_customers=True)
+        open_tables(spark, source)
+        .shared(_established_sellers, min_orders)
         .groupBy("seller_state")
         .agg(F.count("*").alias("seller_count"), money(F.sum(PRICE.sum)).alias("gross_revenue"))
     )

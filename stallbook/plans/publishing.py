@@ -23,7 +23,15 @@ from stallbook.operators.facts import share_order_facts
 from stallbook.plans.concurrency import run_concurrently
 from stallbook.schema import TABLES
 from stallbook.sources import files
-from stallbook.sources.tables import Query, Source, Tables, open_tables, replace_table, table_path
+from stallbook.sources.tables import (
+    Query,
+    SharedTables,
+    Source,
+    Tables,
+    open_tables,
+    replace_table,
+    table_path,
+)
 from stallbook.sources.workspace import new_folder
 
 CORE_ANALYSES: dict[str, Query] = {
@@ -126,9 +134,11 @@ def refresh_dashboard(spark: SparkSession, source: Source, output: str | None =
     """Replace the tables behind the sixteen charts in ``output``, and give a check figure of each.
 
     Each source table is listed once, before any chart, so all charts show the same contents.
+    Totals that several charts are drawn from are computed once.
     """
     tables = open_tables(spark, source)
-    tables = share_order_facts(tables.replace(**{name: tables[name] for name in TABLES}))
+    listed = tables.replace(**{name: tables[name] for name in TABLES})
+    tables = SharedTables(share_order_facts(listed, items=False))
     queries = {name: query for name, (query, _) in CHARTS.items()}
     stored = _store(spark, tables, queries, output or new_folder(spark, "dashboard"))
     return union_all(

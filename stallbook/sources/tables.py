@@ -1,9 +1,10 @@
 """The typed tables: finding them in a folder or a catalog, and replacing them."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from functools import cache
 from os import PathLike
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from stallbook.functions.skew import hot_keys, salted_join
 from stallbook.functions.sql import identifier
 from stallbook.schema import TABLES, TableSpec
 from stallbook.sources import files
-from stallbook.sources.workspace import temporary_table
+from stallbook.sources.workspace import materialize, temporary_table
 
 # The tables that queries look rows up in.
 KEYED_TABLES = ("customers", "sellers", "products", "category_translation", "order_headers")
@@ -64,6 +65,8 @@ class Tables:
     to each table that is stored.
     """
 
+    shares_steps = False
+
     def __init__(
         self,
         read: Callable[[str], DataFrame],
@@ -123,6 +126,10 @@ class Tables:
     def with_orders(self, items: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
         return self.look_up(items, orders, "order_items", "order_id", how)
 
+    def shared(self, step: Callable[..., DataFrame], *arguments: Hashable) -> DataFrame:
+        """``step(self, *arguments)``, which :class:`SharedTables` compute once for all queries."""
+        return step(self, *arguments)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)
 
@@ -132,6 +139,35 @@ class Tables:
         return self[name]
 
 
+class SharedTables(Tables):
+    """The tables of one job whose queries run side by side and have steps in common.
+
+    The first query to need a shared step stores its result, and the first to need a table's hot
+    keys samples them. The others wait for it instead of doing the same work.
+    """
+
+    shares_steps = True
+
+    def __init__(self, tables: Tables):
+        super().__init__(tables.__getitem__, tables.unique_keys, tables.sql_names)
+        self._hot_keys = _once(self._hot_keys)
+        self._stored = _once(lambda step, *arguments: materialize(step(self, *arguments), "shared"))
+
+    def shared(self, step: Callable[..., DataFrame], *arguments: Hashable) -> DataFrame:
+        return self._stored(step, *arguments)
+
+
+def _once(function: Callable) -> Callable:
+    """Like ``cache``, which on its own lets threads that ask at the same time all compute."""
+    cached, locks = cache(function), {}
+
+    def call(*arguments: Hashable):
+        with locks.setdefault(arguments, Lock()):
+            return cached(*arguments)
+
+    return call
+
+
 Source = str | PathLike | Tables
 Query = Callable[[SparkSession, Source], DataFrame]
 

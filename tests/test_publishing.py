@@ -1,17 +1,23 @@
 import csv
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stallbook import Tables
+from stallbook.functions import skew
+from stallbook.operators.facts import share_order_facts
 from stallbook.operators.orders import orders_full
 from stallbook.plain_sql import plain_sql
 from stallbook.plans import catalog, exports, publishing
+from stallbook.plans.concurrency import run_concurrently
 from stallbook.plans.refresh import full_refresh
 from stallbook.schema import TABLES
-from tests.compare import assert_matches_sql, by, only, query, stored_rows
-from tests.market import DAY
+from stallbook.sources import tables as stored_tables
+from tests.compare import assert_matches_sql, assert_same_rows, by, only, query, stored_rows
+from tests.market import DAY, messy_market
 
 SQL = plain_sql()
 NOON = datetime(2020, 5, 17, 12, 34)
@@ -140,6 +146,62 @@ def test_the_dashboard_stores_the_table_behind_each_chart(spark, messy_data, out
         assert_stored(spark, f"{output}/{name}.parquet", name, messy_data)
 
 
+def test_charts_share_their_totals_and_samples_of_the_items(spark, messy_data, output, monkeypatch):
+    writes_from_items, samples = [], []
+    write = DataFrameWriter.parquet
+
+    def noted_write(writer, path, **options):
+        if any("order_items" in file for file in writer._df.inputFiles()):
+            writes_from_items.append(path)
+        write(writer, path, **options)
+
+    def noted_sample(rows, key):
+        samples.append(key)
+        return skew.hot_keys(rows, key)
+
+    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    monkeypatch.setattr(stored_tables, "hot_keys", noted_sample)
+
+    publishing.refresh_dashboard(spark, messy_data, output)
+
+    # One each for sellers, categories and routes.
+    assert len(writes_from_items) == 3
+    assert Counter(samples) == {"customer_id": 1, "order_id": 1, "product_id": 1, "seller_id": 1}
+
+
+@pytest.mark.parametrize("unique_keys", [True, False])
+def test_shared_totals_change_no_chart_where_keys_repeat_or_are_null(
+    spark, tmp_path, output, unique_keys
+):
+    market = messy_market(tmp_path / "market", seed=3)
+    for number in range(501):
+        market.order(f"toy-{number}", scores=[number % 5])
+    for rows in market.rows.values():
+        rows += rows[::5] + [(None, *row[1:]) for row in rows[::7]]
+    tables = Tables.from_folder(spark, market.write(), unique_keys)
+    facts = share_order_facts(tables)
+
+    publishing.refresh_dashboard(spark, tables, output)
+
+    def compare(name):
+        alone, _ = publishing.CHARTS[name]
+        stored = spark.read.parquet(f"{output}/{name}.parquet").collect()
+        assert stored
+        assert_same_rows(stored, alone(spark, facts).collect())
+
+    run_concurrently(spark, compare, publishing.CHARTS)
+
+
+def test_a_refresh_from_empty_tables_keeps_nothing_of_the_last(
+    spark, messy_data, empty_data, output
+):
+    for folder in (messy_data, empty_data):
+        publishing.refresh_dashboard(spark, folder, output)
+    for name in publishing.CHARTS:
+        assert_stored(spark, f"{output}/{name}.parquet", name, empty_data)
+
+
 def test_the_manifest_gives_each_reports_outcome(spark, empty_data):
     fields = dict(exports.export_manifest(spark, empty_data, author="Data team").collect())
     assert (fields["Author"], fields["7_Customer_Retention"]) == ("Data team", "ok, 1 rows")
