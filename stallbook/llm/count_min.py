@@ -1,10 +1,14 @@
 """A count-min sketch of word windows that is spread over the cluster and grows with the corpus.
 
-A window's hash picks a shard of the sketch, and a 32-bit key that picks its counter in each row.
+Every window is counted under its anchor: of its phrases of three quarters its length, the one with
+the least hash (winnowing; Schleimer et al., 2003). Equal windows have equal anchors, and neighbours
+that pick the same phrase share one entry, so five windows of 13 words send about two keys.
+
+An anchor's hash picks a shard of the sketch, and a 32-bit key that picks its counter in each row.
 Every slab of input sends each shard its own part of the sketch in sparse form: the keys it counted
 once, and those it counted more often. A shard adds these up, and answers each slab with the numbers
-of its single windows that are estimated repeated overall. Counters only ever overestimate, so no
-repeated window is missed. Nothing is broadcast, and a frequent window is sent once per slab.
+of its single anchors that are estimated repeated overall. Counters only ever overestimate, so no
+repeated window is missed. Nothing is broadcast, and a frequent anchor is sent once per slab.
 """
 
 import math
@@ -25,18 +29,28 @@ from stallbook.llm.workers import decoded, map_slabs, pieces
 _ROW_HASHES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
 _INTEGERS = pa.list_(pa.int32())
-# One part of each slab carries its texts, their numbers of windows, and those that repeat in it.
-_DIRECTORY = pa.struct({"handles": pa.list_(pa.int64()), "sizes": _INTEGERS, "repeats": _INTEGERS})
+# One part of each slab carries its texts, the number of windows of each text and of each anchor,
+# and the anchors that repeat in it.
+_DIRECTORY = pa.struct(
+    {
+        "handles": pa.list_(pa.int64()),
+        "sizes": _INTEGERS,
+        "spans": pa.list_(pa.int8()),
+        "repeats": _INTEGERS,
+    }
+)
 _ANSWERS = pa.schema({"slab": pa.binary(), "numbers": _INTEGERS, "directory": _DIRECTORY})
 _PARTS = pa.schema([("shard", pa.int32()), ("once", _INTEGERS), ("often", _INTEGERS), *_ANSWERS])
-_SUSPECTS = pa.schema({"handle": pa.int64(), "starts": _INTEGERS})
+_SUSPECTS = pa.schema({"handle": pa.int64(), "firsts": _INTEGERS, "lasts": _INTEGERS})
 
 
 def suspected_repeats(texts: DataFrame, window_words: int, width_bits: int) -> DataFrame:
     """Per ``handle``, the ``starts`` of the windows in its binary ``text`` that may occur twice.
 
+    ``firsts`` and ``lasts`` give the same starts as unbroken runs, which is far less to shuffle.
+
     A shard has ``2 ** width_bits`` counters per row, and there is one for each that many bytes of
-    text. With words of five letters, under one single window in a thousand is then suspected.
+    text. With words of five letters, under one single anchor in a thousand is then suspected.
     """
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = max(1, math.ceil(size / 2**width_bits))
@@ -53,7 +67,9 @@ def suspected_repeats(texts: DataFrame, window_words: int, width_bits: int) -> D
         .groupBy("slab")
         .applyInArrow(_locate, from_arrow_schema(_SUSPECTS))
         .groupBy("handle")
-        .agg(F.flatten(F.collect_set("starts")).alias("starts"))
+        .agg(F.collect_set(F.struct("firsts", "lasts")).alias("runs"))
+        .selectExpr("handle", "flatten(runs.firsts) AS firsts", "flatten(runs.lasts) AS lasts")
+        .withColumn("starts", F.expr("flatten(zip_with(firsts, lasts, (a, b) -> sequence(a, b)))"))
     )
 
 
@@ -86,7 +102,7 @@ def as_lists(values: np.ndarray, firsts: np.ndarray) -> pa.ListArray:
 
 def _sketch_slab(slab: pa.RecordBatch, window_words: int, shards: int) -> Iterator[pa.RecordBatch]:
     parts = (_windows(slab.take(rows), window_words) for rows in pieces(slab["text"]))
-    hashes, handles, sizes = map(np.concatenate, zip(*parts))
+    hashes, spans, handles, sizes = map(np.concatenate, zip(*parts))
     if not len(hashes):
         return
     order = np.argsort(hashes)
@@ -100,7 +116,7 @@ def _sketch_slab(slab: pa.RecordBatch, window_words: int, shards: int) -> Iterat
         return as_lists(values[chosen], np.searchsorted(homes[chosen], reached))
 
     repeats = order[np.repeat(~single, counts)].astype(np.int32)
-    directory = pa.array([(handles, sizes.astype(np.int32), repeats)], _DIRECTORY)
+    directory = pa.array([(handles, sizes.astype(np.int32), spans, repeats)], _DIRECTORY)
     name = xxh3_128_digest(handles.tobytes())
     carrier = np.arange(len(reached)) == int.from_bytes(name) % len(reached)
     columns = {
@@ -115,9 +131,18 @@ def _sketch_slab(slab: pa.RecordBatch, window_words: int, shards: int) -> Iterat
 
 
 def _windows(piece: pa.RecordBatch, window_words: int) -> tuple[np.ndarray, ...]:
+    """Each anchor's hash and number of windows, then each text's handle and number of windows."""
     words = tokens.split_words(decoded(piece["text"].to_pylist()), tokens.verbatim_alphabet())
-    hashes, _ = tokens.grams(words.hashes(), words.owners, window_words)
-    return hashes, piece["handle"].to_numpy(), np.maximum(words.counts() - window_words + 1, 0)
+    # An anchor serves at most as many windows as a window has phrases, and its span is an int8.
+    choices = min(window_words // 4 + 1, np.iinfo(np.int8).max)
+    phrases, places = tokens.grams(words.hashes(), words.owners, window_words - choices + 1)
+    sizes = np.maximum(words.counts() - window_words + 1, 0)
+    starts = tokens.ranges(np.searchsorted(words.owners[places], np.arange(len(sizes))), sizes)
+    anchors = starts + np.argmin([phrases[starts + step] for step in range(choices)], axis=0)
+    firsts, spans = tokens.runs(anchors)
+    # Least hashes are small ones, and would crowd the first shards.
+    hashes = tokens.scramble(phrases[anchors[firsts]])
+    return hashes, spans.astype(np.int8), piece["handle"].to_numpy(), sizes
 
 
 def _merge_and_estimate(parts: pa.Table, width_bits: int) -> pa.Table:
@@ -133,15 +158,18 @@ def _merge_and_estimate(parts: pa.Table, width_bits: int) -> pa.Table:
 
 
 def _locate(answers: pa.Table) -> pa.Table:
-    """Turn the numbers of a slab's suspected windows into starts within their texts."""
+    """Turn the numbers of a slab's suspected anchors into runs of windows within their texts."""
     directory = answers["directory"].drop_null()[0]
-    handles, sizes, repeats = (directory[field.name].values.to_numpy() for field in _DIRECTORY)
-    suspected = np.zeros(sizes.sum(), bool)
-    suspected[repeats] = suspected[_flat(answers["numbers"])] = True
+    handles, sizes, spans, repeats = (field.values.to_numpy() for field in directory.values())
+    anchors = np.zeros(len(spans), bool)
+    anchors[repeats] = anchors[_flat(answers["numbers"])] = True
+    suspected = np.repeat(anchors, spans)
     owners = np.repeat(np.arange(len(sizes)), sizes)[suspected]
-    firsts, _ = tokens.runs(owners)
-    starts = as_lists(tokens.ranges(0, sizes)[suspected], firsts)
-    return pa.table([handles[owners[firsts]], starts], schema=_SUSPECTS)
+    starts = tokens.ranges(0, sizes)[suspected]
+    runs, lengths = tokens.runs(owners, starts - np.arange(len(starts)))
+    texts, _ = tokens.runs(owners[runs])
+    firsts, lasts = (as_lists(starts[ends], texts) for ends in (runs, runs + lengths - 1))
+    return pa.table([handles[owners[runs[texts]]], firsts, lasts], schema=_SUSPECTS)
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:

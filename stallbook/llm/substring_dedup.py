@@ -9,7 +9,7 @@ from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
@@ -44,29 +44,61 @@ def remove_repeated_passages(
     results, and no rows give no rows. ``sketch_width_bits`` affects only the plan.
     """
 
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        results = (_cut(text.as_py(), found, window_words) for text, found in zip(texts, starts))
+    def cut(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
+        rows = zip(texts, firsts, lasts)
+        results = (_cut(text.as_py(), *runs, window_words) for text, *runs in rows)
         return pa.array(results, pa.struct(_RESULT), size=len(texts))
 
     texts = docs.select(*identity(), text_bytes().alias("text"))
     texts = texts.withColumn("handle", F.xxhash64(*IDENTITY))
     with scratch_tables() as store:
-        suspects = store(suspected_repeats(texts, window_words, sketch_width_bits), "suspects")
+        suspects = suspected_repeats(texts, window_words, sketch_width_bits)
+        suspects = store(suspects.drop("starts"), "suspects")
         windows = map_slabs(
             texts.join(suspects, "handle"),
             lambda slab: _group_within_slab(slab, window_words),
             _WINDOWS,
         )
+        # Nearly every row has one start, and a number takes less room in a shuffle than a list.
+        is_single = F.size("starts") == 1
+        windows = windows.select(
+            "digest_high",
+            "digest_low",
+            F.when(is_single, F.col("starts")[0]).alias("start"),
+            F.when(~is_single, F.col("starts")).alias("starts"),
+            "beaten",
+            *IDENTITY,
+        )
         earliest = F.min("doc").over(Window.partitionBy("digest_high", "digest_low"))
+        starts = F.concat(F.collect_list("start"), F.flatten(F.collect_list("starts")))
         repeats = (
             windows.withColumn("beaten", F.col("beaten") | (F.col("doc") > earliest))
             .where("beaten")
             .groupBy(*IDENTITY)
-            .agg(F.flatten(F.collect_list("starts")).alias("starts"))
+            .agg(F.sort_array(starts).alias("starts"))
+            .select(*IDENTITY, *_runs(F.col("starts")))
         )
         repeats = stored(repeats, "repeated-windows")
     remainder = F.arrow_udf(cut, from_arrow_schema(_RESULT))
-    return attach(docs, repeats, lambda found: remainder(text_bytes(), found["starts"]))
+    return attach(docs, repeats, lambda row: remainder(text_bytes(), row["firsts"], row["lasts"]))
+
+
+def _runs(starts: Column) -> list[Column]:
+    """The ``firsts`` and ``lasts`` of the unbroken runs in sorted ``starts``, which may repeat."""
+
+    def is_end(start: Column, neighbour: Column) -> Column:
+        return F.coalesce(F.abs(F.get(starts, neighbour) - start) > 1, F.lit(True))
+
+    return [
+        F.filter(starts, lambda start, place: is_end(start, place - 1)).alias("firsts"),
+        F.filter(starts, lambda start, place: is_end(start, place + 1)).alias("lasts"),
+    ]
+
+
+def _starts(firsts: pa.ListScalar, lasts: pa.ListScalar) -> np.ndarray:
+    """Every start in a text's runs."""
+    firsts, lasts = firsts.values.to_numpy(), lasts.values.to_numpy()
+    return tokens.ranges(firsts, lasts - firsts + 1)
 
 
 def _group_within_slab(slab: pa.RecordBatch, window_words: int) -> Iterator[pa.RecordBatch]:
@@ -76,8 +108,8 @@ def _group_within_slab(slab: pa.RecordBatch, window_words: int) -> Iterator[pa.R
     document travel as one row, with the document's identity in place of a digest.
     """
     found = [
-        _digests(text.as_py(), starts.values.to_numpy(), window_words)
-        for text, starts in zip(slab["text"], slab["starts"])
+        _digests(text.as_py(), _starts(*runs), window_words)
+        for text, *runs in zip(slab["text"], slab["firsts"], slab["lasts"])
     ]
     owners = np.repeat(np.arange(len(slab)), [len(starts) for starts, _ in found])
     starts = np.concatenate([starts for starts, _ in found])
@@ -112,10 +144,12 @@ def _digests(text: bytes, starts: np.ndarray, window_words: int) -> tuple[np.nda
     )
 
 
-def _cut(text: bytes, starts: pa.ListScalar, window_words: int) -> tuple[int, int, str]:
+def _cut(
+    text: bytes, firsts: pa.ListScalar, lasts: pa.ListScalar, window_words: int
+) -> tuple[int, int, str]:
     kept = words = text.split()
-    if starts.is_valid:
-        opened = np.bincount(starts.values.to_numpy(), minlength=len(words)).cumsum()
+    if firsts.is_valid:
+        opened = np.bincount(_starts(firsts, lasts), minlength=len(words)).cumsum()
         closed = np.append(np.zeros(window_words, np.int64), opened)[: len(words)]
         kept = list(compress(words, (opened == closed).tolist()))
     return len(words), len(words) - len(kept), b" ".join(kept).decode(errors="replace")

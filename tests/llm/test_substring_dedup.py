@@ -2,10 +2,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stallbook.llm import queries
+from stallbook.llm import count_min, queries, substring_dedup
 from stallbook.llm.count_min import CountMin, suspected_repeats
 from stallbook.llm.substring_dedup import remove_repeated_passages
 from tests.compare import assert_matches_sql
@@ -61,3 +62,56 @@ def test_the_sketch_clears_nearly_all_single_windows(spark):
 
     assert len(suspects) == 40 and all(500 in row.starts for row in suspects)
     assert sum(len(row.starts) for row in suspects) < 40 + 100
+
+
+def test_neighbouring_windows_share_keys_that_spread_evenly_over_the_shards():
+    texts = [prose(number, 1_012).encode() for number in range(20)]
+    slab = pa.record_batch({"handle": range(20), "text": texts})
+
+    [parts] = count_min._sketch_slab(slab, window_words=13, shards=4)
+
+    keys = parts["once"].value_lengths().to_numpy()
+    assert keys.sum() < 20_000 / 2
+    assert len(keys) == 4 and keys.max() < 1.2 * keys.min()
+
+
+def test_a_long_passage_is_joined_to_its_document_as_one_run(spark, monkeypatch):
+    passage = prose("shared", 300)
+    docs = documents(spark, [(1, passage), (2, f"{prose(2, 20)} {passage}")] * 2)
+    monkeypatch.setattr(substring_dedup, "attach", lambda docs, findings, result: findings)
+
+    [finding] = remove_repeated_passages(docs).collect()
+
+    assert (finding.doc, finding.firsts, finding.lasts) == (2, [20], [307])
+
+
+@pytest.mark.parametrize("window_words", [1, 2, 5, 13, 600])
+def test_null_and_repeated_ids_and_texts_around_one_window_long(spark, window_words):
+    draw = random.Random(window_words)
+    words = [*prose(0, 2 * window_words + 9).split(), *["la"] * (window_words + 3)]
+    rows = [(0, None), (None, None), (1, ""), (2, " \n")]
+    for _ in range(80):
+        start = draw.randrange(len(words) - window_words + 1)
+        chosen = words[start : start + window_words + draw.randint(-1, 4)]
+        text = " ".join([*chosen, *prose(draw.random(), draw.randint(0, 1)).split()] * 2)
+        rows.append((draw.choice([None, *range(30)]), draw.choice([text, " ".join(chosen)])))
+    rows += rows[::3]
+
+    def windows(text):
+        own = words_of(text)
+        return [tuple(own[at : at + window_words]) for at in range(len(own) - window_words + 1)]
+
+    first_seen = {}
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
+        first_seen = dict.fromkeys(windows(text), doc_id) | first_seen
+
+    def expected(doc_id, text):
+        starts = [at for at, window in enumerate(windows(text)) if first_seen[window] != doc_id]
+        gone = {place for start in starts for place in range(start, start + window_words)}
+        kept = [word for place, word in enumerate(words_of(text)) if place not in gone]
+        return doc_id, text, len(gone), " ".join(kept)
+
+    result = remove_repeated_passages(documents(spark, rows), window_words)
+
+    found = result.select("doc_id", "text", "n_removed", "kept_text").collect()
+    assert Counter(map(tuple, found)) == Counter(expected(*row) for row in rows)
