substring_dedup: let copies of a passage meet before sending digests

Symptom: Every copy of a repeated passage sent a shuffle row of its own for each of its windows.
Evidence: On 0.51 GB, grouping windows by digest and collecting the beaten ones took 917 of 2,628 shuffled MB, with 27,561,863 digest rows. Copies rarely shared a task, so combining within a task saved little.
Fix: Suspected passages travel once as text, keyed by their least window hash, so likely copies share a task and only the earliest sends digests. Spark may split a frequent key, and results do not depend on which passages meet.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 602 -> 561 s, shuffle 3.92 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.42 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 3810 -> 3204 s, shuffle 41.31 -> 22.95 GB, spill 0.00 -> 0.00 GB, read 25.08 -> 18.22 GB, longest task 22 -> 30 s, peak JVM execution memory of a task 509 -> 372 MB; with hot keys, at 0.6 GB of input CPU 356 -> 343 s, shuffle 1.03 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.72 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 136 -> 68 MB.

@@ -1,10 +1,11 @@
 """Removing passages that an earlier document already has.
 
 A count-min sketch rules out most windows of words as single. Only the others are grouped, by a
-128-bit digest of their words.
+128-bit digest of their words. A word takes far less room than a digest, so they first travel as
+passages of text, to meet their likely copies. Of the equal windows that meet, one goes on.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate, compress
 
 import numpy as np
@@ -18,8 +19,17 @@ from stallbook.llm import tokens
 from stallbook.llm.count_min import as_lists, suspected_repeats
 from stallbook.llm.documents import IDENTITY, attach, identity
 from stallbook.llm.storage import scratch_tables, stored
-from stallbook.llm.workers import map_slabs, text_bytes
+from stallbook.llm.workers import decoded, map_slabs, pieces, text_bytes
 
+_PASSAGES = pa.schema(
+    {
+        "doc": pa.int64(),
+        "version": pa.int64(),
+        "first": pa.int32(),
+        "text": pa.binary(),
+        "least_hash": pa.int64(),
+    }
+)
 _WINDOWS = pa.schema(
     {
         "digest_high": pa.int64(),
@@ -54,10 +64,15 @@ def remove_repeated_passages(
     with scratch_tables() as store:
         suspects = suspected_repeats(texts, window_words, sketch_width_bits)
         suspects = store(suspects.drop("starts"), "suspects")
+        passages = map_slabs(
+            texts.join(suspects, "handle"), lambda slab: _passages(slab, window_words), _PASSAGES
+        )
+        # No result depends on which passages meet, so Spark may split up those of a frequent hash.
         windows = map_slabs(
-            texts.join(suspects, "handle"),
+            passages.hint("rebalance", "least_hash"),
             lambda slab: _group_within_slab(slab, window_words),
             _WINDOWS,
+            order=["least_hash", *IDENTITY, "first"],
         )
         # Nearly every row has one start, and a number takes less room in a shuffle than a list.
         is_single = F.size("starts") == 1
@@ -101,20 +116,47 @@ def _starts(firsts: pa.ListScalar, lasts: pa.ListScalar) -> np.ndarray:
     return tokens.ranges(firsts, lasts - firsts + 1)
 
 
+def _passages(slab: pa.RecordBatch, window_words: int) -> Iterator[pa.RecordBatch]:
+    """The words of each run of suspected windows, and the least hash among these windows.
+
+    The more windows two passages share, the likelier that hash is the same (Broder, 1997).
+    """
+    for rows in pieces(slab["text"]):
+        found = []
+        for row in slab.take(rows).to_pylist():
+            words = row["text"].split()
+            for first, last in zip(row["firsts"], row["lasts"]):
+                passage = words[first : last + window_words]
+                # Should two handles collide, a run can be a namesake's and need not fit.
+                if len(passage) >= window_words:
+                    found.append((row["doc"], row["version"], first, b" ".join(passage)))
+        if found:
+            *places, texts = zip(*found)
+            yield pa.record_batch([*places, texts, _least_hashes(texts, window_words)], _PASSAGES)
+
+
+def _least_hashes(passages: Sequence[bytes], window_words: int) -> np.ndarray:
+    words = tokens.split_words(decoded(passages), tokens.verbatim_alphabet())
+    hashes, starts = tokens.grams(words.hashes(), words.owners, window_words)
+    firsts, _ = tokens.runs(words.owners[starts])
+    return np.minimum.reduceat(hashes, firsts).astype(np.int64)
+
+
 def _group_within_slab(slab: pa.RecordBatch, window_words: int) -> Iterator[pa.RecordBatch]:
     """Settle what the slab can: only its earliest document with a window competes for it further.
 
     So a window has one row per slab, however many documents share it. The beaten windows of a
     document travel as one row, with the document's identity in place of a digest.
     """
-    found = [
-        _digests(text.as_py(), _starts(*runs), window_words)
-        for text, *runs in zip(slab["text"], slab["firsts"], slab["lasts"])
-    ]
-    owners = np.repeat(np.arange(len(slab)), [len(starts) for starts, _ in found])
-    starts = np.concatenate([starts for starts, _ in found])
-    high, low = np.frombuffer(b"".join(digests for _, digests in found), "<i8").reshape(-1, 2).T
-    doc, version = (slab[key].to_numpy()[owners] for key in IDENTITY)
+    passages = slab["text"].to_pylist()
+    digests = {passage: _digests(passage, window_words) for passage in set(passages)}
+    high, low = np.concatenate([digests[passage] for passage in passages]).T
+    sizes = np.array([len(digests[passage]) for passage in passages])
+    starts = tokens.ranges(slab["first"].to_numpy(), sizes)
+    identities = np.column_stack([slab[key].to_numpy() for key in IDENTITY])
+    identities, owners = np.unique(identities, axis=0, return_inverse=True)
+    owners = np.repeat(owners, sizes)
+    doc, version = identities[owners].T
 
     order = np.lexsort((doc, low, high))
     firsts, counts = tokens.runs(high[order], low[order])
@@ -130,18 +172,12 @@ def _group_within_slab(slab: pa.RecordBatch, window_words: int) -> Iterator[pa.R
         yield pa.record_batch([*columns, flags, as_lists(starts[windows], firsts)], _WINDOWS)
 
 
-def _digests(text: bytes, starts: np.ndarray, window_words: int) -> tuple[np.ndarray, bytes]:
-    """Starts can be a namesake's, should two handles collide; those that don't fit are left out."""
-    words = text.split()
-    starts = np.unique(starts[starts <= len(words) - window_words])
-    joined = b" ".join(words)
-    letters = [0, *accumulate(map(len, words))]
-    return starts, b"".join(
-        [
-            xxh3_128_digest(joined[letters[start] + start : letters[end] + end - 1])
-            for start, end in zip(starts.tolist(), (starts + window_words).tolist())
-        ]
-    )
+def _digests(passage: bytes, window_words: int) -> np.ndarray:
+    """Both halves of each window's digest. A passage has one space between its words."""
+    offsets = [0, *accumulate(len(word) + 1 for word in passage.split())]
+    bounds = zip(offsets, offsets[window_words:])
+    digests = b"".join([xxh3_128_digest(passage[start : end - 1]) for start, end in bounds])
+    return np.frombuffer(digests, "<i8").reshape(-1, 2)
 
 
 def _cut(

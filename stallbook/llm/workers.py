@@ -91,10 +91,12 @@ def map_slabs(
     texts: DataFrame,
     compute: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
     schema: pa.Schema,
+    order: Sequence[str] = ("handle",),
 ) -> DataFrame:
     """Apply ``compute`` to slabs: groups of rows with a few megabytes of binary ``text``.
 
-    Rows are first sorted by their ``handle``, so a task that is run again forms the same slabs.
+    Rows are first sorted by the ``order`` columns, which must tell unequal rows apart, so that a
+    task that is run again forms the same slabs.
     """
     ship_package(texts.sparkSession)
 
@@ -103,4 +105,4 @@ def map_slabs(
             for rows in pieces(batch["text"], _SLAB_BYTES):
                 yield from compute(batch.take(rows))
 
-    return texts.sortWithinPartitions("handle").mapInArrow(over_batches, from_arrow_schema(schema))
+    return texts.sortWithinPartitions(*order).mapInArrow(over_batches, from_arrow_schema(schema))

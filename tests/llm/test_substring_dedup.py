@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stallbook.llm import count_min, queries, substring_dedup
 from stallbook.llm.count_min import CountMin, suspected_repeats
 from stallbook.llm.substring_dedup import remove_repeated_passages
+from stallbook.llm.workers import map_slabs
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import documents, prose, words_of
 
@@ -85,6 +86,56 @@ def test_a_long_passage_is_joined_to_its_document_as_one_run(spark, monkeypatch)
     assert (finding.doc, finding.firsts, finding.lasts) == (2, [20], [307])
 
 
+@pytest.fixture
+def apart(settings):
+    """Make small tables take the plans of large ones."""
+    spread_out = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spread_out):
+        yield
+
+
+@pytest.fixture
+def sent_windows(monkeypatch):
+    """The rows that are sent to be grouped by digest, each with the task that made it."""
+    sent = []
+
+    def noted(texts, compute, schema, **options):
+        rows = map_slabs(texts, compute, schema, **options)
+        if "digest_high" in rows.columns:
+            sent.extend(rows.withColumn("task", F.spark_partition_id()).collect())
+        return rows
+
+    monkeypatch.setattr(substring_dedup, "map_slabs", noted)
+    return sent
+
+
+def test_copies_of_a_passage_meet_before_their_windows_are_sent(spark, apart, sent_windows):
+    texts = [f"{prose(number, 20 + number)} {prose('shared', 212)}" for number in range(40)]
+
+    result = remove_repeated_passages(documents(spark, enumerate(texts)))
+
+    rows = result.select("doc_id", "n_words", "n_removed", "kept_text").collect()
+    assert sorted(rows) == list(brute_force(texts, 13))
+    # Unmet, the 200 windows come from each of 8 partitions. An odd copy has a hash of its own.
+    assert 200 <= len(sent_windows) < 8 * 200 / 2
+
+
+def test_a_passage_that_every_document_has_is_split_over_tasks(
+    spark, settings, apart, sent_windows
+):
+    texts = [prose("shared", 40)] * 400
+
+    with settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        result = remove_repeated_passages(documents(spark, enumerate(texts)))
+        rows = result.select("doc_id", "n_words", "n_removed", "kept_text").collect()
+
+    assert sorted(rows) == list(brute_force(texts, 13))
+    assert max(Counter(row.task for row in sent_windows if row.beaten).values()) < 400 / 2
+
+
 @pytest.mark.parametrize("window_words", [1, 2, 5, 13, 600])
 def test_null_and_repeated_ids_and_texts_around_one_window_long(spark, window_words):
     draw = random.Random(window_words)
