substring_dedup: shuffle the documents once for both joins

Symptom: All texts were scanned and shuffled twice, to meet their suspected windows and again to be cut.
Evidence: On 0.51 GB these two shuffles wrote 568 and 566 of 2,426 MB. They had different keys and ran in separate plans, so Spark could not share them.
Fix: The sketch carries the document's identity, so both joins have the same key and share one shuffle in one plan, unless the caller selects further input columns. Where Spark broadcasts the suspects by itself, the texts are still not shuffled.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 602 -> 561 s, shuffle 3.92 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.42 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 3810 -> 3204 s, shuffle 41.31 -> 22.95 GB, spill 0.00 -> 0.00 GB, read 25.08 -> 18.22 GB, longest task 22 -> 30 s, peak JVM execution memory of a task 509 -> 372 MB; with hot keys, at 0.6 GB of input CPU 356 -> 343 s, shuffle 1.03 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.72 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 136 -> 68 MB.

@@ -33,6 +33,11 @@ def is_small(rows: DataFrame) -> bool:
     return stored_bytes(rows) < SMALL_TABLE_BYTES
 
 
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether the session broadcasts a stored table of this size without being asked to."""
+    return stored_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored lookup table on a key with few values, marked for broadcast if its size allows."""
     return F.broadcast(table) if is_small(table) else table

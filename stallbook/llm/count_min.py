@@ -13,13 +13,14 @@ repeated window is missed. Nothing is broadcast, and a frequent anchor is sent o
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from xxhash import xxh3_128_digest
 
 from stallbook.llm import tokens
@@ -29,43 +30,55 @@ from stallbook.llm.workers import decoded, map_slabs, pieces
 _ROW_HASHES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
 _INTEGERS = pa.list_(pa.int32())
-# One part of each slab carries its texts, the number of windows of each text and of each anchor,
-# and the anchors that repeat in it.
-_DIRECTORY = pa.struct(
-    {
-        "handles": pa.list_(pa.int64()),
-        "sizes": _INTEGERS,
-        "spans": pa.list_(pa.int8()),
-        "repeats": _INTEGERS,
-    }
-)
-_ANSWERS = pa.schema({"slab": pa.binary(), "numbers": _INTEGERS, "directory": _DIRECTORY})
-_PARTS = pa.schema([("shard", pa.int32()), ("once", _INTEGERS), ("often", _INTEGERS), *_ANSWERS])
-_SUSPECTS = pa.schema({"handle": pa.int64(), "firsts": _INTEGERS, "lasts": _INTEGERS})
+
+
+class _Schemas(NamedTuple):
+    parts: pa.Schema
+    answers: pa.Schema
+    suspects: pa.Schema
+
+
+def _schemas(handle: pa.DataType) -> _Schemas:
+    # One part of each slab carries its texts, the number of windows of each text and of each
+    # anchor, and the anchors that repeat in it.
+    directory = pa.struct(
+        {
+            "handles": pa.list_(handle),
+            "sizes": _INTEGERS,
+            "spans": pa.list_(pa.int8()),
+            "repeats": _INTEGERS,
+        }
+    )
+    answers = pa.schema({"slab": pa.binary(), "numbers": _INTEGERS, "directory": directory})
+    parts = pa.schema([("shard", pa.int32()), ("once", _INTEGERS), ("often", _INTEGERS), *answers])
+    suspects = pa.schema({"handle": handle, "firsts": _INTEGERS, "lasts": _INTEGERS})
+    return _Schemas(parts, answers, suspects)
 
 
 def suspected_repeats(texts: DataFrame, window_words: int, width_bits: int) -> DataFrame:
     """Per ``handle``, the ``starts`` of the windows in its binary ``text`` that may occur twice.
 
     ``firsts`` and ``lasts`` give the same starts as unbroken runs, which is far less to shuffle.
+    A handle is a number or a struct of numbers.
 
     A shard has ``2 ** width_bits`` counters per row, and there is one for each that many bytes of
     text. With words of five letters, under one single anchor in a thousand is then suspected.
     """
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = max(1, math.ceil(size / 2**width_bits))
+    schemas = _schemas(to_arrow_type(texts.schema["handle"].dataType))
 
     def merge(parts: pa.Table) -> pa.Table:
         return _merge_and_estimate(parts, width_bits)
 
     texts = texts.select("handle", "text")
     return (
-        map_slabs(texts, lambda slab: _sketch_slab(slab, window_words, shards), _PARTS)
+        map_slabs(texts, lambda slab: _sketch_slab(slab, window_words, shards), schemas.parts)
         .repartitionById(shards, "shard")
         .groupBy("shard")
-        .applyInArrow(merge, from_arrow_schema(_ANSWERS))
+        .applyInArrow(merge, from_arrow_schema(schemas.answers))
         .groupBy("slab")
-        .applyInArrow(_locate, from_arrow_schema(_SUSPECTS))
+        .applyInArrow(_locate, from_arrow_schema(schemas.suspects))
         .groupBy("handle")
         .agg(F.collect_set(F.struct("firsts", "lasts")).alias("runs"))
         .selectExpr("handle", "flatten(runs.firsts) AS firsts", "flatten(runs.lasts) AS lasts")
@@ -101,8 +114,9 @@ def as_lists(values: np.ndarray, firsts: np.ndarray) -> pa.ListArray:
 
 
 def _sketch_slab(slab: pa.RecordBatch, window_words: int, shards: int) -> Iterator[pa.RecordBatch]:
-    parts = (_windows(slab.take(rows), window_words) for rows in pieces(slab["text"]))
-    hashes, spans, handles, sizes = map(np.concatenate, zip(*parts))
+    groups = pieces(slab["text"])
+    parts = (_windows(slab.take(rows), window_words) for rows in groups)
+    hashes, spans, sizes = map(np.concatenate, zip(*parts))
     if not len(hashes):
         return
     order = np.argsort(hashes)
@@ -116,8 +130,11 @@ def _sketch_slab(slab: pa.RecordBatch, window_words: int, shards: int) -> Iterat
         return as_lists(values[chosen], np.searchsorted(homes[chosen], reached))
 
     repeats = order[np.repeat(~single, counts)].astype(np.int32)
-    directory = pa.array([(handles, sizes.astype(np.int32), spans, repeats)], _DIRECTORY)
-    name = xxh3_128_digest(handles.tobytes())
+    handles = slab["handle"].take(np.concatenate(groups)).to_pylist()
+    schema = _schemas(slab["handle"].type).parts
+    contents = (handles, sizes.astype(np.int32), spans, repeats)
+    directory = pa.array([contents], schema.field("directory").type)
+    name = xxh3_128_digest(repr(handles).encode())
     carrier = np.arange(len(reached)) == int.from_bytes(name) % len(reached)
     columns = {
         "shard": reached,
@@ -127,11 +144,11 @@ def _sketch_slab(slab: pa.RecordBatch, window_words: int, shards: int) -> Iterat
         "numbers": per_shard(numbers, single),
         "directory": directory.take(pa.array(np.zeros_like(reached), mask=~carrier)),
     }
-    yield pa.record_batch(columns, schema=_PARTS)
+    yield pa.record_batch(columns, schema=schema)
 
 
 def _windows(piece: pa.RecordBatch, window_words: int) -> tuple[np.ndarray, ...]:
-    """Each anchor's hash and number of windows, then each text's handle and number of windows."""
+    """Each anchor's hash and number of windows, then each text's number of windows."""
     words = tokens.split_words(decoded(piece["text"].to_pylist()), tokens.verbatim_alphabet())
     # An anchor serves at most as many windows as a window has phrases, and its span is an int8.
     choices = min(window_words // 4 + 1, np.iinfo(np.int8).max)
@@ -142,7 +159,7 @@ def _windows(piece: pa.RecordBatch, window_words: int) -> tuple[np.ndarray, ...]
     firsts, spans = tokens.runs(anchors)
     # Least hashes are small ones, and would crowd the first shards.
     hashes = tokens.scramble(phrases[anchors[firsts]])
-    return hashes, spans.astype(np.int8), piece["handle"].to_numpy(), sizes
+    return hashes, spans.astype(np.int8), sizes
 
 
 def _merge_and_estimate(parts: pa.Table, width_bits: int) -> pa.Table:
@@ -154,13 +171,15 @@ def _merge_and_estimate(parts: pa.Table, width_bits: int) -> pa.Table:
     lengths = pc.list_value_length(parts["once"]).to_numpy()
     answers = as_lists(numbers[repeated], np.searchsorted(repeated, np.cumsum(lengths) - lengths))
     has_news = pc.or_(pc.greater(answers.value_lengths(), 0), parts["directory"].is_valid())
-    return pa.table([parts["slab"], answers, parts["directory"]], _ANSWERS.names).filter(has_news)
+    columns = {"slab": parts["slab"], "numbers": answers, "directory": parts["directory"]}
+    return pa.table(columns).filter(has_news)
 
 
 def _locate(answers: pa.Table) -> pa.Table:
     """Turn the numbers of a slab's suspected anchors into runs of windows within their texts."""
     directory = answers["directory"].drop_null()[0]
-    handles, sizes, spans, repeats = (field.values.to_numpy() for field in directory.values())
+    handles, *counts = (field.values for field in directory.values())
+    sizes, spans, repeats = (values.to_numpy() for values in counts)
     anchors = np.zeros(len(spans), bool)
     anchors[repeats] = anchors[_flat(answers["numbers"])] = True
     suspected = np.repeat(anchors, spans)
@@ -169,7 +188,7 @@ def _locate(answers: pa.Table) -> pa.Table:
     runs, lengths = tokens.runs(owners, starts - np.arange(len(starts)))
     texts, _ = tokens.runs(owners[runs])
     firsts, lasts = (as_lists(starts[ends], texts) for ends in (runs, runs + lengths - 1))
-    return pa.table([handles[owners[runs[texts]]], firsts, lasts], schema=_SUSPECTS)
+    return pa.table({"handle": handles.take(owners[runs[texts]]), "firsts": firsts, "lasts": lasts})
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:

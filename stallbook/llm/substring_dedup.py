@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
+from stallbook.functions.skew import is_broadcast
 from stallbook.llm import tokens
 from stallbook.llm.count_min import as_lists, suspected_repeats
 from stallbook.llm.documents import IDENTITY, attach, identity
@@ -59,45 +60,56 @@ def remove_repeated_passages(
         results = (_cut(text.as_py(), *runs, window_words) for text, *runs in rows)
         return pa.array(results, pa.struct(_RESULT), size=len(texts))
 
-    texts = docs.select(*identity(), text_bytes().alias("text"))
-    texts = texts.withColumn("handle", F.xxhash64(*IDENTITY))
+    texts = docs.select(F.struct(*identity()).alias("handle"), text_bytes().alias("text"))
     with scratch_tables() as store:
         suspects = suspected_repeats(texts, window_words, sketch_width_bits)
-        suspects = store(suspects.drop("starts"), "suspects")
-        passages = map_slabs(
-            texts.join(suspects, "handle"), lambda slab: _passages(slab, window_words), _PASSAGES
-        )
-        # No result depends on which passages meet, so Spark may split up those of a frequent hash.
-        windows = map_slabs(
-            passages.hint("rebalance", "least_hash"),
-            lambda slab: _group_within_slab(slab, window_words),
-            _WINDOWS,
-            order=["least_hash", *IDENTITY, "first"],
-        )
-        # Nearly every row has one start, and a number takes less room in a shuffle than a list.
-        is_single = F.size("starts") == 1
-        windows = windows.select(
-            "digest_high",
-            "digest_low",
-            F.when(is_single, F.col("starts")[0]).alias("start"),
-            F.when(~is_single, F.col("starts")).alias("starts"),
-            "beaten",
-            *IDENTITY,
-        )
-        earliest = F.min("doc").over(Window.partitionBy("digest_high", "digest_low"))
-        starts = F.concat(F.collect_list("start"), F.flatten(F.collect_list("starts")))
-        repeats = (
-            windows.withColumn("beaten", F.col("beaten") | (F.col("doc") > earliest))
-            .where("beaten")
-            .groupBy(*IDENTITY)
-            .agg(F.sort_array(starts).alias("starts"))
-            .select(*IDENTITY, *_runs(F.col("starts")))
-        )
-        repeats = stored(repeats, "repeated-windows")
+        suspects = store(suspects.select("handle.*", "firsts", "lasts"), "suspects")
+        if is_broadcast(suspects):
+            # Once Spark knows their size it broadcasts the repeats too, and shuffles no document.
+            repeats = stored(_confirmed(docs, suspects, window_words), "repeated-windows")
+        else:
+            # Both joins are left to the caller's plan, where they share a shuffle of the documents.
+            repeats = _confirmed(docs, stored(suspects, "suspects"), window_words)
+            # Spark splits a skewed join only if neither side comes straight from an aggregate.
+            repeats = repeats.hint("rebalance")
     remainder = F.arrow_udf(cut, from_arrow_schema(_RESULT))
     return attach(docs, repeats, lambda row: remainder(text_bytes(), row["firsts"], row["lasts"]))
 
 
+def _confirmed(docs: DataFrame, suspects: DataFrame, window_words: int) -> DataFrame:
+    """Per identity, the runs of those suspected windows that an earlier document has."""
+    # The same columns and keys as in the join of ``attach``, or each would get its own shuffle.
+    joined = docs.select("doc_id", "text", *identity()).join(suspects, IDENTITY)
+    texts = joined.select(*identity(), text_bytes().alias("text"), "firsts", "lasts")
+    passages = map_slabs(texts, lambda slab: _passages(slab, window_words), _PASSAGES, order=[])
+    # No result depends on which passages meet, so Spark may split up those of a frequent hash.
+    windows = map_slabs(
+        passages.hint("rebalance", "least_hash"),
+        lambda slab: _group_within_slab(slab, window_words),
+        _WINDOWS,
+        order=["least_hash", *IDENTITY, "first"],
+    )
+    # Nearly every row has one start, and a number takes less room in a shuffle than a list.
+    is_single = F.size("starts") == 1
+    windows = windows.select(
+        "digest_high",
+        "digest_low",
+        F.when(is_single, F.col("starts")[0]).alias("start"),
+        F.when(~is_single, F.col("starts")).alias("starts"),
+        "beaten",
+        *IDENTITY,
+    )
+    earliest = F.min("doc").over(Window.partitionBy("digest_high", "digest_low"))
+    starts = F.concat(F.collect_list("start"), F.flatten(F.collect_list("starts")))
+    return (
+        windows.withColumn("beaten", F.col("beaten") | (F.col("doc") > earliest))
+        .where("beaten")
+        .groupBy(*IDENTITY)
+        .agg(F.sort_array(starts).alias("starts"))
+        .select(*IDENTITY, *_runs(F.col("starts")))
+    )
+
+
 def _runs(starts: Column) -> list[Column]:
     """The ``firsts`` and ``lasts`` of the unbroken runs in sorted ``starts``, which may repeat."""
 
@@ -127,7 +139,7 @@ def _passages(slab: pa.RecordBatch, window_words: int) -> Iterator[pa.RecordBatc
             words = row["text"].split()
             for first, last in zip(row["firsts"], row["lasts"]):
                 passage = words[first : last + window_words]
-                # Should two handles collide, a run can be a namesake's and need not fit.
+                # Should two identities collide, a run can be a namesake's and need not fit.
                 if len(passage) >= window_words:
                     found.append((row["doc"], row["version"], first, b" ".join(passage)))
         if found:

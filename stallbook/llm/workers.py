@@ -96,7 +96,7 @@ def map_slabs(
     """Apply ``compute`` to slabs: groups of rows with a few megabytes of binary ``text``.
 
     Rows are first sorted by the ``order`` columns, which must tell unequal rows apart, so that a
-    task that is run again forms the same slabs.
+    task that is run again forms the same slabs. Work that treats each row alone needs no order.
     """
     ship_package(texts.sparkSession)
 
@@ -105,4 +105,5 @@ def map_slabs(
             for rows in pieces(batch["text"], _SLAB_BYTES):
                 yield from compute(batch.take(rows))
 
-    return texts.sortWithinPartitions(*order).mapInArrow(over_batches, from_arrow_schema(schema))
+    ordered = texts.sortWithinPartitions(*order) if order else texts
+    return ordered.mapInArrow(over_batches, from_arrow_schema(schema))

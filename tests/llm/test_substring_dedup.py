@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from stallbook.llm import count_min, queries, substring_dedup
 from stallbook.llm.count_min import CountMin, suspected_repeats
 from stallbook.llm.substring_dedup import remove_repeated_passages
 from stallbook.llm.workers import map_slabs
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, executed_plan
 from tests.llm.corpus import documents, prose, words_of
 
 
@@ -136,8 +137,24 @@ def test_a_passage_that_every_document_has_is_split_over_tasks(
     assert max(Counter(row.task for row in sent_windows if row.beaten).values()) < 400 / 2
 
 
-@pytest.mark.parametrize("window_words", [1, 2, 5, 13, 600])
-def test_null_and_repeated_ids_and_texts_around_one_window_long(spark, window_words):
+@pytest.mark.parametrize(("broadcast_bytes", "shuffles"), [("-1", 1), ("10m", 0)])
+def test_the_documents_are_shuffled_once_at_most(
+    spark, settings, sample_data, broadcast_bytes, shuffles
+):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        plan = executed_plan(queries.substring_dedup(spark, sample_data))
+
+    assert len(re.findall(r"FileScan parquet \[doc_id", plan)) == 1
+    assert len(re.findall(r"ReusedExchange \[doc_id", plan)) == shuffles
+    assert plan.count("SortMergeJoin") == 2 * shuffles
+
+
+@pytest.mark.parametrize(
+    ("window_words", "broadcast_bytes"), [*((n, "10m") for n in (1, 2, 5, 13, 600)), (13, "-1")]
+)
+def test_null_and_repeated_ids_and_texts_around_one_window_long(
+    spark, settings, window_words, broadcast_bytes
+):
     draw = random.Random(window_words)
     words = [*prose(0, 2 * window_words + 9).split(), *["la"] * (window_words + 3)]
     rows = [(0, None), (None, None), (1, ""), (2, " \n")]
@@ -162,7 +179,8 @@ def test_null_and_repeated_ids_and_texts_around_one_window_long(spark, window_wo
         kept = [word for place, word in enumerate(words_of(text)) if place not in gone]
         return doc_id, text, len(gone), " ".join(kept)
 
-    result = remove_repeated_passages(documents(spark, rows), window_words)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        result = remove_repeated_passages(documents(spark, rows), window_words)
+        found = result.select("doc_id", "text", "n_removed", "kept_text").collect()
 
-    found = result.select("doc_id", "text", "n_removed", "kept_text").collect()
     assert Counter(map(tuple, found)) == Counter(expected(*row) for row in rows)
