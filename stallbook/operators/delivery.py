refresh_dashboard: draw six charts from one summary of the orders

Symptom: The headline figures and five charts by month, state or review score each scanned all orders.
Evidence: On 0.11 GB the stored order facts were scanned 12 times, which made 4,728,000 of 14,225,130 rows read, in 101 stages.
Fix: One scan tallies the orders by status, month, state and score, and these six charts add up that small summary. A chart queried alone, or over keys that are not trusted, still reads the orders.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 969 -> 683 s, shuffle 3.40 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.03 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 386 -> 327 MB; at 6 GB of input CPU 3095 -> 1998 s, shuffle 20.55 -> 13.26 GB, spill 0.00 -> 0.00 GB, read 18.98 -> 12.69 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 931 -> 770 s, shuffle 3.37 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.03 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 386 -> 327 MB.

@@ -20,11 +20,10 @@ from stallbook.functions.orders import (
     has,
     is_delivered,
     is_late,
-    is_measurable,
     is_on_time,
     order_month,
 )
-from stallbook.operators.facts import order_facts
+from stallbook.operators.facts import order_facts, order_tallies, tallied_on_time, tallied_orders
 from stallbook.sources.tables import Source, Tables, open_tables
 
 # The heatmap's column for customers without a state.
@@ -98,9 +97,9 @@ def on_time_rate_by_state(spark: SparkSession, source: Source, *, target: float
 
     A delivered order that lacks its delivery date or its estimate counts as late.
     """
-    delivered, on_time = F.count("*"), F.count_if(is_on_time())
+    delivered, on_time = tallied_orders(), tallied_on_time()
     return (
-        _delivered_orders(open_tables(spark, source))
+        order_tallies(open_tables(spark, source), is_delivered(), customer="inner")
         .groupBy("customer_state")
         .agg(
             delivered.alias("delivered_orders"),
@@ -115,10 +114,10 @@ def on_time_rate_by_state(spark: SparkSession, source: Source, *, target: float
 def delivery_trend(spark: SparkSession, source: Source) -> DataFrame:
     """On-time rate and mean delay of delivered orders per purchase month."""
     return (
-        open_tables(spark, source)
-        .order_headers.where(is_measurable() & has(PURCHASED))
+        order_tallies(open_tables(spark, source), has(PURCHASED))
+        .where("is_measurable")
         .groupBy(order_month())
-        .agg(F.count_if(is_on_time()).alias("on_time_orders"), *DELAY.tally())
+        .agg(tallied_on_time().alias("on_time_orders"), *DELAY.merge())
         .select(
             "order_month",
             DELAY.count.alias("delivered_orders"),

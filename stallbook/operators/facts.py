@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.orders import has
+from stallbook.functions.measures import DELAY, ORDER_SCORE, PAYMENT, SCORE
+from stallbook.functions.orders import PURCHASED, has, is_measurable, is_on_time, order_month
 from stallbook.operators.rollups import (
     PAYMENT_METHOD_COLUMNS,
     items_per_order,
@@ -27,6 +28,8 @@ _MARKERS = {
     "customer": "has_customer",
 }
 
+_SUMMARIZED_PARTS = ("payments", "reviews", "customer")
+
 
 def order_facts(tables: Tables, condition: Column | None = None, **parts: str) -> DataFrame:
     """The orders that meet ``condition``, with the named parts joined in the order given.
@@ -47,6 +50,57 @@ def order_facts(tables: Tables, condition: Column | None = None, **parts: str) -
     return orders
 
 
+def order_tallies(tables: Tables, condition: Column | None = None, **parts: str) -> DataFrame:
+    """Like :func:`order_facts`, for figures by status, month, customer state or review score.
+
+    A row stands for ``order_rows`` orders that agree in these and in ``is_measurable``. It has
+    their ``on_time_rows`` and their tallies of payments, delays and order scores. Queries that
+    share their steps all read one small summary; any other gets a row per order.
+    """
+    markers = {_MARKERS[part] for part in _SUMMARIZED_PARTS}
+    if tables.shares_steps and tables.unique_keys and markers <= set(tables.order_headers.columns):
+        # The summary does not grow with the orders, and in one piece it needs no further shuffle.
+        summary = tables.shared(_order_summary).coalesce(1)
+        return order_facts(tables.replace(order_headers=summary), condition, **parts)
+    tallies = {
+        "is_measurable": is_measurable(),
+        "order_rows": F.lit(1),
+        "on_time_rows": is_on_time().cast("int"),
+    }
+    for measure in (DELAY, ORDER_SCORE) if "reviews" in parts else (DELAY,):
+        value = measure.value()
+        tallies.update(zip(measure.columns, (value, value.isNotNull().cast("int"))))
+    return order_facts(tables, condition, **parts).withColumns(tallies)
+
+
+def tallied_orders() -> Column:
+    """The number of orders behind rows of :func:`order_tallies`."""
+    return F.zeroifnull(F.sum("order_rows"))
+
+
+def tallied_on_time() -> Column:
+    """Those of the :func:`tallied_orders` that were delivered on time."""
+    return F.zeroifnull(F.sum("on_time_rows"))
+
+
+def _order_summary(tables: Tables) -> DataFrame:
+    markers = [_MARKERS[part] for part in _SUMMARIZED_PARTS]
+    return tables.order_headers.groupBy(
+        "order_status",
+        order_month().cast("timestamp_ntz").alias(PURCHASED),
+        "customer_state",
+        *SCORE.columns,
+        is_measurable().alias("is_measurable"),
+        *(F.when(has(marker), True).alias(marker) for marker in markers),
+    ).agg(
+        tables.count_orders().alias("order_rows"),
+        F.count_if(is_on_time()).alias("on_time_rows"),
+        *PAYMENT.merge(),
+        *DELAY.tally(),
+        *ORDER_SCORE.tally(),
+    )
+
+
 def share_order_facts(
     tables: Tables, *, payment_methods: bool = False, items: bool = True
 ) -> Tables:

@@ -15,7 +15,7 @@ from stallbook.functions.orders import (
     order_month,
     purchase_date,
 )
-from stallbook.operators.facts import order_facts
+from stallbook.operators.facts import order_facts, order_tallies, tallied_on_time, tallied_orders
 from stallbook.sources.tables import Source, open_tables
 
 # The label of each whole review score.
@@ -78,13 +78,14 @@ def executive_kpis(spark: SparkSession, source: Source) -> DataFrame:
     Each scored order weighs the same, and an order that has not been delivered counts as late.
     """
     tables = open_tables(spark, source)
+    total_orders = tallied_orders() if tables.unique_keys else tables.count_orders()
     return (
-        order_facts(tables, payments="left", reviews="left", customer="inner")
+        order_tallies(tables, payments="left", reviews="left", customer="inner")
         .agg(
             *PAYMENT.merge(),
-            *ORDER_SCORE.tally(),
-            tables.count_orders().alias("total_orders"),
-            percent(F.count_if(is_on_time()), F.count("*")).alias("on_time_rate_pct"),
+            *ORDER_SCORE.merge(),
+            total_orders.alias("total_orders"),
+            percent(tallied_on_time(), tallied_orders()).alias("on_time_rate_pct"),
         )
         .select(
             PAYMENT.total().alias("total_gmv"),

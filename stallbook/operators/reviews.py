@@ -23,7 +23,7 @@ from stallbook.functions.orders import (
     is_measurable,
     is_on_time,
 )
-from stallbook.operators.facts import order_facts
+from stallbook.operators.facts import order_facts, order_tallies, tallied_orders
 from stallbook.sources.tables import Source, Tables, open_tables
 
 # The greatest delay, in days, of each lateness bucket but the last.
@@ -135,17 +135,17 @@ def late_one_star_lift(
 def review_score_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """Known customers' orders per mean review score; fractional and missing scores get rows."""
     return (
-        order_facts(open_tables(spark, source), reviews="left", customer="inner")
+        order_tallies(open_tables(spark, source), reviews="left", customer="inner")
         .groupBy(SCORE.mean(6).alias("review_score"))
-        .agg(F.count("*").alias("order_count"))
+        .agg(tallied_orders().alias("order_count"))
     )
 
 
 def _state_means(tables: Tables) -> DataFrame:
     return (
-        order_facts(tables, reviews="left", customer="inner")
+        order_tallies(tables, reviews="left", customer="inner")
         .groupBy("customer_state")
-        .agg(*DELAY.tally(), *ORDER_SCORE.tally())
+        .agg(*DELAY.merge(), *ORDER_SCORE.merge())
         .select(
             "customer_state",
             DELAY.mean().alias("avg_delay_days"),

@@ -13,7 +13,7 @@ from stallbook.functions.copies import weight_of
 from stallbook.functions.labels import first_match
 from stallbook.functions.measures import FREIGHT, PAYMENT, PRICE
 from stallbook.functions.orders import PURCHASED, has, is_valid, order_month
-from stallbook.operators.facts import order_facts
+from stallbook.operators.facts import order_facts, order_tallies
 from stallbook.sources.tables import Source, Tables, open_tables
 
 
@@ -86,7 +86,7 @@ def monthly_gmv_vs_average(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly payments of known customers, whatever the order's status, next to the mean month."""
     tables = open_tables(spark, source)
     return (
-        order_facts(tables, has(PURCHASED), payments="left", customer="inner")
+        order_tallies(tables, has(PURCHASED), payments="left", customer="inner")
         .groupBy(order_month())
         .agg(money(F.sum(PAYMENT.sum)).alias("gmv"))
         .withColumn("average_gmv", F.avg("gmv").over(Window.partitionBy()))

@@ -170,6 +170,25 @@ def test_charts_share_their_totals_and_samples_of_the_items(spark, messy_data, o
     assert Counter(samples) == {"customer_id": 1, "order_id": 1, "product_id": 1, "seller_id": 1}
 
 
+def test_charts_by_month_state_and_score_share_one_scan_of_the_orders(
+    spark, messy_data, output, monkeypatch
+):
+    writes_from_facts = []
+    write = DataFrameWriter.parquet
+
+    def noted_write(writer, path, **options):
+        if any("order-facts" in file for file in writer._df.inputFiles()):
+            writes_from_facts.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+
+    publishing.refresh_dashboard(spark, messy_data, output)
+
+    # The summary, and one each for the map, sellers, categories, routes, segments and retention.
+    assert len(writes_from_facts) == 7
+
+
 @pytest.mark.parametrize("unique_keys", [True, False])
 def test_shared_totals_change_no_chart_where_keys_repeat_or_are_null(
     spark, tmp_path, output, unique_keys
