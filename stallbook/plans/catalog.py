save_views_to_catalog: write a replaced table once, not twice

Symptom: Replacing a catalog table wrote all its rows aside, read them back and wrote them again into buckets.
Evidence: On 0.11 GB, reading these copies back made 5,461,231 of 28,634,153 rows read, and 10 of 45 scanning stages.
Fix: The rows are written aside already bucketed, and the finished files are moved into place. A failing source still leaves the old table whole. Object stores, where a move is a copy, keep the earlier way.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1589 -> 926 s, shuffle 6.68 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 3.96 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6163 -> 4026 s, shuffle 43.86 -> 26.14 GB, spill 0.53 -> 0.00 GB, read 34.76 -> 24.15 GB, longest task 53 -> 11 s, peak JVM execution memory of a task 1746 -> 1611 MB; with hot keys, at 1 GB of input CPU 1455 -> 1109 s, shuffle 6.49 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 3.94 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -2,6 +2,7 @@
 
 import math
 import re
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,9 @@ from stallbook.functions.sql import identifier, literal
 from stallbook.plans.concurrency import run_concurrently
 from stallbook.plans.views import VIEWS
 from stallbook.schema import TABLES
+from stallbook.sources import files
 from stallbook.sources.tables import Source, Tables, open_tables, staged
+from stallbook.sources.workspace import temporary_folder_in
 
 DATABASE = "marketplace"
 
@@ -97,14 +100,40 @@ def sql_query(
 
 
 def replace_catalog_table(rows: DataFrame, database: str, name: str, buckets: int) -> None:
-    """Replace one of the nine tables, bucketed by its join key. ``rows`` may read the old table."""
+    """Replace one of the nine tables, bucketed by its join key. ``rows`` may read the old table.
+
+    An existing table is not touched until all new rows have been written aside. Their files are
+    then moved into place, or written again by the executors where a move would be a copy.
+    """
     spark, key, table = rows.sparkSession, BUCKET_KEYS[name], f"{identifier(database)}.{name}"
     # With a path of its own, the table can also replace files that its catalog has forgotten.
-    path = f"{spark.catalog.getDatabase(identifier(database)).locationUri}/{name}"
-    with staged(rows, is_needed=spark.catalog.tableExists(table)) as ready:
+    home = spark.catalog.getDatabase(identifier(database)).locationUri
+    path = f"{home}/{name}"
+
+    def save(contents: DataFrame, as_table: str, folder: str) -> None:
         # A partition per bucket gives most buckets one file, and a hot key's several writers.
-        writer = ready.hint("rebalance", buckets, key).write.bucketBy(buckets, key).sortBy(key)
-        writer.saveAsTable(table, format="parquet", mode="overwrite", path=path)
+        writer = contents.hint("rebalance", buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(as_table, format="parquet", mode="overwrite", path=folder)
+
+    exists = spark.catalog.tableExists(table)
+    if not (exists and files.moves_without_copying(spark, path)):
+        with staged(rows, is_needed=exists) as ready:
+            save(ready, table, path)
+        return
+
+    # Spark writes buckets only to a table, so the new files get one for a moment.
+    aside = f"{table}_{uuid.uuid4().hex}"
+    with temporary_folder_in(spark, home, "replacement") as folder:
+        try:
+            save(rows, aside, folder)
+            save(spark.table(aside).limit(0), table, path)
+            files.move_data_files(spark, folder, path)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {aside}")
+    spark.catalog.refreshTable(table)
+    if spark.conf.get("spark.sql.statistics.size.autoUpdate.enabled").lower() == "true":
+        # The size on record is that of the emptied table.
+        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS NOSCAN")
 
 
 def _bucket_count(spark: SparkSession, tables: Tables) -> int:

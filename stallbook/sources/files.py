@@ -1,4 +1,4 @@
-"""Listings and small JSON documents on any file system that the session can reach."""
+"""Listings, moves and small JSON documents on any file system that the session can reach."""
 
 import json
 import re
@@ -58,6 +58,23 @@ def list_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in _glob(spark, pattern))
 
 
+def moves_without_copying(spark: SparkSession, path: str) -> bool:
+    """Whether a move at ``path`` is known to be a change of name. Object stores copy instead."""
+    file_system, _ = locate(spark, path)
+    return file_system.getUri().getScheme() in ("file", "hdfs")
+
+
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files that Spark reads from one folder to another of the same file system."""
+    file_system, folder = locate(spark, source)
+    for status in file_system.listStatus(folder):
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            _, destination = locate(spark, f"{target}/{name}")
+            if not file_system.rename(status.getPath(), destination):
+                raise OSError(f"Could not move {name} from {source} to {target}.")
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)

@@ -75,6 +75,16 @@ def temporary_lookup(rows: DataFrame, key: str) -> Iterator[DataFrame]:
         _remove(spark, folder)
 
 
+@contextmanager
+def temporary_folder_in(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """An unused path for files that must be written on the file system of ``parent``."""
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        _remove(spark, folder)
+
+
 def _remove(spark: SparkSession, own_folder: str) -> None:
     file_system, location = locate(spark, own_folder)
     file_system.delete(location, True)

@@ -1,10 +1,13 @@
 """Tables and views by name: across sessions, through reloads and where keys repeat."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stallbook import Tables
+from stallbook.functions.skew import stored_bytes
 from stallbook.operators.retention import repeat_purchase_rate
 from stallbook.plain_sql import plain_sql
 from stallbook.plans import catalog
@@ -69,6 +72,54 @@ def test_buckets_need_not_share_a_writer_when_they_outnumber_shuffle_partitions(
     assert len(files) == len(writers) == 20
 
 
+@pytest.mark.parametrize("can_move", [True, False])
+def test_a_replaced_table_is_copied_only_where_its_files_cannot_be_moved(
+    spark, settings, tmp_path, monkeypatch, can_move
+):
+    database, home = f"moved_{can_move}", tmp_path / "tables"
+    table = f"{database}.order_headers"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{home}'")
+    orders = spark.range(30).selectExpr("string(nullif(id % 10, 0)) AS order_id")
+    catalog.replace_catalog_table(orders, database, "order_headers", buckets=2)
+    copies, write = [], DataFrameWriter.parquet
+
+    def noted_write(writer, path):
+        copies.append(path)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    if not can_move:
+        monkeypatch.setattr(catalog.files, "moves_without_copying", lambda spark, path: False)
+
+    with settings({"spark.sql.statistics.size.autoUpdate.enabled": "true"}):
+        fewer = spark.table(table).where("order_id IS NULL OR order_id < '3'")
+        catalog.replace_catalog_table(fewer, database, "order_headers", buckets=5)
+
+    stored = spark.table(table)
+    assert len(copies) == (0 if can_move else 1)
+    assert Counter(row.order_id for row in stored.collect()) == {None: 3, "1": 3, "2": 3}
+    assert stored.where("order_id = '2'").count() == 3
+    assert "Exchange" not in executed_plan(stored.groupBy("order_id").count())
+    assert stored_bytes(stored) > 0
+    assert [folder.name for folder in home.iterdir()] == ["order_headers"]
+
+
+def test_failing_rows_keep_the_old_table_and_no_rows_empty_it(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE kept LOCATION '{tmp_path}'")
+    orders = spark.range(10).selectExpr("string(id) AS order_id")
+    failing = orders.selectExpr("if(order_id = '7', raise_error('torn'), order_id) AS order_id")
+    catalog.replace_catalog_table(orders, "kept", "order_headers", buckets=2)
+
+    with pytest.raises(Exception, match="torn"):
+        catalog.replace_catalog_table(failing, "kept", "order_headers", buckets=2)
+    assert spark.table("kept.order_headers").count() == 10
+
+    catalog.replace_catalog_table(orders.limit(0), "kept", "order_headers", buckets=2)
+    assert spark.table("kept.order_headers").count() == 0
+    assert spark.sql("SHOW TABLES IN kept").where("NOT isTemporary").count() == 1
+    assert [folder.name for folder in tmp_path.iterdir()] == ["order_headers"]
+
+
 def test_stored_views_outlive_their_session_and_follow_a_replaced_table(spark, tmp_path):
     market = messy_market(tmp_path, seed=7)
     for rows in market.rows.values():
