@@ -18,6 +18,8 @@ WITH shops AS (
 )
 SELECT seller_id, seller_state, seller_city, total_orders, unique_customers,
        revenue::DOUBLE AS gross_revenue, avg_item_price, avg_review_score, avg_fulfillment_days,
-       (ntile(4) OVER (ORDER BY revenue DESC NULLS FIRST, seller_id))::INT AS revenue_quartile,
-       (ntile(4) OVER (ORDER BY score DESC NULLS FIRST, seller_id))::INT AS quality_quartile
+       (ntile(4) OVER (ORDER BY revenue DESC NULLS FIRST, seller_id, seller_state NULLS FIRST,
+                                seller_city NULLS FIRST))::INT AS revenue_quartile,
+       (ntile(4) OVER (ORDER BY score DESC NULLS FIRST, seller_id, seller_state NULLS FIRST,
+                                seller_city NULLS FIRST))::INT AS quality_quartile
 FROM shops
